@@ -1,0 +1,40 @@
+"""Narrowing a scan of a long history to the days that a batch of new rows touches."""
+
+import operator
+from collections.abc import Collection
+from datetime import date, datetime, time, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.functions.times import instant
+
+# A batch that touches more days than this is compared with the whole history instead.
+MAX_DAYS = 4096
+MAX_RANGES = 32
+
+
+def days_of(rows: DataFrame, time_column: str) -> list[date] | None:
+    """The days that occur in a time column, or None if they are too many to be worth listing."""
+    days = rows.select(F.col(time_column).cast("date")).dropna().distinct()
+    found = [row[0] for row in days.limit(MAX_DAYS + 1).collect()]
+    return found if len(found) <= MAX_DAYS else None
+
+
+def on_days(moment: Column, days: Collection[date]) -> Column:
+    """Whether a time lies on one of ``days``, phrased as ranges by which Parquet can skip data."""
+    runs: list[list[date]] = []
+    for day in sorted(days):
+        if runs and day - runs[-1][1] <= timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+
+    def within(first: date, last: date) -> Column:
+        start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+        return moment.between(instant(start), instant(end))
+
+    if len(runs) > MAX_RANGES:
+        return within(runs[0][0], runs[-1][1]) & moment.cast("date").isin(list(days))
+    return reduce(operator.or_, [within(*run) for run in runs], F.lit(False))
