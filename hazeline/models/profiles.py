@@ -27,11 +27,12 @@ def assign_profiles(
     complete = checkpoint(means.dropna().join(locations.select("location_id"), "location_id"))
     logs = [F.log1p(name) for name in MAIN_POLLUTANTS]
     scales = complete.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if not any(spread for _, spread in scales):
-        return complete.withColumn("profile_no", F.lit(0))
     point = [(log - centre) / (spread or 1.0) for log, (centre, spread) in zip(logs, scales)]
+    groups = min(profiles, complete.select(point).distinct().count())
+    if groups < 2:
+        return complete.withColumn("profile_no", F.lit(0))
     points = complete.withColumn("features", array_to_vector(F.array(*point)))
-    learners = [KMeans(k=profiles, seed=seed, predictionCol="profile_no") for seed in SEEDS]
+    learners = [KMeans(k=groups, seed=seed, predictionCol="profile_no") for seed in SEEDS]
     fits = run_together(points.sparkSession, lambda learner: learner.fit(points), learners)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

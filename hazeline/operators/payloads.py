@@ -96,6 +96,11 @@ def values(parsed: DataFrame, pollutants: DataFrame) -> DataFrame:
     )
 
 
+def storable(sent: DataFrame) -> DataFrame:
+    """Those ``values`` that name a pollutant and hold a number that fits."""
+    return sent.dropna(subset=["pollutant_id", "reading_value"])
+
+
 def incoming_readings(sent: DataFrame) -> DataFrame:
     """Fold ``values`` into one reading per natural key.
 
@@ -104,7 +109,7 @@ def incoming_readings(sent: DataFrame) -> DataFrame:
     """
     arrival = F.col("fetch_seq").cast("decimal(19,0)") * 10**9 + F.col("position")
     return (
-        sent.dropna(subset=["pollutant_id", "reading_value"])
+        storable(sent)
         .withColumn("arrival", arrival.cast("decimal(30,0)"))
         .groupBy(NATURAL_KEY)
         .agg(
@@ -119,9 +124,9 @@ def incoming_readings(sent: DataFrame) -> DataFrame:
 
 def not_yet_written(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """Leave out readings for which the same response, or a later one, has been loaded before."""
-    same_key = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in NATURAL_KEY]
-    superseded = [*same_key, F.col("new.arrival") <= F.col("old.arrival")]
-    return incoming.alias("new").join(ledger.alias("old"), superseded, "left_anti")
+    loaded = ledger.groupBy(NATURAL_KEY).agg(F.max("arrival").alias("_loaded"))
+    compared = incoming.join(loaded, NATURAL_KEY, "left")
+    return compared.where("_loaded is null or arrival > _loaded").drop("_loaded")
 
 
 def rejects(sent: DataFrame) -> DataFrame:

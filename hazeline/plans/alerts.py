@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from hazeline.functions.air import PM25, is_named
 from hazeline.operators import alerting, feeds
 from hazeline.operators.ranking import number_rows
-from hazeline.operators.readings import first_versions
+from hazeline.operators.readings import MEASUREMENT, first_versions
 from hazeline.plans.context import only
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import SERIES_KEY, columns_of
 from hazeline.sources.store import open_store, open_tables
 
 
+def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored reading that is above its pollutant's current limit, with that limit."""
+    tables = open_tables(spark, data_dir)
+    breaches = alerting.breaches(tables["readings"], tables["pollutants"])
+    return breaches.select(*MEASUREMENT, "safe_threshold")
+
+
 def alert_fanout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the alert rule over all readings, as if they arrived under today's limits and audience.
 

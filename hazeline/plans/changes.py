@@ -1,11 +1,16 @@
 """Applying the feed of submitted writes. Only committed changes ever take effect."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.numbers import LEVEL
+from hazeline.functions.times import instant
 from hazeline.operators import alerting, changes, readings, validation
 from hazeline.operators.joins import stack
-from hazeline.plans.context import stored_under_same_keys
+from hazeline.plans.context import EXPORTED_AT, stored_under_same_keys
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY, columns_of
 from hazeline.sources.store import Change, Store, open_store, open_tables
@@ -109,6 +114,32 @@ def update_user_rates(
     return rates.select("user_id", "old_rate", "new_rate", "was_matched", "was_changed")
 
 
+def change_limit(
+    spark: SparkSession,
+    data_dir: str,
+    pollutant_id: str,
+    limit: Decimal | None = None,
+    store_dir: str | None = None,
+    now: datetime = EXPORTED_AT,
+) -> DataFrame:
+    """Set a pollutant's alert limit from ``now`` on, or lift it, and return the pollutants.
+
+    The change is also added to the limit history, so that backfills judge earlier readings by
+    the earlier limit. An unknown id, or the limit that already applies, changes nothing.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    entry = store["limit_history"].agg(
+        (F.zeroifnull(F.max("change_id")) + 1).alias("change_id"),
+        F.lit(pollutant_id).alias("pollutant_id"),
+        F.lit(limit).cast(LEVEL).alias("safe_threshold"),
+    )
+    updated = changes.update_by_key(store["pollutants"], entry, "pollutant_id", "change_id")
+    changed = updated.where("was_changed")
+    logged = entry.join(changed, "pollutant_id", "left_semi").withColumn("valid_from", instant(now))
+    store.commit(Change("upsert", "pollutants", changed), Change("append", "limit_history", logged))
+    return store["pollutants"]
+
+
 def delete_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete alerts by id, or all of them after a clear, and return those that remain."""
     store = open_store(spark, data_dir, store_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import broadcast_if_small
 from hazeline.sources.days import days_of
-from hazeline.sources.schemas import NATURAL_KEY
+from hazeline.sources.schemas import NATURAL_KEY, WORKING_TABLES
 from hazeline.sources.store import Store
 
 # The UTC time up to which the service's history was exported. It is the default ``now`` of the
@@ -29,6 +29,8 @@ def stored_under_same_keys(store: Store, incoming: DataFrame, *tables: str) -> l
     Only the days that ``incoming`` touches are scanned, and they are not shuffled if its keys
     are small enough to broadcast. So loading a batch does not get slower as the history grows.
     """
+    if all(name in WORKING_TABLES and name not in store.written_tables() for name in tables):
+        return [store[name] for name in tables]
     days = days_of(incoming, "reading_time")
     keys = broadcast_if_small(incoming.select(NATURAL_KEY))
     return [store.read(table, days).join(keys, NATURAL_KEY, "left_semi") for table in tables]

@@ -17,6 +17,11 @@ from hazeline.sources.store import open_tables
 HAND_TYPED_PREFIX = "r-field"
 
 
+def scan_table(spark: SparkSession, data_dir: str, table: str = "readings") -> DataFrame:
+    """All current rows of an exported table, or of any table that a job has written."""
+    return open_tables(spark, data_dir)[table]
+
+
 def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of monitored locations, each with its display label."""
     return names.with_display_label(open_tables(spark, data_dir)["locations"])

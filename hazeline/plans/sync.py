@@ -46,10 +46,10 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
 
 def plan_alerts(store: Store, breaches: DataFrame) -> tuple[DataFrame, list[Change]]:
     """The alerts for new ``breaches`` and any pending ones, and the changes that record them."""
-    pending, subscriptions = store["pending_breaches"], store["subscriptions"]
+    pending = store["pending_breaches"]
     due = breaches.unionByName(pending)
-    alerts = alerting.fan_out(due, subscriptions, store["recommendations"])
-    counted = alerting.with_subscriber_count(due, subscriptions, "alert_count")
+    alerts = checkpoint(alerting.fan_out(due, store["subscriptions"], store["recommendations"]))
+    counted = alerts.groupBy(columns_of("readings")).agg(F.count("*").alias("alert_count"))
     changes = [Change("append", "alerts", alerts), Change("append", "alerted_breaches", counted)]
     if "pending_breaches" in store.written_tables():
         changes.append(Change("replace", "pending_breaches", pending.limit(0)))
@@ -131,6 +131,26 @@ def sync_audit_log(spark: SparkSession, data_dir: str, log_dir: str | None = Non
     return write_json_lines(records, log_dir or new_shared_folder(spark, "audit"))
 
 
+def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response once, with its outcome and, if it is usable, its time and component count."""
+    tables = open_tables(spark, data_dir)
+    components = F.array_size("components").alias("component_count")
+    parsed = payloads.parse(tables["payloads"], tables["locations"])
+    return parsed.select("fetch_seq", "location_id", "outcome", "reading_time", components)
+
+
+def component_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the sync: the pollutant readings in each response, before any are merged."""
+    sent = payloads.storable(_values_sent(open_tables(spark, data_dir))).where("position > 0")
+    return sent.select("fetch_seq", "component_key", *NATURAL_KEY, "reading_value")
+
+
+def aqi_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the sync: the index reading of each response, before any are merged."""
+    sent = payloads.storable(_values_sent(open_tables(spark, data_dir))).where("position = 0")
+    return sent.select("fetch_seq", *NATURAL_KEY, "reading_value")
+
+
 def component_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component keys that the provider sends, which of them map, and their unusable values."""
     return payloads.component_coverage(_values_sent(open_tables(spark, data_dir)))

@@ -1,50 +1,73 @@
 """Landing folders, in which new rows of a table arrive as Parquet files."""
 
+import json
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_seconds
 from hazeline.operators.slicing import quantile_cuts, with_slice
-from hazeline.sources.files import Files
+from hazeline.sources.exports import export_path
 from hazeline.sources.schemas import TABLES, TIME
+from hazeline.sources.store import Store
 
-# The column in whose order the rows of each streamed table arrive.
-ARRIVAL_ORDER = {
-    "payloads": "fetch_seq",
-    "api_requests": "request_id",
-    "readings": "received_at",
-    "alerts": "created_at",
-}
 
+class Landing(NamedTuple):
+    """A folder to watch. By default a micro-batch takes all files that are new."""
 
-def read_landed(spark: SparkSession, table: str, landing_dir: str) -> DataFrame:
-    """The stream of files that appear anywhere under ``landing_dir``, in a declared schema."""
-    reader = spark.readStream.schema(TABLES[table].ddl).option("recursiveFileLookup", "true")
-    return reader.parquet(str(landing_dir))
+    folder: str
+    files_per_batch: int | None = None
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The stream of files that appear anywhere under the folder, in a declared schema."""
+        reader = spark.readStream.schema(TABLES[table].ddl).option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(str(self.folder))
 
-def land_in_order(rows: DataFrame, table: str, folder: str, deliveries: int) -> Iterator[str]:
-    """Deliver all ``rows`` of a table to a landing folder in a few parts, in order of arrival.
+
+def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> Landing:
+    """Offer all rows of a table as a stream of about ``batches`` micro-batches.
+
+    An export that has enough files is streamed where it lies. Anything else is first copied to
+    several files under ``folder``. The choice is noted there, and holds when a job resumes.
+    """
+    note = f"{folder}/landing.json"
+    if not store.files.exists(note):
+        rows, source = store[table], export_path(store.exports, table)
+        files = len(rows.inputFiles())
+        if files < batches or table in store.written_tables():
+            source = f"{folder}/copy-{uuid.uuid4().hex}"
+            rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(source)
+            files = len(store.files.matching(f"{source}/*.parquet"))
+        store.files.create_text(note, json.dumps(Landing(source, max(round(files / batches), 1))))
+    return Landing(*json.loads(store.files.read_text(note)))
+
+
+def land_in_order(
+    store: Store, table: str, order: str, folder: str, batches: int
+) -> Iterator[Landing]:
+    """Deliver all rows of a table in up to ``batches`` parts, ascending by the column ``order``.
 
     Yields the landing folder whenever it has something to process. The rows are written once,
     under ``folder``, and then moved in part by part. Called again with the same ``folder``, it
     goes on with the parts that are still waiting.
     """
-    files = Files(rows.sparkSession, folder)
-    waiting, landed = f"{files.root}/waiting", f"{files.root}/landed"
+    files, waiting, landed = store.files, f"{folder}/waiting", f"{folder}/landed"
     if not files.exists(waiting):
-        order = ARRIVAL_ORDER[table]
-        position = epoch_seconds(F.col(order)) if TABLES[table].columns[order] == TIME else rows[order]
-        parts = with_slice(rows, position, quantile_cuts(rows, position, deliveries), "part")
-        draft = f"{files.root}/draft-{uuid.uuid4().hex}"
+        rows, position = store[table], F.col(order)
+        if TABLES[table].columns[order] == TIME:
+            position = epoch_seconds(position)
+        parts = with_slice(rows, position, quantile_cuts(rows, position, batches), "part")
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
         parts.write.partitionBy("part").parquet(draft)
         files.move(draft, waiting)
     if files.exists(landed):
-        yield landed
+        yield Landing(landed)
     numbers = [int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/part=*")]
     for number in sorted(numbers):
         files.move(f"{waiting}/part={number}", f"{landed}/{number:05d}")
-        yield landed
+        yield Landing(landed)

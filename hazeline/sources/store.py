@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.session import new_shared_folder, run_together
+from hazeline.session import always_split_skewed_joins, new_shared_folder, run_together
 from hazeline.sources.days import days_of, on_days
 from hazeline.sources.exports import export_path
 from hazeline.sources.files import Files
@@ -150,10 +150,11 @@ class Store:
         rows = base.withColumn("_step", F.lit(0)).unionByName(added)
         key = TABLES[table].match_on or TABLES[table].key
         if key:
-            edits = changes.where(F.col("_kind") != "append").alias("edit")
-            superseded = [F.col(f"row.{name}").eqNullSafe(F.col(f"edit.{name}")) for name in key]
-            superseded.append(F.col("row._step") < F.col("edit._step"))
-            rows = rows.alias("row").join(edits, superseded, "left_anti")
+            edits = changes.where(F.col("_kind") != "append")
+            edits = edits.toDF(*[f"edit_{name}" for name in edits.columns])
+            same_row = [f"{name} <=> edit_{name}" for name in key]
+            superseded = F.expr(" and ".join([*same_row, "_step < edit__step"]))
+            rows = rows.join(edits, superseded, "left_anti")
         return rows.drop("_step")
 
     def _write(self, table: str, changes: Sequence[Change]) -> _Folders:
@@ -209,6 +210,7 @@ class Store:
 
 def open_tables(spark: SparkSession, data_dir: str) -> Store:
     """Open a folder of exports, or a store, for reading."""
+    always_split_skewed_joins(spark)
     return Store(spark, data_dir)
 
 
@@ -218,7 +220,7 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     If ``data_dir`` is a store, that is the one. Otherwise it holds exports, and the store on top
     of them lies in ``store_dir``, by default a new folder under ``spark.checkpoint.dir``.
     """
-    given = Store(spark, data_dir)
+    given = open_tables(spark, data_dir)
     if not given.version:
         return Store(spark, store_dir or new_shared_folder(spark, "store"), exports=data_dir)
     if store_dir and Files(spark, str(store_dir)).root != given.root:

@@ -7,6 +7,7 @@ from hazeline.operators import alerting, feeds
 from hazeline.operators.readings import first_versions, has_whole_key
 from hazeline.plans.context import stored_under_same_keys
 from hazeline.session import checkpoint
+from hazeline.sources.landing import Landing
 from hazeline.sources.schemas import NATURAL_KEY
 from hazeline.sources.store import Change, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -34,22 +35,22 @@ def refresh_feeds(store: Store, alerts: DataFrame) -> list[Change]:
     return [Change("upsert", "alert_feeds", feeds.refreshed_feeds(store["alert_feeds"], arrived))]
 
 
-ALERTS = StreamJob("alerts", source="readings", every="30 seconds", step=raise_alerts)
-FEEDS = StreamJob("alert_feeds", source="alerts", every="30 seconds", step=refresh_feeds)
+ALERTS = StreamJob("alerts", "readings", "30 seconds", raise_alerts, order="received_at")
+FEEDS = StreamJob("alert_feeds", "alerts", "30 seconds", refresh_feeds)
 
 
 def follow_alerts(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Append to ``raised_alerts`` as readings land, every 30 seconds or once."""
-    return ALERTS.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return ALERTS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def follow_alert_feed(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Keep ``alert_feeds`` current as alerts land, every 30 seconds or once."""
-    return FEEDS.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return FEEDS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def stream_alerts(

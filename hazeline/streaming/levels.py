@@ -10,6 +10,7 @@ from hazeline.operators.joins import stack
 from hazeline.operators.readings import has_whole_key, with_names
 from hazeline.plans.context import stored_under_same_keys
 from hazeline.session import checkpoint
+from hazeline.sources.landing import Landing
 from hazeline.sources.schemas import SERIES_KEY
 from hazeline.sources.store import Change, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -66,21 +67,21 @@ def follow_live_status(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Keep ``latest_status`` current as readings land, every 60 seconds or once."""
-    return STATUS.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return STATUS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def follow_hourly_levels(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Keep ``hourly_levels`` current as readings land, every 60 seconds or once."""
-    return HOURS.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return HOURS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def follow_city_averages(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Keep ``city_averages`` current as readings land, every 15 minutes or once."""
-    return AVERAGES.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return AVERAGES.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def stream_live_status(

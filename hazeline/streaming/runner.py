@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.sources.landing import land_in_order, read_landed
+from hazeline.sources.landing import Landing, land_in_any_order, land_in_order
 from hazeline.sources.store import Change, Store
 
 BACKFILL_BATCHES = 3
@@ -27,6 +27,7 @@ class StreamJob:
         every: How often a running job looks for new files.
         step: Gives the changes that a micro-batch makes to the store as it is at that moment.
         aggregate: A streaming aggregation, if any. ``step`` then gets the rows that it updates.
+        order: The column by which batches must ascend, for a job whose result depends on that.
     """
 
     name: str
@@ -34,10 +35,11 @@ class StreamJob:
     every: str
     step: Callable[[Store, DataFrame], list[Change]]
     aggregate: Callable[[Store, DataFrame], DataFrame] | None = None
+    order: str | None = None
 
-    def start(self, store: Store, landing_dir: str, once: bool = False) -> StreamingQuery:
+    def start(self, store: Store, landing: Landing, once: bool = False) -> StreamingQuery:
         """Start or resume the job. With ``once`` it stops when it has caught up."""
-        rows = read_landed(store.spark, self.source, landing_dir)
+        rows = landing.read(store.spark, self.source)
         if self.aggregate:
             rows = self.aggregate(store, rows)
 
@@ -64,6 +66,10 @@ class StreamJob:
         A backfill that was stopped goes on where it was; one that is complete does nothing.
         """
         folder = f"{store.root}/streams/{self.name}"
-        for landing_dir in land_in_order(store[self.source], self.source, folder, batches):
-            self.start(store, landing_dir, once=True).awaitTermination()
+        if self.order:
+            deliveries = land_in_order(store, self.source, self.order, folder, batches)
+        else:
+            deliveries = [land_in_any_order(store, self.source, folder, batches)]
+        for landing in deliveries:
+            self.start(store, landing, once=True).awaitTermination()
         return Store(store.spark, store.root, store.exports)

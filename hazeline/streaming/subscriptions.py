@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import subscriptions
 from hazeline.plans.accounts import plan_subscriptions
+from hazeline.sources.landing import Landing
 from hazeline.sources.store import Change, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
@@ -16,7 +17,7 @@ def apply_requests(store: Store, requests: DataFrame) -> list[Change]:
 
 
 SUBSCRIPTIONS = StreamJob(
-    "subscriptions", source="api_requests", every="30 seconds", step=apply_requests
+    "subscriptions", "api_requests", "30 seconds", apply_requests, order="request_id"
 )
 
 
@@ -24,7 +25,7 @@ def follow_subscriptions(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Keep ``subscriptions`` current as requests land in order, every 30 seconds or once."""
-    return SUBSCRIPTIONS.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return SUBSCRIPTIONS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def stream_subscriptions(

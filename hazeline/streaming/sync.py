@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.joins import stack
 from hazeline.plans.sync import plan_alerts, plan_load
+from hazeline.sources.landing import Landing
 from hazeline.sources.schemas import NATURAL_KEY
 from hazeline.sources.store import Change, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -17,14 +18,14 @@ def load_responses(store: Store, responses: DataFrame) -> list[Change]:
     return [*load.changes, *plan_alerts(store, load.breaches)[1]]
 
 
-SYNC = StreamJob("sync", source="payloads", every="15 minutes", step=load_responses)
+SYNC = StreamJob("sync", "payloads", "15 minutes", load_responses, order="fetch_seq")
 
 
 def follow_sync(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
     """Load the responses that land, every 15 minutes or once, and alert on them."""
-    return SYNC.start(open_store(spark, data_dir, store_dir), landing_dir, once)
+    return SYNC.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
 def stream_sync(
