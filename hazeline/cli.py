@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.catalog import JOBS, options_of
 from hazeline.session import build_session
-from hazeline.sources.exports import TEXT_OPTIONS
+from hazeline.sources.exports import FORMAT_OPTIONS, write_files
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -21,13 +21,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(JOBS.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="a folder of exports, or a store")
         for option in options_of(job):
             command.add_argument("--" + option.name.replace("_", "-"), **_how_to_parse(option))
         if inspect.signature(job).return_annotation is DataFrame:
-            command.add_argument("--output", help="a new folder for the result, instead of a preview")
-            command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+            command.add_argument("--output", help="a new folder to write the result to")
+            command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     return parser
 
 
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and args.output:
-        result.write.format(args.format).options(header=True, **TEXT_OPTIONS).save(args.output)
+        write_files(result, args.output, args.format)
     elif result is not None:
         result.show(truncate=40)
 

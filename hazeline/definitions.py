@@ -1,28 +1,33 @@
 """The jobs' results restated in DuckDB's SQL, as an independent definition to test against.
 
 Each lies in the folder ``sql`` of its job's package, under the job's name, and reads the exported
-tables by theirs. ``{{name}}`` stands for the table expressions in ``plans/sql/shared/name.sql``.
+tables by theirs. ``{{name}}`` stands for the text of ``plans/sql/shared/name.sql``.
 """
 
 import re
 from importlib.resources import files
 
-_PACKAGES = ("hazeline.plans", "hazeline.streaming")
+_BATCH_SQL = files("hazeline.plans") / "sql"
+_STREAMING_SQL = files("hazeline.streaming") / "sql"
 
 
 def sql_definitions() -> dict[str, str]:
-    """The complete SQL of every job that has any, by the job's name."""
-    return {
-        path.name.removesuffix(".sql"): _expand(path.read_text(encoding="utf-8"))
-        for package in _PACKAGES
-        for path in sorted(files(package).joinpath("sql").iterdir(), key=lambda path: path.name)
-        if path.name.endswith(".sql")
-    }
+    """The SQL of every job whose whole result SQL can state, by the job's name."""
+    return _statements_in(_BATCH_SQL) | _statements_in(_STREAMING_SQL)
 
 
-def _expand(sql: str) -> str:
+def exact_parts() -> dict[str, str]:
+    """For the jobs that estimate, the SQL of their rows and of the true values, by job name."""
+    return _statements_in(_BATCH_SQL / "exact_parts")
+
+
+def _statements_in(folder) -> dict[str, str]:
+    names = sorted(path.name for path in folder.iterdir() if path.name.endswith(".sql"))
+    return {name.removesuffix(".sql"): _expanded(folder / name) for name in names}
+
+
+def _expanded(path) -> str:
     def shared(match: re.Match) -> str:
-        path = files("hazeline.plans").joinpath("sql", "shared", f"{match[1]}.sql")
-        return _expand(path.read_text(encoding="utf-8").strip())
+        return _expanded(_BATCH_SQL / "shared" / f"{match[1]}.sql").strip()
 
-    return re.sub(r"\{\{(\w+)\}\}", shared, sql)
+    return re.sub(r"\{\{(\w+)\}\}", shared, path.read_text(encoding="utf-8"))

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazeline.functions.numbers import LEVEL
 from hazeline.functions.text import replace_first
 
 PM25 = "PM2.5"
@@ -81,10 +82,14 @@ def dashboard_key(name: Column | str) -> Column:
     return F.coalesce(_translate(key, SPELLED_OUT_GASES), key)
 
 
-def band_cuts(key: Column) -> Column:
-    """The pair of cuts for a dashboard key; null for a key that has none."""
-    cuts = {name: F.lit(list(pair)).cast("array<decimal(10,2)>") for name, pair in BAND_CUTS.items()}
-    return _translate(key, cuts)
+def band_cuts(key: str) -> Column:
+    """The pair of cuts of one dashboard key."""
+    return F.lit(list(BAND_CUTS[key])).cast(f"array<{LEVEL}>")
+
+
+def band_cuts_by(key: Column) -> Column:
+    """The pair of cuts for each row's dashboard key; null for a key that has none."""
+    return _translate(key, {name: band_cuts(name) for name in BAND_CUTS})
 
 
 def health_band(level: Column, cuts: Column) -> Column:
@@ -94,7 +99,7 @@ def health_band(level: Column, cuts: Column) -> Column:
 
 def index_band(index: Column) -> Column:
     """The band of an air-quality index."""
-    return health_band(index, band_cuts(F.lit("aqi")))
+    return health_band(index, band_cuts("aqi"))
 
 
 def band_summary(band: Column) -> Column:

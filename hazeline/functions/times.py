@@ -5,15 +5,20 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY = timedelta(days=1)
+
 _EPOCH = datetime(1970, 1, 1)
 _SECOND = timedelta(seconds=1)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` in UTC, without a zone. One that has no zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def instant(moment: datetime) -> Column:
-    """A literal time. A ``moment`` without a zone is taken to be UTC already."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A literal time."""
+    return F.expr(f"timestamp_ntz '{as_utc(moment).isoformat()}'")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -37,6 +42,6 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.lit(timedelta(hours=1)) * F.hour(time)
 
 
-def is_recent(time: Column, now: datetime, period: timedelta = timedelta(days=1)) -> Column:
+def is_recent(time: Column, now: datetime, period: timedelta = DAY) -> Column:
     """Whether ``time`` is less than ``period`` old. Future times are recent too."""
     return time > instant(now - period)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import DANGER_LEVEL, INDEX_ID, is_breach
 from hazeline.functions.times import hour_start
+from hazeline.models.fitting import HIGHEST_LEVEL
 from hazeline.operators.joins import join_summary
 from hazeline.operators.readings import with_limit
 from hazeline.session import checkpoint
-from hazeline.sources.schemas import SERIES_KEY
+from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 # A spike lies this many of its series' spreads above the series' centre.
 SPIKE_SCORE = 6.0
@@ -19,7 +20,9 @@ SERIES_PRIOR_ROWS = 10
 # A sensor is stuck once it has sent nothing but one value in this many reporting hours in a row.
 STUCK_HOURS = 6
 
-_MIN_SPREAD = 0.05
+# Weather alone moves a series by about this much, however calm it has been so far.
+MIN_SPREAD = 0.25
+
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _SKETCH_ACCURACY = 200
 
@@ -51,7 +54,7 @@ def learn_baselines(measured: DataFrame) -> DataFrame:
     return join_summary(series, typical, "pollutant_id").select(
         *SERIES_KEY,
         blended("centre").alias("centre"),
-        F.greatest(blended("spread"), F.lit(_MIN_SPREAD)).alias("spread"),
+        F.greatest(blended("spread"), F.lit(MIN_SPREAD)).alias("spread"),
     )
 
 
@@ -91,16 +94,13 @@ def find_faults(readings: DataFrame, pollutants: DataFrame, locations: DataFrame
         .when(F.col("is_stuck"), "stuck")
         .when(score > SPIKE_SCORE, "spike")
     )
-    return (
+    suspects = checkpoint(
         join_summary(measured, learn_baselines(measured), SERIES_KEY, "left")
         .join(stuck_hours(measured), [*SERIES_KEY, "hour"], "left")
         .where(fault.isNotNull())
-        .join(locations.select("location_id", "city_name"), "location_id", "left")
         .select(
             "reading_id",
-            *SERIES_KEY,
-            "city_name",
-            "reading_time",
+            *NATURAL_KEY,
             "reading_value",
             fault.alias("fault"),
             F.expm1("centre").alias("typical_level"),
@@ -109,6 +109,18 @@ def find_faults(readings: DataFrame, pollutants: DataFrame, locations: DataFrame
             (value > F.lit(DANGER_LEVEL)).alias("marks_danger"),
         )
     )
+    named = _without_shared_spikes(suspects).join(locations, "location_id", "left")
+    return named.select(*suspects.columns, "city_name")
+
+
+def _without_shared_spikes(suspects: DataFrame) -> DataFrame:
+    """A plausible level that several sensors of a place jump to at once is a fire, not a fault."""
+    moment = ["location_id", "reading_time"]
+    could_be_real = (F.col("fault") == "spike") & (F.col("reading_value") <= HIGHEST_LEVEL)
+    sensors = F.count_distinct("pollutant_id").alias("sensors")
+    shared = suspects.where(could_be_real).groupBy(moment).agg(sensors).where("sensors > 1")
+    witnessed = join_summary(suspects, shared, moment, "left")
+    return witnessed.where(F.isnull("sensors") | ~could_be_real)
 
 
 def _log_level() -> Column:

@@ -73,7 +73,8 @@ def breach_risks(days: DataFrame, first: date, last: date) -> DataFrame:
     clean = days.where("not breached")
     log_limit = F.log1p(F.greatest("limit", F.lit(0.0)))
     margins = [feature - log_limit for feature in _features()]
-    examples = clean.where(F.col("next_day") < F.lit(first)).dropna(subset=["next_breached", "limit"])
+    past = clean.where(F.col("next_day") < F.lit(first))
+    examples = past.dropna(subset=["next_breached", "limit"])
     log_odds = fitting.fit_linear(examples, margins, F.col("next_breached"), family="binomial")
     if log_odds is None:
         log_odds = sum(margins)

@@ -85,10 +85,11 @@ def user_edits(feed: DataFrame, users: DataFrame, in_use: DataFrame) -> DataFram
         is_later = F.isnull("upsert") | (F.col(f"{change}.seq") > F.col("upsert.seq"))
         return F.col(change).isNotNull() & is_later
 
+    is_complete = F.isnotnull("account.user_name") & F.isnotnull("account.email")
     summaries = (
         committed(feed, "upsert_user", "set_rate", "delete_user")
         .where(F.col("row_id").isNotNull())
-        .where("op != 'upsert_user' or (account.user_name is not null and account.email is not null)")
+        .where((F.col("op") != "upsert_user") | is_complete)
         .groupBy(F.col("row_id").alias("user_id"))
         .agg(
             last("upsert_user", F.col("account").withField("update_rate", rate)).alias("upsert"),
@@ -106,8 +107,9 @@ def user_edits(feed: DataFrame, users: DataFrame, in_use: DataFrame) -> DataFram
         .otherwise("updated")
     )
     protected = in_use.groupBy("user_id").agg(F.lit(True).alias("is_in_use"))
+    stored_rows = users.select("user_id", F.struct(*fields).alias("stored"))
     return (
-        summaries.join(users.select("user_id", F.struct(*fields).alias("stored")), "user_id", "left")
+        summaries.join(stored_rows, "user_id", "left")
         .join(protected, "user_id", "left")
         .withColumn("row", F.when(follows_upsert("new_rate"), with_new_rate).otherwise(row))
         .select("user_id", "row.*", action.alias("action"))
@@ -168,7 +170,9 @@ def alert_count_change(feed: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row: the alerts before the committed inserts, deletes and clears, and after them."""
     last_clear = committed(feed, "clear_alerts").agg(F.max("change_seq")).scalar()
     edits = committed(feed, "insert_alert", "delete_alert").select(
-        F.col("row_id").alias("alert_id"), "change_seq", (F.col("op") == "insert_alert").alias("adds")
+        F.col("row_id").alias("alert_id"),
+        "change_seq",
+        (F.col("op") == "insert_alert").alias("adds"),
     )
     cleared, was, remains = F.col("cleared"), F.col("was_stored"), F.col("remains")
     fate = F.when(cleared.isNull(), F.coalesce("adds", was)).otherwise(

@@ -9,7 +9,7 @@ from hazeline.operators.accounts import UNIQUE_COLUMNS
 from hazeline.operators.graph import star_links
 from hazeline.operators.joins import broadcast_if_small, join_summary, stack
 from hazeline.session import checkpoint
-from hazeline.sources.exports import TEXT_OPTIONS
+from hazeline.sources.exports import TIME_AS_TEXT
 from hazeline.sources.schemas import CORE_TABLES, NATURAL_KEY, PARENT_TABLE, Tables
 
 
@@ -98,7 +98,7 @@ def load_violations(name: str, rows: DataFrame, loaded: Tables) -> DataFrame | N
 def rejected_rows(name: str, rows: DataFrame, violations: DataFrame) -> DataFrame:
     """Each row with ``load_violations`` once, as JSON, with the list of rules it breaks."""
     key = list(CORE_TABLES[name].key)
-    as_json = F.to_json(F.struct(*rows.columns), TEXT_OPTIONS)
+    as_json = F.to_json(F.struct(*rows.columns), TIME_AS_TEXT)
     return (
         rows.join(violations, key)
         .groupBy(F.lit(name).alias("table_name"), as_json.alias("row"))

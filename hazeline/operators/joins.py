@@ -20,14 +20,15 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure ``rows``, and mark them for broadcast if they fit in ``max_bytes``.
+    """Measure rows of text, numbers and times, and mark them for broadcast if they fit.
 
     Meant for checkpointed rows, whose size Spark does not know: it would shuffle the other side
     of a join before finding out. Larger rows are returned as they are, for an ordinary join.
     """
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
-    size = rows.agg(F.sum(F.octet_length(text) + _FIELD_OVERHEAD_BYTES * len(rows.columns)))
-    return F.broadcast(rows) if (size.first()[0] or 0) <= max_bytes else rows
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([*texts, str(_FIELD_OVERHEAD_BYTES * len(rows.columns))])
+    size = rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def join_summary(

@@ -147,7 +147,7 @@ def daily_band_counts(readings: DataFrame, pollutants: DataFrame) -> DataFrame:
     keys = pollutants.select("pollutant_id", air.dashboard_key("pollutant_name").alias("key"))
     return (
         readings.dropna(subset="reading_time")
-        .join(keys.withColumn("cuts", air.band_cuts(F.col("key"))), "pollutant_id")
+        .join(keys.withColumn("cuts", air.band_cuts_by(F.col("key"))), "pollutant_id")
         .groupBy(
             F.col("reading_time").cast("date").alias("report_date"),
             F.col("key").alias("pollutant_key"),

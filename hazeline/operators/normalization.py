@@ -51,7 +51,9 @@ def with_variants(entities: Mapping[str, DataFrame]) -> DataFrame:
     return join_summary(rows, conflicts, key, "left").fillna({"variants": 1}).drop("_id")
 
 
-def dependency_violations(rows: DataFrame, determinant: str, dependents: Sequence[str]) -> DataFrame:
+def dependency_violations(
+    rows: DataFrame, determinant: str, dependents: Sequence[str]
+) -> DataFrame:
     """The values of ``determinant`` that occur with several combinations of its dependents."""
     return (
         rows.dropna(subset=determinant)
@@ -118,16 +120,24 @@ def lossless_join_check(flat: DataFrame) -> DataFrame:
 def join_dependency(
     rows: DataFrame, shared: str, left: Sequence[str], right: Sequence[str]
 ) -> DataFrame:
-    """One row on whether (shared, left) and (shared, right) join back without invented rows."""
-    sides = rows.select(shared, F.struct(*left).alias("left"), F.struct(*right).alias("right"))
-    per_id = (
-        sides.distinct()
-        .groupBy(shared)
+    """One row on whether (shared, left) and (shared, right) join back without invented rows.
+
+    A value of ``shared`` that is on one row comes back as that row, so only the rows of repeated
+    values are carried any further.
+    """
+    parts = {"id": [shared], "left": left, "right": right}
+    sides = rows.select([F.struct(*columns).alias(name) for name, columns in parts.items()])
+    occurrences = sides.groupBy("id").count()
+    single = occurrences.where("count = 1").selectExpr("count as original", "count as rejoined")
+    repeated = (
+        join_summary(sides, occurrences.where("count > 1"), "id", "left_semi")
+        .groupBy("id")
         .agg(
-            F.count("*").alias("original"),
+            F.count_distinct("left", "right").alias("original"),
             (F.count_distinct("left") * F.count_distinct("right")).alias("rejoined"),
         )
     )
+    per_id = stack([single, repeated])
     invented = F.col("rejoined") - F.col("original")
     return per_id.agg(
         _total(F.col("original")).alias("original_rows"),
@@ -145,37 +155,27 @@ def discover_dependencies(rows: DataFrame) -> DataFrame:
     columns, and that count then serves both directions.
     """
     names = rows.columns
-    first, second = zip(*itertools.combinations(range(len(names)), 2))
-    column_pairs = F.inline(
-        F.arrays_zip(F.lit(list(first)).alias("first"), F.lit(list(second)).alias("second"))
-    )
-
-    def both_ways(one: Column, other: Column) -> Column:
-        def way(left: str, right: str, value: Column) -> Column:
-            return F.struct(F.col(left).alias("left"), F.col(right).alias("right"), value.alias("v"))
-
-        return F.inline(F.array(way("first", "second", one), way("second", "first", other)))
-
-    cells = F.col("cells")
+    pairs = [f"struct({a}, {b})" for a, b in itertools.combinations(range(len(names)), 2)]
+    column_pairs = f"inline(array({', '.join(pairs)})) as (a, b)"
+    cells = F.array(*[F.col(name).cast("string") for name in names])
     per_value = (
-        rows.groupBy(names)
+        rows.select(cells.alias("cells"))
+        .groupBy("cells")
         .count()
-        .select(F.array(*[F.col(name).cast("string") for name in names]).alias("cells"), "count")
-        .select("*", column_pairs)
-        .groupBy(
-            "first", "second", F.get(cells, "first").alias("a"), F.get(cells, "second").alias("b")
-        )
+        .selectExpr("*", column_pairs)
+        .selectExpr("a", "b", "cells[a] as a_value", "cells[b] as b_value", "count")
+        .groupBy("a", "b", "a_value", "b_value")
         .agg(F.sum("count").alias("n"))
-        .select(both_ways(F.col("a"), F.col("b")), "n")
-        .dropna(subset="v")
-        .groupBy("left", "right", "v")
+        .selectExpr("stack(2, a, b, a_value, b, a, b_value) as (left, right, value)", "n")
+        .dropna(subset="value")
+        .groupBy("left", "right", "value")
         .agg(F.sum("n").alias("held_by"), (F.sum("n") - F.max("n")).alias("dissenting"))
     )
     # One blank row per pair keeps those pairs in the result whose determinant is always null.
-    blank = F.lit(None).cast("string")
-    every_pair = rows.sparkSession.range(1, numPartitions=1).select(column_pairs)
+    unordered = rows.sparkSession.sql(f"select {column_pairs}")
+    blanks = unordered.selectExpr("stack(2, a, b, b, a) as (left, right)")
     return (
-        stack([per_value, every_pair.select(both_ways(blank, blank))])
+        stack([per_value, blanks])
         .groupBy(
             F.get(F.lit(names), "left").alias("determinant"),
             F.get(F.lit(names), "right").alias("dependent"),

@@ -8,6 +8,7 @@ from hazeline.functions.numbers import LEVEL, is_json_number
 from hazeline.functions.text import replace_first, stable_id
 from hazeline.functions.times import from_epoch_seconds
 from hazeline.operators.joins import flag_matches
+from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY
 
 HTTP_OK, HTTP_UNAUTHORIZED = 200, 401
@@ -101,25 +102,30 @@ def storable(sent: DataFrame) -> DataFrame:
     return sent.dropna(subset=["pollutant_id", "reading_value"])
 
 
-def incoming_readings(sent: DataFrame) -> DataFrame:
-    """Fold ``values`` into one reading per natural key.
+def readings_and_rejects(sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold ``values`` into one reading per natural key, and set aside what cannot be loaded.
 
     The last value to arrive is the one to store. The ``first_value`` is the one that the key
-    would have been inserted with, and so the one that decides about alerts.
+    would have been inserted with, and so the one that decides about alerts. Rejects are the
+    unusable responses and the mapped values that cannot be stored, each with a ``reason``.
+
+    Both results are materialised by one aggregation, so that every body is parsed once.
     """
     arrival = F.col("fetch_seq").cast("decimal(19,0)") * 10**9 + F.col("position")
-    return (
-        storable(sent)
+    folded = checkpoint(
+        sent.where("pollutant_id is not null or problem is not null")
         .withColumn("arrival", arrival.cast("decimal(30,0)"))
-        .groupBy(NATURAL_KEY)
+        .groupBy(*NATURAL_KEY, _rejection().alias("rejection"))
         .agg(
             F.max_by("reading_value", "arrival").alias("reading_value"),
             F.min_by("reading_value", "arrival").alias("first_value"),
             F.min_by("fetched_at", "fetch_seq").alias("received_at"),
             F.max("arrival").alias("arrival"),
         )
-        .withColumn("reading_id", stable_id("reading", *NATURAL_KEY))
     )
+    readings = folded.where("rejection is null").drop("rejection")
+    rejects = folded.dropna(subset="rejection").select("location_id", "rejection.*")
+    return readings.withColumn("reading_id", stable_id("reading", *NATURAL_KEY)), rejects
 
 
 def not_yet_written(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -129,15 +135,6 @@ def not_yet_written(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     return compared.where("_loaded is null or arrival > _loaded").drop("_loaded")
 
 
-def rejects(sent: DataFrame) -> DataFrame:
-    """The unusable responses among ``values``, and the mapped values that cannot be stored."""
-    is_bad = F.col("pollutant_id").isNotNull() & F.col("reading_value").isNull()
-    is_number = (F.col("position") == 0) | is_json_number(F.col("raw_value"))
-    flaw = F.when(is_number, "out_of_range").otherwise("not_numeric")
-    reason = F.coalesce("problem", F.when(is_bad, flaw))
-    return sent.withColumn("reason", reason).dropna(subset="reason")
-
-
 def outcomes_by_location(sent: DataFrame) -> DataFrame:
     """From ``values``, the responses and the rows they write per location and outcome."""
     return sent.groupBy("location_id", "outcome").agg(_fetches(), _rows_written())
@@ -247,6 +244,13 @@ def _index_of(components: Column) -> Column:
     return F.when(is_json_number(raw), index).otherwise(0)
 
 
+def _rejection() -> Column:
+    is_number = (F.col("position") == 0) | is_json_number(F.col("raw_value"))
+    reason = F.coalesce("problem", F.when(is_number, "out_of_range").otherwise("not_numeric"))
+    source = ["fetch_seq", "position", "fetched_at", "component_key", "raw_value"]
+    return F.when(F.isnull("reading_value"), F.struct(*source, reason.alias("reason")))
+
+
 def _fetches() -> Column:
     return F.count_if(F.col("position") == 0).alias("fetches")
 

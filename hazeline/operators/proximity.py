@@ -75,7 +75,8 @@ def _describe_cells(points: DataFrame, witnesses: int) -> DataFrame:
     )
     chosen = top_per_key(points, ["cell"], [F.xxhash64("point"), "point"], witnesses, "rank")
     lists = chosen.groupBy("cell").agg(F.collect_list("point").alias("witnesses"))
-    return boxes.join(lists, "cell").select("cell", F.struct("low", "high", "has_more", "witnesses"))
+    description = F.struct("low", "high", "has_more", "witnesses")
+    return boxes.join(lists, "cell").select("cell", description)
 
 
 def _judge(pairs: DataFrame, cells: DataFrame, depth: int) -> DataFrame:

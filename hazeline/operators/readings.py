@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.air import is_named
-from hazeline.functions.times import is_recent
+from hazeline.functions.times import DAY, is_recent
 from hazeline.operators.joins import broadcast_if_small
 from hazeline.operators.ranking import first_per_key
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
@@ -36,7 +36,7 @@ def with_names(readings: DataFrame, locations: DataFrame, pollutants: DataFrame)
     )
 
 
-def recent(readings: DataFrame, now: datetime, period: timedelta = timedelta(days=1)) -> DataFrame:
+def recent(readings: DataFrame, now: datetime, period: timedelta = DAY) -> DataFrame:
     """The readings measured in the ``period`` before ``now``, or later."""
     return readings.where(is_recent(F.col("reading_time"), now, period))
 

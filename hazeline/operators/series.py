@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import INDEX_ID, PM25, air_quality_index, is_breach
 from hazeline.functions.numbers import LEVEL, exact_mean, mean_level
-from hazeline.functions.times import instant, seconds_between
+from hazeline.functions.times import DAY, instant, seconds_between
 from hazeline.operators.alerting import with_subscriber_count
 from hazeline.operators.ranking import top_per_key
 from hazeline.operators.readings import final_versions, of_pollutant, with_limit
@@ -19,7 +19,6 @@ from hazeline.operators.running import running, time_cuts
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 HISTORY_LENGTH = 24
-DAY = timedelta(days=1)
 
 
 def history(readings: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -77,7 +76,8 @@ def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta =
             "day_readings",
         )
     )
-    cuts = time_cuts(readings, "reading_time")
+    event_times = readings.select(F.explode(F.array(time, time + F.lit(span))).alias("time"))
+    cuts = time_cuts(event_times, "time")
     sums = {"day_sum": F.sum, "day_readings": F.sum}
     totals = running(events, SERIES_KEY, "reading_time", cuts, sums).dropna(subset="reading_value")
     is_sustained = F.coalesce(F.col("day_average") > F.col("safe_threshold"), F.lit(False))
@@ -97,7 +97,8 @@ def breach_episodes(
     The breaches of one run are exactly those that have the same next safe reading, whose time
     is ``cleared_at``; it is null for a run that is still going on.
     """
-    judged = with_limit(final_versions(readings), pollutants.dropna(subset="safe_threshold")).select(
+    limited = pollutants.dropna(subset="safe_threshold")
+    judged = with_limit(final_versions(readings), limited).select(
         *NATURAL_KEY,
         F.when(is_breach(), F.col("reading_value")).alias("excess"),
         F.when(~is_breach(), F.col("reading_time")).alias("cleared_at"),

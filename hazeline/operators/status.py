@@ -103,7 +103,7 @@ def dashboard(readings: DataFrame, locations: DataFrame, pollutants: DataFrame)
     wide = _latest_side_by_side(readings, locations, keys, list(air.BAND_CUTS))
     levels = [F.coalesce(key, F.lit(0)).cast(LEVEL).alias(key) for key in _LEVEL_KEYS]
     bands = [
-        air.health_band(F.col(key), air.band_cuts(F.lit(key))).alias(f"{key}_band")
+        air.health_band(F.col(key), air.band_cuts(key)).alias(f"{key}_band")
         for key in air.BAND_CUTS
     ]
     shown = wide.select("location_id", _shown_index().alias("aqi"), *levels, "has_data")

@@ -67,8 +67,8 @@ def committed_inserts(feed: DataFrame) -> DataFrame:
         F.when(is_reading, reading.get(name)).otherwise(alert.get(name)).alias(name)
         for name in reading | alert
     ]
-    inserts = committed(feed, *INSERT_TARGETS)
-    return inserts.select("change_seq", "batch_id", "changed_at", "op", "row_id", *fields).distinct()
+    header = ["change_seq", "batch_id", "changed_at", "op", "row_id"]
+    return committed(feed, *INSERT_TARGETS).select(*header, *fields).distinct()
 
 
 def with_broken_rules(inserts: DataFrame, tables: Tables) -> DataFrame:

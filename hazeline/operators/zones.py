@@ -53,7 +53,8 @@ def danger_regions(
         F.count("*").alias("region_size"),
         F.max("peak").alias("region_peak"),
     )
-    return join_summary(members.select("location_id", "cluster"), regions, "cluster").drop("cluster")
+    described = join_summary(members, regions, "cluster")
+    return described.select("location_id", "region_id", "region_size", "region_peak")
 
 
 def _cities_with(evidence: dict[str, DataFrame], locations: DataFrame, column: str) -> DataFrame:

@@ -50,8 +50,8 @@ def record_incidents(spark: SparkSession, data_dir: str, store_dir: str | None =
         source = F.lit(origin).alias("origin"), F.col(source_id).alias("source_id")
         return alerts.select(*source, *columns_of("alerts"))
 
-    both = from_origin(manual, "manual", "alert_id"), from_origin(automatic, "automatic", "reading_id")
-    added = checkpoint(stack(both))
+    by_hand = from_origin(manual, "manual", "alert_id")
+    added = checkpoint(by_hand.union(from_origin(automatic, "automatic", "reading_id")))
     store.commit(Change("append", "readings", new_readings), Change("append", "alerts", added))
     shown = ["origin", "source_id", "user_id", *SERIES_KEY, "rec_id", "sensor_id", "created_at"]
     return added.select(shown)

@@ -71,7 +71,8 @@ def _publish(
 ) -> DataFrame:
     """Write a result and, as ``<table>_report``, a summary of a few rows, which is also logged."""
     result = checkpoint(result)
-    store.commit(Change("replace", table, result), Change("replace", f"{table}_report", report(result)))
+    written = {table: result, f"{table}_report": report(result)}
+    store.commit(*[Change("replace", name, rows) for name, rows in written.items()])
     if log.isEnabledFor(logging.INFO):
         for line in store[f"{table}_report"].collect():
             log.info("%s: %s", table, line.asDict())

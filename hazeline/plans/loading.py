@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hazeline.operators import constraints
 from hazeline.operators.joins import broadcast_if_small, stack
 from hazeline.session import checkpoint, run_together
-from hazeline.sources.exports import read_export
-from hazeline.sources.schemas import CORE_TABLES
+from hazeline.sources.exports import read_export, read_files
+from hazeline.sources.schemas import CORE_TABLES, EXPORTED_TABLES
 from hazeline.sources.store import Change, open_store
 
 # The order of loading. The tables of one stage point only into earlier stages.
@@ -56,13 +56,30 @@ def database_setup(spark: SparkSession, data_dir: str, store_dir: str | None = N
         *[marked(name, rows, "rows_read") for name, rows in exports.items()],
         *[marked(name, store[name], "rows_stored") for name in CORE_TABLES],
         store["rejected_rows"].select("table_name", F.lit("rows_rejected").alias("figure")),
-        spark.range(1, numPartitions=1).select(F.explode(F.lit([*CORE_TABLES])).alias("table_name")),
+        # A blank mark for each table keeps the empty ones in the result.
+        spark.tvf.explode(F.lit([*CORE_TABLES])).toDF("table_name"),
     ]
     figures = ("rows_read", "rows_rejected", "rows_stored")
     counts = [F.count_if(F.col("figure") == figure).alias(figure) for figure in figures]
     return stack(marks).groupBy("table_name").agg(*counts)
 
 
+def bulk_load(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    path: str,
+    file_format: str = "csv",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Replace one table with the CSV, JSON or Parquet files at ``path``, and return it.
+
+    The files must fit the table's declared schema. Keys are not checked, and no alert is raised.
+    """
+    rows = read_files(spark, path, EXPORTED_TABLES[table].ddl, file_format)
+    return open_store(spark, data_dir, store_dir).save(table, rows)
+
+
 def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> None:
     """Fold the changes of all tables into their bases now, so that readers need not merge them."""
     store = open_store(spark, data_dir, store_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.air import DANGER_LEVEL
+from hazeline.functions.times import DAY
 from hazeline.operators import changes, names, readings
 from hazeline.operators.joins import stack
 from hazeline.plans.context import EXPORTED_AT
@@ -35,7 +36,8 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_readings(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """All readings of the last day, and any dated in the future."""
-    return readings.recent(_measurements(spark, data_dir), now)
+    last_day = open_tables(spark, data_dir).read_since("readings", now - DAY)
+    return last_day.select(readings.MEASUREMENT)
 
 
 def readings_above_level(

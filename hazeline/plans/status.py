@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.air import PM25, is_named
 from hazeline.functions.text import loose
+from hazeline.functions.times import DAY
 from hazeline.operators import series, status, zones
 from hazeline.plans.context import EXPORTED_AT, only
 from hazeline.sources.store import Change, open_store, open_tables
@@ -84,7 +85,7 @@ def user_air_digest(spark: SparkSession, data_dir: str, now: datetime = EXPORTED
         tables["subscriptions"],
         tables["locations"],
         status.pm25_index(tables["readings"], tables["pollutants"]),
-        tables["alerts"],
+        tables.read_since("alerts", now - DAY),
         now,
     )
 
@@ -109,4 +110,5 @@ def danger_regions(
 ) -> DataFrame:
     """The locations in danger now, joined with their neighbours into emergency regions."""
     tables = open_tables(spark, data_dir)
-    return zones.danger_regions(tables["readings"], tables["locations"], now, neighbour_km)
+    last_day = tables.read_since("readings", now - DAY)
+    return zones.danger_regions(last_day, tables["locations"], now, neighbour_km)

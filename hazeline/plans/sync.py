@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.operators import alerting, payloads, readings, requests, status
 from hazeline.plans.context import only, stored_under_same_keys
 from hazeline.session import checkpoint, new_shared_folder
-from hazeline.sources.exports import write_json_lines
+from hazeline.sources.exports import write_files
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
 from hazeline.sources.store import Change, Store, open_store, open_tables
 
@@ -28,8 +28,8 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
     or after a later one, does not undo a revision.
     """
     pollutants = store["pollutants"]
-    sent = payloads.values(checkpoint(payloads.parse(responses, store["locations"])), pollutants)
-    incoming = checkpoint(payloads.incoming_readings(sent))
+    sent = payloads.values(payloads.parse(responses, store["locations"]), pollutants)
+    incoming, rejects = payloads.readings_and_rejects(sent)
     stored, ledger = stored_under_same_keys(store, incoming, "readings", "sync_ledger")
     written = checkpoint(readings.upserts(stored, payloads.not_yet_written(incoming, ledger)))
     inserted = written.where(F.col("action") == "inserted")
@@ -39,7 +39,7 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
         Change("append", "readings", inserted),
         Change("upsert", "readings", written.where(F.col("action") == "updated")),
         Change("append", "sync_ledger", written),
-        Change("upsert", "sync_rejects", payloads.rejects(sent)),
+        Change("upsert", "sync_rejects", rejects),
     ]
     return Load(written, breaches, changes)
 
@@ -85,7 +85,8 @@ def sync_alerts(
     load = plan_load(store, _landed(store, location_id))
     alerts, changes = plan_alerts(store, load.breaches)
     store.commit(*load.changes, *changes)
-    return alerts.select("alert_id", "user_id", *NATURAL_KEY, "reading_value", "rec_id", "created_at")
+    shown = ["alert_id", "user_id", *NATURAL_KEY, "reading_value", "rec_id", "created_at"]
+    return alerts.select(shown)
 
 
 def manual_sync(
@@ -128,7 +129,7 @@ def sync_audit_log(spark: SparkSession, data_dir: str, log_dir: str | None = Non
     tables = open_tables(spark, data_dir)
     parsed = payloads.parse(tables["payloads"], tables["locations"])
     records = payloads.audit_records(parsed, tables["locations"])
-    return write_json_lines(records, log_dir or new_shared_folder(spark, "audit"))
+    return write_files(records, log_dir or new_shared_folder(spark, "audit"), "json")
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,47 @@
-"""Exports: a folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+"""Exports, which hold each table as ``<name>.parquet``, and tables in other file formats."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.schemas import EXPORTED_TABLES
 
 # Spark would otherwise cut times to milliseconds when it writes them as text.
-TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+TIME_AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
+# The formats that tables can be read from and written to, with options under which nothing is
+# lost on the way.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": TIME_AS_TEXT,
+    "csv": {
+        **TIME_AS_TEXT,
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 
 def export_path(data_dir: str, table: str) -> str:
-    """Where the export of ``table`` lies."""
+    """Where the export of ``table`` lies, as one file or as a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan an exported table under its declared schema."""
-    return spark.read.schema(EXPORTED_TABLES[table].ddl).parquet(export_path(data_dir, table))
+    return read_files(spark, export_path(data_dir, table), EXPORTED_TABLES[table].ddl, "parquet")
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
-    """Write one JSON object per row to a folder that does not exist yet, and read them back."""
-    rows.write.options(**TEXT_OPTIONS).json(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).options(**TEXT_OPTIONS).json(str(folder))
+def read_files(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
+    """Scan files under a given schema. A malformed record fails the job."""
+    reader = spark.read.option("mode", "FAILFAST")
+    return reader.load(str(path), file_format, schema, **FORMAT_OPTIONS[file_format])
+
+
+def write_files(rows: DataFrame, folder: str, file_format: str) -> DataFrame:
+    """Write ``rows`` to a folder that does not exist yet, and return them as written."""
+    rows.write.save(str(folder), file_format, **FORMAT_OPTIONS[file_format])
+    return read_files(rows.sparkSession, folder, rows.schema.toNullable().toDDL(), file_format)

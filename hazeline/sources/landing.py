@@ -1,6 +1,7 @@
 """Landing folders, in which new rows of a table arrive as Parquet files."""
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -14,6 +15,9 @@ from hazeline.sources.exports import export_path
 from hazeline.sources.schemas import TABLES, TIME
 from hazeline.sources.store import Store
 
+# A copy is cut into small files, so that each micro-batch is spread over several tasks.
+_COPIED_FILES_PER_BATCH = 4
+
 
 class Landing(NamedTuple):
     """A folder to watch. By default a micro-batch takes all files that are new."""
@@ -41,9 +45,11 @@ def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> La
         files = len(rows.inputFiles())
         if files < batches or table in store.written_tables():
             source = f"{folder}/copy-{uuid.uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(source)
+            rows_per_file = rows.count() // (batches * _COPIED_FILES_PER_BATCH) + 1
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(source)
             files = len(store.files.matching(f"{source}/*.parquet"))
-        store.files.create_text(note, json.dumps(Landing(source, max(round(files / batches), 1))))
+        per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
+        store.files.create_text(note, json.dumps(Landing(source, max(per_batch, 1))))
     return Landing(*json.loads(store.files.read_text(note)))
 
 

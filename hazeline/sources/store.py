@@ -15,13 +15,14 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import as_utc, instant
 from hazeline.session import always_split_skewed_joins, new_shared_folder, run_together
 from hazeline.sources.days import days_of, on_days
 from hazeline.sources.exports import export_path
@@ -78,6 +79,13 @@ class Store:
         wanted = on_days(F.col(TABLES[table].time_column), days)
         return self._current_rows(table, self._folders(table, map(str, days))).where(wanted)
 
+    def read_since(self, table: str, moment: datetime) -> DataFrame:
+        """A table's rows from after ``moment``. Earlier days are not scanned."""
+        first_day = str(as_utc(moment).date())
+        later = [day for day in self._folders(table).base if day != _NO_DAY and day >= first_day]
+        rows = self._current_rows(table, self._folders(table, later))
+        return rows.where(F.col(TABLES[table].time_column) > instant(moment))
+
     def written_tables(self) -> list[str]:
         """The names of the tables that jobs have written to."""
         return sorted(self._tables)

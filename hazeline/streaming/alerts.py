@@ -54,14 +54,20 @@ def follow_alert_feed(
 
 
 def stream_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream all readings through the alert rule, which fires once per new natural key."""
     return ALERTS.backfill(open_store(spark, data_dir, store_dir), batches)["raised_alerts"]
 
 
 def stream_alert_feed(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream all alerts into the table of every user's ten newest."""
     return FEEDS.backfill(open_store(spark, data_dir, store_dir), batches)["alert_feeds"]

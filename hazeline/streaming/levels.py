@@ -85,21 +85,30 @@ def follow_city_averages(
 
 
 def stream_live_status(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream all readings into the table of the latest reading per location and pollutant."""
     return STATUS.backfill(open_store(spark, data_dir, store_dir), batches)["latest_status"]
 
 
 def stream_hourly_levels(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream all readings into hourly volume, levels, breaches and late rows per pollutant."""
     return HOURS.backfill(open_store(spark, data_dir, store_dir), batches)["hourly_levels"]
 
 
 def stream_city_averages(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream all readings into the city averages, where a correction replaces the old value."""
     return AVERAGES.backfill(open_store(spark, data_dir, store_dir), batches)["city_averages"]

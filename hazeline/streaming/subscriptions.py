@@ -29,7 +29,10 @@ def follow_subscriptions(
 
 
 def stream_subscriptions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream the request log into the subscriptions: every location's audience before and after."""
     store = SUBSCRIPTIONS.backfill(open_store(spark, data_dir, store_dir), batches)

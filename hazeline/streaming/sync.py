@@ -29,7 +29,10 @@ def follow_sync(
 
 
 def stream_sync(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Stream the response log through the sync: each reading written, and its number of alerts."""
     store = SYNC.backfill(open_store(spark, data_dir, store_dir), batches)

@@ -76,7 +76,8 @@ def bag(result, *columns):
     """The rows of a DataFrame or Arrow table as tuples, counted, in no order."""
     rows = result if isinstance(result, pa.Table) else result.toArrow()
     cells = [rows[name].to_pylist() for name in columns or rows.column_names]
-    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in zip(*cells))
+    hashable = [[tuple(v) if isinstance(v, list) else v for v in column] for column in cells]
+    return Counter(zip(*hashable))
 
 
 def same_rows(*rows):

@@ -91,7 +91,8 @@ def test_a_tiled_join_is_complete_and_spreads_a_hot_key(spark, settings):
 def test_rows_are_numbered_across_many_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None if n % 3 == 0 else n % 17, n) for n in range(999)]
-    numbered = number_rows(frame(spark, "k int, n int", rows), [F.desc_nulls_last("k"), "n"], "place")
+    order = [F.desc_nulls_last("k"), "n"]
+    numbered = number_rows(frame(spark, "k int, n int", rows), order, "place")
     in_order = sorted(rows, key=lambda row: (1 if row[0] is None else -row[0], row[1]))
     assert by_key(numbered, "place", "k", "n") == dict(enumerate(in_order, start=1))
     assert numbered.rdd.getNumPartitions() == 8

@@ -31,7 +31,7 @@ def test_a_level_on_a_cut_gets_the_better_band(spark):
         cases += [(key, low, "Optimal"), (key, low + step, "Moderate")]
         cases += [(key, high, "Moderate"), (key, high + step, "Fair")]
     rows = frame(spark, f"name string, amount {numbers.LEVEL}, band string", cases)
-    banded = rows.withColumn("band", air.health_band(rows.amount, air.band_cuts(rows["name"])))
+    banded = rows.withColumn("band", air.health_band(rows.amount, air.band_cuts_by(rows["name"])))
     assert bag(banded) == bag(rows)
 
 
@@ -50,7 +50,8 @@ def test_dashboard_keys_change_only_the_first_dot_and_subscript(spark):
 
 def test_only_plain_decimal_text_is_a_level(spark):
     accepted = {"7": 7, "-0.005": -0.01, "0012.344": 12.34, "99999999.994": 99999999.99}
-    refused = ["99999999.995", "1e2", "+1", " 1", "1\n", "1.", ".1", "1,5", "", "٣", "9" * 60, None]
+    refused = ["99999999.995", "1e2", "+1", " 1", "1\n", "1.", ".1", "1,5", "", "٣"]
+    refused += ["9" * 60, None]
     expected = {**{raw: level(value) for raw, value in accepted.items()}, **dict.fromkeys(refused)}
     assert apply(spark, "string", numbers.parse_level, expected) == expected
 
@@ -58,7 +59,8 @@ def test_only_plain_decimal_text_is_a_level(spark):
 def test_means_are_rounded_exactly_once(spark):
     draw = random.Random(0)
     cases = [(draw.randint(-(10**15), 10**15), draw.randint(10**6, 10**13)) for _ in range(300)]
-    cases += [(1, 20_000), (-1, 20_000), (10**9, 20_000 * 10**9 + 1), (9_999_999_999 * 10**13, 10**13)]
+    cases += [(1, 20_000), (-1, 20_000), (10**9, 20_000 * 10**9 + 1)]
+    cases += [(9_999_999_999 * 10**13, 10**13)]
 
     def rounded(hundredths, count):
         millionths = math.floor(abs(Fraction(hundredths * 10_000, count)) + Fraction(1, 2))

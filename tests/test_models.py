@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.definitions import exact_parts
 from hazeline.models import gap_fill, next_day
 from hazeline.models.fitting import MAIN_POLLUTANTS
 from hazeline.plans import learning
@@ -16,45 +17,12 @@ from tests import builders as make
 from tests.awkward import awkward_tables
 from tests.builders import ask_duckdb, at, by_key, network, reading
 
-PLAUSIBLE = """(
-    SELECT * FROM readings JOIN pollutants USING (pollutant_id)
-    WHERE reading_value BETWEEN 0 AND 1000 AND location_id IS NOT NULL
-)"""
-MEANS = ", ".join(
-    f"avg(reading_value) FILTER (upper(pollutant_name) = '{name}') AS {column}"
-    for column, name in MAIN_POLLUTANTS.items()
-)
-OBSERVATIONS = f"""
-SELECT location_id, reading_time, pm25 AS actual_pm25,
-       if(pm25 IS NULL, 'missing', if(reading_time < '2025-03-25', 'train', 'test')) AS split
-FROM (SELECT location_id, reading_time, {MEANS} FROM {PLAUSIBLE} GROUP BY ALL)
-WHERE pm10 IS NOT NULL AND reading_time IS NOT NULL
-"""
-DAY_PAIRS = f"""
-WITH days AS (
-    SELECT location_id, CAST(reading_time AS DATE) AS day, avg(reading_value) AS mean,
-           bool_or(reading_value > safe_threshold) IS TRUE AS breached
-    FROM {PLAUSIBLE} WHERE upper(pollutant_name) = 'PM2.5' GROUP BY 1, 2
-)
-SELECT a.location_id, a.day + 1 AS forecast_date, a.day + 1 AS warning_date, a.breached,
-       a.mean AS previous_mean, b.mean AS actual_mean, b.breached AS did_breach
-FROM days a LEFT JOIN days b ON a.location_id = b.location_id AND b.day = a.day + 1
-WHERE a.day BETWEEN '2025-03-24' AND '2025-03-31'
-"""
-PROFILED = f"""
-FROM (SELECT location_id, {MEANS} FROM {PLAUSIBLE} JOIN locations USING (location_id) GROUP BY ALL)
-WHERE COLUMNS(*) IS NOT NULL
-"""
-EXPECTED_ROWS = {
-    learning.pm25_gap_fill: OBSERVATIONS,
-    learning.pm25_next_day_forecast: (
-        f"SELECT location_id, forecast_date, previous_mean, actual_mean FROM ({DAY_PAIRS})"
-    ),
-    learning.breach_early_warning: (
-        f"SELECT location_id, warning_date, did_breach FROM ({DAY_PAIRS}) WHERE NOT breached"
-    ),
-    learning.location_profiles: PROFILED,
-}
+MODEL_JOBS = [
+    learning.pm25_gap_fill,
+    learning.pm25_next_day_forecast,
+    learning.breach_early_warning,
+    learning.location_profiles,
+]
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -69,7 +37,7 @@ def in_order(rows):
 def run_and_check_rows(job, spark, data_dir, store_dir):
     """Run a job, compare all but its learned column with SQL, and give its result and report."""
     result = job(spark, data_dir, store_dir).toArrow().to_pandas()
-    expected = ask_duckdb(data_dir, EXPECTED_ROWS[job]).to_pandas()
+    expected = ask_duckdb(data_dir, exact_parts()[job.__name__]).to_pandas()
     pd.testing.assert_frame_equal(in_order(result[expected.columns]), in_order(expected))
     learned = result.iloc[:, -1]
     assert (np.isfinite(learned) & (learned >= 0)).all()
@@ -77,12 +45,12 @@ def run_and_check_rows(job, spark, data_dir, store_dir):
     return result, store[store.written_tables()[-1]].toArrow().to_pandas()
 
 
-@pytest.mark.parametrize("job", EXPECTED_ROWS)
+@pytest.mark.parametrize("job", MODEL_JOBS)
 def test_every_awkward_row_gets_an_answer(spark, exports, store_dir, job):
     run_and_check_rows(job, spark, exports(**awkward_tables(seed=1)), store_dir)
 
 
-@pytest.mark.parametrize("job", EXPECTED_ROWS)
+@pytest.mark.parametrize("job", MODEL_JOBS)
 @pytest.mark.parametrize("days", [2, 12])
 def test_too_little_or_unvarying_history_still_gives_answers(spark, exports, store_dir, job, days):
     history = [
@@ -129,11 +97,11 @@ def test_five_profiles_explain_most_of_the_variance(spark, data_dir, store_dir):
     within = points - points.groupby(rows.profile_no).transform("mean")
     assert (within**2).sum().sum() <= 0.4 * (points**2).sum().sum()
     assert set(rows.profile_no) == set(range(5))
-    assert dict(zip(report.profile_no, report.locations)) == rows.profile_no.value_counts().to_dict()
+    assert dict(zip(report.profile_no, report.locations)) == dict(rows.profile_no.value_counts())
 
 
 def halved_from(readings, day, pollutant_ids):
-    affected = (F.col("reading_time").cast("date") >= day) & F.col("pollutant_id").isin(pollutant_ids)
+    affected = (F.to_date("reading_time") >= day) & F.col("pollutant_id").isin(pollutant_ids)
     value = F.col("reading_value")
     halved = F.when(affected & value.between(0, 1000), value / 2).otherwise(value)
     return readings.withColumn("reading_value", halved.cast("decimal(10,2)"))
@@ -177,6 +145,8 @@ def test_planted_faults_are_found_and_bad_air_is_not(spark, exports):
     history = [reading(str(key), value, at(-key[1]), key[0]) for key, value in values.items()]
     history += [reading(f"index {hour}", 0, at(-hour), of="pol-aqi") for hour in range(20)]
     history += [reading("untimed", 5000, None), reading("nowhere", 5000, place=None)]
+    history += [reading(f"dust {n}", 20 + n % 7, at(-n), of="coarse") for n in range(50)]
+    history += [reading(f"fire {kind}", 600, at(1), of=kind) for kind in ("fine", "coarse")]
     found = learning.sensor_fault_detection(spark, exports(**network(readings=history)))
     expected = {str(key): (fault, value > 100) for key, (fault, value) in planted.items()}
     expected["untimed"] = ("spike", True)

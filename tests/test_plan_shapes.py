@@ -23,7 +23,8 @@ def reading_scans(plan):
 @pytest.fixture
 def plan(spark, sample_data, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
-    return lambda name, **options: plan_of(JOBS[name](spark, str(sample_data / "sf0.001"), **options))
+    data_dir = str(sample_data / "sf0.001")
+    return lambda name, **options: plan_of(JOBS[name](spark, data_dir, **options))
 
 
 @pytest.mark.parametrize(

@@ -32,7 +32,7 @@ def cities(exports):
                 make.advice("rec-4", "coarse"),
             ],
             readings=[
-                make.reading(f"{city}-{kind['pollutant_id']}", value, NOW, city, kind["pollutant_id"])
+                make.reading(f"{city} {value}", value, NOW, city, kind["pollutant_id"])
                 for city, values in LEVELS.items()
                 for kind, value in zip(make.POLLUTANTS, values)
             ],
@@ -45,7 +45,8 @@ def cities(exports):
 def test_index_and_bands(spark, cities):
     bands = [f"{key}_band" for key in ("aqi", "pm25", "pm10", "no2", "co", "o3", "so2")]
     shown = by_key(status.dashboard_snapshot(spark, cities()), "location_id", "aqi", *bands)
-    assert {city: (row[0], "".join(band[0] for band in row[1:])) for city, row in shown.items()} == {
+    initials = {city: (aqi, "".join(b[0] for b in names)) for city, (aqi, *names) in shown.items()}
+    assert initials == {
         "Chennai": (31, "OMOOOOO"),
         "Mumbai": (121, "FFMOOOO"),
         "Delhi": (464, "FFFMMFM"),

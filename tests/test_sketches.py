@@ -4,32 +4,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from hazeline.definitions import exact_parts
 from hazeline.operators.sketches import PERCENTILES, alert_reach
 from hazeline.plans import reports
 from tests.awkward import awkward_tables
 from tests.builders import ask_duckdb, bag
 
-MONTHLY_VALUES = """
-SELECT pollutant_id, CAST(date_trunc('month', reading_time) AS DATE),
-       list(reading_value ORDER BY reading_value)
-FROM readings JOIN pollutants USING (pollutant_id)
-WHERE reading_time IS NOT NULL
-GROUP BY ALL
-"""
-
-EXACT_REACH = """
-WITH dated AS (
-    SELECT pollutant_id, CAST(created_at AS DATE) AS day, user_id FROM alerts
-    WHERE pollutant_id IS NOT NULL AND created_at IS NOT NULL AND user_id IS NOT NULL
-)
-SELECT pollutant_id, day, count(*), count(DISTINCT user_id), (
-    SELECT count(DISTINCT user_id) FROM dated w
-    WHERE w.pollutant_id = d.pollutant_id AND w.day BETWEEN d.day - 6 AND d.day
-)
-FROM dated d
-GROUP BY pollutant_id, day
-"""
-
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, sample_data, exports):
@@ -44,7 +24,7 @@ def by_group(rows):
 
 def test_percentiles_are_values_near_their_exact_place(spark, data_dir):
     estimated = by_group(reports.approx_level_percentiles(spark, data_dir))
-    exact = by_group(ask_duckdb(data_dir, MONTHLY_VALUES))
+    exact = by_group(ask_duckdb(data_dir, exact_parts()["approx_level_percentiles"]))
     assert estimated.keys() == exact.keys()
     for group, (count, *levels) in estimated.items():
         (values,) = exact[group]
@@ -57,7 +37,7 @@ def test_percentiles_are_values_near_their_exact_place(spark, data_dir):
 
 def test_reach_is_within_five_percent(spark, data_dir):
     estimated = by_group(reports.approx_alert_reach(spark, data_dir))
-    exact = by_group(ask_duckdb(data_dir, EXACT_REACH))
+    exact = by_group(ask_duckdb(data_dir, exact_parts()["approx_alert_reach"]))
     assert estimated.keys() == exact.keys()
     for group, (alerts, *users) in estimated.items():
         assert alerts == exact[group][0]

@@ -77,8 +77,11 @@ def test_compaction_and_reads_touch_only_the_days_concerned(spark, exports, stor
     old_day = store.read("readings", [at(-72).date()])
     (old_file,) = old_day.inputFiles()
     assert values(old_day) == {"old": 1}
+    lately = store.read_since("readings", at(-2))
+    assert (values(lately), len(lately.inputFiles())) == ({"new": 2}, 1)
 
-    store.commit(Change("upsert", "readings", table(spark, "readings", [reading("new", 9, at(-1))])))
+    corrected = table(spark, "readings", [reading("new", 9, at(-1))])
+    store.commit(Change("upsert", "readings", corrected))
     compact_store(spark, store_dir)
     compacted = open_tables(spark, store_dir)["readings"]
     assert values(compacted) == {"old": 1, "new": 9, "untimed": 3}

@@ -60,7 +60,8 @@ def test_stopping_before_and_after_a_commit_changes_nothing(
 def test_an_export_of_many_files_is_streamed_without_a_copy(spark, store_dir, tmp_path):
     make.write_table(tmp_path / "pollutants.parquet", "pollutants", make.POLLUTANTS)
     for n in range(6):
-        make.write_table(tmp_path / f"readings.parquet/{n}.parquet", "readings", [reading(str(n), n)])
+        part = tmp_path / "readings.parquet" / f"{n}.parquet"
+        make.write_table(part, "readings", [reading(str(n), n)])
     hours = levels.stream_hourly_levels(spark, str(tmp_path), store_dir)
     assert bag(hours, "total_readings", "average_level") == same_rows((6, Decimal("2.5")))
     assert open_tables(spark, store_dir).version == 3
@@ -68,7 +69,8 @@ def test_an_export_of_many_files_is_streamed_without_a_copy(spark, store_dir, tm
 
 
 def test_a_reading_is_never_too_late_and_a_correction_never_alerts(deliver):
-    deliver(alerts.follow_alerts, "readings", reading("safe", 1), reading("high", 90, at(1), "south"))
+    originals = reading("safe", 1), reading("high", 90, at(1), "south")
+    deliver(alerts.follow_alerts, "readings", *originals)
     store = deliver(
         alerts.follow_alerts,
         "readings",
@@ -110,7 +112,8 @@ def test_a_correction_replaces_its_value_in_the_average_after_each_batch(deliver
 
 
 def test_a_late_alert_takes_its_place_and_pushes_another_out(deliver):
-    deliver(alerts.follow_alert_feed, "alerts", *[make.alert(str(n), time=at(-n)) for n in range(10)])
+    full_feed = [make.alert(str(n), time=at(-n)) for n in range(10)]
+    deliver(alerts.follow_alert_feed, "alerts", *full_feed)
     store = deliver(alerts.follow_alert_feed, "alerts", make.alert("late", time=at(-2.5)))
     expected = dict(enumerate([*"012", "late", *"345678"], start=1))
     assert by_key(store["alert_feeds"], "feed_rank", "alert_id") == expected

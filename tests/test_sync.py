@@ -166,7 +166,7 @@ def audit_by_hand(row):
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 def test_audit_log_matches_parsing_each_body_by_hand(spark, exports, sample_data, tmp_path, source):
     data_dir = str(sample_data / "sf0.01") if source == "sample" else exports(**awkward_tables(1))
-    landed = ask_duckdb(data_dir, "SELECT DISTINCT * FROM payloads JOIN locations USING (location_id)")
+    landed = ask_duckdb(data_dir, "FROM payloads JOIN locations USING (location_id)")
     expected = dict(filter(None, map(audit_by_hand, landed.to_pylist())))
     log = sync.sync_audit_log(spark, data_dir, str(tmp_path / "audit"))
     assert bag(log.drop("audit_record")) == Counter(expected.keys())

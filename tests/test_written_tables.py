@@ -50,7 +50,8 @@ def test_the_result_is_what_is_stored_and_a_rerun_changes_nothing(
 
 
 def test_setup_leaves_no_violations_and_replaces_whatever_was_there(spark, data_dir, store_dir):
-    counts = by_key(loading.database_setup(spark, data_dir, store_dir), "table_name", "rows_rejected")
+    report = loading.database_setup(spark, data_dir, store_dir)
+    counts = by_key(report, "table_name", "rows_rejected")
     loaded = contents(spark, store_dir)
     assert quality.foreign_key_violations(spark, store_dir).isEmpty()
     assert set(bag(quality.unique_violations(spark, store_dir), "rule_name")) == {("flat_key",)}
@@ -90,7 +91,8 @@ def test_incidents_land_by_whole_batches_and_only_once(spark, exports, store_dir
     assert changes.record_incidents(spark, data_dir, store_dir).count() == 3
     assert changes.record_incidents(spark, data_dir, store_dir).count() == 0
     store = open_tables(spark, store_dir)
-    assert by_key(store["readings"], "reading_id", "reading_time") == {"r1": at(seconds=1), "r2": None}
+    times = by_key(store["readings"], "reading_id", "reading_time")
+    assert times == {"r1": at(seconds=1), "r2": None}
     assert bag(store["alerts"], "user_id") == same_rows(("ana",), ("bo",), ("cy",))
     assert bag(store["accepted_inserts"], "row_id") == same_rows(("r1",), ("r2",), ("a3",))
     quarantined = by_key(store["quarantined_inserts"], "row_id", "broken_rules")
@@ -158,5 +160,6 @@ def test_each_entity_table_has_only_its_own_columns(spark, data_dir, store_dir):
 
 def test_a_rule_whose_verdict_is_unknown_passes(spark, exports):
     users = [make.user(str(rate), update_rate=rate) for rate in (60, 0, None)]
-    broken = quality.check_rule(spark, exports(app_users=users), "app_users", "rate", "update_rate > 0")
+    data_dir = exports(app_users=users)
+    broken = quality.check_rule(spark, data_dir, "app_users", "rate", "update_rate > 0")
     assert bag(broken, "user_id", "rule_name") == same_rows(("0", "rate"))
