@@ -7,7 +7,7 @@ from hazeline.functions import air
 from hazeline.functions.text import loose
 from hazeline.operators.accounts import UNIQUE_COLUMNS
 from hazeline.operators.graph import star_links
-from hazeline.operators.joins import broadcast_if_small, join_summary, stack
+from hazeline.operators.joins import join_summary, narrow_to, stack
 from hazeline.session import checkpoint
 from hazeline.sources.exports import TIME_AS_TEXT
 from hazeline.sources.schemas import CORE_TABLES, NATURAL_KEY, PARENT_TABLE, Tables
@@ -109,6 +109,6 @@ def rejected_rows(name: str, rows: DataFrame, violations: DataFrame) -> DataFram
 def _later_versions(readings: DataFrame) -> DataFrame:
     arrival = F.struct("received_at", "reading_id")
     keys = checkpoint(repeated_keys(readings, NATURAL_KEY).select(NATURAL_KEY))
-    repeated = readings.join(broadcast_if_small(keys), NATURAL_KEY, "left_semi")
+    (repeated,) = narrow_to(keys, readings)
     firsts = repeated.groupBy(NATURAL_KEY).agg(F.min(arrival).alias("first"))
     return join_summary(repeated, firsts, NATURAL_KEY).where(arrival != F.col("first"))

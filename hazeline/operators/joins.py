@@ -31,6 +31,17 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def narrow_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Of each table, the rows that agree with a row of the materialised ``keys``.
+
+    The tables are not shuffled if the keys are small enough to broadcast. Otherwise the keys are
+    made distinct, because Spark cannot split a hot key on that side of a semi join.
+    """
+    small = broadcast_if_small(keys)
+    wanted = keys.distinct() if small is keys else small
+    return [table.join(wanted, keys.columns, "left_semi") for table in tables]
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,9 +14,9 @@ from hazeline.functions import air
 from hazeline.functions.numbers import LEVEL, exact_mean, level_sum, mean_level
 from hazeline.functions.times import hour_start
 from hazeline.operators.names import cities, substances
-from hazeline.operators.ranking import first_per_key, number_rows
-from hazeline.operators.readings import version_key, with_limit
-from hazeline.sources.schemas import SERIES_KEY
+from hazeline.operators.ranking import number_rows
+from hazeline.operators.readings import with_limit
+from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 
 def totals(readings: DataFrame, key: list[str], *more: Column) -> DataFrame:
@@ -36,19 +36,21 @@ def add_totals(parts: DataFrame, key: list[str]) -> DataFrame:
 def revision_totals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """What the ``arrived`` readings add to the ``totals`` of each series, where versions replace.
 
-    ``earlier`` holds the versions of the same readings that have been counted already. The last
-    of those is taken out again, and the last of all versions put in.
+    ``arrived`` has one version per reading, and ``earlier`` those that were counted before. A new
+    reading adds its value, a later version the difference, and an outdated one nothing.
     """
-    last_first = [F.desc("received_at"), F.desc("reading_id")]
-
-    def counted(versions: DataFrame, sign: int) -> DataFrame:
-        return first_per_key(versions, version_key(), last_first).select(
+    version = F.struct("received_at", "reading_id", "reading_value")
+    counted = earlier.groupBy(NATURAL_KEY).agg(F.max(version).alias("counted"))
+    is_new = F.isnull("counted")
+    return (
+        arrived.join(counted, NATURAL_KEY, "left")
+        .where(is_new | (version > F.col("counted")))
+        .select(
             *SERIES_KEY,
-            (F.col("reading_value") * sign).alias("level_sum"),
-            F.lit(sign).alias("total_readings"),
+            (F.col("reading_value") - F.zeroifnull("counted.reading_value")).alias("level_sum"),
+            is_new.cast("long").alias("total_readings"),
         )
-
-    return counted(earlier.unionByName(arrived), 1).union(counted(earlier, -1))
+    )
 
 
 def city_averages(series: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import join_summary
 from hazeline.session import checkpoint
 
 Columns = Sequence[Column | str]
@@ -30,10 +31,25 @@ def first_per_key(rows: DataFrame, key: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def tied_first_per_key(rows: DataFrame, key: Columns, order: Columns) -> DataFrame:
-    """All rows of each key that share the first place."""
-    window = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
-    return rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
+def greatest_per_key(rows: DataFrame, key: list[str], column: str) -> DataFrame:
+    """All rows that hold their key's greatest value of ``column``, however many tie.
+
+    Ranking a key in one window would send all its ties to one task. So each input partition
+    names its own leaders, which drops nearly all rows before the shuffle, and those are then
+    held against the greatest value overall.
+    """
+    group = [*key, "_partition"]
+    window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(F.desc(column))
+    leaders = (
+        rows.withColumn("_partition", F.spark_partition_id())
+        .withColumn("_rank", F.rank().over(window))
+        .where("_rank = 1")
+        .select(rows.columns)
+    )
+    # Asking for whole rows makes both sides of the join read the same shuffle, from one scan.
+    best_row = F.max_by(F.struct(*rows.columns), column)
+    greatest = leaders.groupBy(key).agg(best_row[column].alias(column))
+    return join_summary(leaders, greatest, [*key, column], "left_semi")
 
 
 def number_rows(rows: DataFrame, order: Columns, rank: str) -> DataFrame:

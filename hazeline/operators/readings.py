@@ -10,6 +10,7 @@ from hazeline.functions.air import is_named
 from hazeline.functions.times import DAY, is_recent
 from hazeline.operators.joins import broadcast_if_small
 from hazeline.operators.ranking import first_per_key
+from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
 
 # What was measured, as opposed to when it was stored.
@@ -53,20 +54,19 @@ def has_whole_key() -> Column:
     return F.expr(" and ".join(f"{name} is not null" for name in NATURAL_KEY))
 
 
-def version_key() -> list[Column | str]:
-    """What the versions of one reading share. A reading without a time has no other version."""
-    return [*NATURAL_KEY, F.when(F.col("reading_time").isNull(), F.col("reading_id"))]
-
-
 def first_versions(readings: DataFrame) -> DataFrame:
     """Each reading as it first arrived. Only this version can raise an alert."""
-    return first_per_key(readings, version_key(), ["received_at", "reading_id"])
+    return first_per_key(readings, _version_key(), ["received_at", "reading_id"])
+
 
+def last_versions(readings: DataFrame) -> DataFrame:
+    """Each reading as it was last corrected."""
+    return first_per_key(readings, _version_key(), [F.desc("received_at"), F.desc("reading_id")])
 
-def final_versions(readings: DataFrame) -> DataFrame:
-    """Each reading that has a place, pollutant and time, as it was last corrected."""
-    newest_first = [F.desc("received_at"), F.desc("reading_id")]
-    return first_per_key(readings.dropna(subset=NATURAL_KEY), NATURAL_KEY, newest_first)
+
+def time_series(readings: DataFrame) -> DataFrame:
+    """The ``last_versions`` of the readings that have a place, a pollutant and a time."""
+    return last_versions(readings.where(has_whole_key()))
 
 
 def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
@@ -79,22 +79,22 @@ def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
 
 
 def upserts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that merging ``incoming`` into ``stored`` by natural key writes.
+    """The rows that merging ``incoming`` into ``stored`` by natural key writes, materialised.
 
     ``incoming`` has one row per key. Every stored row of such a key is 'updated': it takes the
     new value and keeps its id and time of receipt. Other incoming rows are 'inserted', as is
     any whose key holds a null. Further columns of ``incoming`` are passed through.
     """
     identity = ["reading_id", "received_at"]
-    matches = stored.select(*NATURAL_KEY, F.struct(*identity).alias("_stored"))
-    kept = {name: F.coalesce(f"_stored.{name}", name) for name in identity}
-    action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
-    merged = incoming.join(matches, NATURAL_KEY, "left")
-    return merged.withColumns({**kept, "action": action}).drop("_stored")
+    # An inner join, unlike an outer one, can be split when a key is stored very many times.
+    updated = stored.select(*NATURAL_KEY, *identity).join(incoming.drop(*identity), NATURAL_KEY)
+    updated = checkpoint(updated).withColumn("action", F.lit("updated"))
+    inserted = incoming.join(updated.select(NATURAL_KEY).distinct(), NATURAL_KEY, "left_anti")
+    return updated.unionByName(checkpoint(inserted).withColumn("action", F.lit("inserted")))
 
 
 def merged_with_actions(stored: DataFrame, written: DataFrame, *details: str) -> DataFrame:
-    """The whole table after materialised ``upserts``, each row 'kept', 'updated' or 'inserted'.
+    """The whole table after ``upserts``, each row 'kept', 'updated' or 'inserted'.
 
     ``details`` are further columns of the written rows to show; they are null for kept rows.
     """
@@ -102,3 +102,8 @@ def merged_with_actions(stored: DataFrame, written: DataFrame, *details: str) ->
     kept = stored.join(replaced, "reading_id", "left_anti").withColumn("action", F.lit("kept"))
     shown = written.select(*columns_of("readings"), "action", *details)
     return shown.unionByName(kept, allowMissingColumns=True)
+
+
+def _version_key() -> list[Column | str]:
+    """What the versions of one reading share. A reading without a time has no other version."""
+    return [*NATURAL_KEY, F.when(F.col("reading_time").isNull(), F.col("reading_id"))]

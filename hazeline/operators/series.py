@@ -14,7 +14,7 @@ from hazeline.functions.numbers import LEVEL, exact_mean, mean_level
 from hazeline.functions.times import DAY, instant, seconds_between
 from hazeline.operators.alerting import with_subscriber_count
 from hazeline.operators.ranking import top_per_key
-from hazeline.operators.readings import final_versions, of_pollutant, with_limit
+from hazeline.operators.readings import of_pollutant, time_series, with_limit
 from hazeline.operators.running import running, time_cuts
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
@@ -39,7 +39,7 @@ def history(readings: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
 def daily_report(readings: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:
     """Mean, extremes and breaches per series and day, and the change from the day before."""
     days = (
-        with_limit(final_versions(readings), pollutants)
+        with_limit(time_series(readings), pollutants)
         .groupBy(*SERIES_KEY, F.col("reading_time").cast("date").alias("report_date"))
         .agg(
             F.count("*").alias("total_readings"),
@@ -66,7 +66,7 @@ def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta =
     time, value = F.col("reading_time"), F.col("reading_value")
     enters = F.col("day_readings") == 1
     events = (
-        final_versions(readings)
+        time_series(readings)
         .withColumn("day_readings", F.explode(F.lit([1, -1])))
         .select(
             *SERIES_KEY,
@@ -98,7 +98,7 @@ def breach_episodes(
     is ``cleared_at``; it is null for a run that is still going on.
     """
     limited = pollutants.dropna(subset="safe_threshold")
-    judged = with_limit(final_versions(readings), limited).select(
+    judged = with_limit(time_series(readings), limited).select(
         *NATURAL_KEY,
         F.when(is_breach(), F.col("reading_value")).alias("excess"),
         F.when(~is_breach(), F.col("reading_time")).alias("cleared_at"),

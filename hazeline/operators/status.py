@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from hazeline.functions import air
 from hazeline.functions.numbers import LEVEL
 from hazeline.functions.times import is_recent
-from hazeline.operators.joins import broadcast_if_small, flag_matches, join_summary
-from hazeline.operators.ranking import tied_first_per_key
-from hazeline.operators.readings import latest, of_pollutant
-from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
+from hazeline.operators.joins import broadcast_if_small, flag_matches, join_summary, narrow_to
+from hazeline.operators.ranking import greatest_per_key
+from hazeline.operators.readings import MEASUREMENT, has_whole_key, latest, of_pollutant
+from hazeline.sources.schemas import SERIES_KEY
 
 _LEVEL_KEYS = [key for key in air.BAND_CUTS if key != "aqi"]
 
 
 def live_status(readings: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:
-    """The newest reading of every known location and pollutant, however old; ties are all kept.
-
-    The pollutant's name is part of the window, so a filter on it takes effect before the sort.
-    """
-    named = readings.dropna(subset=NATURAL_KEY).join(
-        pollutants.select("pollutant_id", "pollutant_name"), "pollutant_id"
-    )
-    newest = tied_first_per_key(named, [*SERIES_KEY, "pollutant_name"], [F.desc("reading_time")])
+    """The newest reading of every known location and pollutant, however old; ties are all kept."""
+    names = pollutants.select("pollutant_id", "pollutant_name")
+    known = readings.where(has_whole_key()).select(MEASUREMENT).join(names, "pollutant_id")
+    newest = greatest_per_key(known, SERIES_KEY, "reading_time")
     return newest.join(locations, "location_id").select(
         "reading_id",
         *SERIES_KEY,
@@ -81,9 +77,8 @@ def index_changes(
 
     Of two PM2.5 readings measured at the same time, the one that was just ``written`` counts.
     """
-    places = broadcast_if_small(synced.select("location_id"))
+    before, after = narrow_to(synced.select("location_id"), before, after)
     fresh = broadcast_if_small(of_pollutant(written, pollutants, air.PM25).select("reading_id"))
-    before, after = (rows.join(places, "location_id", "left_semi") for rows in (before, after))
     old = pm25_index(before, pollutants)
     new = pm25_index(flag_matches(after, fresh, "reading_id", "is_fresh"), pollutants, "is_fresh")
     return (

@@ -7,7 +7,7 @@ from hazeline.functions.numbers import is_decimal_text, parse_level
 from hazeline.functions.text import labels_where
 from hazeline.operators.changes import committed, field_or_default, submitted
 from hazeline.operators.constraints import repeated_keys
-from hazeline.operators.joins import broadcast_if_small, flag_matches, join_summary, stack
+from hazeline.operators.joins import flag_matches, join_summary, narrow_to, stack
 from hazeline.sources.schemas import (
     CORE_TABLES,
     MAX_ID_LENGTH,
@@ -83,8 +83,7 @@ def with_broken_rules(inserts: DataFrame, tables: Tables) -> DataFrame:
         ("id_taken", ["op", "row_id"], stored_ids),
         ("reading_key_taken", NATURAL_KEY, tables["readings"]),
     ):
-        wanted = broadcast_if_small(inserts.select(key))
-        clashes = stack([stored.join(wanted, key, "left_semi"), repeated_keys(inserts, key)])
+        clashes = stack([*narrow_to(inserts.select(key), stored), repeated_keys(inserts, key)])
         taken = clashes.groupBy(key).agg(F.lit(True).alias(flag))
         checked = join_summary(checked, taken, key, "left")
     for column, parent in PARENT_TABLE.items():

@@ -69,7 +69,7 @@ def upsert_corrections(
     before, submitted = store["readings"], changes.corrections(store["change_feed"])
     incoming = checkpoint(changes.fold_corrections(submitted.where("reason is null")))
     (stored,) = stored_under_same_keys(store, incoming, "readings")
-    written = checkpoint(readings.upserts(stored, incoming))
+    written = readings.upserts(stored, incoming)
     # A row whose key holds a null would be inserted again by a rerun, so it is written as an
     # upsert, which replaces the copy that an earlier run left.
     is_new = (F.col("action") == "inserted") & readings.has_whole_key()

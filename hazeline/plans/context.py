@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import broadcast_if_small
+from hazeline.operators.joins import narrow_to
 from hazeline.sources.days import days_of
 from hazeline.sources.schemas import NATURAL_KEY, WORKING_TABLES
 from hazeline.sources.store import Store
@@ -32,5 +32,4 @@ def stored_under_same_keys(store: Store, incoming: DataFrame, *tables: str) -> l
     if all(name in WORKING_TABLES and name not in store.written_tables() for name in tables):
         return [store[name] for name in tables]
     days = days_of(incoming, "reading_time")
-    keys = broadcast_if_small(incoming.select(NATURAL_KEY))
-    return [store.read(table, days).join(keys, NATURAL_KEY, "left_semi") for table in tables]
+    return narrow_to(incoming.select(NATURAL_KEY), *[store.read(name, days) for name in tables])

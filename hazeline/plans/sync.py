@@ -31,7 +31,7 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
     sent = payloads.values(payloads.parse(responses, store["locations"]), pollutants)
     incoming, rejects = payloads.readings_and_rejects(sent)
     stored, ledger = stored_under_same_keys(store, incoming, "readings", "sync_ledger")
-    written = checkpoint(readings.upserts(stored, payloads.not_yet_written(incoming, ledger)))
+    written = readings.upserts(stored, payloads.not_yet_written(incoming, ledger))
     inserted = written.where(F.col("action") == "inserted")
     as_first_sent = inserted.withColumn("reading_value", F.col("first_value"))
     breaches = alerting.breaches(as_first_sent, pollutants).select(columns_of("readings"))

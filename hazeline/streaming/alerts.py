@@ -21,7 +21,7 @@ def raise_alerts(store: Store, readings: DataFrame) -> list[Change]:
     """
     candidates = checkpoint(alerting.breaches(first_versions(readings), store["pollutants"]))
     (seen,) = stored_under_same_keys(store, candidates, "seen_reading_keys")
-    breaches = checkpoint(candidates.join(seen, NATURAL_KEY, "left_anti"))
+    breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
     alerts = alerting.fan_out(breaches, store["subscriptions"], store["recommendations"])
     return [
         Change("append", "raised_alerts", alerts),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.operators import levels
 from hazeline.operators.alerting import SYNC_INTERVAL
 from hazeline.operators.joins import stack
-from hazeline.operators.readings import has_whole_key, with_names
+from hazeline.operators.readings import has_whole_key, last_versions, with_names
 from hazeline.plans.context import stored_under_same_keys
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
@@ -47,12 +47,13 @@ def refresh_averages(store: Store, readings: DataFrame) -> list[Change]:
     The history is never summed again: a correction adds only the difference to the value it
     replaces, which is looked up among the versions stored for the same day.
     """
-    (earlier,) = stored_under_same_keys(store, readings, "reading_versions")
-    parts = stack([store["series_totals"], levels.revision_totals(earlier, readings)])
+    arrived = checkpoint(last_versions(readings))
+    (earlier,) = stored_under_same_keys(store, arrived, "reading_versions")
+    parts = stack([store["series_totals"], levels.revision_totals(earlier, arrived)])
     totals = checkpoint(levels.add_totals(parts, SERIES_KEY))
     averages = levels.city_averages(totals, store["locations"], store["pollutants"])
     return [
-        Change("append", "reading_versions", readings.where(has_whole_key())),
+        Change("append", "reading_versions", arrived.where(has_whole_key())),
         Change("replace", "series_totals", totals),
         Change("replace", "city_averages", averages),
     ]

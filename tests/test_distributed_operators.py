@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.graph import MAX_LINKS_PER_TASK, connected_components
 from hazeline.operators.joins import tiled_join
 from hazeline.operators.proximity import EARTH_RADIUS_KM, WITNESSES_PER_CELL, cluster_by_distance
-from hazeline.operators.ranking import number_rows
+from hazeline.operators.ranking import greatest_per_key, number_rows
 from hazeline.operators.running import running, time_cuts
 from tests.builders import at, bag, by_key, epoch, frame
 
@@ -88,6 +88,15 @@ def test_a_tiled_join_is_complete_and_spreads_a_hot_key(spark, settings):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < len(expected) / 4
 
 
+def test_a_crowd_of_ties_is_kept_whole_but_not_in_one_task(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(0, 6000, numPartitions=24).selectExpr("id", "id % 2 as k")
+    scored = rows.selectExpr("*", "if(k = 0, id % 3, id) as score")
+    best = greatest_per_key(scored, ["k"], "score")
+    assert bag(best, "id") == Counter((n,) for n in [*range(2, 6000, 6), 5999])
+    assert max(bag(best.select(F.spark_partition_id())).values()) < 400
+
+
 def test_rows_are_numbered_across_many_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None if n % 3 == 0 else n % 17, n) for n in range(999)]

@@ -64,6 +64,13 @@ def test_newest_rows_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))
 
 
+def test_live_status_scans_the_history_once(spark, sample_data, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    status = JOBS["live_status"](spark, str(sample_data / "sf0.001"))
+    status.collect()
+    assert len(reading_scans(plan_of(status).partition("== Initial Plan ==")[0])) == 1
+
+
 @pytest.mark.parametrize("name", ["alerts_by_recency", "rolling_day_average", "breach_episodes"])
 def test_ordering_never_needs_a_single_partition(plan, name):
     assert "SinglePartition" not in plan(name)
