@@ -1,7 +1,5 @@
 """Exact arithmetic on measured levels, and strict parsing of numbers sent as text."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,11 +34,10 @@ def level_sum(level: Column | str) -> Column:
 def exact_mean(total: Column, count: Column) -> Column:
     """``total / count``, rounded half away from zero to six places.
 
-    Spark's ``avg`` may go through doubles, and its decimal division rounds once on its own.
-    Cutting the quotient off after the seventh place leaves exactly one rounding.
+    Spark's ``avg`` may go through doubles, and a quotient with more places would be rounded
+    twice. With the widest decimal as dividend, Spark rounds straight to six places.
     """
-    ten_millionths = F.call_function("div", total.cast(TOTAL) * 10**7, F.nullif(count, F.lit(0)))
-    return (ten_millionths * F.lit(Decimal("0.0000001"))).cast(MEAN)
+    return F.try_divide(total.cast("decimal(38,2)"), count).cast(MEAN)
 
 
 def mean_level(level: Column | str) -> Column:

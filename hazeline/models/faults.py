@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.air import DANGER_LEVEL, INDEX_ID, is_breach
 from hazeline.functions.times import hour_start
 from hazeline.models.fitting import HIGHEST_LEVEL
-from hazeline.operators.joins import join_summary
+from hazeline.operators.joins import broadcast_if_small, join_summary
 from hazeline.operators.readings import with_limit
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
@@ -14,68 +14,13 @@ from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 # A spike lies this many of its series' spreads above the series' centre.
 SPIKE_SCORE = 6.0
 
-# A series' own centre and spread get half their weight once they rest on this many readings.
-SERIES_PRIOR_ROWS = 10
+# Weather alone moves a series by about this much, however calm it has been so far.
+MIN_SPREAD = 0.25
 
 # A sensor is stuck once it has sent nothing but one value in this many reporting hours in a row.
 STUCK_HOURS = 6
 
-# Weather alone moves a series by about this much, however calm it has been so far.
-MIN_SPREAD = 0.25
-
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
-_SKETCH_ACCURACY = 200
-
-
-def learn_baselines(measured: DataFrame) -> DataFrame:
-    """The ``centre`` and ``spread`` of each series' logarithms.
-
-    They come from quartiles, which the faults themselves do not move, and lean on those of the
-    pollutant's typical series as far as a series is short.
-    """
-    quartiles = F.percentile_approx(_log_level(), [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
-    series = checkpoint(
-        measured.where(F.col("reading_value") > 0)
-        .groupBy(SERIES_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            quartiles[1].alias("centre"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS).alias("spread"),
-        )
-    )
-    typical = series.groupBy("pollutant_id").agg(
-        *[F.percentile_approx(name, 0.5).alias(f"typical_{name}") for name in ("centre", "spread")]
-    )
-    trust = F.col("readings") / (F.col("readings") + SERIES_PRIOR_ROWS)
-
-    def blended(name: str) -> Column:
-        return trust * F.col(name) + (1 - trust) * F.col(f"typical_{name}")
-
-    return join_summary(series, typical, "pollutant_id").select(
-        *SERIES_KEY,
-        blended("centre").alias("centre"),
-        F.greatest(blended("spread"), F.lit(MIN_SPREAD)).alias("spread"),
-    )
-
-
-def stuck_hours(measured: DataFrame) -> DataFrame:
-    """The hours of each series that belong to a long run of one unchanging value.
-
-    Readings are folded into hours first, so a window holds at most one row per clock hour.
-    """
-    value, in_order = F.col("reading_value"), Window.partitionBy(SERIES_KEY).orderBy("hour")
-    continues = (F.col("only_value") == F.lag("only_value").over(in_order)).eqNullSafe(True)
-    return (
-        measured.dropna(subset="hour")
-        .groupBy(*SERIES_KEY, "hour")
-        .agg(F.when(F.min(value) == F.max(value), F.min(value)).alias("only_value"))
-        .withColumn("starts_run", ~continues)
-        .dropna(subset="only_value")
-        .withColumn("run", F.count_if("starts_run").over(in_order))
-        .withColumn("length", F.count("*").over(Window.partitionBy(*SERIES_KEY, "run")))
-        .where(F.col("length") >= STUCK_HOURS)
-        .select(*SERIES_KEY, "hour", F.lit(True).alias("is_stuck"))
-    )
 
 
 def find_faults(readings: DataFrame, pollutants: DataFrame, locations: DataFrame) -> DataFrame:
@@ -84,35 +29,74 @@ def find_faults(readings: DataFrame, pollutants: DataFrame, locations: DataFrame
     ``score`` is the distance from the series' ``typical_level`` in spreads. ``raises_alert`` and
     ``marks_danger`` say whether the value is above its limit and above the danger level. The
     index is computed rather than measured, and is not judged.
+
+    Series are studied hour by hour, so a window holds at most one row per clock hour however
+    densely a sensor reports. Only the readings of suspect hours are then judged singly.
     """
     sensed = pollutants.where(F.col("pollutant_id") != INDEX_ID)
-    measured = with_limit(readings.dropna(subset="location_id"), sensed)
-    measured = measured.withColumn("hour", hour_start(F.col("reading_time")))
-    value, score = F.col("reading_value"), (_log_level() - F.col("centre")) / F.col("spread")
-    fault = (
-        F.when(value < 0, "negative")
-        .when(F.col("is_stuck"), "stuck")
-        .when(score > SPIKE_SCORE, "spike")
+    # Within a struct, the null hour of readings without a time joins like any other.
+    hour = F.struct(hour_start(F.col("reading_time")).alias("start"))
+    measured = with_limit(readings.dropna(subset="location_id"), sensed).withColumn("hour", hour)
+    value = F.col("reading_value")
+    hours = measured.groupBy(*SERIES_KEY, "hour").agg(
+        F.min(value).alias("lowest"), F.max(value).alias("highest")
+    )
+    suspect_hours = checkpoint(
+        _with_stuck_flag(_with_normal_behaviour(hours))
+        .where(F.coalesce(_fault(F.col("lowest")), _fault(F.col("highest"))).isNotNull())
+        .select(*SERIES_KEY, "hour", "centre", "spread", "is_stuck")
     )
     suspects = checkpoint(
-        join_summary(measured, learn_baselines(measured), SERIES_KEY, "left")
-        .join(stuck_hours(measured), [*SERIES_KEY, "hour"], "left")
-        .where(fault.isNotNull())
+        measured.join(broadcast_if_small(suspect_hours), [*SERIES_KEY, "hour"])
         .select(
             "reading_id",
             *NATURAL_KEY,
             "reading_value",
-            fault.alias("fault"),
+            _fault(value).alias("fault"),
             F.expm1("centre").alias("typical_level"),
-            score.alias("score"),
+            _score(value).alias("score"),
             is_breach().alias("raises_alert"),
             (value > F.lit(DANGER_LEVEL)).alias("marks_danger"),
         )
+        .dropna(subset="fault")
     )
     named = _without_shared_spikes(suspects).join(locations, "location_id", "left")
     return named.select(*suspects.columns, "city_name")
 
 
+def _with_normal_behaviour(hours: DataFrame) -> DataFrame:
+    """Add the ``centre`` and ``spread`` of the series' logarithms.
+
+    They come from the quartiles of its plausible hours, which the faults themselves do not move.
+    """
+    is_plausible = (F.col("lowest") > 0) & (F.col("highest") <= HIGHEST_LEVEL)
+    log_level = F.when(is_plausible, (F.log1p("lowest") + F.log1p("highest")) / 2)
+    learned = F.percentile_approx(log_level, [0.25, 0.5, 0.75]).over(Window.partitionBy(SERIES_KEY))
+    low, middle, high = (F.col("quartiles")[place] for place in range(3))
+    spread = F.greatest((high - low) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(MIN_SPREAD))
+    described = hours.withColumn("quartiles", learned)
+    return described.withColumns({"centre": middle, "spread": spread}).drop("quartiles")
+
+
+def _with_stuck_flag(hours: DataFrame) -> DataFrame:
+    """Add whether the hour belongs to a long run of one unchanging value."""
+    in_order, reach = Window.partitionBy(SERIES_KEY).orderBy("hour.start"), STUCK_HOURS - 1
+    behind, ahead = in_order.rowsBetween(-reach, 0), in_order.rowsBetween(0, reach)
+    is_flat = F.min("lowest").over(behind) == F.max("highest").over(behind)
+    ends_run = is_flat & (F.count("hour.start").over(behind) == STUCK_HOURS)
+    marked = hours.withColumn("ends_run", ends_run)
+    return marked.withColumn("is_stuck", F.bool_or("ends_run").over(ahead))
+
+
+def _score(value: Column) -> Column:
+    return F.when(value >= 0, (F.log1p(value) - F.col("centre")) / F.col("spread"))
+
+
+def _fault(value: Column) -> Column:
+    is_spike = F.coalesce(_score(value) > SPIKE_SCORE, value > HIGHEST_LEVEL)
+    return F.when(value < 0, "negative").when(F.col("is_stuck"), "stuck").when(is_spike, "spike")
+
+
 def _without_shared_spikes(suspects: DataFrame) -> DataFrame:
     """A plausible level that several sensors of a place jump to at once is a fire, not a fault."""
     moment = ["location_id", "reading_time"]
@@ -121,7 +105,3 @@ def _without_shared_spikes(suspects: DataFrame) -> DataFrame:
     shared = suspects.where(could_be_real).groupBy(moment).agg(sensors).where("sensors > 1")
     witnessed = join_summary(suspects, shared, moment, "left")
     return witnessed.where(F.isnull("sensors") | ~could_be_real)
-
-
-def _log_level() -> Column:
-    return F.log1p(F.when(F.col("reading_value") >= 0, F.col("reading_value")))

@@ -1,13 +1,15 @@
 """A database's constraints as checks over whole tables, which return the offending rows."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air
-from hazeline.functions.text import loose
+from hazeline.functions.text import labels_where, loose
 from hazeline.operators.accounts import UNIQUE_COLUMNS
-from hazeline.operators.graph import star_links
-from hazeline.operators.joins import join_summary, narrow_to, stack
+from hazeline.operators.joins import broadcast_if_small, flag_matches, stack
 from hazeline.session import checkpoint
 from hazeline.sources.exports import TIME_AS_TEXT
 from hazeline.sources.schemas import CORE_TABLES, NATURAL_KEY, PARENT_TABLE, Tables
@@ -68,47 +70,54 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
 def with_index_pollutant(pollutants: DataFrame) -> DataFrame:
     """Add the pollutant under which the index is stored, unless its id is there already."""
     row = [air.INDEX_ID, air.INDEX_NAME, air.INDEX_UNIT, air.INDEX_LIMIT]
-    index = pollutants.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, pollutants.schema)]
-    )
-    return pollutants.unionByName(index.join(pollutants, "pollutant_id", "left_anti"))
+    cells = [F.lit(value).cast(field.dataType) for value, field in zip(row, pollutants.schema)]
+    found = pollutants.agg(F.count_if(F.col("pollutant_id") == air.INDEX_ID).alias("rows"))
+    return pollutants.union(found.where("rows = 0").select(cells))
 
 
-def load_violations(name: str, rows: DataFrame, loaded: Tables) -> DataFrame | None:
-    """The key and ``rule_name`` of each rule that keeps a row of a core table from loading.
+def unloadable_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
+    """The rows of a core table that may not be loaded, each with the list of ``rules`` it breaks.
 
     ``loaded`` holds the parents as they will be stored, so a rejected parent takes its children
-    with it. Of rows that clash on a unique key, the first loads. None if the table has no rules.
+    with it. Of rows that clash on a unique key, the first may be loaded.
     """
-    table = CORE_TABLES[name]
-    broken = {
-        f"unknown_{column}": orphans(rows, loaded[PARENT_TABLE[column]], column)
-        for column in table.foreign_keys
-    }
+    checked, rules = rows, {}
+    for rule, (key, precedence) in _unique_keys(name).items():
+        checked = _flag_repeats(checked, rows, key, precedence, rule)
+        rules[rule] = F.col(rule)
+    for column in CORE_TABLES[name].foreign_keys:
+        checked = flag_matches(checked, loaded[PARENT_TABLE[column]], column, f"has_{column}")
+        rules[f"unknown_{column}"] = F.col(column).isNotNull() & ~F.col(f"has_{column}")
+    breaks_any = reduce(operator.or_, rules.values(), F.lit(False))
+    return checked.where(breaks_any).select(*rows.columns, labels_where(rules).alias("rules"))
+
+
+def as_rejections(name: str, unloadable: DataFrame) -> DataFrame:
+    """``unloadable_rows`` in a shape that all tables share: the row as JSON, and its rules."""
+    row = F.to_json(F.struct(*CORE_TABLES[name].columns), TIME_AS_TEXT)
+    return unloadable.select(F.lit(name).alias("table_name"), row.alias("row"), "rules")
+
+
+def _unique_keys(name: str) -> dict[str, tuple[list[Column], Column]]:
+    """Per rule, the parts of a unique key and the order in which rows have a claim to it."""
     if name == "app_users":
-        for column in UNIQUE_COLUMNS:
-            later = star_links(rows, "user_id", loose(column))
-            broken[f"repeated_{column}"] = later.withColumnRenamed("left", "user_id")
+        return {f"repeated_{part}": ([loose(part)], F.col("user_id")) for part in UNIQUE_COLUMNS}
     if name == "readings":
-        broken["repeated_reading_key"] = _later_versions(rows)
-    found = [bad.select(*table.key, F.lit(rule).alias("rule_name")) for rule, bad in broken.items()]
-    return stack(found) if found else None
-
-
-def rejected_rows(name: str, rows: DataFrame, violations: DataFrame) -> DataFrame:
-    """Each row with ``load_violations`` once, as JSON, with the list of rules it breaks."""
-    key = list(CORE_TABLES[name].key)
-    as_json = F.to_json(F.struct(*rows.columns), TIME_AS_TEXT)
-    return (
-        rows.join(violations, key)
-        .groupBy(F.lit(name).alias("table_name"), as_json.alias("row"))
-        .agg(F.sort_array(F.collect_list("rule_name")).alias("rules"))
+        arrival = F.struct("received_at", "reading_id")
+        return {"repeated_reading_key": ([F.col(part) for part in NATURAL_KEY], arrival)}
+    return {}
+
+
+def _flag_repeats(
+    checked: DataFrame, rows: DataFrame, key: list[Column], precedence: Column, flag: str
+) -> DataFrame:
+    parts = {f"_key_{number}": part for number, part in enumerate(key)}
+    firsts = checkpoint(
+        rows.withColumns(parts)
+        .dropna(subset=[*parts])
+        .groupBy(*reversed(parts))
+        .agg(F.min(precedence).alias("_first"), F.count("*").alias("_claims"))
+        .where("_claims > 1")
     )
-
-
-def _later_versions(readings: DataFrame) -> DataFrame:
-    arrival = F.struct("received_at", "reading_id")
-    keys = checkpoint(repeated_keys(readings, NATURAL_KEY).select(NATURAL_KEY))
-    (repeated,) = narrow_to(keys, readings)
-    firsts = repeated.groupBy(NATURAL_KEY).agg(F.min(arrival).alias("first"))
-    return join_summary(repeated, firsts, NATURAL_KEY).where(arrival != F.col("first"))
+    compared = checked.withColumns(parts).join(broadcast_if_small(firsts), [*parts], "left")
+    return compared.select(*checked.columns, (precedence > F.col("_first")).alias(flag))

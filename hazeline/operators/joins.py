@@ -12,6 +12,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 # What a broadcast row takes per field besides its text: offset, padding and a share of the index.
 _FIELD_OVERHEAD_BYTES = 24
+_VARYING_WIDTH = ("string", "binary", "struct", "array", "map")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -19,16 +20,21 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure ``rows``: are they small enough to be sent to every executor?"""
+    varying = [name for name, kind in rows.dtypes if kind.startswith(_VARYING_WIDTH)]
+    texts = [f"nvl(octet_length(string({name})), 0)" for name in varying]
+    row_bytes = " + ".join([*texts, str(_FIELD_OVERHEAD_BYTES * len(rows.columns))])
+    return rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure rows of text, numbers and times, and mark them for broadcast if they fit.
+    """Mark ``rows`` for broadcast if they fit; otherwise leave them to an ordinary join.
 
     Meant for checkpointed rows, whose size Spark does not know: it would shuffle the other side
-    of a join before finding out. Larger rows are returned as they are, for an ordinary join.
+    of a join before finding out.
     """
-    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([*texts, str(_FIELD_OVERHEAD_BYTES * len(rows.columns))])
-    size = rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def narrow_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
@@ -37,8 +43,7 @@ def narrow_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     The tables are not shuffled if the keys are small enough to broadcast. Otherwise the keys are
     made distinct, because Spark cannot split a hot key on that side of a semi join.
     """
-    small = broadcast_if_small(keys)
-    wanted = keys.distinct() if small is keys else small
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
     return [table.join(wanted, keys.columns, "left_semi") for table in tables]
 
 

@@ -36,22 +36,23 @@ def add_totals(parts: DataFrame, key: list[str]) -> DataFrame:
 def revision_totals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """What the ``arrived`` readings add to the ``totals`` of each series, where versions replace.
 
-    ``arrived`` has one version per reading, and ``earlier`` those that were counted before. A new
-    reading adds its value, a later version the difference, and an outdated one nothing.
+    ``arrived`` has one version per reading, and ``earlier`` the versions that came before. Every
+    arrival is added. Where a version had been counted already, the older of the two is taken out.
     """
     version = F.struct("received_at", "reading_id", "reading_value")
-    counted = earlier.groupBy(NATURAL_KEY).agg(F.max(version).alias("counted"))
-    is_new = F.isnull("counted")
-    return (
-        arrived.join(counted, NATURAL_KEY, "left")
-        .where(is_new | (version > F.col("counted")))
-        .select(
-            *SERIES_KEY,
-            (F.col("reading_value") - F.zeroifnull("counted.reading_value")).alias("level_sum"),
-            is_new.cast("long").alias("total_readings"),
-        )
+    outdated = (
+        arrived.select(*NATURAL_KEY, version.alias("new"))
+        .join(earlier.select(*NATURAL_KEY, version.alias("old")), NATURAL_KEY)
+        .groupBy(NATURAL_KEY)
+        .agg(F.least(F.max("new"), F.max("old"))["reading_value"].alias("reading_value"))
     )
 
+    def counted(readings: DataFrame, sign: int) -> DataFrame:
+        level = (F.col("reading_value") * sign).alias("level_sum")
+        return readings.select(*SERIES_KEY, level, F.lit(sign).alias("total_readings"))
+
+    return counted(arrived, 1).union(counted(outdated, -1))
+
 
 def city_averages(series: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:
     """From the ``totals`` of each series, the positive means per city and substance."""

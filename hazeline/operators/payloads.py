@@ -34,7 +34,8 @@ def parse(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     ``problem`` says why a response cannot be loaded, and is null for a usable one. ``outcome``
     sorts that into 'ok', 'no_data', 'error' and 'auth_error'. Usable responses have their
     ``reading_time``, the ``provider_index``, the computed ``aqi``, and the ``components`` as
-    (key, value) pairs of text in the order sent. No content of a body raises an error.
+    (key, value) pairs of text in their order, which ``as_sent`` also holds as JSON. No content of
+    a body raises an error.
     """
     status, first = F.col("http_status"), F.col("observation")
     # Error pages are dropped before the shuffle that removes the log's repeated entries.
@@ -67,6 +68,7 @@ def parse(payloads: DataFrame, locations: DataFrame) -> DataFrame:
             F.when(usable, reading_time).alias("reading_time"),
             F.when(usable, first["main"]["aqi"]).alias("provider_index"),
             F.when(usable, _entries(first["components"])).alias("components"),
+            F.when(usable, F.get_json_object("body", "$.list[0].components")).alias("as_sent"),
         )
         .withColumn("aqi", F.when(usable, _index_of(F.col("components"))))
     )
@@ -93,7 +95,7 @@ def values(parsed: DataFrame, pollutants: DataFrame) -> DataFrame:
         .join(mapping, "_name", "left")
         .withColumn("pollutant_id", F.when(is_index, INDEX_ID).otherwise(F.col("pollutant_id")))
         .withColumn("reading_value", F.when(is_json_number(raw), raw.try_cast(LEVEL)))
-        .drop("_entry", "_name", "components", "provider_index", "aqi")
+        .drop("_entry", "_name", "components", "as_sent", "provider_index", "aqi")
     )
 
 
@@ -261,14 +263,14 @@ def _rows_written() -> Column:
 
 
 def _audit_record() -> Column:
-    indexes = {"index": F.col("provider_index"), "aqi": F.col("aqi").cast("string")}
-    members = F.map_concat(
-        F.map_from_arrays(F.lit(list(indexes)), F.array(*indexes.values())),
-        F.map_filter(F.map_from_entries("components"), lambda key, _: ~key.isin(*indexes)),
-    )
+    """The components' JSON object with the two indexes spliced in, so no value changes its type."""
+    provider_index = F.col("provider_index")
+    as_number = F.when(is_json_number(provider_index), F.try_parse_json(provider_index))
+    index = F.coalesce(as_number, provider_index.cast("variant")).alias("index")
+    indexes = F.to_json(F.struct(index, "aqi"), {"ignoreNullFields": "false"})
 
-    def as_json_value(_: Column, text: Column) -> Column:
-        number = F.when(is_json_number(text), F.try_parse_json(text))
-        return F.coalesce(number, text.cast("variant"))
+    def members(json_object: Column) -> Column:
+        return F.nullif(F.regexp_extract(json_object, r"(?s)\A\{(.*)\}\z", 1), F.lit(""))
 
-    return F.to_json(F.transform_values(members, as_json_value))
+    both = F.concat_ws(",", members(F.col("as_sent")), members(indexes))
+    return F.concat(F.lit("{"), both, F.lit("}"))

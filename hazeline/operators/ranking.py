@@ -31,13 +31,21 @@ def first_per_key(rows: DataFrame, key: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def greatest_per_key(rows: DataFrame, key: list[str], column: str) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, key: list[str], column: str, filtered_later: bool = False
+) -> DataFrame:
     """All rows that hold their key's greatest value of ``column``, however many tie.
 
     Ranking a key in one window would send all its ties to one task. So each input partition
     names its own leaders, which drops nearly all rows before the shuffle, and those are then
     held against the greatest value overall.
+
+    Spark cannot push a filter below that first step. For a result that will be
+    ``filtered_later``, as a view is, the step is left out.
     """
+    if filtered_later:
+        greatest = rows.groupBy(key).agg(F.max(column).alias(column))
+        return join_summary(rows, greatest, [*key, column])
     group = [*key, "_partition"]
     window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(F.desc(column))
     leaders = (

@@ -16,11 +16,13 @@ from hazeline.sources.schemas import SERIES_KEY
 _LEVEL_KEYS = [key for key in air.BAND_CUTS if key != "aqi"]
 
 
-def live_status(readings: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:
+def live_status(
+    readings: DataFrame, locations: DataFrame, pollutants: DataFrame, as_view: bool = False
+) -> DataFrame:
     """The newest reading of every known location and pollutant, however old; ties are all kept."""
     names = pollutants.select("pollutant_id", "pollutant_name")
     known = readings.where(has_whole_key()).select(MEASUREMENT).join(names, "pollutant_id")
-    newest = greatest_per_key(known, SERIES_KEY, "reading_time")
+    newest = greatest_per_key(known, SERIES_KEY, "reading_time", filtered_later=as_view)
     return newest.join(locations, "location_id").select(
         "reading_id",
         *SERIES_KEY,

@@ -94,7 +94,7 @@ def audiences(locations: DataFrame, subscriptions: DataFrame, changes: DataFrame
 def followed_locations(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every user's sorted list of locations. Pairs are unique, so it names each at most once."""
     lists = subscriptions.groupBy("user_id").agg(F.collect_list("location_id").alias("ids"))
-    ids = F.sort_array(F.coalesce("ids", F.array()))
+    ids = F.sort_array(F.coalesce("ids", F.array().cast("array<string>")))
     return users.join(lists, "user_id", "left").select(
         "user_id", ids.alias("location_ids"), F.size(ids).alias("location_count")
     )

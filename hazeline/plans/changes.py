@@ -10,7 +10,7 @@ from hazeline.functions.numbers import LEVEL
 from hazeline.functions.times import instant
 from hazeline.operators import alerting, changes, readings, validation
 from hazeline.operators.joins import stack
-from hazeline.plans.context import EXPORTED_AT, stored_under_same_keys
+from hazeline.plans.context import EXPORTED_AT, history_for
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY, columns_of
 from hazeline.sources.store import Change, Store, open_store, open_tables
@@ -68,7 +68,7 @@ def upsert_corrections(
     store = open_store(spark, data_dir, store_dir)
     before, submitted = store["readings"], changes.corrections(store["change_feed"])
     incoming = checkpoint(changes.fold_corrections(submitted.where("reason is null")))
-    (stored,) = stored_under_same_keys(store, incoming, "readings")
+    (stored,) = history_for(store, incoming, "readings")
     written = readings.upserts(stored, incoming)
     # A row whose key holds a null would be inserted again by a rerun, so it is written as an
     # upsert, which replaces the copy that an earlier run left.

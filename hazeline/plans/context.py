@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import narrow_to
+from hazeline.operators.joins import fits_broadcast
 from hazeline.sources.days import days_of
 from hazeline.sources.schemas import NATURAL_KEY, WORKING_TABLES
 from hazeline.sources.store import Store
@@ -23,13 +23,17 @@ def only(rows: DataFrame, **ids: str | None) -> DataFrame:
     return rows
 
 
-def stored_under_same_keys(store: Store, incoming: DataFrame, *tables: str) -> list[DataFrame]:
-    """Of each of ``tables``, the rows that share a natural key with the materialised ``incoming``.
+def history_for(store: Store, incoming: DataFrame, *tables: str) -> list[DataFrame]:
+    """Of each of ``tables``, a part that holds all rows with a natural key of ``incoming``.
 
-    Only the days that ``incoming`` touches are scanned, and they are not shuffled if its keys
-    are small enough to broadcast. So loading a batch does not get slower as the history grows.
+    Only the days that the materialised ``incoming`` touches are scanned, so loading a batch does
+    not get slower as the history grows. If its keys are small enough to broadcast, all other
+    rows are dropped as they are read, and never shuffled.
     """
     if all(name in WORKING_TABLES and name not in store.written_tables() for name in tables):
         return [store[name] for name in tables]
-    days = days_of(incoming, "reading_time")
-    return narrow_to(incoming.select(NATURAL_KEY), *[store.read(name, days) for name in tables])
+    keys, days = incoming.select(NATURAL_KEY), days_of(incoming, "reading_time")
+    parts = [store.read(name, days) for name in tables]
+    if not fits_broadcast(keys):
+        return parts
+    return [part.join(F.broadcast(keys), NATURAL_KEY, "left_semi") for part in parts]

@@ -10,12 +10,8 @@ from hazeline.sources.exports import read_export, read_files
 from hazeline.sources.schemas import CORE_TABLES, EXPORTED_TABLES
 from hazeline.sources.store import Change, open_store
 
-# The order of loading. The tables of one stage point only into earlier stages.
-LOAD_STAGES = (
-    ("pollutants", "locations"),
-    ("app_users", "recommendations", "readings"),
-    ("subscriptions", "alerts"),
-)
+# The tables that have rules to break. Those of one stage do not point into each other.
+VALIDATION_STAGES = (("app_users", "recommendations", "readings"), ("subscriptions", "alerts"))
 
 # What the sync remembers about the readings, which is void once they are loaded anew.
 SYNC_STATE = ("sync_ledger", "pending_breaches", "alerted_breaches")
@@ -36,14 +32,12 @@ def database_setup(spark: SparkSession, data_dir: str, store_dir: str | None = N
     rejected = {}
 
     def validate(name: str) -> None:
-        rows = loaded[name]
-        violations = constraints.load_violations(name, rows, loaded)
-        if violations is not None:
-            violations = broadcast_if_small(checkpoint(violations))
-            rejected[name] = constraints.rejected_rows(name, rows, violations)
-            loaded[name] = rows.join(violations, list(CORE_TABLES[name].key), "left_anti")
-
-    for stage in LOAD_STAGES:
+        key = list(CORE_TABLES[name].key)
+        unloadable = checkpoint(constraints.unloadable_rows(name, loaded[name], loaded))
+        rejected[name] = constraints.as_rejections(name, unloadable)
+        loaded[name] = loaded[name].join(broadcast_if_small(unloadable[key]), key, "left_anti")
+
+    for stage in VALIDATION_STAGES:
         run_together(spark, validate, stage)
     emptied = {name: store[name].limit(0) for name in store.written_tables() if name in SYNC_STATE}
     written = {**loaded, **emptied, "rejected_rows": stack(rejected.values())}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators import alerting, payloads, readings, requests, status
-from hazeline.plans.context import only, stored_under_same_keys
+from hazeline.plans.context import history_for, only
 from hazeline.session import checkpoint, new_shared_folder
 from hazeline.sources.exports import write_files
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
@@ -30,7 +30,7 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
     pollutants = store["pollutants"]
     sent = payloads.values(payloads.parse(responses, store["locations"]), pollutants)
     incoming, rejects = payloads.readings_and_rejects(sent)
-    stored, ledger = stored_under_same_keys(store, incoming, "readings", "sync_ledger")
+    stored, ledger = history_for(store, incoming, "readings", "sync_ledger")
     written = readings.upserts(stored, payloads.not_yet_written(incoming, ledger))
     inserted = written.where(F.col("action") == "inserted")
     as_first_sent = inserted.withColumn("reading_value", F.col("first_value"))

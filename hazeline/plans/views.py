@@ -50,7 +50,7 @@ def register_views(tables: Tables, now: datetime) -> None:
     views = {name: tables[name] for name in CORE_TABLES}
     readings, locations, pollutants = views["readings"], views["locations"], views["pollutants"]
     totals = levels.totals(readings, SERIES_KEY)
-    views["live_status"] = status.live_status(readings, locations, pollutants)
+    views["live_status"] = status.live_status(readings, locations, pollutants, as_view=True)
     views["city_averages"] = levels.city_averages(totals, locations, pollutants)
     views["emergency_zones"] = zones.emergency_zones(readings, locations, now)
     for name, rows in views.items():

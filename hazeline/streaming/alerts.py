@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import alerting, feeds
 from hazeline.operators.readings import first_versions, has_whole_key
-from hazeline.plans.context import stored_under_same_keys
+from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
 from hazeline.sources.schemas import NATURAL_KEY
@@ -20,7 +20,7 @@ def raise_alerts(store: Store, readings: DataFrame) -> list[Change]:
     table laid out by day rather than in Spark's state, and only breaches are looked up there.
     """
     candidates = checkpoint(alerting.breaches(first_versions(readings), store["pollutants"]))
-    (seen,) = stored_under_same_keys(store, candidates, "seen_reading_keys")
+    (seen,) = history_for(store, candidates, "seen_reading_keys")
     breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
     alerts = alerting.fan_out(breaches, store["subscriptions"], store["recommendations"])
     return [

@@ -8,7 +8,7 @@ from hazeline.operators import levels
 from hazeline.operators.alerting import SYNC_INTERVAL
 from hazeline.operators.joins import stack
 from hazeline.operators.readings import has_whole_key, last_versions, with_names
-from hazeline.plans.context import stored_under_same_keys
+from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
 from hazeline.sources.schemas import SERIES_KEY
@@ -48,7 +48,7 @@ def refresh_averages(store: Store, readings: DataFrame) -> list[Change]:
     replaces, which is looked up among the versions stored for the same day.
     """
     arrived = checkpoint(last_versions(readings))
-    (earlier,) = stored_under_same_keys(store, arrived, "reading_versions")
+    (earlier,) = history_for(store, arrived, "reading_versions")
     parts = stack([store["series_totals"], levels.revision_totals(earlier, arrived)])
     totals = checkpoint(levels.add_totals(parts, SERIES_KEY))
     averages = levels.city_averages(totals, store["locations"], store["pollutants"])

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly the rows and types of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hazeline.catalog import JOBS, table_jobs
@@ -12,6 +14,9 @@ DEFINITIONS = sql_definitions()
 # Operators that would pair all rows, or pass them through Python one at a time.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# A job on small tables leaves most cores idle, so several run at once.
+JOBS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request, tmp_path_factory):
@@ -21,11 +26,24 @@ def data_dir(request, tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp(request.param), tables)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """For each job that is selected for testing, the future of its plan and its rows."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+
+    tests = [item for item in request.session.items if "runs" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    actual, expected = result.toArrow(), ask_duckdb(data_dir, DEFINITIONS[name])
+def test_job_matches_its_definition(runs, data_dir, name):
+    (plan, actual), expected = runs[name].result(), ask_duckdb(data_dir, DEFINITIONS[name])
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)

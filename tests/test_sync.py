@@ -177,6 +177,4 @@ def test_audit_log_matches_parsing_each_body_by_hand(spark, exports, sample_data
     for (fetch_seq, *_, provider_index, aqi, _), components in expected.items():
         record = json.loads(records[fetch_seq], parse_float=Decimal)
         assert (str(record.pop("index")), record.pop("aqi")) == (provider_index, aqi)
-        assert record.keys() == components.keys() - {"index", "aqi"}
-        plain = [key for key in record if type(components[key]) in (int, Decimal, type(None))]
-        assert [record[key] for key in plain] == [components[key] for key in plain]
+        assert record == {key: components[key] for key in components.keys() - {"index", "aqi"}}
