@@ -98,8 +98,9 @@ def merged_with_actions(stored: DataFrame, written: DataFrame, *details: str) ->
 
     ``details`` are further columns of the written rows to show; they are null for kept rows.
     """
-    replaced = broadcast_if_small(written.where(F.col("action") == "updated").select("reading_id"))
-    kept = stored.join(replaced, "reading_id", "left_anti").withColumn("action", F.lit("kept"))
+    same_row = ["reading_id", *NATURAL_KEY]
+    replaced = broadcast_if_small(written.where(F.col("action") == "updated").select(same_row))
+    kept = stored.join(replaced, same_row, "left_anti").withColumn("action", F.lit("kept"))
     shown = written.select(*columns_of("readings"), "action", *details)
     return shown.unionByName(kept, allowMissingColumns=True)
 

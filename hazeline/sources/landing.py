@@ -1,4 +1,4 @@
-"""Landing folders, in which new rows of a table arrive as Parquet files."""
+"""Landing folders, in which new rows of a table arrive as files."""
 
 import json
 import math
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_seconds
 from hazeline.operators.slicing import quantile_cuts, with_slice
-from hazeline.sources.exports import export_path
+from hazeline.sources.exports import FORMAT_OPTIONS, export_path
 from hazeline.sources.schemas import TABLES, TIME
 from hazeline.sources.store import Store
 
@@ -24,13 +24,15 @@ class Landing(NamedTuple):
 
     folder: str
     files_per_batch: int | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of files that appear anywhere under the folder, in a declared schema."""
-        reader = spark.readStream.schema(TABLES[table].ddl).option("recursiveFileLookup", True)
+        reader = spark.readStream.options(recursiveFileLookup=True, mode="FAILFAST")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(str(self.folder))
+        options = FORMAT_OPTIONS[self.file_format]
+        return reader.load(str(self.folder), self.file_format, TABLES[table].ddl, **options)
 
 
 def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> Landing:

@@ -33,6 +33,7 @@ class Table:
         key: The columns that identify a row.
         foreign_keys: Columns that name a row of their ``PARENT_TABLE``.
         time_column: The time by whose day a large table is laid out in the store.
+        sort_by: The order of rows within a day's files, by which lookups can skip most of them.
         match_on: The columns by which an upsert or delete finds its row, if not ``key``.
     """
 
@@ -40,6 +41,7 @@ class Table:
     key: tuple[str, ...] = ()
     foreign_keys: tuple[str, ...] = ()
     time_column: str | None = None
+    sort_by: tuple[str, ...] = ()
     match_on: tuple[str, ...] = ()
 
     @property
@@ -98,6 +100,7 @@ CORE_TABLES = {
         key=("reading_id",),
         foreign_keys=("location_id", "pollutant_id"),
         time_column="reading_time",
+        sort_by=("location_id",),
         # Corrections bring their own ids, which may repeat the id of an unrelated reading.
         match_on=("reading_id", *NATURAL_KEY),
     ),
@@ -110,6 +113,7 @@ CORE_TABLES = {
         key=("alert_id",),
         foreign_keys=("pollutant_id", "user_id", "rec_id", "location_id"),
         time_column="created_at",
+        sort_by=("user_id",),
     ),
 }
 

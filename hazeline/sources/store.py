@@ -12,6 +12,7 @@ written is read straight from the exports, so a new store copies nothing.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,8 @@ from hazeline.sources.exports import export_path
 from hazeline.sources.files import Files
 from hazeline.sources.schemas import EXPORTED_TABLES, TABLES
 
+log = logging.getLogger(__name__)
+
 # A table is compacted once this many folders of changes lie on top of its base.
 MAX_CHANGE_FOLDERS = 96
 
@@ -103,6 +106,7 @@ class Store:
             tables,
         )
         self._publish(dict(zip(tables, written)), dict([batch] if batch else []))
+        log.info("Published %s in %s", ", ".join(tables), self.root)
         for table in tables:
             if len(self._tables[table].changes) >= MAX_CHANGE_FOLDERS:
                 self.compact(table)
@@ -138,16 +142,19 @@ class Store:
             folders = self._tables[table]
         elif table in EXPORTED_TABLES:
             folders = _Folders(TABLES[table].ddl, {_ALL_DAYS: export_path(self.exports, table)})
-        else:
+        elif table in TABLES:
             folders = _Folders(TABLES[table].ddl)
+        else:
+            raise KeyError(f"no table {table!r} among {sorted({*TABLES, *self._tables})}")
         if days is None:
             return folders
         base = {day: folders.base[day] for day in [_ALL_DAYS, *days] if day in folders.base}
         return _Folders(folders.schema, base, folders.changes)
 
     def _scan(self, schema: str, paths: Collection[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
 
     def _current_rows(self, table: str, folders: _Folders) -> DataFrame:
         base = self._scan(folders.schema, folders.base.values())
@@ -186,7 +193,8 @@ class Store:
             return {_ALL_DAYS: folder}
         day = F.coalesce(F.col(time_column).cast("date").cast("string"), F.lit(_NO_DAY))
         by_day = rows.withColumn("day", day).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(folder)
+        in_order = by_day.sortWithinPartitions("day", *TABLES[table].sort_by)
+        in_order.write.partitionBy("day").parquet(folder)
         return {path.rpartition("=")[2]: path for path in self.files.matching(f"{folder}/day=*")}
 
     def _new_folder(self, table: str) -> str:

@@ -22,10 +22,16 @@ SYNC = StreamJob("sync", "payloads", "15 minutes", load_responses, order="fetch_
 
 
 def follow_sync(
-    spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    store_dir: str,
+    once: bool = False,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Load the responses that land, every 15 minutes or once, and alert on them."""
-    return SYNC.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
+    """Load the responses that land as Parquet or JSON lines, every 15 minutes or once."""
+    landing = Landing(landing_dir, file_format=file_format)
+    return SYNC.start(open_store(spark, data_dir, store_dir), landing, once)
 
 
 def stream_sync(

@@ -1,5 +1,6 @@
 """The continuous jobs: stops, restarts, late rows and changing limits."""
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
@@ -100,6 +101,16 @@ def test_a_response_that_lands_again_later_changes_nothing(deliver):
     assert bag(store["alerts"], "user_id", "pollutant_id") == same_rows(("cy", "no2"))
 
 
+def test_responses_can_land_as_json_lines(spark, exports, store_dir, tmp_path_factory):
+    landing = tmp_path_factory.mktemp("landing")
+    line = json.dumps(make.response(1, make.body(pm2_5=48.2)), default=str)
+    (landing / "poll.json").write_text(line)
+    query = sync.follow_sync(spark, exports(**network()), landing, store_dir, True, "json")
+    query.awaitTermination()
+    stored = by_key(open_tables(spark, store_dir)["readings"], "pollutant_id", "reading_value")
+    assert stored == {"fine": Decimal("48.2"), "pol-aqi": 121}
+
+
 def test_a_correction_replaces_its_value_in_the_average_after_each_batch(deliver):
     batches = {
         (15, 2): [reading("a", 10), reading("b", 20, at(1))],
