@@ -56,7 +56,7 @@ def estimate_pm25(readings: DataFrame, pollutants: DataFrame, test_from: datetim
 def quality(estimates: DataFrame) -> DataFrame:
     """The error on the test split, beside that of always answering the training median."""
     training = estimates.where(F.col("split") == "train")
-    median = training.agg(F.percentile_approx("actual_pm25", 0.5)).scalar()
+    median = training.agg(F.percentile_approx("actual_pm25", 0.5, accuracy=1000)).scalar()
     tests = estimates.where(F.col("split") == "test").withColumn("median", median)
     answers = {"model_error": F.col("estimated_pm25"), "baseline_error": F.col("median")}
     return fitting.error_report(tests, "actual_pm25", answers)

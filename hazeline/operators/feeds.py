@@ -46,9 +46,9 @@ def feeds(
     )
 
 
-def refreshed_feeds(stored: DataFrame, arrived: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
-    """The new feeds of the users in ``arrived``: the newest of their stored and arrived entries."""
-    entries = stack([stored.join(arrived, "user_id", "left_semi"), arrived.select(stored.columns)])
+def merged_feeds(stored: DataFrame, arrived: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
+    """The newest of each user's stored and arrived entries. One that arrives again counts once."""
+    entries = stored.union(arrived.select(stored.columns))
     return newest_per_user(entries.drop("feed_rank").distinct(), length)
 
 

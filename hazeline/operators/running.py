@@ -13,14 +13,14 @@ from hazeline.session import shuffle_partitions
 MAX_SLICES = 10_000
 
 
-def time_cuts(rows: DataFrame, time: str) -> list[float]:
+def time_cuts(rows: DataFrame, *times: Column) -> list[float]:
     """Cut the time axis into one equally full slice per shuffle partition.
 
     However unevenly rows fall on series and days, no slice of any series then holds more than a
-    fair share of the table.
+    fair share of the table. Each row counts once at each of its ``times``.
     """
     slices = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    return quantile_cuts(rows, epoch_seconds(F.col(time)), slices)
+    return quantile_cuts(rows, F.explode(F.array(*map(epoch_seconds, times))), slices)
 
 
 def running(

@@ -76,8 +76,7 @@ def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta =
             "day_readings",
         )
     )
-    event_times = readings.select(F.explode(F.array(time, time + F.lit(span))).alias("time"))
-    cuts = time_cuts(event_times, "time")
+    cuts = time_cuts(readings, time, time + F.lit(span))
     sums = {"day_sum": F.sum, "day_readings": F.sum}
     totals = running(events, SERIES_KEY, "reading_time", cuts, sums).dropna(subset="reading_value")
     is_sustained = F.coalesce(F.col("day_average") > F.col("safe_threshold"), F.lit(False))
@@ -103,7 +102,7 @@ def breach_episodes(
         F.when(is_breach(), F.col("reading_value")).alias("excess"),
         F.when(~is_breach(), F.col("reading_time")).alias("cleared_at"),
     )
-    cuts = time_cuts(readings, "reading_time")
+    cuts = time_cuts(readings, F.col("reading_time"))
     episodes = (
         running(judged, SERIES_KEY, "reading_time", cuts, {"cleared_at": F.min}, backwards=True)
         .dropna(subset="excess")

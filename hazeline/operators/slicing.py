@@ -6,14 +6,22 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SAMPLED_ROWS_PER_SLICE = 500
+
 
 def quantile_cuts(rows: DataFrame, position: Column, slices: int) -> list[float]:
-    """Up to ``slices - 1`` ascending values of a numeric column, each the start of a slice."""
+    """Up to ``slices - 1`` ascending values of a numeric column, each the start of a slice.
+
+    Cuts only divide work and never change a result, so they are read off a sample, as for a
+    range partitioning. Its size does not grow with the table, and one task can merge it.
+    """
     if slices < 2:
         return []
+    fraction = min(SAMPLED_ROWS_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+    positions = rows.sample(fraction, seed=0).select(position.alias("position"))
     shares = [n / slices for n in range(1, slices)]
-    quantiles = F.percentile_approx(position.cast("double"), shares, accuracy=10 * slices)
-    return sorted(set(rows.agg(quantiles).first()[0] or []))
+    cuts = F.percentile_approx(F.col("position").cast("double"), shares, accuracy=20 * slices)
+    return sorted(set(positions.agg(cuts).first()[0] or []))
 
 
 def with_slice(rows: DataFrame, position: Column, cuts: list[float], name: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hazeline.operators import accounts, subscriptions
 from hazeline.plans.context import only
 from hazeline.session import checkpoint
-from hazeline.sources.store import Change, Store, open_store, open_tables
+from hazeline.sources.schemas import Tables
+from hazeline.sources.store import Change, open_store, open_tables
 
 
 def register_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -38,10 +39,10 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.duplicate_groups(open_tables(spark, data_dir)["app_users"])
 
 
-def plan_subscriptions(store: Store, requests: DataFrame) -> tuple[DataFrame, list[Change]]:
+def plan_subscriptions(tables: Tables, requests: DataFrame) -> tuple[DataFrame, list[Change]]:
     """The effects of subscribe and unsubscribe ``requests``, and the changes that record them."""
-    known = store["app_users"], store["locations"]
-    effects = checkpoint(subscriptions.request_effects(requests, store["subscriptions"], *known))
+    known = tables["app_users"], tables["locations"]
+    effects = checkpoint(subscriptions.request_effects(requests, tables["subscriptions"], *known))
     return effects, [
         Change("upsert", "subscriptions", effects.where("is_followed")),
         Change("delete", "subscriptions", effects.where("not is_followed")),

@@ -21,6 +21,10 @@ class Files:
         """The paths that match a glob pattern, in order."""
         return [status.getPath().toString() for status in self._glob(pattern)]
 
+    def count_data_files(self, folder: str) -> int:
+        """How many entries of a folder Spark would read. A single file has none."""
+        return len(self._glob(f"{folder}/[!_.]*"))
+
     def last_matching(self, pattern: str) -> str | None:
         """The last of the paths that match a glob pattern, if any does."""
         found = self._glob(pattern)

@@ -44,12 +44,12 @@ def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> La
     note = f"{folder}/landing.json"
     if not store.files.exists(note):
         rows, source = store[table], export_path(store.exports, table)
-        files = len(rows.inputFiles())
+        files = store.files.count_data_files(source)
         if files < batches or table in store.written_tables():
             source = f"{folder}/copy-{uuid.uuid4().hex}"
             rows_per_file = rows.count() // (batches * _COPIED_FILES_PER_BATCH) + 1
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(source)
-            files = len(store.files.matching(f"{source}/*.parquet"))
+            files = store.files.count_data_files(source)
         per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
         store.files.create_text(note, json.dumps(Landing(source, max(per_batch, 1))))
     return Landing(*json.loads(store.files.read_text(note)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import alerting, feeds
+from hazeline.operators.joins import narrow_to
 from hazeline.operators.readings import first_versions, has_whole_key
 from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
@@ -22,7 +23,8 @@ def raise_alerts(store: Store, readings: DataFrame) -> list[Change]:
     candidates = checkpoint(alerting.breaches(first_versions(readings), store["pollutants"]))
     (seen,) = history_for(store, candidates, "seen_reading_keys")
     breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
-    alerts = alerting.fan_out(breaches, store["subscriptions"], store["recommendations"])
+    (audience,) = narrow_to(breaches.select("location_id"), store["subscriptions"])
+    alerts = alerting.fan_out(breaches, audience, store["recommendations"])
     return [
         Change("append", "raised_alerts", alerts),
         Change("append", "seen_reading_keys", readings.where(has_whole_key())),
@@ -31,8 +33,9 @@ def raise_alerts(store: Store, readings: DataFrame) -> list[Change]:
 
 def refresh_feeds(store: Store, alerts: DataFrame) -> list[Change]:
     """Rewrite the feeds of the users who got an alert. A feed never shrinks, so upserts suffice."""
-    arrived = feeds.feeds(alerts, store["locations"], store["recommendations"])
-    return [Change("upsert", "alert_feeds", feeds.refreshed_feeds(store["alert_feeds"], arrived))]
+    arrived = checkpoint(feeds.feeds(alerts, store["locations"], store["recommendations"]))
+    (stored,) = narrow_to(arrived.select("user_id"), store["alert_feeds"])
+    return [Change("upsert", "alert_feeds", feeds.merged_feeds(stored, arrived))]
 
 
 ALERTS = StreamJob("alerts", "readings", "30 seconds", raise_alerts, order="received_at")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import subscriptions
+from hazeline.operators.joins import narrow_to
 from hazeline.plans.accounts import plan_subscriptions
 from hazeline.sources.landing import Landing
 from hazeline.sources.store import Change, Store, open_store
@@ -12,7 +13,9 @@ from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 def apply_requests(store: Store, requests: DataFrame) -> list[Change]:
     """Apply a batch of requests, and log how many subscribers each location gained and lost."""
-    effects, changes = plan_subscriptions(store, requests)
+    users, pairs = narrow_to(requests.select("user_id"), store["app_users"], store["subscriptions"])
+    concerned = {"app_users": users, "subscriptions": pairs, "locations": store["locations"]}
+    effects, changes = plan_subscriptions(concerned, requests)
     return [*changes, Change("append", "audience_changes", subscriptions.audience_changes(effects))]
 
 

@@ -128,6 +128,6 @@ def test_running_totals_do_not_depend_on_where_time_is_cut(spark, rows, cuts, ba
 
 def test_time_is_cut_finely_where_rows_crowd(spark):
     moments = [at(-24 * n) for n in range(400)] + [at(seconds=n) for n in range(400)]
-    cuts = time_cuts(frame(spark, "moment timestamp_ntz", [(m,) for m in moments]), "moment")
+    cuts = time_cuts(frame(spark, "moment timestamp_ntz", zip(moments)), F.col("moment"))
     slices = Counter(sum(cut <= epoch(moment) for cut in cuts) for moment in moments)
     assert max(slices.values()) < 1.3 * len(moments) / 8
