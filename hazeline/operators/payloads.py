@@ -200,12 +200,10 @@ def _decode(responses: DataFrame) -> DataFrame:
     later filter and column that uses them.
     """
     body, observations = F.col("body"), F.col("list")
-    # The parser stops after the first JSON value. In brackets, whatever trails it is an error.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))).eqNullSafe(2)
 
     def finding(is_json: Column, has_observation: Column, observation: Column) -> Column:
         return F.struct(
-            (is_json & is_one_value).alias("is_json"),
+            (is_json & _is_one_value(body)).alias("is_json"),
             has_observation.eqNullSafe(True).alias("has_observation"),
             observation.alias("observation"),
         )
@@ -227,6 +225,19 @@ def _decode(responses: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether nothing trails the first JSON value, after which Spark's parsers stop reading.
+
+    Within an array, trailing text is an error or adds to the length. Text that closes the array
+    by itself gives the same length whatever follows, so two different endings are tried.
+    """
+
+    def length_with(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), body, F.lit(ending)))
+
+    return length_with("]").eqNullSafe(1) & length_with(",0]").eqNullSafe(2)
+
+
 def _entries(components: Column) -> Column:
     """A JSON object's members in order. Of a key that is sent twice, the last value counts."""
     keys, entries = F.map_keys(components), F.map_entries(components)

@@ -64,11 +64,6 @@ def last_versions(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, _version_key(), [F.desc("received_at"), F.desc("reading_id")])
 
 
-def time_series(readings: DataFrame) -> DataFrame:
-    """The ``last_versions`` of the readings that have a place, a pollutant and a time."""
-    return last_versions(readings.where(has_whole_key()))
-
-
 def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
     """The most recently measured reading of each key, in its final version.
 

@@ -1,26 +1,43 @@
-"""Running totals along time series, for series too long for one task."""
+"""Work along time series, of which a few may be too long for one task."""
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_seconds
 from hazeline.operators.joins import stack
-from hazeline.operators.slicing import quantile_cuts, with_slice
+from hazeline.operators.slicing import heavy_key_hashes, quantile_cuts, with_slice
 from hazeline.session import shuffle_partitions
 
 MAX_SLICES = 10_000
 
+# A series is long if fewer than this many of its kind would fill a shuffle partition.
+MIN_SERIES_PER_PARTITION = 4
+
+
+def per_series(
+    rows: DataFrame, series: list[str], work: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Do ``work(part, is_long)`` on the ordinary series and on the long ones, and unite the two.
+
+    Ordinary series are shuffled once, each to one task, after which no window or aggregate
+    within a series needs another shuffle. Long ones are passed on as they are, so each step of
+    the work spreads them by its own, finer key.
+    """
+    long_ones = heavy_key_hashes(rows, series, MIN_SERIES_PER_PARTITION * _slices(rows))
+    is_long = F.xxhash64(*series).isin(long_ones)
+    ordinary = work(rows.where(~is_long).repartition(*series), False)
+    return ordinary.union(work(rows.where(is_long), True)) if long_ones else ordinary
+
 
 def time_cuts(rows: DataFrame, *times: Column) -> list[float]:
     """Cut the time axis into one equally full slice per shuffle partition.
 
     However unevenly rows fall on series and days, no slice of any series then holds more than a
-    fair share of the table. Each row counts once at each of its ``times``.
+    fair share of them. Each row counts once at each of its ``times``.
     """
-    slices = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    return quantile_cuts(rows, F.explode(F.array(*map(epoch_seconds, times))), slices)
+    return quantile_cuts(rows, F.explode(F.array(*map(epoch_seconds, times))), _slices(rows))
 
 
 def running(
@@ -36,16 +53,21 @@ def running(
     The aggregates must be able to combine their own results, as sum, min and max can. Rows at
     the same time all see each other. With ``backwards`` a row sees the later rows instead.
 
-    A window covers one slice of one series. What came before reaches it as one extra row, which
-    carries the aggregate of all earlier slices; those rows are worked out from one summary per
-    slice, so nothing larger than ``len(cuts)`` rows is ever ordered per series.
+    Given ``time_cuts``, a window covers only one slice of a series. What came before reaches it
+    as one extra row, which carries the aggregate of all earlier slices. Those rows are worked out
+    from one summary per slice.
     """
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
-    sliced = with_slice(rows, epoch_seconds(F.col(time)), cuts, "_slice")
 
-    def totals_over(window: Window) -> dict[str, Column]:
+    def totals_over(window: WindowSpec) -> dict[str, Column]:
         return {name: aggregate(name).over(window) for name, aggregate in totals.items()}
 
+    def along(*piece: str) -> WindowSpec:
+        return Window.partitionBy(F.xxhash64(*piece), *piece).orderBy(direction(time))
+
+    if not cuts:
+        return rows.withColumns(totals_over(along(*series)))
+    sliced = with_slice(rows, epoch_seconds(F.col(time)), cuts, "_slice")
     earlier_slices = (
         Window.partitionBy(series)
         .orderBy(direction("_slice"))
@@ -56,11 +78,13 @@ def running(
         .agg(*[aggregate(name).alias(name) for name, aggregate in totals.items()])
         .withColumns(totals_over(earlier_slices))
     )
-    piece = [*series, "_slice"]
-    within_slice = Window.partitionBy(F.xxhash64(*piece), *piece).orderBy(direction(time))
     return (
         stack([sliced, carried])
-        .withColumns(totals_over(within_slice))
+        .withColumns(totals_over(along(*series, "_slice")))
         .where(F.col(time).isNotNull())
         .drop("_slice")
     )
+
+
+def _slices(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession), MAX_SLICES)

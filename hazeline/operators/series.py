@@ -1,7 +1,7 @@
 """Readings along time: history, days, trailing means, breach episodes and silences.
 
-One location may hold a large share of all readings, so no window here spans a whole series.
-Each works on a bounded number of rows per series, or on one slice of time.
+One location may hold a large share of all readings. No window spans such a series as a whole:
+it holds one row per day, or one slice of time.
 """
 
 from datetime import datetime, timedelta
@@ -14,8 +14,8 @@ from hazeline.functions.numbers import LEVEL, exact_mean, mean_level
 from hazeline.functions.times import DAY, instant, seconds_between
 from hazeline.operators.alerting import with_subscriber_count
 from hazeline.operators.ranking import top_per_key
-from hazeline.operators.readings import of_pollutant, time_series, with_limit
-from hazeline.operators.running import running, time_cuts
+from hazeline.operators.readings import has_whole_key, last_versions, of_pollutant, with_limit
+from hazeline.operators.running import per_series, running, time_cuts
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 HISTORY_LENGTH = 24
@@ -38,22 +38,26 @@ def history(readings: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
 
 def daily_report(readings: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:
     """Mean, extremes and breaches per series and day, and the change from the day before."""
-    days = (
-        with_limit(time_series(readings), pollutants)
-        .groupBy(*SERIES_KEY, F.col("reading_time").cast("date").alias("report_date"))
-        .agg(
-            F.count("*").alias("total_readings"),
-            mean_level("reading_value").cast(LEVEL).alias("avg_level"),
-            F.min("reading_value").alias("min_level"),
-            F.max("reading_value").alias("max_level"),
-            F.count_if(is_breach()).alias("breaches"),
-        )
-    )
     by_date = Window.partitionBy(SERIES_KEY).orderBy("report_date")
     follows_on = F.datediff("report_date", F.lag("report_date").over(by_date)) == 1
     change = F.col("avg_level") - F.lag("avg_level").over(by_date)
-    compared = days.withColumn("day_change", F.when(follows_on, change))
-    return compared.join(locations.select("location_id"), "location_id")
+
+    def days(part: DataFrame, _: bool) -> DataFrame:
+        return (
+            _points(part, pollutants)
+            .groupBy(*SERIES_KEY, F.col("reading_time").cast("date").alias("report_date"))
+            .agg(
+                F.count("*").alias("total_readings"),
+                mean_level("reading_value").cast(LEVEL).alias("avg_level"),
+                F.min("reading_value").alias("min_level"),
+                F.max("reading_value").alias("max_level"),
+                F.count_if(is_breach()).alias("breaches"),
+            )
+            .withColumn("day_change", F.when(follows_on, change))
+        )
+
+    report = per_series(readings, SERIES_KEY, days)
+    return report.join(locations.select("location_id"), "location_id")
 
 
 def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta = DAY) -> DataFrame:
@@ -64,24 +68,29 @@ def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta =
     again at every row.
     """
     time, value = F.col("reading_time"), F.col("reading_value")
-    enters = F.col("day_readings") == 1
-    events = (
-        time_series(readings)
-        .withColumn("day_readings", F.explode(F.lit([1, -1])))
-        .select(
-            *SERIES_KEY,
-            F.when(enters, time).otherwise(time + F.lit(span)).alias("reading_time"),
-            F.when(enters, value).alias("reading_value"),
-            F.when(enters, value).otherwise(-value).alias("day_sum"),
-            "day_readings",
+    expiry, enters = time + F.lit(span), F.col("day_readings") == 1
+
+    def totals(part: DataFrame, is_long: bool) -> DataFrame:
+        events = (
+            _points(part, pollutants)
+            .withColumn("day_readings", F.explode(F.lit([1, -1])))
+            .select(
+                *SERIES_KEY,
+                "safe_threshold",
+                F.when(enters, time).otherwise(expiry).alias("reading_time"),
+                F.when(enters, value).alias("reading_value"),
+                F.when(enters, value).otherwise(-value).alias("day_sum"),
+                "day_readings",
+            )
         )
-    )
-    cuts = time_cuts(readings, time, time + F.lit(span))
-    sums = {"day_sum": F.sum, "day_readings": F.sum}
-    totals = running(events, SERIES_KEY, "reading_time", cuts, sums).dropna(subset="reading_value")
+        cuts = time_cuts(part, time, expiry) if is_long else []
+        sums = {"day_sum": F.sum, "day_readings": F.sum}
+        return running(events, SERIES_KEY, "reading_time", cuts, sums)
+
     is_sustained = F.coalesce(F.col("day_average") > F.col("safe_threshold"), F.lit(False))
     return (
-        with_limit(totals, pollutants)
+        per_series(readings, SERIES_KEY, totals)
+        .dropna(subset="reading_value")
         .withColumn("day_average", exact_mean(F.col("day_sum"), F.col("day_readings")))
         .withColumn("is_sustained", is_sustained)
         .select(*NATURAL_KEY, "reading_value", "day_readings", "day_average", "is_sustained")
@@ -96,24 +105,28 @@ def breach_episodes(
     The breaches of one run are exactly those that have the same next safe reading, whose time
     is ``cleared_at``; it is null for a run that is still going on.
     """
-    limited = pollutants.dropna(subset="safe_threshold")
-    judged = with_limit(time_series(readings), limited).select(
-        *NATURAL_KEY,
-        F.when(is_breach(), F.col("reading_value")).alias("excess"),
-        F.when(~is_breach(), F.col("reading_time")).alias("cleared_at"),
-    )
-    cuts = time_cuts(readings, F.col("reading_time"))
-    episodes = (
-        running(judged, SERIES_KEY, "reading_time", cuts, {"cleared_at": F.min}, backwards=True)
-        .dropna(subset="excess")
-        .groupBy(*SERIES_KEY, "cleared_at")
-        .agg(
-            F.min("reading_time").alias("started_at"),
-            F.max("reading_time").alias("last_breach_at"),
-            F.count("*").alias("breach_count"),
-            F.max("excess").alias("peak_value"),
+    time = F.col("reading_time")
+
+    def runs(part: DataFrame, is_long: bool) -> DataFrame:
+        judged = _points(part, pollutants.dropna(subset="safe_threshold")).select(
+            *NATURAL_KEY,
+            F.when(is_breach(), F.col("reading_value")).alias("excess"),
+            F.when(~is_breach(), time).alias("cleared_at"),
         )
-    )
+        cuts = time_cuts(part, time) if is_long else []
+        return (
+            running(judged, SERIES_KEY, "reading_time", cuts, {"cleared_at": F.min}, backwards=True)
+            .dropna(subset="excess")
+            .groupBy(*SERIES_KEY, "cleared_at")
+            .agg(
+                F.min(time).alias("started_at"),
+                F.max(time).alias("last_breach_at"),
+                F.count("*").alias("breach_count"),
+                F.max("excess").alias("peak_value"),
+            )
+        )
+
+    episodes = per_series(readings, SERIES_KEY, runs)
     return with_subscriber_count(episodes, subscriptions, "subscribers").select(
         *SERIES_KEY,
         "started_at",
@@ -172,3 +185,8 @@ def index_mismatches(readings: DataFrame, pollutants: DataFrame) -> DataFrame:
         .withColumn("problem", problem)
         .dropna(subset="problem")
     )
+
+
+def _points(readings: DataFrame, pollutants: DataFrame) -> DataFrame:
+    """The final value of each known pollutant at each place and time, with its limit."""
+    return with_limit(last_versions(readings.where(has_whole_key())), pollutants)

@@ -1,4 +1,8 @@
-"""Cutting an ordered column into ranges that hold about equally many rows."""
+"""Finding where rows crowd: the keys that are heavy, and ranges that are equally full.
+
+Both only divide work and never change a result, so they are read off a sample, as the bounds of
+a range partitioning are. The sample does not grow with the table.
+"""
 
 import math
 
@@ -6,19 +10,21 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLED_ROWS_PER_SLICE = 500
+SAMPLED_ROWS_PER_PART = 500
 
 
-def quantile_cuts(rows: DataFrame, position: Column, slices: int) -> list[float]:
-    """Up to ``slices - 1`` ascending values of a numeric column, each the start of a slice.
+def heavy_key_hashes(rows: DataFrame, key: list[str], parts: int) -> list[int]:
+    """The ``xxhash64`` of each key with more than one in ``parts`` rows, so at most that many."""
+    sample, size = _sample(rows, parts)
+    counts = sample.groupBy(F.xxhash64(*key)).count()
+    return [row[0] for row in counts.where(F.col("count") > size / parts).collect()]
+
 
-    Cuts only divide work and never change a result, so they are read off a sample, as for a
-    range partitioning. Its size does not grow with the table, and one task can merge it.
-    """
+def quantile_cuts(rows: DataFrame, position: Column, slices: int) -> list[float]:
+    """Up to ``slices - 1`` ascending values of a numeric column, each the start of a slice."""
     if slices < 2:
         return []
-    fraction = min(SAMPLED_ROWS_PER_SLICE * slices / max(rows.count(), 1), 1.0)
-    positions = rows.sample(fraction, seed=0).select(position.alias("position"))
+    positions = _sample(rows, slices)[0].select(position.alias("position"))
     shares = [n / slices for n in range(1, slices)]
     cuts = F.percentile_approx(F.col("position").cast("double"), shares, accuracy=20 * slices)
     return sorted(set(positions.agg(cuts).first()[0] or []))
@@ -31,3 +37,10 @@ def with_slice(rows: DataFrame, position: Column, cuts: list[float], name: str)
     placed = rows.withColumn("_position", F.coalesce(position.cast("double"), F.lit(-math.inf)))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
     return slicer.transform(placed).withColumn(name, F.col(name).cast("int")).drop("_position")
+
+
+def _sample(rows: DataFrame, parts: int) -> tuple[DataFrame, int]:
+    """A sample that is large enough to tell ``parts`` shares apart, and its expected size."""
+    total = max(rows.count(), 1)
+    size = min(SAMPLED_ROWS_PER_PART * parts, total)
+    return rows.sample(size / total, seed=0), size

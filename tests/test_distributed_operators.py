@@ -15,7 +15,7 @@ from hazeline.operators.graph import MAX_LINKS_PER_TASK, connected_components
 from hazeline.operators.joins import tiled_join
 from hazeline.operators.proximity import EARTH_RADIUS_KM, WITNESSES_PER_CELL, cluster_by_distance
 from hazeline.operators.ranking import greatest_per_key, number_rows
-from hazeline.operators.running import running, time_cuts
+from hazeline.operators.running import per_series, running, time_cuts
 from tests.builders import at, bag, by_key, epoch, frame
 
 
@@ -126,6 +126,13 @@ def test_running_totals_do_not_depend_on_where_time_is_cut(spark, rows, cuts, ba
     assert bag(totals) == Counter((*row[:2], total(*row[:2])) for row in timed)
 
 
+def test_only_long_series_are_set_apart_and_no_row_is_lost(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) as series")
+    marked = per_series(rows, ["series"], lambda part, long: part.withColumn("long", F.lit(long)))
+    counts = marked.groupBy(F.col("series") == -1, "long").count()
+    assert set(bag(counts)) == {(True, True, 30_000), (False, False, 60_000)}
+
+
 def test_time_is_cut_finely_where_rows_crowd(spark):
     moments = [at(-24 * n) for n in range(400)] + [at(seconds=n) for n in range(400)]
     cuts = time_cuts(frame(spark, "moment timestamp_ntz", zip(moments)), F.col("moment"))

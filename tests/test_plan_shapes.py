@@ -71,6 +71,12 @@ def test_live_status_scans_the_history_once(spark, sample_data, settings):
     assert len(reading_scans(plan_of(status).partition("== Initial Plan ==")[0])) == 1
 
 
+@pytest.mark.parametrize("name", ["rolling_day_average", "breach_episodes"])
+def test_ordinary_series_are_shuffled_once(spark, sample_data, name):
+    plan = plan_of(JOBS[name](spark, str(sample_data / "sf0.01")))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*pollutant_id", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["alerts_by_recency", "rolling_day_average", "breach_episodes"])
 def test_ordering_never_needs_a_single_partition(plan, name):
     assert "SinglePartition" not in plan(name)

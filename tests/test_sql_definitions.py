@@ -1,5 +1,6 @@
 """Every job that SQL can state returns exactly the rows and types of its SQL definition."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from hazeline.catalog import JOBS, table_jobs
 from hazeline.definitions import sql_definitions
 from tests.awkward import awkward_tables
-from tests.builders import ask_duckdb, bag, write_exports
+from tests.builders import ask_duckdb, at, bag, reading, write_exports
 
 DEFINITIONS = sql_definitions()
 
@@ -50,6 +51,18 @@ def test_job_matches_its_definition(runs, data_dir, name):
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.mark.parametrize("name", ["rolling_day_average", "breach_episodes", "daily_health_report"])
+def test_a_series_that_is_cut_into_slices_gives_the_same_result(spark, exports, name):
+    tables, draw = awkward_tables(seed=1), random.Random(7)
+    for number in range(2000):
+        minute = draw.randrange(-4000, 0, 2)
+        value = draw.randint(36, 99) if -3000 < minute < -1200 else draw.randint(0, 60)
+        tables["readings"].append(reading(f"dense{number}", value, at(minutes=minute), "a", "p1"))
+    data_dir = exports(**tables)
+    result = JOBS[name](spark, data_dir)
+    assert bag(result) == bag(ask_duckdb(data_dir, DEFINITIONS[name]))
+
+
 @pytest.mark.parametrize("name", sorted(set(table_jobs()) - set(DEFINITIONS)))
 def test_job_without_definition_accepts_empty_tables(spark, exports, name):
     assert JOBS[name](spark, exports()).collect() == []
