@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,7 @@ log = logging.getLogger(__name__)
 MAX_CHANGE_FOLDERS = 96
 
 _ALL_DAYS, _NO_DAY = "all", "none"
+_PARTIAL_KINDS = ("append", "upsert", "delete")
 
 
 class Change(NamedTuple):
@@ -55,11 +55,14 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Folders:
-    """Where a table's rows lie: its base, by day if it has a time, and later changes in order."""
+    """Where a table's rows lie: its base, by day if it has a time, and [kind, folder] changes."""
 
     schema: str
     base: dict[str, str] = field(default_factory=dict)
-    changes: list[str] = field(default_factory=list)
+    changes: list[list[str]] = field(default_factory=list)
+
+    def changed_by(self, *kinds: str) -> list[str]:
+        return [folder for kind, folder in self.changes if kind in kinds]
 
 
 class Store:
@@ -122,7 +125,7 @@ class Store:
         if not whole.changes:
             return
         if time_column := TABLES[table].time_column:
-            days = days_of(self._scan(whole.schema, whole.changes), time_column)
+            days = days_of(self._scan(whole.schema, whole.changed_by(*_PARTIAL_KINDS)), time_column)
             if days is not None:
                 part = self._folders(table, [_NO_DAY, *map(str, days)])
         untouched = {day: path for day, path in whole.base.items() if day not in part.base}
@@ -157,19 +160,18 @@ class Store:
         return self.spark.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
 
     def _current_rows(self, table: str, folders: _Folders) -> DataFrame:
-        base = self._scan(folders.schema, folders.base.values())
+        """The base and all added rows, less those that a later step upserts or deletes."""
+        rows = self._scan(folders.schema, folders.base.values())
         if not folders.changes:
-            return base
-        changes = self._scan(f"{folders.schema}, _kind string, _step int", folders.changes)
-        added = changes.where(F.col("_kind") != "delete").drop("_kind")
-        rows = base.withColumn("_step", F.lit(0)).unionByName(added)
-        key = TABLES[table].match_on or TABLES[table].key
-        if key:
-            edits = changes.where(F.col("_kind") != "append")
-            edits = edits.toDF(*[f"edit_{name}" for name in edits.columns])
-            same_row = [f"{name} <=> edit_{name}" for name in key]
-            superseded = F.expr(" and ".join([*same_row, "_step < edit__step"]))
-            rows = rows.join(edits, superseded, "left_anti")
+            return rows
+        with_step = f"{folders.schema}, _step int"
+        added = self._scan(with_step, folders.changed_by("append", "upsert"))
+        rows = rows.withColumn("_step", F.lit(0)).union(added)
+        if edited := folders.changed_by("upsert", "delete"):
+            edits = self._scan(with_step, edited).toDF(*[f"edit_{name}" for name in rows.columns])
+            key = TABLES[table].match_on or TABLES[table].key
+            superseded = [*[f"{name} <=> edit_{name}" for name in key], "_step < edit__step"]
+            rows = rows.join(edits, F.expr(" and ".join(superseded)), "left_anti")
         return rows.drop("_step")
 
     def _write(self, table: str, changes: Sequence[Change]) -> _Folders:
@@ -177,13 +179,19 @@ class Store:
         if kinds == ["replace"]:
             rows = _as_declared(table, changes[0].rows)
             return _Folders(rows.schema.toNullable().toDDL(), self._write_base(table, rows))
-        if not set(kinds) <= {"append", "upsert", "delete"}:
+        if not set(kinds) <= set(_PARTIAL_KINDS):
             raise ValueError(f"cannot apply {kinds} to {table} in one commit")
-        before, folder = self._folders(table), self._new_folder(table)
-        parts = [_as_declared(table, c.rows).withColumn("_kind", F.lit(c.kind)) for c in changes]
+        before = self._folders(table)
         step = F.lit(len(before.changes) + 1)
-        reduce(DataFrame.union, parts).withColumn("_step", step).write.parquet(folder)
-        return _Folders(before.schema, before.base, [*before.changes, folder])
+
+        # Each kind has a folder of its own, so that Spark can tell how few the edits are.
+        def write(change: Change) -> list[str]:
+            folder = self._new_folder(table)
+            _as_declared(table, change.rows).withColumn("_step", step).write.parquet(folder)
+            return [change.kind, folder]
+
+        written = run_together(self.spark, write, changes)
+        return _Folders(before.schema, before.base, before.changes + written)
 
     def _write_base(self, table: str, rows: DataFrame) -> dict[str, str]:
         folder = self._new_folder(table)

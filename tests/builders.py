@@ -72,6 +72,10 @@ def ask_duckdb(data_dir, sql):
     return database.sql(sql).to_arrow_table()
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def bag(result, *columns):
     """The rows of a DataFrame or Arrow table as tuples, counted, in no order."""
     rows = result if isinstance(result, pa.Table) else result.toArrow()

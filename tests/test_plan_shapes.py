@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from hazeline.catalog import JOBS
 from hazeline.operators.joins import broadcast_if_small, join_summary
 from hazeline.session import always_split_skewed_joins, checkpoint
+from tests.builders import plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def reading_scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "readings.parquet" in line]
 

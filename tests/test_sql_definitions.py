@@ -8,7 +8,7 @@ import pytest
 from hazeline.catalog import JOBS, table_jobs
 from hazeline.definitions import sql_definitions
 from tests.awkward import awkward_tables
-from tests.builders import ask_duckdb, at, bag, reading, write_exports
+from tests.builders import ask_duckdb, at, bag, plan_of, reading, write_exports
 
 DEFINITIONS = sql_definitions()
 
@@ -33,7 +33,7 @@ def runs(request, spark, data_dir):
 
     def run(name):
         result = JOBS[name](spark, data_dir)
-        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+        return plan_of(result), result.toArrow()
 
     tests = [item for item in request.session.items if "runs" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)

@@ -13,7 +13,7 @@ from hazeline.plans.loading import compact_store
 from hazeline.sources import days
 from hazeline.sources import store as store_module
 from hazeline.sources.store import Change, ConflictError, open_store, open_tables
-from tests.builders import at, bag, by_key, reading, same_rows, table, user
+from tests.builders import at, bag, by_key, plan_of, reading, same_rows, table, user
 
 
 def values(rows):
@@ -21,7 +21,7 @@ def values(rows):
 
 
 def test_any_sequence_of_changes_reads_like_a_dict(spark, exports, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 4)
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 12)
     draw = random.Random(3)
     times = {f"r{number}": draw.choice([None, at(0), at(-30), at(-90)]) for number in range(12)}
     expected = {"r0": 0, "r1": 0}
@@ -44,6 +44,13 @@ def test_any_sequence_of_changes_reads_like_a_dict(spark, exports, store_dir, mo
         assert values(open_tables(spark, store_dir)["readings"]) == expected
 
 
+def test_appends_are_read_without_a_join(spark, exports):
+    store = open_store(spark, exports(readings=[reading("old", 1)]))
+    store.commit(Change("append", "readings", table(spark, "readings", [reading("new", 2)])))
+    assert values(store["readings"]) == {"old": 1, "new": 2}
+    assert "Join" not in plan_of(store["readings"])
+
+
 def test_a_commit_that_fails_halfway_publishes_nothing(spark, exports, store_dir):
     data_dir = exports(readings=[reading("old", 1)], app_users=[user("ana")])
     store = open_store(spark, data_dir, store_dir)
