@@ -49,12 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session, where all tasks
     share one disk, falls back to a temporary folder.
     """
-    folder = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="hazeline-")
-        spark.conf.set(SHARED_DIR_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazeline-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -125,7 +125,22 @@ def test_a_store_cannot_be_the_exports_of_another(spark, exports, store_dir, tmp
         open_store(spark, store_dir, str(tmp_path / "other"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_shared_folder(master):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+        session.shared_dir(session_without_shared_folder(master))
+
+
+def test_a_local_session_gets_one_temporary_shared_folder():
+    local = session_without_shared_folder("local[2]")
+    folder = session.shared_dir(local)
+    assert Path(folder).is_dir()
+    assert session.shared_dir(local) == folder
