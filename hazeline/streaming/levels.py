@@ -32,7 +32,10 @@ def refresh_status(store: Store, newest: DataFrame) -> list[Change]:
 
 
 def levels_per_hour(store: Store, readings: DataFrame) -> DataFrame:
-    """The hourly figures. The state is one row per pollutant and hour, so none need expire."""
+    """The hourly figures. The state is one row per pollutant and hour, so none need expire.
+
+    Breaches are counted by the limits that applied when the job was last started.
+    """
     return levels.hourly_levels(readings, store["pollutants"], late_after=SYNC_INTERVAL)
 
 
