@@ -1,37 +1,51 @@
 """Connected components, for chains of any length and nodes of any degree."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import join_summary
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, expose_package
 
-# A graph of at most this many links needs some tens of megabytes in a task.
-MAX_LINKS_PER_TASK = 200_000
+# A task contracts its partition in pieces of about this many links, which bounds its memory.
+LINKS_AT_ONCE = 200_000
 
 
-def connected_components(
-    links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two columns of text ids.
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Label the nodes of an undirected graph, given as two columns of ids of one type.
 
     Returns (node, component) for every node that is linked to another. The label is the id of
     one of the component's nodes.
 
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. The hashes
-    are drawn anew each time, so the graph shrinks by a constant factor whatever the order of its
-    ids, and a chain of n nodes takes about log n passes (randomised contraction; Bögeholz, Brand
-    and Todor, 2020). A remainder counted to be small enough is finished by one task.
+    In each pass every task contracts the links that it holds, and names each part after its node
+    with the lowest hash. A node that lies in several parts links those for the next pass. The
+    hashes are drawn anew each time, so the graph shrinks by a constant factor however it is
+    partitioned, and n nodes take about log n passes of one shuffle each.
     """
-    links = checkpoint(_simplified(links.toDF("left", "right")))
-    merges = []
-    while links.count() > max_links_per_task:
-        merged = checkpoint(_merge_into_neighbours(links, seed=len(merges)))
-        links = checkpoint(_simplified(_relabel(_relabel(links, "left", merged), "right", merged)))
-        merges.append(merged)
-    labels = checkpoint(_finish_in_one_task(links))
-    for merged in reversed(merges):
-        labels = checkpoint(_relabel(merged, "component", labels))
+    spark = links.sparkSession
+    expose_package(spark)
+    kind = links.dtypes[0][1]
+    linked = links.toDF("left", "right").where("left != right").select(F.array("left", "right"))
+    passes = []
+    while not passes or not linked.isEmpty():
+        draws = F.transform("nodes", lambda node: F.xxhash64(F.lit(len(passes)), node))
+        parts = checkpoint(
+            linked.toDF("nodes")
+            .withColumn("draws", draws)
+            .mapInArrow(partial(_contract, links_at_once), f"node {kind}, part {kind}")
+            .groupBy("node")
+            .agg(F.collect_set("part").alias("parts"))
+        )
+        passes.append(parts.select("node", F.array_min("parts").alias("component")))
+        linked = parts.where(F.size("parts") > 1).select("parts")
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        later = earlier.join(labels.toDF("component", "_label"), "component", "left")
+        labels = checkpoint(later.select("node", F.nvl("_label", "component").alias("component")))
     return labels
 
 
@@ -52,42 +66,37 @@ def star_links(rows: DataFrame, row_id: str, shared: Column) -> DataFrame:
     return join_summary(members, hubs, "_shared").where("left != right").select("left", "right")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return links.where(F.col("left") != F.col("right")).select(*ends).distinct()
-
-
-def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
-
-    winner = F.least(draw("left"), draw("right")).alias("winner")
-    offers = links.select(F.explode(F.array("left", "right")).alias("node"), winner)
-    return offers.groupBy("node").agg(F.min("winner")["id"].alias("component"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    relabelled = rows.join(labels.toDF(column, "_label"), column, "left")
-    return relabelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
-
-
-def _finish_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-                low, high = sorted((root(left), root(right)))
-                parent[high] = low
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
-
-    return links.coalesce(1).mapInArrow(union_find, "node string, component string")
+def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1 of one task, the lowest node linked to it."""
+    root = np.arange(count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    return root
+
+
+def _contract(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch["nodes"].flatten()) - len(batch)
+        if count >= links_at_once:
+            yield _parts(pa.concat_batches(held))
+            held, count = [], 0
+    if count:
+        yield _parts(pa.concat_batches(held))
+
+
+def _parts(linked: pa.RecordBatch) -> pa.RecordBatch:
+    mentions = linked["nodes"].flatten().dictionary_encode()
+    codes = mentions.indices.to_numpy()
+    draws = np.empty(len(mentions.dictionary), np.int64)
+    draws[codes] = linked["draws"].flatten().to_numpy()
+    by_draw = np.argsort(draws)
+    ranks = np.argsort(by_draw)[codes]
+    same_row = np.diff(linked["nodes"].value_parent_indices().to_numpy()) == 0
+    roots = lowest_reachable(len(draws), ranks[:-1][same_row], ranks[1:][same_row])
+    nodes = mentions.dictionary.take(by_draw)
+    return pa.record_batch({"node": nodes, "part": nodes.take(roots)})

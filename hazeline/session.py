@@ -1,9 +1,11 @@
 """The Spark session, and the shared storage in which jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,9 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_name() -> str:
+    """A name for a file or folder that no other run, on any machine, will choose."""
+    return uuid.uuid4().hex
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_dir(spark)}/hazeline-{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/hazeline-{purpose}-{unique_name()}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -72,6 +79,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package from the folder where the application found it.
+
+    That is enough for a local session or a shared mount. Any other cluster needs the package
+    installed on its executors, or passed with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
