@@ -1,78 +1,52 @@
 """Byte-pair encoding and decoding with a vocabulary in the format of the tokenizers library.
 
-Merges are applied here, from a priority queue over a linked list of symbols. The file's own
-normaliser and pre-tokeniser cut a text into pieces, so that their Unicode tables decide.
+A piece of text is a doubly linked list of symbols, whose merges wait in a priority queue by rank.
 """
 
 import heapq
 import json
-import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hazeline.llm.batches import Ragged, offsets_of, slices, spread, words
 from hazeline.llm.frames import text_or_empty
+from hazeline.llm.pieces import BYTE_OF_LETTER, Cutter
 from hazeline.session import expose_package
 from hazeline.sources.files import Files
 
 # Larger slices repeat more of their words, each of which is then looked up only once.
 _SLICE_BYTES = 2 * 2**20
-_CACHED_WORDS = 2**18
+_CACHED_WORDS = 600_000
 _LONGEST_CACHED = 64
 _DECODED_AT_ONCE = 256
 _MERGED_AWAY = -1
 
 
-class _Memo(dict):
-    """The results of a function for the short strings met most recently, in two generations."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute, self._older = compute, {}
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._older.pop(key, None) or self._compute(key)
-        if len(self) >= _CACHED_WORDS:
-            self._older = dict(self)
-            self.clear()
-        if len(key) <= _LONGEST_CACHED:
-            self[key] = value
-        return value
-
-
 class Codec:
     """Encodes and decodes batches of texts with one vocabulary."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        model, added = settings["model"], settings["added_tokens"]
         _check_supported(settings)
-        self._ids = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        model = settings["model"]
+        self.ids = ids = model["vocab"]
+        self.word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-
-        self._special = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        front = Tokenizer.from_str(json.dumps(settings | no_model))
-        self._normalise = front.normalizer.normalize_str if front.normalizer else str
-        self._cut = front.pre_tokenizer.pre_tokenize_str
-        self._drops_space = not self._cut(self._normalise(" \t\n\v\f\r"))
-
-        spellings = {number: token for token, number in (ids | self._special).items()}
+        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._cutter = Cutter(settings)
+        self._special = {token: _packed([n]) for token, n in self._cutter.special.items()}
+        spellings = {number: token for token, number in (ids | self._cutter.special).items()}
         self._strings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
         self._spells_bytes = settings["decoder"] is not None
-        self._piece_ids = _Memo(lambda piece: array("i", self.merge(piece)).tobytes())
-        self._stretch_ids = _Memo(self._encode_stretch)
+        self._cache = {}
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece, after applying its merges in order of rank, leftmost first.
@@ -80,9 +54,9 @@ class Codec:
         The queue holds every adjacent pair that has a merge. An entry is stale, and skipped, if
         either of its symbols has changed since. A piece of n symbols takes n log n steps.
         """
-        letters = [*piece[:-1], piece[-1:] + self._word_end]
-        symbols = [symbol for symbol in map(self._ids.get, letters) if symbol is not None]
-        merge_of, end = self._merges.get, len(symbols)
+        letters = [*piece[:-1], piece[-1:] + self.word_end]
+        symbols = [symbol for symbol in map(self.ids.get, letters) if symbol is not None]
+        merge_of, end = self.merges.get, len(symbols)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         candidates = enumerate(map(merge_of, zip(symbols, symbols[1:])))
         queue = [(merge, left) for left, merge in candidates if merge]
@@ -103,13 +77,17 @@ class Codec:
                 heapq.heappush(queue, (backwards, before[left]))
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
+    def merge_all(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece, as packed 32-bit integers."""
+        return {piece: _packed(self.merge(piece)) for piece in pieces}
+
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text. Where white space yields no ids, each distinct word is done once."""
-        if self._drops_space:
+        """The ids of each text. If white space yields no ids, each distinct word is done once."""
+        if self._cutter.drops_space:
             codes, stretches = words(texts)
         else:
             codes, stretches = Ragged(np.arange(len(texts)), np.arange(len(texts) + 1)), texts
-        encoded = list(map(self._stretch_ids.__getitem__, stretches.to_numpy(zero_copy_only=False)))
+        encoded = self._encode_each(stretches.fill_null("").to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(encoded), np.int32)
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
         starts, lengths = offsets_of(counts)[codes.values], counts[codes.values]
@@ -127,18 +105,22 @@ class Codec:
         tokens = pa.ListArray.from_arrays(offsets, self._strings.take(ids.values))
         if not self._spells_bytes:
             return pc.binary_join(tokens, " ")
-        spelt = (text.translate(_byte_of_letter()) for text in pc.binary_join(tokens, "").tolist())
+        spelt = (text.translate(BYTE_OF_LETTER) for text in pc.binary_join(tokens, "").tolist())
         decoded = [text.encode("latin-1", "replace").decode(errors="replace") for text in spelt]
         return pa.array(decoded, pa.string())
 
-    def _encode_stretch(self, text: str) -> bytes:
-        ids = []
-        for part in self._around_special.split(text):
-            if part in self._special:
-                ids.append(array("i", [self._special[part]]).tobytes())
-            else:
-                ids += [self._piece_ids[piece] for piece, _ in self._cut(self._normalise(part))]
-        return b"".join(ids)
+    def _encode_each(self, strings: list[str]) -> list[bytes]:
+        encoded = list(map(self._cache.get, strings))
+        new = {n: self._cutter.cut(strings[n]) for n, ids in enumerate(encoded) if ids is None}
+        merged = self.merge_all(list(set(chain.from_iterable(new.values())))) | self._special
+        # The words that were met first tend to be the frequent ones, so the latest make room.
+        for _ in range(min(len(self._cache) + len(new) - _CACHED_WORDS, len(self._cache))):
+            self._cache.popitem()
+        for n, pieces in new.items():
+            encoded[n] = b"".join([merged[piece] for piece in pieces])
+            if len(strings[n]) <= _LONGEST_CACHED:
+                self._cache[strings[n]] = encoded[n]
+        return encoded
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, decode_again: bool = False) -> DataFrame:
@@ -166,8 +148,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             ids = Ragged.from_arrow(part["ids"], null=-1)
             yield {"doc_id": part["doc_id"], "text": codec.decode(ids)}
 
-    ids = F.col("ids").cast("array<int>").alias("ids")
-    return _map_with_codec(encoded, ids, tokenizer_file, decode, "text string")
+    rows = encoded.select("doc_id", F.col("ids").cast("array<int>"))
+    return _map_with_codec(rows, tokenizer_file, Codec, decode, "text string")
 
 
 def map_token_ids(
@@ -175,19 +157,20 @@ def map_token_ids(
     tokenizer_file: str,
     columns: Callable[[Codec, pa.Array, Ragged], dict[str, pa.Array]],
     schema: str,
+    codec_type: type[Codec] = Codec,
 ) -> DataFrame:
-    """Encode the texts a slice at a time, and make doc_id and the columns of ``schema`` from each."""
+    """Encode the texts a slice at a time, and turn each into doc_id and the rest of ``schema``."""
 
     def encode(codec: Codec, batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
         for part in slices(batch["text"], _SLICE_BYTES):
             yield columns(codec, batch["doc_id"][part], codec.encode(batch["text"][part]))
 
-    text = text_or_empty("text").alias("text")
-    return _map_with_codec(docs, text, tokenizer_file, encode, schema)
+    rows = docs.select("doc_id", text_or_empty("text").alias("text"))
+    return _map_with_codec(rows, tokenizer_file, codec_type, encode, schema)
 
 
 def _map_with_codec(
-    rows: DataFrame, source: Column, tokenizer_file: str, convert: Callable, schema: str
+    rows: DataFrame, tokenizer_file: str, codec_type: type[Codec], convert: Callable, schema: str
 ) -> DataFrame:
     """The vocabulary travels with the job, so the executors need not see its file."""
     expose_package(rows.sparkSession)
@@ -196,27 +179,24 @@ def _map_with_codec(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(pa.record_batch, convert(_codec(definition), batch))
+            yield from map(pa.record_batch, convert(_codec(codec_type, definition), batch))
 
-    inputs = rows.select("doc_id", source)
-    return inputs.mapInArrow(run, f"doc_id {inputs.dtypes[0][1]}, {schema}")
+    return rows.mapInArrow(run, f"doc_id {rows.dtypes[0][1]}, {schema}")
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
+def _codec(codec_type: type[Codec], definition: str) -> Codec:
+    """One codec per Python worker, so that its cache of words outlives a task."""
+    return codec_type(definition)
 
 
-@lru_cache(maxsize=1)
-def _byte_of_letter() -> dict[int, int]:
-    """Byte-level vocabularies spell the bytes that do not print as the letters from 256 on."""
-    unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    return dict(enumerate(unprintable, start=256))
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 def _check_supported(settings: dict) -> None:
     model, decoder = settings["model"], settings["decoder"]
-    options = ["dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"]
+    options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
     flags = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(settings["normalizer"])
     unsupported = [option for option in options if model.get(option)]
     unsupported += [flag for flag in flags if any(t[flag] for t in settings["added_tokens"])]

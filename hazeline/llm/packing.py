@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import Ragged, offsets_of, spread
 from hazeline.llm.bpe import Codec, map_token_ids
+from hazeline.llm.bulk_bpe import BulkCodec
 from hazeline.llm.frames import ROW, boxed, numbered, unboxed
 from hazeline.session import expose_package, shuffle_partitions
 
@@ -67,7 +68,8 @@ def document_pieces(
         }
 
     schema = "piece int, start bigint, length bigint, ids_crc32 bigint"
-    return map_token_ids(docs, tokenizer_file, cut, schema + ", ids array<int>" * keep_ids)
+    schema += ", ids array<int>" if keep_ids else ""
+    return map_token_ids(docs, tokenizer_file, cut, schema, BulkCodec)
 
 
 def pack_pieces(

@@ -109,13 +109,13 @@ def judge_urls(
 
     ``rule`` is the longest site rule that fits, the first listed of equally long ones, and its
     verdict holds. Otherwise a URL is blocked if it has all tokens of a mined rule. ``mined_rule``
-    is the most confident of those, the alphabetically first in a tie. A null or malformed URL has
-    an empty host and path, and is allowed. Every row stays, repeated or not, and an empty table
-    stays empty. Input columns with the names above are replaced.
+    is the most confident of those, then the best supported, then the alphabetically first. A null
+    or malformed URL has an empty host and path, and is allowed. Every row stays, repeated or not,
+    and an empty table stays empty. Input columns with the names above are replaced.
     """
     address = F.col(url).cast("string")
     rows = boxed(pages, url=address, host=host_of(address), path=path_of(address))
-    strongest = F.min(F.struct((-F.col("confidence")).alias("doubt"), "tokens"))
+    strongest = F.min(F.struct((-F.col("confidence")).alias("doubt"), -F.col("support"), "tokens"))
     hits = (
         _matches(rows.select("url", url_tokens(F.col("url")).alias("words")), rules)
         .groupBy("url")
