@@ -167,15 +167,25 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page of a sorted slice with the pages of its host within reach, nearest path first."""
+    """Each page of a sorted slice with the nearest pages of its host that are within reach."""
     outwards = [_REACH + side * away for away in range(1, _REACH + 1) for side in (-1, 1)]
     window = deque([None] * 2 * _REACH, maxlen=2 * _REACH + 1)
     for arrival in chain(pages, [None] * _REACH):
         window.append(arrival)
         if (page := window[_REACH]) and page.packed is not None:
             near = [window[place] for place in outwards if window[place]]
-            near = [other for other in near if page.host and other.host == page.host]
-            yield page, sorted(near, key=lambda other: -len(commonprefix([page.key, other.key])))
+            yield page, _nearest(page, [p for p in near if page.host and p.host == page.host])
+
+
+def _nearest(page: _Page, others: list[_Page]) -> list[_Page]:
+    """The pages in the deepest folder that ``page`` shares with two of them, nearest path first."""
+
+    def shared(other: _Page) -> str:
+        return commonprefix([page.key, other.key])
+
+    ordered = sorted(others, key=lambda other: -len(shared(other)))
+    depths = [shared(other).count("/") for other in ordered]
+    return [other for other, depth in zip(ordered, depths) if depth >= min(depths[:2])]
 
 
 def _main_text(page: _Page, neighbours: list[_Page]) -> tuple:
