@@ -3,10 +3,11 @@
 Texts with the same prefix and size collapse into a group. Pairs of groups are filtered by prefix
 and size, and only the members of those that pass are verified.
 
-Pairs never become rows. Groups with one anchor form a family, and a join on prefix shingles finds
-the families that may hold a similar pair. Each family is then visited by itself and by its smaller
-partners, in tiles of bounded size. A tile returns one row per linked member, however many links it
-has found.
+Pairs never become rows. Texts form families around a typical one, their pivot, and a join on prefix
+shingles finds the families that may hold a similar pair. Each family is then visited by itself and
+by its smaller partners, in tiles of bounded size. A tile returns one row per linked member, however
+many links it has found. Members that are close enough to their pivot are known to link without
+meeting, so a huge group of close copies costs one comparison per text.
 """
 
 from itertools import groupby
@@ -49,13 +50,14 @@ def similarity_classes(
     and each gives a row. A null doc_id never names a component that has another. An empty table
     gives no rows, and other columns are ignored.
     """
-    classes = _text_classes(docs, width, min_percent, tile_shingles)
+    classes = _text_classes(docs, width, min_percent, tile_shingles, count_links=True)
     rows = docs.select("doc_id", content_address(text_or_empty("text")).alias("address"))
     has_words = F.col("size") > 0
+    component_id = F.when(has_words, F.col("leader.first_id")).otherwise(F.col("doc_id"))
     return join_summary(rows, classes, "address").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(has_words, F.col("leader.first_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        component_id.alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
 
@@ -70,7 +72,7 @@ def keep_one_per_class(
 
     Exactly one row stays even if several have that id. Texts without words all stay.
     """
-    classes = _text_classes(docs, width, min_percent, tile_shingles)
+    classes = _text_classes(docs, width, min_percent, tile_shingles, count_links=False)
     leads = (F.col("leader.address") == F.col("address")).alias("leads")
     linked = checkpoint(classes.where("size > 0 AND n_links > 0").select("address", leads))
     rows = boxed(docs, address=content_address(text_or_empty("text")))
@@ -79,26 +81,24 @@ def keep_one_per_class(
     return unboxed(stack([judged.where("leads IS NULL"), leaders]))
 
 
-def _text_classes(docs: DataFrame, width: int, min_percent: int, tile_shingles: int) -> DataFrame:
-    """Per distinct text: address, size, n_links, and the (first_id, address) of its ``leader``."""
+def _text_classes(
+    docs: DataFrame, width: int, min_percent: int, tile_shingles: int, count_links: bool
+) -> DataFrame:
+    """Per distinct text: address, size, n_links, and the (first_id, address) of its ``leader``.
+
+    Without ``count_links``, n_links only tells whether there are any.
+    """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingles need a word, and the threshold must be from 1 to 100 percent")
     itself = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "address")
     sets = shingle_sets(docs, width, min_percent).withColumn("itself", itself)
-    members = checkpoint(
-        sets.where("member IS NOT NULL")
-        .groupBy("member", "size", "anchor", "prefix_length")
-        .agg(
-            F.first("shared").alias("shared"),
-            F.sum("copies").alias("docs"),
-            F.min("itself").alias("lowest"),
-        )
-    )
-    found = checkpoint(_verified(members, min_percent, tile_shingles))
+    members = checkpoint(_members(sets.where("member IS NOT NULL"), min_percent, count_links))
+    verified = _verified(members, min_percent, tile_shingles)
+    found = checkpoint(verified.unionByName(_linked_through_pivot(members)))
     degrees = found.groupBy("member").agg(F.sum("linked_docs").alias("linked_docs"))
 
     # The texts of one member differ only in unique shingles, so they link with the same others.
-    link_each_other = _similar(F.size("shared"), 2 * F.col("size"), min_percent)
+    link_each_other = _similar(F.size("shared").cast("bigint"), 2 * F.col("size"), min_percent)
     linked = (
         members.select("member", "lowest", F.when(link_each_other, F.col("docs")).alias("alike"))
         .join(degrees, "member", "left")
@@ -121,33 +121,74 @@ def _similar(overlap, size_sum, min_percent: int):
     return 100 * overlap >= min_percent * (size_sum - overlap)
 
 
+def _members(sets: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
+    """One row per member, with its ``family``. Those that a pivot has ``settled`` form their own.
+
+    To connect two members it is enough that both link with the pivot. To count their own link, both
+    must lack so little of the pivot that they are similar even if they lack different shingles.
+    """
+    members = sets.groupBy("member", "size", "prefix_length").agg(
+        F.first("shared").alias("shared"),
+        F.min(F.col("anchors")[0]).alias("anchor"),
+        F.sum("copies").alias("docs"),
+        F.min("itself").alias("lowest"),
+    )
+    pivots = (
+        sets.select(F.struct("typicality", "member").alias("offer"), F.posexplode("anchors"))
+        .groupBy(F.col("col").alias("anchor"))
+        .agg(F.max("offer")["member"].alias("member"), F.min("pos").alias("place"))
+        .where("place = 0")
+        .join(members.drop("anchor"), "member")
+        .select("anchor", F.struct("member", "size", "shared").alias("pivot"))
+    )
+    size, overlap = F.col("size"), F.size(F.array_intersect("shared", "pivot.shared")).cast("long")
+    if count_links:
+        settled = _similar(2 * overlap - F.size("pivot.shared"), 2 * size, min_percent)
+    else:
+        is_pivot = F.col("member") == F.col("pivot.member")
+        settled = is_pivot | _similar(overlap, size + F.col("pivot.size"), min_percent)
+    family = F.concat("pivot.member", F.when(F.col("settled"), F.lit(b"+")).otherwise(F.lit(b"")))
+    judged = join_summary(members, pivots, "anchor").withColumn("settled", settled)
+    return judged.withColumn("family", family).drop("anchor", "pivot")
+
+
+def _linked_through_pivot(members: DataFrame) -> DataFrame:
+    """Rows like those of ``_verified`` for the links within settled families."""
+    settled = members.where("settled").select("member", "family", "docs")
+    sums = settled.groupBy("family").agg(F.min("member").alias("root"), F.sum("docs").alias("total"))
+    linked = join_summary(settled, sums, "family").where("total > docs")
+    return linked.selectExpr("member", "root", "total - docs AS linked_docs")
+
+
 def _verified(members: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
     """Rows of (member, a ``root`` that it is connected to, linked_docs), from all tiles."""
     members = members.withColumn("prefix", F.slice("shared", 1, "prefix_length"))
-    visits = checkpoint(_visits(members, min_percent, tile_shingles))
+    routes = checkpoint(_routes(members, min_percent, tile_shingles))
     own_cell = F.pmod(F.xxhash64("member"), F.col("cells"))
     own_lane = F.pmod(F.xxhash64("member", "member"), F.col("lanes"))
-    at_home = F.col("anchor") == F.col("host")
+    at_home = F.col("family") == F.col("host")
 
     def tile(cell: Column, lane: Column) -> Column:
         return F.struct(cell.alias("cell"), lane.alias("lane"))
 
     as_guest = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda n: tile(n, own_lane))
     as_host = F.transform(F.sequence(F.lit(0), F.col("lanes") - 1), lambda n: tile(own_cell, n))
-    tiles = F.when(at_home, F.array_union(as_guest, as_host)).otherwise(as_guest)
+    in_both_roles = F.array_union(as_guest, as_host)
+    tiles = F.when(~at_home, as_guest).when(F.col("visits"), in_both_roles).otherwise(as_host)
+    group = F.unhex(F.md5(F.struct("size", "prefix").cast("string")))
 
     def verify(rows: pa.Table) -> pa.Table:
         return _verify_tile(rows, min_percent)
 
     return (
-        members.join(broadcast_if_small(visits), "anchor")
-        .withColumn("group", F.unhex(F.md5(F.concat_ws(",", "size", F.col("prefix").cast("string")))))
+        members.join(broadcast_if_small(routes), "family")
+        .withColumn("group", group)
         .select("*", F.inline(tiles))
         .select(
             *["host", "cell", "lane", "member", "group", "size", "docs", "shared", "prefix_length"],
             at_home.alias("at_home"),
             (at_home & (F.col("cell") == own_cell)).alias("is_host"),
-            (F.col("lane") == own_lane).alias("is_guest"),
+            (F.col("visits") & (F.col("lane") == own_lane)).alias("is_guest"),
         )
         .repartition(shuffle_partitions(members.sparkSession), "host", "cell", "lane")
         .groupBy("host", "cell", "lane")
@@ -155,22 +196,24 @@ def _verified(members: DataFrame, min_percent: int, tile_shingles: int) -> DataF
     )
 
 
-def _visits(members: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
-    """Which family (``anchor``) visits which ``host``, whose work is cut into cells by lanes."""
+def _routes(members: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
+    """Which ``family`` goes to which ``host``, whose work is cut into cells by lanes.
+
+    A host also has a row for itself, where ``visits`` tells if its own members need to meet.
+    """
     weight = F.sum(F.size("shared") + _MEMBER_OVERHEAD_SHINGLES).alias("weight")
-    families = members.groupBy("anchor").agg(weight, F.count("*").alias("members"))
-    families = checkpoint(families.select("anchor", F.struct("weight", "anchor", "members").alias("family")))
-    pairs = stack(
-        [
-            _family_pairs(members, families, min_percent),
-            families.select(F.col("family").alias("guest"), F.col("family").alias("host")),
-        ]
-    )
-    lanes = F.ceil(F.sum("guest.weight") / (tile_shingles * _GUESTS_PER_HOST))
-    grids = pairs.groupBy("host").agg(lanes.alias("lanes"), F.sum("guest.members").alias("guests"))
-    return join_summary(pairs, grids.where("guests > 1"), "host").select(
-        "guest.anchor",
-        F.col("host.anchor").alias("host"),
+    families = members.groupBy("family", "settled").agg(weight, F.count("*").alias("members"))
+    figures = F.struct("weight", "family", "members", "settled").alias("figures")
+    families = checkpoint(families.select("family", figures))
+    at_home = families.select(F.col("figures").alias("guest"), F.col("figures").alias("host"))
+    pairs = stack([_family_pairs(members, families, min_percent), at_home])
+    needs_visit = ~F.col("host.settled") & (F.col("host.members") > 1)
+    pairs = pairs.withColumn("visits", (F.col("guest") != F.col("host")) | needs_visit)
+    lanes = F.ceil(F.sum("guest.weight") / (tile_shingles * _GUESTS_PER_HOST)).alias("lanes")
+    return join_summary(pairs, pairs.where("visits").groupBy("host").agg(lanes), "host").select(
+        "guest.family",
+        "visits",
+        F.col("host.family").alias("host"),
         F.ceil(F.col("host.weight") / tile_shingles).alias("cells"),
         "lanes",
     )
@@ -182,17 +225,17 @@ def _family_pairs(members: DataFrame, families: DataFrame, min_percent: int) ->
     If a shingle is the first that two sets have in common, they overlap in no more than what each
     has from there on.
     """
-    groups = members.select("anchor", "size", "prefix", F.size("shared").alias("shared")).distinct()
+    groups = members.select("family", "size", "prefix", F.size("shared").alias("shared")).distinct()
     postings = (
         groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "anchor")
+        .groupBy("shingle", "family")
         .agg(F.min("size").alias("size"), F.max(F.col("shared") - F.col("place")).alias("rest"))
     )
     common = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     contested = checkpoint(
         join_summary(postings, common, "shingle")
-        .join(broadcast_if_small(families), "anchor")
-        .select("shingle", "family", "size", "rest")
+        .join(broadcast_if_small(families), "family")
+        .select("shingle", "figures", "size", "rest")
     )
     guests = contested.toDF("shingle", "guest", "guest_size", "guest_rest")
     hosts = contested.toDF("shingle", "host", "host_size", "host_rest")
@@ -246,8 +289,8 @@ def _verify_tile(tile: pa.Table, min_percent: int) -> pa.Table:
             merged = root[linked][root[linked] != root[guest]]
             if len(merged):
                 root[np.isin(root, merged)] = root[guest]
-    found = {"member": tile["member"], "root": tile["member"].take(root), "linked_docs": linked_docs}
-    return pa.table(found).filter(linked_docs > 0)
+    columns = [tile["member"], tile["member"].take(root), linked_docs]
+    return pa.table(columns, ["member", "root", "linked_docs"]).filter(linked_docs > 0)
 
 
 class _BitSets:

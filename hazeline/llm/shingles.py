@@ -24,14 +24,15 @@ from hazeline.session import checkpoint, expose_package, shuffle_partitions
 BLOCK_BYTES = 4 * 2**20
 
 _ROW_OVERHEAD_BYTES = 128
+_ANCHORS = 16
 _HALF_BITS = np.uint64(32)
 
 _PACKED = "address binary, first_id bigint, copies bigint, packed binary"
 _COUNTS = "owner int, block int, remainders binary, counts binary"
 _LEVELS = "owner int, asker int, levels binary"
 _SETS = (
-    "address binary, first_id bigint, copies bigint, size bigint, "
-    "shared array<bigint>, prefix_length int, anchor bigint, member binary"
+    "address binary, first_id bigint, copies bigint, size bigint, shared array<bigint>, "
+    "prefix_length int, anchors array<bigint>, typicality bigint, member binary"
 )
 
 
@@ -56,8 +57,10 @@ def shingle_sets(
     - ``shared``: its shingles that other texts have too, rarest first.
     - ``prefix_length``: how many of those lie in its prefix.
     - ``member``: a key that is equal for texts with the same size and shared shingles.
-    - ``anchor``: the lowest hash among its shingles of about median frequency. Near copies mostly
-      agree in it, whatever rare edits or common boilerplate they have.
+    - ``anchors``: the lowest few hashes among its shingles of about median frequency. Near copies
+      mostly agree in them, whatever rare edits or common boilerplate they have.
+    - ``typicality``: by how many those shingles outnumber its others. It is highest for the text
+      that near copies were made from.
     """
     spark = docs.sparkSession
     expose_package(spark)
@@ -157,13 +160,14 @@ def _ordered_sets(block: pa.Table, answers: pa.Table, width: int, min_percent: i
     least_overlap = np.maximum(-(-sizes * min_percent // 100), 1)
     prefix_lengths = np.maximum(shared.lengths - least_overlap + 1, 0)
 
-    ordered, anchors, members = ([None] * len(block) for _ in range(3))
+    ordered, anchors, typicality, members = ([None] * len(block) for _ in range(4))
     for n, (hashes, frequencies) in enumerate(zip(shared.rows(), levels.rows())):
         if prefix_lengths[n]:
             order = np.argsort(frequencies, kind="stable")
-            median = int(frequencies[order[len(order) // 2]])
+            usual = abs(frequencies.astype(int) - frequencies[order[len(order) // 2]]) <= 1
             ordered[n] = hashes.view(np.int64)[order]
-            anchors[n] = hashes.view(np.int64)[abs(frequencies.astype(int) - median) <= 1].min()
+            anchors[n] = hashes.view(np.int64)[usual][:_ANCHORS]
+            typicality[n] = 2 * usual.sum() - sizes[n]
             members[n] = xxhash.xxh3_128_digest(ordered[n].tobytes(), seed=int(sizes[n]))
     return pa.table(
         {
@@ -171,7 +175,8 @@ def _ordered_sets(block: pa.Table, answers: pa.Table, width: int, min_percent: i
             "size": sizes,
             "shared": pa.array(ordered, pa.list_(pa.int64())),
             "prefix_length": prefix_lengths.astype(np.int32),
-            "anchor": pa.array(anchors, pa.int64()),
+            "anchors": pa.array(anchors, pa.list_(pa.int64())),
+            "typicality": pa.array(typicality, pa.int64()),
             "member": pa.array(members, pa.binary()),
         }
     )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from hazeline.llm import jaccard
 from hazeline.llm.jaccard import keep_one_per_class, similarity_classes
 from hazeline.llm.queries import near_duplicate_classes, sql_definition
 from hazeline.llm.shingles import shingle_sets
@@ -94,6 +95,17 @@ def test_texts_from_one_template_are_verified_as_one_member(documents):
     assert sets.where("member IS NULL").count() == 1
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_pairs(documents, monkeypatch):
+    verify, compared = jaccard._verified, []
+    monkeypatch.setattr(jaccard, "_verified", lambda *a: compared.append(verify(*a)) or compared[0])
+    draw, words = random.Random(0), numbered_words(0, 400).split()
+    cuts = draw.sample([(a, b) for a in range(200) for b in range(200, 400)], 3000)
+    texts = [" ".join(words[:a] + words[a + 1 : b] + words[b + 1 :]) for a, b in cuts]
+    found = similarity_classes(documents([" ".join(words), *texts]))
+    assert Counter(row[2:] for row in found.collect()) == {(0, 3000): 3001}
+    assert compared[0].isEmpty()
+
+
 def test_an_empty_table_gives_no_rows(documents):
     assert similarity_classes(documents([])).collect() == []
 
