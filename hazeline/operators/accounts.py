@@ -6,38 +6,46 @@ from pyspark.sql import functions as F
 from hazeline.functions.text import loose, stable_id
 from hazeline.operators.claims import granted_claims
 from hazeline.operators.graph import label_groups, star_links
-from hazeline.operators.joins import join_summary, stack
+from hazeline.operators.joins import flag_matches, join_summary, stack
 from hazeline.operators.requests import on_routes
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import DEFAULT_UPDATE_RATE, MAX_NAME_LENGTH
 
 UNIQUE_COLUMNS = ("user_name", "email")
 
+_BEFORE_ALL_REQUESTS = -(2**63)
+
 
 def judge_signups(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The ``outcome`` of every sign-up as if they were handled one by one, and the new accounts.
 
-    An account's id follows from its sign-up. Accounts that these very sign-ups created before
-    are set aside first, so judging a log again gives the same verdicts.
+    An account's id follows from its sign-up. A sign-up whose account is stored stays accepted, and
+    every other is judged against all stored users. So one that is logged late cannot take a name
+    that has been given away, while judging the same log again gives the same verdicts.
     """
     signups = on_routes(requests, ["signup"], *UNIQUE_COLUMNS).withColumn("user_id", _account_id())
-    others = users.join(signups, "user_id", "left_anti")
+    created = users.join(signups.select("user_id", "request_id"), "user_id", "left")
+    signups = flag_matches(signups, users, "user_id", "is_stored")
     for name in UNIQUE_COLUMNS:
-        stored = others.groupBy(loose(name).alias("_key")).agg(F.lit(True).alias(f"has_{name}"))
+        since = F.min(F.coalesce("request_id", F.lit(_BEFORE_ALL_REQUESTS))).alias(f"{name}_since")
+        stored = created.groupBy(loose(name).alias("_key")).agg(since)
         signups = join_summary(signups.withColumn("_key", loose(name)), stored, "_key", "left")
     signups = checkpoint(signups.drop("_key"))
 
     name_fits, email_fits = (F.length(name) <= MAX_NAME_LENGTH for name in UNIQUE_COLUMNS)
     is_valid = (name_fits & email_fits).eqNullSafe(True)
-    contenders = signups.where(is_valid & F.isnull("has_user_name") & F.isnull("has_email"))
+    contenders = signups.where(is_valid & F.isnull("user_name_since") & F.isnull("email_since"))
     granted = granted_claims(contenders.select("request_id", *map(loose, UNIQUE_COLUMNS)))
     holders = contenders.join(granted.toDF("request_id"), "request_id").select(
         loose("user_name").alias("_key"), F.col("request_id").alias("holder")
     )
+    turn, name_since = F.col("request_id"), F.col("user_name_since")
+    # A name that went to a later sign-up was not the reason if the email had gone before.
+    email_went_first = ((name_since > turn) & (F.col("email_since") < turn)).eqNullSafe(True)
     outcome = (
         F.when(~is_valid, "invalid")
-        .when(F.col("holder") == F.col("request_id"), "accepted")
-        .when(F.col("has_user_name") | (F.col("holder") < F.col("request_id")), "name_taken")
+        .when(F.col("is_stored") | (F.col("holder") == turn), "accepted")
+        .when((name_since.isNotNull() & ~email_went_first) | (F.col("holder") < turn), "name_taken")
         .otherwise("email_taken")
     )
     is_accepted = outcome == "accepted"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.graph import label_groups
 from hazeline.operators.joins import join_summary, stack
 from hazeline.operators.ranking import number_rows
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, new_shared_folder, shuffle_partitions
 
 MAX_CLAIMS_PER_TASK = 200_000
 
@@ -19,19 +19,17 @@ def granted_claims(claims: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_
     so a verdict can depend on a chain of earlier ones of any length.
 
     A claim that comes first on both keys succeeds whatever else happens, and all its rivals
-    fail. That settles most claims with joins alone, popular keys included. The rest are served
-    in order within tasks of bounded size, and the two steps repeat until none is left.
+    fail. That settles most claims with joins alone, popular keys included. The rest are grouped
+    and sorted once, and served in order within tasks of bounded size.
     """
-    waiting, granted = claims.toDF("turn", "left", "right"), []
-    while True:
-        waiting = checkpoint(_name_keys_by_first_turn(waiting))
-        granted.append(waiting.where("turn = left and turn = right"))
-        waiting = checkpoint(_unaffected(waiting, granted[-1]))
-        if waiting.count() <= max_claims_per_task:
-            granted.append(checkpoint(_serve_in_order(waiting.withColumn("task", F.lit(0)))))
-            return stack(granted).select("turn")
-        granted.append(checkpoint(_serve_in_order(_pack(waiting, max_claims_per_task))))
-        waiting = _unaffected(waiting, granted[-1])
+    named = checkpoint(_name_keys_by_first_turn(claims.toDF("turn", "left", "right")))
+    first_on_both = named.where("turn = left and turn = right")
+    line = _line_up(checkpoint(_unaffected(named, first_on_both)), max_claims_per_task)
+    served = []
+    for step in range(line.agg(F.zeroifnull(F.max("step") + 1)).first()[0]):
+        due = line.where(F.col("step") == step)
+        served.append(checkpoint(_serve_in_order(_unaffected(due, stack(served)) if step else due)))
+    return stack([first_on_both, *served]).select("turn")
 
 
 def _name_keys_by_first_turn(claims: DataFrame) -> DataFrame:
@@ -47,24 +45,30 @@ def _unaffected(claims: DataFrame, granted: DataFrame) -> DataFrame:
     return free.select(claims.columns)
 
 
-def _pack(claims: DataFrame, size: int) -> DataFrame:
-    """Deal claims to tasks of at most ``size``, each after all claims that it could depend on.
+def _line_up(claims: DataFrame, max_size: int) -> DataFrame:
+    """Deal claims to tasks, each with the ``step`` at which all it could depend on are served.
 
     Claims that share no key, not even through others, are independent. Each group of dependent
-    claims is lined up in order, and the line is cut into tasks. Where a cut falls within a
-    group, the part behind it waits for the next pass.
+    claims is sorted, and is served ``max_size`` claims per step. Groups are spread over at least
+    as many tasks as a shuffle has, none of which gets over twice that many claims in a step. The
+    line is written by step, so that a step reads only its own claims.
     """
-    nodes = claims.withColumn("node", F.col("turn").cast("string"))
-    links = nodes.select("node", F.explode(F.array("left", "right").cast("array<string>")))
-    line = number_rows(label_groups(nodes, "node", links, "group"), ["group", "turn"], "place")
-    dealt = line.withColumn("task", F.expr(f"(place - 1) div {size}"))
-    starts = dealt.groupBy("group").agg(F.min("task").alias("task"))
-    return dealt.join(starts, ["group", "task"], "left_semi").select(*claims.columns, "task")
+    spark = claims.sparkSession
+    links = claims.select("turn", F.explode(F.array("left", "right")))
+    line = number_rows(label_groups(claims, "turn", links, "group"), ["group", "turn"], "place")
+    starts = line.groupBy("group").agg(F.min("place").alias("start"))
+    task_size = min(line.count() // shuffle_partitions(spark) + 1, max_size)
+    dealt = join_summary(line, starts, "group").selectExpr(
+        *claims.columns, f"start div {task_size} as task", f"(place - start) div {max_size} as step"
+    )
+    folder = new_shared_folder(spark, "claims")
+    dealt.write.partitionBy("step").parquet(folder)
+    return spark.read.schema(dealt.schema).parquet(folder)
 
 
 def _serve_in_order(claims: DataFrame) -> DataFrame:
     def serve(task):
-        queue = task.sort_by("turn").drop_columns("task")
+        queue = task.sort_by("turn").select(["turn", "left", "right"])
         held_left, held_right, verdicts = set(), set(), []
         for left, right in zip(queue["left"].to_pylist(), queue["right"].to_pylist()):
             verdicts.append(left not in held_left and right not in held_right)

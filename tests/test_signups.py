@@ -6,10 +6,10 @@ import unicodedata
 import pytest
 
 from hazeline.operators.claims import MAX_CLAIMS_PER_TASK, granted_claims
-from hazeline.plans.accounts import register_users
+from hazeline.plans.accounts import duplicate_account_groups, register_users
 from hazeline.sources.store import open_tables
 from tests.awkward import awkward_tables
-from tests.builders import ask_duckdb, bag, by_key, frame, request
+from tests.builders import ask_duckdb, bag, by_key, frame, request, user
 
 
 def folded(text):
@@ -54,6 +54,21 @@ def test_verdicts_and_accounts_also_after_a_rerun(spark, exports, sample_data, s
         assert bag(store["rejected_signups"], "request_id", "outcome") == rejected
 
 
+def test_a_signup_that_is_logged_late_cannot_take_a_name_given_away(spark, exports, store_dir):
+    log = [request(5, "signup", user_name="zed", email="first")]
+    register_users(spark, exports(api_requests=log), store_dir)
+    log.append(request(4, "signup", user_name="Zed", email="second"))
+    verdicts = register_users(spark, exports(api_requests=log), store_dir)
+    assert by_key(verdicts, "request_id", "outcome") == {5: "accepted", 4: "name_taken"}
+    assert bag(open_tables(spark, store_dir)["app_users"], "user_name") == {("zed",): 1}
+
+
+def test_accounts_along_a_long_chain_form_one_group(spark, exports):
+    chain = [user(f"u{n * 37 % 3001:04}", f"name{n // 2}", f"{(n + 1) // 2}") for n in range(3001)]
+    groups = duplicate_account_groups(spark, exports(app_users=[*chain, user("alone")]))
+    assert bag(groups, "group_id", "group_size") == {("u0000", 3001): 3001, ("alone", 1): 1}
+
+
 def test_a_rejected_signup_reserves_nothing_along_a_long_chain(spark, exports):
     chain = [
         request(n, "signup", user_name=f"name{n // 2}", email=f"mail{(n + 1) // 2}")
