@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.catalog import JOBS, options_of
 from hazeline.session import build_session
 from hazeline.sources.exports import FORMAT_OPTIONS, write_files
+from hazeline.sources.store import STORE_DIR_SETTING
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,7 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hazeline").setLevel(logging.INFO)
     job = JOBS[args.job]
     options = {option.name: getattr(args, option.name) for option in options_of(job)}
-    result = job(build_session(), args.data_dir, **options)
+    spark = build_session()
+    if spark.conf.get(STORE_DIR_SETTING, None) is None:
+        spark.conf.set(STORE_DIR_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/hazeline")
+    result = job(spark, args.data_dir, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and args.output:

@@ -1,5 +1,6 @@
 """The alert rule: a new reading above its limit alerts every subscriber of its location."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from hazeline.functions.air import is_breach
 from hazeline.functions.text import stable_id
 from hazeline.functions.times import epoch_seconds, seconds_between
-from hazeline.operators.joins import join_summary, stack, tiled_join
+from hazeline.operators.joins import join_summary, narrow_to, stack, tiled_join
 from hazeline.operators.readings import first_versions, with_limit
-from hazeline.sources.schemas import SERIES_KEY
+from hazeline.session import checkpoint
+from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 SYNC_INTERVAL = timedelta(minutes=15)
 
@@ -21,6 +23,28 @@ def breaches(readings: DataFrame, pollutants: DataFrame) -> DataFrame:
     return with_limit(readings, pollutants).where(is_breach())
 
 
+def breaching_inserts(written: DataFrame, pollutants: DataFrame) -> DataFrame:
+    """Of the rows that an upsert writes, the inserts whose ``first_value`` is a breach, with it."""
+    inserted = written.where(F.col("action") == "inserted")
+    return breaches(inserted.withColumn("reading_value", F.col("first_value")), pollutants)
+
+
+def first_breaches(
+    readings: DataFrame, subscriptions: DataFrame, breaching: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Those first versions of ``readings`` that are ``breaching`` where someone subscribes.
+
+    Few readings breach, so only the keys that have a breaching version are ranked. All versions of
+    those keys take part, or a correction of a safe value would pass for a first version. The
+    result is materialised.
+    """
+    followed = subscriptions.select("location_id").distinct()
+    keyed = readings.withColumn("_key", F.xxhash64(*NATURAL_KEY))
+    suspects = breaching(keyed).join(followed, "location_id", "left_semi").select("_key")
+    (versions,) = narrow_to(checkpoint(suspects), keyed)
+    return checkpoint(breaching(first_versions(versions.drop("_key"))))
+
+
 def default_advice(recommendations: DataFrame) -> DataFrame:
     """The recommendation that a pollutant's alerts carry: the one with the lowest id.
 

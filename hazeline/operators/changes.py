@@ -4,11 +4,15 @@ The feed is ordered, but nothing here replays it. The end state of a row follows
 change of each kind, which an aggregate finds however many changes the row has.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import is_decimal_text, parse_level
+from hazeline.functions.times import instant
 from hazeline.operators.joins import stack
+from hazeline.operators.ranking import first_per_key
 from hazeline.operators.readings import has_whole_key
 from hazeline.sources.schemas import DEFAULT_UPDATE_RATE, NATURAL_KEY
 
@@ -68,6 +72,12 @@ def rate_updates(feed: DataFrame) -> DataFrame:
     return changes.select(F.col("row_id").alias("user_id"), "change_seq", "account.update_rate")
 
 
+def due_limits(limit_history: DataFrame, now: datetime) -> DataFrame:
+    """Per pollutant, the change of limit in force at ``now``: the last to start, then to be logged."""
+    due = limit_history.where(F.col("valid_from") <= instant(now))
+    return first_per_key(due, ["pollutant_id"], [F.desc("valid_from"), F.desc("change_id")])
+
+
 def user_edits(feed: DataFrame, users: DataFrame, in_use: DataFrame) -> DataFrame:
     """The users whom the feed leaves different, with ``action`` 'inserted', 'updated' or 'deleted'.
 
@@ -155,6 +165,8 @@ def fold_corrections(accepted: DataFrame) -> DataFrame:
             F.min_by("received_at", "change_seq").alias("received_at"),
             F.max_by("reading_value", "change_seq").alias("reading_value"),
             F.max("change_seq").alias("change_seq"),
+            F.min_by("reading_value", "change_seq").alias("first_value"),
+            F.min("change_seq").alias("first_seq"),
         )
         .drop("_alone")
     )

@@ -52,6 +52,13 @@ def merged_feeds(stored: DataFrame, arrived: DataFrame, length: int = FEED_LENGT
     return newest_per_user(entries.drop("feed_rank").distinct(), length)
 
 
+def sourced_feeds(entries: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
+    """Each user's newest entries, where ``source_id`` and ``origin`` say what each comes from."""
+    order = [F.desc_nulls_last("created_at"), "source_id", "origin"]
+    shown = entries.select([name for name in columns_of("breach_feeds") if name != "feed_rank"])
+    return top_per_key(shown, ["user_id"], order, length, "feed_rank")
+
+
 def badges(users: DataFrame, shown: DataFrame) -> DataFrame:
     """For every user, whether any of the ``visible`` alerts is theirs."""
     alerted = shown.select("user_id").distinct()

@@ -9,7 +9,7 @@ from hazeline.functions.text import replace_first, stable_id
 from hazeline.functions.times import from_epoch_seconds
 from hazeline.operators.joins import flag_matches
 from hazeline.session import checkpoint
-from hazeline.sources.schemas import NATURAL_KEY
+from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 HTTP_OK, HTTP_UNAUTHORIZED = 200, 401
 
@@ -27,8 +27,11 @@ _STRICT_JSON = {
 # Wide enough for all digits of a JSON number, narrow enough to be multiplied without rounding.
 _UNROUNDED = "decimal(34,17)"
 
+# For the few levels beyond that whose index still fits a 64-bit integer.
+_HUGE, _MAX_HUGE_PM25 = "decimal(34,15)", (2**63 - 1) * 2 // 5
 
-def parse(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+
+def parse(payloads: DataFrame, locations: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per response, with its first observation in place of its body.
 
     ``problem`` says why a response cannot be loaded, and is null for a usable one. ``outcome``
@@ -36,31 +39,33 @@ def parse(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     ``reading_time``, the ``provider_index``, the computed ``aqi``, and the ``components`` as
     (key, value) pairs of text in their order, which ``as_sent`` also holds as JSON. No content of
     a body raises an error.
+
+    Bodies are parsed where they are read, and never shuffled. The log's repeated entries are
+    removed afterwards, unless the caller can do without ``distinct`` rows.
     """
     status, first = F.col("http_status"), F.col("observation")
-    # Error pages are dropped before the shuffle that removes the log's repeated entries.
-    responses = payloads.withColumn("body", F.when(status == HTTP_OK, F.col("body"))).distinct()
-    decoded = _decode(flag_matches(responses, locations, "location_id", "is_known"))
+    responses = payloads.withColumn("body", F.when(status == HTTP_OK, F.col("body")))
+    as_sent = F.get_json_object("body", "$.list[0].components")
+    decoded = _decode(responses).withColumn("as_sent", as_sent).drop("body")
 
     reading_time = from_epoch_seconds(first["dt"])
     problem = (
-        F.when(status == HTTP_UNAUTHORIZED, "key_refused")
-        .when(~status.eqNullSafe(HTTP_OK), "bad_status")
+        F.when(status == HTTP_UNAUTHORIZED, "auth_error")
+        .when(~status.eqNullSafe(HTTP_OK), "http_error")
         .when(~F.col("is_known"), "unknown_location")
-        .when(~F.col("is_json"), "not_json")
-        .when(~F.col("has_observation"), "no_observation")
-        .when(reading_time.isNull(), "no_time")
-        .when(first["components"].isNull(), "no_components")
+        .when(~F.col("is_json"), "bad_body")
+        .when(~F.col("has_observation"), "no_data")
+        .when(reading_time.isNull() | first["components"].isNull(), "bad_entry")
     )
     usable = F.col("problem").isNull()
     outcome = (
         F.when(usable, "ok")
-        .when(F.col("problem") == "key_refused", "auth_error")
-        .when(F.col("problem") == "no_observation", "no_data")
+        .when(F.col("problem").isin("auth_error", "no_data"), F.col("problem"))
         .otherwise("error")
     )
-    return (
-        decoded.withColumn("problem", problem)
+    parsed = (
+        flag_matches(decoded, locations, "location_id", "is_known")
+        .withColumn("problem", problem)
         .select(
             *[name for name in payloads.columns if name != "body"],
             "problem",
@@ -68,10 +73,11 @@ def parse(payloads: DataFrame, locations: DataFrame) -> DataFrame:
             F.when(usable, reading_time).alias("reading_time"),
             F.when(usable, first["main"]["aqi"]).alias("provider_index"),
             F.when(usable, _entries(first["components"])).alias("components"),
-            F.when(usable, F.get_json_object("body", "$.list[0].components")).alias("as_sent"),
+            F.when(usable, F.col("as_sent")).alias("as_sent"),
         )
         .withColumn("aqi", F.when(usable, _index_of(F.col("components"))))
     )
+    return parsed.dropDuplicates(["fetch_seq"]) if distinct else parsed
 
 
 def values(parsed: DataFrame, pollutants: DataFrame) -> DataFrame:
@@ -111,7 +117,8 @@ def readings_and_rejects(sent: DataFrame) -> tuple[DataFrame, DataFrame]:
     would have been inserted with, and so the one that decides about alerts. Rejects are the
     unusable responses and the mapped values that cannot be stored, each with a ``reason``.
 
-    Both results are materialised by one aggregation, so that every body is parsed once.
+    Both results are materialised by one aggregation, so that every body is parsed once. Repeated
+    responses make no difference to it.
     """
     arrival = F.col("fetch_seq").cast("decimal(19,0)") * 10**9 + F.col("position")
     folded = checkpoint(
@@ -126,7 +133,7 @@ def readings_and_rejects(sent: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     readings = folded.where("rejection is null").drop("rejection")
-    rejects = folded.dropna(subset="rejection").select("location_id", "rejection.*")
+    rejects = folded.dropna(subset="rejection").select(*SERIES_KEY, "rejection.*")
     return readings.withColumn("reading_id", stable_id("reading", *NATURAL_KEY)), rejects
 
 
@@ -138,8 +145,12 @@ def not_yet_written(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def outcomes_by_location(sent: DataFrame) -> DataFrame:
-    """From ``values``, the responses and the rows they write per location and outcome."""
-    return sent.groupBy("location_id", "outcome").agg(_fetches(), _rows_written())
+    """From ``values``, the responses and the rows they write per location and outcome.
+
+    The index of a usable response counts even if it is too large to be stored.
+    """
+    counts = (F.col("position") == 0) | F.isnotnull("reading_value")
+    return sent.groupBy("location_id", "outcome").agg(_fetches(), _rows_written(counts))
 
 
 def run_reports(sent: DataFrame) -> DataFrame:
@@ -150,7 +161,7 @@ def run_reports(sent: DataFrame) -> DataFrame:
             F.min("fetched_at").alias("started_at"),
             _fetches(),
             F.count_if((F.col("position") == 0) & (F.col("outcome") == "ok")).alias("usable"),
-            _rows_written(),
+            _rows_written(F.isnotnull("reading_value")),
             F.bool_and(F.col("outcome") != "auth_error").alias("success"),
         )
         .withColumn("reported_count", F.when(F.col("success"), F.col("rows_written")).otherwise(0))
@@ -252,15 +263,17 @@ def _entries(components: Column) -> Column:
 def _index_of(components: Column) -> Column:
     """The index of the PM2.5 as sent: 0 without a number, null for an absurdly large one."""
     raw = F.get(components["value"], F.array_position(components["key"], PM25_COMPONENT) - 1)
-    pm25 = raw.try_cast(_UNROUNDED)
+    pm25, huge = raw.try_cast(_UNROUNDED), raw.try_cast(_HUGE)
     index = F.when(pm25.isNotNull(), air_quality_index(pm25))
+    index = index.when(F.abs(huge) <= _MAX_HUGE_PM25, air_quality_index(huge))
     return F.when(is_json_number(raw), index).otherwise(0)
 
 
 def _rejection() -> Column:
     is_number = (F.col("position") == 0) | is_json_number(F.col("raw_value"))
     reason = F.coalesce("problem", F.when(is_number, "out_of_range").otherwise("not_numeric"))
-    source = ["fetch_seq", "position", "fetched_at", "component_key", "raw_value"]
+    response = ["fetch_seq", "run_id", "fetched_at", "http_status"]
+    source = [*response, "position", "component_key", "raw_value"]
     return F.when(F.isnull("reading_value"), F.struct(*source, reason.alias("reason")))
 
 
@@ -268,13 +281,15 @@ def _fetches() -> Column:
     return F.count_if(F.col("position") == 0).alias("fetches")
 
 
-def _rows_written() -> Column:
-    is_stored = (F.col("position") == 0) | F.col("reading_value").isNotNull()
-    return F.count_if(F.col("pollutant_id").isNotNull() & is_stored).alias("rows_written")
+def _rows_written(counts: Column) -> Column:
+    return F.count_if(F.isnotnull("pollutant_id") & counts).alias("rows_written")
 
 
 def _audit_record() -> Column:
-    """The components' JSON object with the two indexes spliced in, so no value changes its type."""
+    """The components' JSON object with the two indexes spliced in, so no value changes its type.
+
+    A component that is named like an index gives way to it.
+    """
     provider_index = F.col("provider_index")
     as_number = F.when(is_json_number(provider_index), F.try_parse_json(provider_index))
     index = F.coalesce(as_number, provider_index.cast("variant")).alias("index")
@@ -283,5 +298,10 @@ def _audit_record() -> Column:
     def members(json_object: Column) -> Column:
         return F.nullif(F.regexp_extract(json_object, r"(?s)\A\{(.*)\}\z", 1), F.lit(""))
 
-    both = F.concat_ws(",", members(F.col("as_sent")), members(indexes))
+    names = ["index", "aqi"]
+    as_map = F.from_json("as_sent", "map<string, variant>")
+    others = F.to_json(F.map_filter(as_map, lambda key, _: ~key.isin(names)))
+    clashes = F.arrays_overlap(F.col("components.key"), F.lit(names))
+    components = F.when(clashes, others).otherwise(F.col("as_sent"))
+    both = F.concat_ws(",", members(components), members(indexes))
     return F.concat(F.lit("{"), both, F.lit("}"))

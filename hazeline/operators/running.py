@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_seconds
 from hazeline.operators.joins import stack
-from hazeline.operators.slicing import heavy_key_hashes, quantile_cuts, with_slice
-from hazeline.session import shuffle_partitions
+from hazeline.operators.slicing import draw_sample, heavy_key_hashes, quantile_cuts, with_slice
+from hazeline.session import checkpoint, shuffle_partitions
 
 MAX_SLICES = 10_000
 
@@ -17,27 +17,35 @@ MIN_SERIES_PER_PARTITION = 4
 
 
 def per_series(
-    rows: DataFrame, series: list[str], work: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    series: list[str],
+    time: str,
+    work: Callable[[DataFrame, DataFrame | None], DataFrame],
 ) -> DataFrame:
-    """Do ``work(part, is_long)`` on the ordinary series and on the long ones, and unite the two.
+    """Do ``work(part, sample)`` on the ordinary series and on the long ones, and unite the two.
 
     Ordinary series are shuffled once, each to one task, after which no window or aggregate
-    within a series needs another shuffle. Long ones are passed on as they are, so each step of
-    the work spreads them by its own, finer key.
+    within a series needs another shuffle; they get no sample. Long ones are passed on as they
+    are, so each step of the work spreads them by its own, finer key. The one sample that found
+    them also serves for their ``time_cuts``.
     """
-    long_ones = heavy_key_hashes(rows, series, MIN_SERIES_PER_PARTITION * _slices(rows))
+    parts = MIN_SERIES_PER_PARTITION * _slices(rows)
+    sample = checkpoint(draw_sample(rows.select(*series, time), parts))
+    long_ones = heavy_key_hashes(sample, series, parts)
     is_long = F.xxhash64(*series).isin(long_ones)
-    ordinary = work(rows.where(~is_long).repartition(*series), False)
-    return ordinary.union(work(rows.where(is_long), True)) if long_ones else ordinary
+    ordinary = work(rows.where(~is_long).repartition(*series), None)
+    if not long_ones:
+        return ordinary
+    return ordinary.union(work(rows.where(is_long), sample.where(is_long)))
 
 
-def time_cuts(rows: DataFrame, *times: Column) -> list[float]:
+def time_cuts(sample: DataFrame, *times: Column) -> list[float]:
     """Cut the time axis into one equally full slice per shuffle partition.
 
     However unevenly rows fall on series and days, no slice of any series then holds more than a
     fair share of them. Each row counts once at each of its ``times``.
     """
-    return quantile_cuts(rows, F.explode(F.array(*map(epoch_seconds, times))), _slices(rows))
+    return quantile_cuts(sample, F.explode(F.array(*map(epoch_seconds, times))), _slices(sample))
 
 
 def running(

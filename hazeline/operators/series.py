@@ -42,7 +42,7 @@ def daily_report(readings: DataFrame, locations: DataFrame, pollutants: DataFram
     follows_on = F.datediff("report_date", F.lag("report_date").over(by_date)) == 1
     change = F.col("avg_level") - F.lag("avg_level").over(by_date)
 
-    def days(part: DataFrame, _: bool) -> DataFrame:
+    def days(part: DataFrame, _: DataFrame | None) -> DataFrame:
         return (
             _points(part, pollutants)
             .groupBy(*SERIES_KEY, F.col("reading_time").cast("date").alias("report_date"))
@@ -56,7 +56,7 @@ def daily_report(readings: DataFrame, locations: DataFrame, pollutants: DataFram
             .withColumn("day_change", F.when(follows_on, change))
         )
 
-    report = per_series(readings, SERIES_KEY, days)
+    report = per_series(readings, SERIES_KEY, "reading_time", days)
     return report.join(locations.select("location_id"), "location_id")
 
 
@@ -70,7 +70,7 @@ def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta =
     time, value = F.col("reading_time"), F.col("reading_value")
     expiry, enters = time + F.lit(span), F.col("day_readings") == 1
 
-    def totals(part: DataFrame, is_long: bool) -> DataFrame:
+    def totals(part: DataFrame, sample: DataFrame | None) -> DataFrame:
         events = (
             _points(part, pollutants)
             .withColumn("day_readings", F.explode(F.lit([1, -1])))
@@ -83,13 +83,13 @@ def trailing_means(readings: DataFrame, pollutants: DataFrame, span: timedelta =
                 "day_readings",
             )
         )
-        cuts = time_cuts(part, time, expiry) if is_long else []
+        cuts = [] if sample is None else time_cuts(sample, time, expiry)
         sums = {"day_sum": F.sum, "day_readings": F.sum}
         return running(events, SERIES_KEY, "reading_time", cuts, sums)
 
     is_sustained = F.coalesce(F.col("day_average") > F.col("safe_threshold"), F.lit(False))
     return (
-        per_series(readings, SERIES_KEY, totals)
+        per_series(readings, SERIES_KEY, "reading_time", totals)
         .dropna(subset="reading_value")
         .withColumn("day_average", exact_mean(F.col("day_sum"), F.col("day_readings")))
         .withColumn("is_sustained", is_sustained)
@@ -107,13 +107,13 @@ def breach_episodes(
     """
     time = F.col("reading_time")
 
-    def runs(part: DataFrame, is_long: bool) -> DataFrame:
+    def runs(part: DataFrame, sample: DataFrame | None) -> DataFrame:
         judged = _points(part, pollutants.dropna(subset="safe_threshold")).select(
             *NATURAL_KEY,
             F.when(is_breach(), F.col("reading_value")).alias("excess"),
             F.when(~is_breach(), time).alias("cleared_at"),
         )
-        cuts = time_cuts(part, time) if is_long else []
+        cuts = [] if sample is None else time_cuts(sample, time)
         return (
             running(judged, SERIES_KEY, "reading_time", cuts, {"cleared_at": F.min}, backwards=True)
             .dropna(subset="excess")
@@ -126,7 +126,7 @@ def breach_episodes(
             )
         )
 
-    episodes = per_series(readings, SERIES_KEY, runs)
+    episodes = per_series(readings, SERIES_KEY, "reading_time", runs)
     return with_subscriber_count(episodes, subscriptions, "subscribers").select(
         *SERIES_KEY,
         "started_at",

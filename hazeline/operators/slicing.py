@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 SAMPLED_ROWS_PER_PART = 500
 
 
-def heavy_key_hashes(rows: DataFrame, key: list[str], parts: int) -> list[int]:
+def draw_sample(rows: DataFrame, parts: int) -> DataFrame:
+    """A sample that is large enough to tell ``parts`` shares of the rows apart."""
+    return rows.sample(min(SAMPLED_ROWS_PER_PART * parts / max(rows.count(), 1), 1.0), seed=0)
+
+
+def heavy_key_hashes(sample: DataFrame, key: list[str], parts: int) -> list[int]:
     """The ``xxhash64`` of each key with more than one in ``parts`` rows, so at most that many."""
-    sample, size = _sample(rows, parts)
     counts = sample.groupBy(F.xxhash64(*key)).count()
-    return [row[0] for row in counts.where(F.col("count") > size / parts).collect()]
+    return [row[0] for row in counts.where(F.col("count") > sample.count() / parts).collect()]
 
 
-def quantile_cuts(rows: DataFrame, position: Column, slices: int) -> list[float]:
+def quantile_cuts(sample: DataFrame, position: Column, slices: int) -> list[float]:
     """Up to ``slices - 1`` ascending values of a numeric column, each the start of a slice."""
     if slices < 2:
         return []
-    positions = _sample(rows, slices)[0].select(position.alias("position"))
+    positions = sample.select(position.alias("position"))
     shares = [n / slices for n in range(1, slices)]
     cuts = F.percentile_approx(F.col("position").cast("double"), shares, accuracy=20 * slices)
     return sorted(set(positions.agg(cuts).first()[0] or []))
@@ -37,10 +41,3 @@ def with_slice(rows: DataFrame, position: Column, cuts: list[float], name: str)
     placed = rows.withColumn("_position", F.coalesce(position.cast("double"), F.lit(-math.inf)))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
     return slicer.transform(placed).withColumn(name, F.col(name).cast("int")).drop("_position")
-
-
-def _sample(rows: DataFrame, parts: int) -> tuple[DataFrame, int]:
-    """A sample that is large enough to tell ``parts`` shares apart, and its expected size."""
-    total = max(rows.count(), 1)
-    size = min(SAMPLED_ROWS_PER_PART * parts, total)
-    return rows.sample(size / total, seed=0), size

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hazeline.functions import air
 from hazeline.functions.numbers import LEVEL
 from hazeline.functions.times import is_recent
-from hazeline.operators.joins import broadcast_if_small, flag_matches, join_summary, narrow_to
+from hazeline.operators.joins import join_summary, narrow_to
 from hazeline.operators.ranking import greatest_per_key
 from hazeline.operators.readings import MEASUREMENT, has_whole_key, latest, of_pollutant
-from hazeline.sources.schemas import SERIES_KEY
+from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
 _LEVEL_KEYS = [key for key in air.BAND_CUTS if key != "aqi"]
 
@@ -72,17 +72,20 @@ def index_changes(
     synced: DataFrame,
     before: DataFrame,
     after: DataFrame,
-    written: DataFrame,
+    ledger: DataFrame,
     pollutants: DataFrame,
 ) -> DataFrame:
     """Add to the materialised ``synced`` locations their index before and after a sync.
 
-    Of two PM2.5 readings measured at the same time, the one that was just ``written`` counts.
+    Of PM2.5 readings measured at the same time, the one whose value arrived last in the sync's
+    ``ledger`` counts, and any that a sync wrote counts before those that none did.
     """
-    before, after = narrow_to(synced.select("location_id"), before, after)
-    fresh = broadcast_if_small(of_pollutant(written, pollutants, air.PM25).select("reading_id"))
+    before, after, ledger = narrow_to(synced.select("location_id"), before, after, ledger)
+    synced_pm25 = of_pollutant(ledger, pollutants, air.PM25)
+    arrivals = synced_pm25.groupBy(NATURAL_KEY).agg(F.max("arrival").alias("arrival"))
     old = pm25_index(before, pollutants)
-    new = pm25_index(flag_matches(after, fresh, "reading_id", "is_fresh"), pollutants, "is_fresh")
+    newest = latest(of_pollutant(after, pollutants, air.PM25), SERIES_KEY)
+    new = pm25_index(newest.join(arrivals, NATURAL_KEY, "left"), pollutants, "arrival")
     return (
         synced.join(old.withColumnRenamed("aqi", "aqi_before"), "location_id", "left")
         .join(new.withColumnRenamed("aqi", "aqi_after"), "location_id", "left")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hazeline.operators import accounts, subscriptions
 from hazeline.plans.context import only
 from hazeline.session import checkpoint
-from hazeline.sources.schemas import Tables
-from hazeline.sources.store import Change, open_store, open_tables
+from hazeline.sources.merging import appended, merged
+from hazeline.sources.store import Output, Store, open_store, open_tables
 
 
 def register_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -21,10 +21,8 @@ def register_users(spark: SparkSession, data_dir: str, store_dir: str | None = N
     verdicts = checkpoint(accounts.judge_signups(store["api_requests"], users))
     is_accepted = F.col("outcome") == "accepted"
     new_users = verdicts.where(is_accepted).join(users, "user_id", "left_anti")
-    store.commit(
-        Change("append", "app_users", new_users),
-        Change("upsert", "rejected_signups", verdicts.where(~is_accepted)),
-    )
+    rejected = merged(store, "rejected_signups", verdicts.where(~is_accepted), new_users)
+    store.publish(appended(store, "app_users", new_users), rejected)
     return verdicts
 
 
@@ -39,14 +37,10 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.duplicate_groups(open_tables(spark, data_dir)["app_users"])
 
 
-def plan_subscriptions(tables: Tables, requests: DataFrame) -> tuple[DataFrame, list[Change]]:
-    """The effects of subscribe and unsubscribe ``requests``, and the changes that record them."""
-    known = tables["app_users"], tables["locations"]
-    effects = checkpoint(subscriptions.request_effects(requests, tables["subscriptions"], *known))
-    return effects, [
-        Change("upsert", "subscriptions", effects.where("is_followed")),
-        Change("delete", "subscriptions", effects.where("not is_followed")),
-    ]
+def next_subscriptions(store: Store, effects: DataFrame) -> Output:
+    """The subscription table after the materialised ``request_effects``."""
+    followed = F.col("is_followed")
+    return merged(store, "subscriptions", effects.where(followed), effects.where(~followed))
 
 
 def replay_subscriptions(
@@ -58,8 +52,9 @@ def replay_subscriptions(
     """
     store = open_store(spark, data_dir, store_dir)
     before = store["subscriptions"]
-    effects, changes = plan_subscriptions(store, store["api_requests"])
-    store.commit(*changes)
+    known = store["app_users"], store["locations"]
+    effects = checkpoint(subscriptions.request_effects(store["api_requests"], before, *known))
+    store.publish(next_subscriptions(store, effects))
     return subscriptions.after_effects(before, effects)
 
 

@@ -1,6 +1,7 @@
 """Raising alerts from the reading history, and showing and auditing the stored ones."""
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.air import PM25, is_named
 from hazeline.operators import alerting, feeds
 from hazeline.operators.ranking import number_rows
-from hazeline.operators.readings import MEASUREMENT, first_versions
+from hazeline.operators.readings import MEASUREMENT
 from hazeline.plans.context import only
-from hazeline.session import checkpoint
 from hazeline.sources.schemas import SERIES_KEY, columns_of
 from hazeline.sources.store import open_store, open_tables
 
@@ -28,7 +28,8 @@ def alert_fanout(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     The result replaces the table ``replayed_alerts``, so a rerun doubles nothing.
     """
     store = open_store(spark, data_dir, store_dir)
-    breaches = checkpoint(alerting.breaches(first_versions(store["readings"]), store["pollutants"]))
+    breaching = partial(alerting.breaches, pollutants=store["pollutants"])
+    breaches = alerting.first_breaches(store["readings"], store["subscriptions"], breaching)
     alerts = alerting.fan_out(breaches, store["subscriptions"], store["recommendations"]).select(
         "alert_id", "reading_id", "user_id", *SERIES_KEY, "rec_id", "sensor_id", "created_at"
     )
@@ -43,8 +44,12 @@ def alert_backfill_as_of(
     The result replaces the table ``backfilled_alerts``, so a rerun doubles nothing.
     """
     store = open_store(spark, data_dir, store_dir)
-    judged = alerting.with_limit_as_of(first_versions(store["readings"]), store["limit_history"])
-    breaches = checkpoint(judged.where(F.col("verdict") == "breach").drop("verdict", "valid_from"))
+
+    def breaching(readings: DataFrame) -> DataFrame:
+        judged = alerting.with_limit_as_of(readings, store["limit_history"])
+        return judged.where(F.col("verdict") == "breach").drop("verdict", "valid_from")
+
+    breaches = alerting.first_breaches(store["readings"], store["subscriptions"], breaching)
     to_all = alerting.fan_out(breaches, store["subscriptions"], store["recommendations"])
     alerts = alerting.to_subscribers_of_the_time(to_all).select(
         "reading_id", "user_id", *SERIES_KEY, "safe_threshold", "rec_id", "created_at"

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import LEVEL
+from hazeline.functions.text import stable_id
 from hazeline.functions.times import instant
 from hazeline.operators import alerting, changes, readings, validation
 from hazeline.operators.joins import stack
 from hazeline.plans.context import EXPORTED_AT, history_for
 from hazeline.session import checkpoint
+from hazeline.sources.merging import appended, merged, not_yet_stored
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY, columns_of
-from hazeline.sources.store import Change, Store, open_store, open_tables
+from hazeline.sources.store import Output, Store, open_store, open_tables
 
 
 def accept_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -26,17 +28,14 @@ def accept_batches(spark: SparkSession, data_dir: str, store_dir: str | None = N
     store = open_store(spark, data_dir, store_dir)
     judged = _judged_inserts(store)
     accepted, failed = validation.split_batches(judged)
-    store.commit(
-        Change("replace", "accepted_inserts", accepted),
-        Change("replace", "quarantined_inserts", failed),
-    )
+    store.publish(Output("accepted_inserts", accepted), Output("quarantined_inserts", failed))
     return validation.batch_verdicts(judged)
 
 
 def record_incidents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Insert the valid batches of readings and hand-written alerts, and apply the alert rule.
 
-    Readings and both kinds of alert are published in one commit. On a rerun their ids are
+    Readings and both kinds of alert are published together. On a rerun their ids are
     taken, so nothing is added twice. Returns every alert added, as 'manual' or 'automatic'.
     """
     store = open_store(spark, data_dir, store_dir)
@@ -52,7 +51,7 @@ def record_incidents(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     by_hand = from_origin(manual, "manual", "alert_id")
     added = checkpoint(by_hand.union(from_origin(automatic, "automatic", "reading_id")))
-    store.commit(Change("append", "readings", new_readings), Change("append", "alerts", added))
+    store.publish(appended(store, "readings", new_readings), appended(store, "alerts", added))
     shown = ["origin", "source_id", "user_id", *SERIES_KEY, "rec_id", "sensor_id", "created_at"]
     return added.select(shown)
 
@@ -62,30 +61,34 @@ def upsert_corrections(
 ) -> DataFrame:
     """Merge corrected and late readings into the reading table by natural key, keeping its ids.
 
-    Unusable changes go to ``rejected_corrections`` with a reason. Returns the whole merged
-    table, each row with its ``action`` and the change that gave its value.
+    Unusable changes go to ``rejected_corrections`` with a reason, and the alert rule applies as in
+    ``correction_alerts``. Returns the whole merged table, each row with its ``action`` and the
+    change that gave its value.
     """
     store = open_store(spark, data_dir, store_dir)
-    before, submitted = store["readings"], changes.corrections(store["change_feed"])
-    incoming = checkpoint(changes.fold_corrections(submitted.where("reason is null")))
-    (stored,) = history_for(store, incoming, "readings")
-    written = readings.upserts(stored, incoming)
-    # A row whose key holds a null would be inserted again by a rerun, so it is written as an
-    # upsert, which replaces the copy that an earlier run left.
-    is_new = (F.col("action") == "inserted") & readings.has_whole_key()
-    store.commit(
-        Change("append", "readings", written.where(is_new)),
-        Change("upsert", "readings", written.where(~is_new)),
-        Change("upsert", "rejected_corrections", submitted.dropna(subset="reason").distinct()),
-    )
-    merged = readings.merged_with_actions(before, written, "change_seq")
-    return merged.select("reading_id", "change_seq", *NATURAL_KEY, "reading_value", "action")
+    before = store["readings"]
+    written, _ = _apply_corrections(store)
+    after = readings.merged_with_actions(before, written, "change_seq")
+    return after.select("reading_id", "change_seq", *NATURAL_KEY, "reading_value", "action")
+
+
+def correction_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Merge the corrections, and return the alerts raised by those that insert a breach.
+
+    A correction that updates a reading neither raises nor withdraws anything. Readings and alerts
+    are published together, and a rerun adds none.
+    """
+    _, alerts = _apply_corrections(open_store(spark, data_dir, store_dir))
+    cause = [F.col("first_seq").alias("change_seq"), "reading_id", "user_id", *NATURAL_KEY]
+    return alerts.select("alert_id", *cause, "reading_value", "rec_id", "created_at")
 
 
 def apply_user_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply the upserts, rate changes and deletes of users in order, in one commit.
+    """Apply the upserts, rate changes and deletes of users in order, all or none.
 
     A user whom subscriptions or alerts point to is not deleted. Returns the next user table,
     each row with its ``action``.
@@ -95,10 +98,7 @@ def apply_user_changes(
     in_use = stack(store[name].select("user_id") for name in ("subscriptions", "alerts"))
     edits = checkpoint(changes.user_edits(store["change_feed"], users, in_use))
     is_deleted = F.col("action") == "deleted"
-    store.commit(
-        Change("upsert", "app_users", edits.where(~is_deleted)),
-        Change("delete", "app_users", edits.where(is_deleted)),
-    )
+    store.publish(merged(store, "app_users", edits.where(~is_deleted), edits.where(is_deleted)))
     return changes.users_after(users, edits)
 
 
@@ -109,11 +109,32 @@ def update_user_rates(
     store = open_store(spark, data_dir, store_dir)
     updates = changes.rate_updates(store["change_feed"])
     users = checkpoint(changes.update_by_key(store["app_users"], updates, "user_id", "change_seq"))
-    store.commit(Change("upsert", "app_users", users.where("was_changed")))
+    store.publish(merged(store, "app_users", users.where("was_changed")))
     rates = users.withColumnsRenamed({"old_update_rate": "old_rate", "update_rate": "new_rate"})
     return rates.select("user_id", "old_rate", "new_rate", "was_matched", "was_changed")
 
 
+def apply_limit_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Give every pollutant the limit that its history has in force at ``now``, old beside new.
+
+    A pollutant without a change that is due keeps its limit. Only readings inserted from now on
+    are judged by the new limits; stored readings and alerts stay as they are.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    due = changes.due_limits(store["limit_history"], now)
+    limits = due.drop("valid_from")
+    updated = changes.update_by_key(store["pollutants"], limits, "pollutant_id", "change_id")
+    store.publish(Output("pollutants", updated))
+    return updated.join(due.drop("safe_threshold"), "pollutant_id", "left").select(
+        *["pollutant_id", "pollutant_name", "unit"],
+        F.col("old_safe_threshold").alias("old_threshold"),
+        F.col("safe_threshold").alias("new_threshold"),
+        *["change_id", "valid_from", "was_changed"],
+    )
+
+
 def change_limit(
     spark: SparkSession,
     data_dir: str,
@@ -136,7 +157,7 @@ def change_limit(
     updated = changes.update_by_key(store["pollutants"], entry, "pollutant_id", "change_id")
     changed = updated.where("was_changed")
     logged = entry.join(changed, "pollutant_id", "left_semi").withColumn("valid_from", instant(now))
-    store.commit(Change("upsert", "pollutants", changed), Change("append", "limit_history", logged))
+    store.publish(Output("pollutants", updated), appended(store, "limit_history", logged))
     return store["pollutants"]
 
 
@@ -145,9 +166,10 @@ def delete_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = No
     store = open_store(spark, data_dir, store_dir)
     feed, alerts = store["change_feed"], store["alerts"]
     if changes.committed(feed, "clear_alerts").isEmpty():
-        store.commit(Change("delete", "alerts", changes.deleted_alerts(feed, alerts)))
+        deleted = checkpoint(changes.deleted_alerts(feed, alerts))
+        store.publish(merged(store, "alerts", deletes=deleted))
     else:
-        store.commit(Change("replace", "alerts", alerts.limit(0)))
+        store.publish(Output("alerts", alerts.limit(0)))
     return store["alerts"]
 
 
@@ -157,6 +179,26 @@ def alert_count_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.alert_count_change(tables["change_feed"], tables["alerts"])
 
 
+def _apply_corrections(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Publish the corrections with their alerts. Returns the readings written and the new alerts."""
+    submitted = changes.corrections(store["change_feed"])
+    incoming = checkpoint(changes.fold_corrections(submitted.where("reason is null")))
+    (stored,) = history_for(store, incoming, "readings")
+    written = readings.upserts(stored, incoming)
+    breaches = alerting.breaching_inserts(written, store["pollutants"])
+    raised = alerting.fan_out(breaches, store["subscriptions"], store["recommendations"])
+    # A correction may reuse another reading's id, so its alerts are named after the change. One
+    # whose key holds a null is inserted again by a rerun, in place of its earlier copy.
+    raised = raised.withColumn("alert_id", stable_id("correction", "first_seq", "user_id"))
+    alerts = checkpoint(not_yet_stored(store, "alerts", checkpoint(raised)))
+    store.publish(
+        merged(store, "readings", written),
+        merged(store, "rejected_corrections", submitted.dropna(subset="reason").distinct()),
+        appended(store, "alerts", alerts),
+    )
+    return written, alerts
+
+
 def _judged_inserts(store: Store) -> DataFrame:
     inserts = checkpoint(validation.committed_inserts(store["change_feed"]))
     return checkpoint(validation.with_broken_rules(inserts, store))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import fits_broadcast
-from hazeline.sources.days import days_of
+from hazeline.sources.parts import days_of
 from hazeline.sources.schemas import NATURAL_KEY, WORKING_TABLES
 from hazeline.sources.store import Store
 

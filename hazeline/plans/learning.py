@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.models import faults, gap_fill, next_day, profiles
 from hazeline.plans.context import EXPORTED_AT
 from hazeline.session import checkpoint
-from hazeline.sources.store import Change, Store, open_store, open_tables
+from hazeline.sources.store import Output, Store, open_store, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def _publish(
     """Write a result and, as ``<table>_report``, a summary of a few rows, which is also logged."""
     result = checkpoint(result)
     written = {table: result, f"{table}_report": report(result)}
-    store.commit(*[Change("replace", name, rows) for name, rows in written.items()])
+    store.publish(*[Output(name, rows) for name, rows in written.items()])
     if log.isEnabledFor(logging.INFO):
         for line in store[f"{table}_report"].collect():
             log.info("%s: %s", table, line.asDict())

@@ -1,28 +1,31 @@
-"""Building a store from the exports, and looking after it."""
+"""Building a store from the exports, starting the service on it, and looking after it."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.air import INDEX_ID
 from hazeline.operators import constraints
 from hazeline.operators.joins import broadcast_if_small, stack
+from hazeline.plans import alerts, status, sync, views
+from hazeline.plans.context import EXPORTED_AT
 from hazeline.session import checkpoint, run_together
 from hazeline.sources.exports import read_export, read_files
 from hazeline.sources.schemas import CORE_TABLES, EXPORTED_TABLES
-from hazeline.sources.store import Change, open_store
+from hazeline.sources.store import Output, open_store
 
 # The tables that have rules to break. Those of one stage do not point into each other.
 VALIDATION_STAGES = (("app_users", "recommendations", "readings"), ("subscriptions", "alerts"))
 
-# What the sync remembers about the readings, which is void once they are loaded anew.
-SYNC_STATE = ("sync_ledger", "pending_breaches", "alerted_breaches")
-
 
 def database_setup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the seven core tables from the exports, enforcing unique keys and foreign keys.
 
     Rows that break a rule go to ``rejected_rows``, and take their children with them. The index
     pollutant is added if it is missing. Loading raises no alerts. All tables replace their
-    earlier contents in one commit, so the job can be stopped and rerun at any point.
+    earlier contents at once, so the job can be stopped and rerun at any point. All that was derived
+    from the earlier contents is dropped, and every stream starts again from its beginning.
 
     Returns each table's rows read, rejected and stored, the latter two counted as written.
     """
@@ -39,9 +42,8 @@ def database_setup(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
     for stage in VALIDATION_STAGES:
         run_together(spark, validate, stage)
-    emptied = {name: store[name].limit(0) for name in store.written_tables() if name in SYNC_STATE}
-    written = {**loaded, **emptied, "rejected_rows": stack(rejected.values())}
-    store.commit(*[Change("replace", name, rows) for name, rows in written.items()])
+    written = {**loaded, "rejected_rows": stack(rejected.values())}
+    store.publish(*[Output(name, rows) for name, rows in written.items()], anew=True)
 
     def marked(name: str, rows: DataFrame, figure: str) -> DataFrame:
         return rows.select(F.lit(name).alias("table_name"), F.lit(figure).alias("figure"))
@@ -58,6 +60,37 @@ def database_setup(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return stack(marks).groupBy("table_name").agg(*counts)
 
 
+def startup_sync(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Start the service: set up the store, sync into it with alerts, and publish what users see.
+
+    The dashboard and the feeds are written from the synced store, and the three views are
+    registered in the session. Every run starts from the exports, so one that follows a
+    stop doubles nothing. Returns each location's readings, alerts and latest index as stored.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    database_setup(spark, data_dir, store.root)
+    sync.sync_alerts(spark, store.root)
+    status.dashboard_snapshot(spark, store.root)
+    store = store.reopened()
+    store.save("alert_feeds", alerts.alert_feed(spark, store.root))
+    views.register_views(store, now)
+
+    index_time = F.when(F.col("pollutant_id") == INDEX_ID, F.col("reading_time"))
+    figures = F.count("*").alias("total_readings"), F.max_by("reading_value", index_time).alias("aqi")
+    measured = store["readings"].groupBy("location_id").agg(*figures)
+    alerted = store["alerts"].groupBy("location_id").agg(F.count("*").alias("total_alerts"))
+    totals = ["total_readings", "total_alerts"]
+    return (
+        store["locations"]
+        .join(measured, "location_id", "left")
+        .join(alerted, "location_id", "left")
+        .select("location_id", *totals, F.col("aqi").alias("latest_aqi"))
+        .fillna(0, totals)
+    )
+
+
 def bulk_load(
     spark: SparkSession,
     data_dir: str,
@@ -74,8 +107,9 @@ def bulk_load(
     return open_store(spark, data_dir, store_dir).save(table, rows)
 
 
-def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> None:
-    """Fold the changes of all tables into their bases now, so that readers need not merge them."""
+def rewrite_table(
+    spark: SparkSession, data_dir: str, table: str, store_dir: str | None = None
+) -> DataFrame:
+    """Write a table anew, unchanged, to turn the small files of many appends into a few."""
     store = open_store(spark, data_dir, store_dir)
-    for table in store.written_tables():
-        store.compact(table)
+    return store.save(table, store[table])

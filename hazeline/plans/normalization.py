@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.operators import normalization
 from hazeline.operators.joins import stack
 from hazeline.sources.schemas import columns_of
-from hazeline.sources.store import Change, open_store, open_tables
+from hazeline.sources.store import Output, open_store, open_tables
 
 # Per table, a split to test: the shared column, and the other columns of each half.
 CANDIDATE_SPLITS = {
@@ -22,7 +22,7 @@ def normalize_flat(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     store = open_store(spark, data_dir, store_dir)
     entities = normalization.split_entities(store["flat_records"])
-    store.commit(*[Change("replace", f"flat_{name}s", rows) for name, rows in entities.items()])
+    store.publish(*[Output(f"flat_{name}s", rows) for name, rows in entities.items()])
     written = {name: store[f"flat_{name}s"] for name in entities}
     combined = normalization.with_variants(written)
     return combined.select("entity", *columns_of("flat_records"), "variants")

@@ -1,11 +1,14 @@
-"""Data-quality checks. Each returns the offending rows and changes nothing."""
+"""Data-quality checks. None changes the tables that it checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.operators import constraints, validation
+from hazeline.operators import audit, constraints, validation
+from hazeline.operators.joins import stack
 from hazeline.operators.readings import MEASUREMENT
-from hazeline.sources.store import open_tables
+from hazeline.session import run_together
+from hazeline.sources.schemas import CORE_TABLES
+from hazeline.sources.store import open_store, open_tables
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,22 @@ def restricted_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the requested deletes are blocked because other rows still point to the row."""
     tables = open_tables(spark, data_dir)
     return validation.restricted_deletes(tables["change_feed"], tables)
+
+
+def stored_table_audit(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Per column of the seven core tables: nulls, repeated keys, missing values and long texts.
+
+    The rows that break any of these rules are written to ``audit_findings``, with the rules.
+    """
+    store = open_store(spark, data_dir, store_dir)
+
+    def check(name: str) -> tuple[DataFrame, DataFrame]:
+        checked = audit.with_broken_rules(name, store[name])
+        offending = constraints.as_rejections(name, checked.where(F.size("rules") > 0))
+        return audit.column_report(name, checked), offending
+
+    reports, findings = zip(*run_together(spark, check, CORE_TABLES))
+    store.save("audit_findings", stack(findings))
+    return stack(reports)

@@ -8,10 +8,10 @@ asked AS (
 ),
 fetched AS (
     SELECT location_id, reading_time, CAST(floor(reading_value * 2.5 + 0.5) AS BIGINT) AS new_aqi
-    FROM sent_components
-    WHERE run_kind = 'manual' AND component_key = 'pm2_5' AND reading_value IS NOT NULL
+    FROM sent_components JOIN pollutants USING (pollutant_id)
+    WHERE run_kind = 'manual' AND lower(pollutant_name) = 'pm2.5' AND reading_value IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY location_id ORDER BY reading_time DESC, fetch_seq DESC
+        PARTITION BY location_id ORDER BY reading_time DESC, fetch_seq DESC, position DESC
     ) = 1
 )
 SELECT location_id, fetches, coalesce(aqi, 0) AS aqi_before,

@@ -1,5 +1,8 @@
 WITH {{cities}},
-{{pm25_readings}},
+pm25_readings AS (
+    SELECT readings.* FROM readings JOIN pollutants USING (pollutant_id)
+    WHERE translate(lower(strip_accents(pollutant_name)), '₂₅', '25') = 'pm2.5'
+),
 danger AS (
     SELECT city_name, (max(reading_time) > TIMESTAMP '2025-03-31') IS TRUE AS recently_checked
     FROM readings JOIN cities USING (location_id)

@@ -9,7 +9,9 @@ from hazeline.functions.text import loose
 from hazeline.functions.times import DAY
 from hazeline.operators import series, status, zones
 from hazeline.plans.context import EXPORTED_AT, only
-from hazeline.sources.store import Change, open_store, open_tables
+from hazeline.session import checkpoint
+from hazeline.sources.merging import merged
+from hazeline.sources.store import Output, open_store, open_tables
 
 
 def live_status(
@@ -47,7 +49,10 @@ def current_aqi(
         only(store["locations"], location_id=location_id),
         store["pollutants"],
     )
-    store.commit(Change("replace" if location_id is None else "upsert", "aqi_responses", responses))
+    if location_id is None:
+        store.publish(Output("aqi_responses", responses))
+    else:
+        store.publish(merged(store, "aqi_responses", checkpoint(responses)))
     return only(store["aqi_responses"], location_id=location_id).drop("readings")
 
 

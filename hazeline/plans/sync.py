@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators import alerting, payloads, readings, requests, status
+from hazeline.operators.joins import fits_broadcast
 from hazeline.plans.context import history_for, only
-from hazeline.session import checkpoint, new_shared_folder
+from hazeline.session import checkpoint, unique_name
 from hazeline.sources.exports import write_files
+from hazeline.sources.merging import appended, merged
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
-from hazeline.sources.store import Change, Store, open_store, open_tables
+from hazeline.sources.store import Output, Store, open_store, open_tables
 
 
 class Load(NamedTuple):
-    """What loading some responses comes to. Nothing is written until ``changes`` are committed."""
+    """What loading some responses comes to. Nothing is written until ``outputs`` are published."""
 
     written: DataFrame
     breaches: DataFrame
-    changes: list[Change]
+    outputs: list[Output]
 
 
 def plan_load(store: Store, responses: DataFrame) -> Load:
@@ -27,33 +29,44 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
     A ledger remembers which response each value came from, so a response that is loaded again,
     or after a later one, does not undo a revision.
     """
-    pollutants = store["pollutants"]
-    sent = payloads.values(payloads.parse(responses, store["locations"]), pollutants)
-    incoming, rejects = payloads.readings_and_rejects(sent)
+    incoming, rejects = _readings_and_rejects(store, responses)
     stored, ledger = history_for(store, incoming, "readings", "sync_ledger")
     written = readings.upserts(stored, payloads.not_yet_written(incoming, ledger))
-    inserted = written.where(F.col("action") == "inserted")
-    as_first_sent = inserted.withColumn("reading_value", F.col("first_value"))
-    breaches = alerting.breaches(as_first_sent, pollutants).select(columns_of("readings"))
-    changes = [
-        Change("append", "readings", inserted),
-        Change("upsert", "readings", written.where(F.col("action") == "updated")),
-        Change("append", "sync_ledger", written),
-        Change("upsert", "sync_rejects", rejects),
+    outputs = [
+        merged(store, "readings", written),
+        merged(store, "sync_rejects", rejects),
+        appended(store, "sync_ledger", written),
+        appended(store, "loaded_responses", responses.select("fetch_seq")),
     ]
-    return Load(written, breaches, changes)
+    breaches = alerting.breaching_inserts(written, store["pollutants"])
+    return Load(written, breaches.select(columns_of("readings")), outputs)
 
 
-def plan_alerts(store: Store, breaches: DataFrame) -> tuple[DataFrame, list[Change]]:
-    """The alerts for new ``breaches`` and any pending ones, and the changes that record them."""
+def plan_alerts(store: Store, breaches: DataFrame) -> tuple[DataFrame, list[Output]]:
+    """The alerts for new ``breaches`` and any pending ones, and the outputs that record them."""
     pending = store["pending_breaches"]
     due = breaches.unionByName(pending)
     alerts = checkpoint(alerting.fan_out(due, store["subscriptions"], store["recommendations"]))
     counted = alerts.groupBy(columns_of("readings")).agg(F.count("*").alias("alert_count"))
-    changes = [Change("append", "alerts", alerts), Change("append", "alerted_breaches", counted)]
+    outputs = [appended(store, "alerts", alerts), appended(store, "alerted_breaches", counted)]
     if "pending_breaches" in store.written_tables():
-        changes.append(Change("replace", "pending_breaches", pending.limit(0)))
-    return alerts, changes
+        outputs.append(Output("pending_breaches", pending.limit(0)))
+    return alerts, outputs
+
+
+def not_yet_loaded(store: Store, responses: DataFrame) -> DataFrame:
+    """Drop the responses that earlier syncs have loaded, before any is parsed or shuffled.
+
+    They are told by their numbers rather than by the highest, because responses can land late. If
+    the new numbers are too many to broadcast, all responses from the lowest on are kept, as loading
+    one again changes nothing.
+    """
+    if "loaded_responses" not in store.written_tables():
+        return responses
+    numbers = responses.select("fetch_seq").distinct()
+    new = checkpoint(numbers.join(store["loaded_responses"].distinct(), "fetch_seq", "left_anti"))
+    recent = responses.where(F.col("fetch_seq") >= F.lit(new.agg(F.min("fetch_seq")).first()[0]))
+    return recent.join(F.broadcast(new), "fetch_seq", "left_semi") if fits_broadcast(new) else recent
 
 
 def sync_readings(
@@ -61,16 +74,16 @@ def sync_readings(
 ) -> DataFrame:
     """Turn the landed responses, of all locations or one, into readings and upsert them.
 
-    What cannot be loaded goes to ``sync_rejects`` with a reason. New breaches are queued in the
-    same commit, for ``sync_alerts`` to pick up. Returns the whole merged table, each row with
+    What cannot be loaded goes to ``sync_rejects`` with a reason. New breaches are queued by the
+    same marker, for ``sync_alerts`` to pick up. Returns the whole merged table, each row with
     its ``action`` and, unless it is new, its ``stored_id``.
     """
     store = open_store(spark, data_dir, store_dir)
     before = store["readings"]
     written = _load_and_queue(store, _landed(store, location_id))
     stored_id = F.when(F.col("action") != "inserted", F.col("reading_id")).alias("stored_id")
-    merged = readings.merged_with_actions(before, written)
-    return merged.select(stored_id, *NATURAL_KEY, "reading_value", "action")
+    after = readings.merged_with_actions(before, written)
+    return after.select(stored_id, *NATURAL_KEY, "reading_value", "action")
 
 
 def sync_alerts(
@@ -79,12 +92,12 @@ def sync_alerts(
     """Load the landed responses and alert the subscribers of every new or queued breach.
 
     Only the first value of a new reading can breach; a revision raises nothing. Readings and
-    alerts are published in one commit. Returns the alerts raised, each with its reading.
+    alerts are published together. Returns the alerts raised, each with its reading.
     """
     store = open_store(spark, data_dir, store_dir)
-    load = plan_load(store, _landed(store, location_id))
-    alerts, changes = plan_alerts(store, load.breaches)
-    store.commit(*load.changes, *changes)
+    load = plan_load(store, not_yet_loaded(store, _landed(store, location_id)))
+    alerts, outputs = plan_alerts(store, load.breaches)
+    store.publish(*load.outputs, *outputs)
     shown = ["alert_id", "user_id", *NATURAL_KEY, "reading_value", "rec_id", "created_at"]
     return alerts.select(shown)
 
@@ -105,8 +118,21 @@ def manual_sync(
         .join(store["locations"], "location_id", "left_semi")
     )
     before = store["readings"]
-    written = before.limit(0) if asked.isEmpty() else _load_and_queue(store, responses)
-    return status.index_changes(asked, before, store["readings"], written, store["pollutants"])
+    if not asked.isEmpty():
+        _load_and_queue(store, responses)
+    after, ledger = store["readings"], store["sync_ledger"]
+    return status.index_changes(asked, before, after, ledger, store["pollutants"])
+
+
+def sync_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the quarantine: every unusable response and rejected value, once, with its reason.
+
+    No reading is loaded, so this also shows what a sync would leave out.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    _, rejects = _readings_and_rejects(store, not_yet_loaded(store, store["payloads"]))
+    store.publish(merged(store, "sync_rejects", rejects))
+    return store["sync_rejects"].drop("raw_value", "position")
 
 
 def sync_run_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -124,12 +150,12 @@ def sync_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def sync_audit_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Write one JSON line per usable response, with both indexes and every component sent.
 
-    ``log_dir`` must not exist yet; by default it is a new folder under ``spark.checkpoint.dir``.
+    ``log_dir`` must not exist yet; by default it is a new folder under the store's ``audit``.
     """
-    tables = open_tables(spark, data_dir)
-    parsed = payloads.parse(tables["payloads"], tables["locations"])
-    records = payloads.audit_records(parsed, tables["locations"])
-    return write_files(records, log_dir or new_shared_folder(spark, "audit"), "json")
+    store = open_store(spark, data_dir)
+    parsed = payloads.parse(store["payloads"], store["locations"])
+    records = payloads.audit_records(parsed, store["locations"])
+    return write_files(records, log_dir or f"{store.root}/audit/{unique_name()}", "json")
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +198,12 @@ def _values_sent(tables: Store) -> DataFrame:
     return payloads.values(parsed, tables["pollutants"])
 
 
+def _readings_and_rejects(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = payloads.parse(responses, store["locations"], distinct=False)
+    return payloads.readings_and_rejects(payloads.values(parsed, store["pollutants"]))
+
+
 def _load_and_queue(store: Store, responses: DataFrame) -> DataFrame:
-    load = plan_load(store, responses)
-    store.commit(*load.changes, Change("append", "pending_breaches", load.breaches))
+    load = plan_load(store, not_yet_loaded(store, responses))
+    store.publish(*load.outputs, appended(store, "pending_breaches", load.breaches))
     return load.written

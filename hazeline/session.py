@@ -19,6 +19,8 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 # No result depends on these settings; they make planning and long-running jobs cheaper.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot key's join even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -35,16 +37,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def always_split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot key's join even where that costs the next step another shuffle.
-
-    By default it would rather leave the key in one task. An explicit setting is respected.
-    """
-    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

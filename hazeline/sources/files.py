@@ -1,9 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
+from hazeline.session import unique_name
+
 
 class Files:
     """Small-file access to the file system that holds ``root``."""
@@ -38,18 +38,25 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises FileExistsError if it is there."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def create_in_new_folder(self, path: str, text: str) -> None:
+        """Make a file appear whole, with its folder. Of several who try, all but one get an error.
+
+        Renaming a file may replace another, but renaming a folder never replaces what another
+        holds. So whoever then reads other text there raises FileExistsError.
+        """
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder.rpartition('/')[0]}/_draft-{unique_name()}"
+        stream = self._system.create(self._path(f"{draft}/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
+        self.move(draft, folder)
+        if self.read_text(path) != text:
+            raise FileExistsError(path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. Raises FileExistsError rather than replace ``target``."""
+        """Rename a file or folder. Raises FileExistsError if ``target`` is seen to exist."""
         destination = self._path(target)
         self._system.mkdirs(destination.getParent())
         if not self.exists(target) and self._system.rename(self._path(source), destination):

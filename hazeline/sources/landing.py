@@ -1,8 +1,6 @@
 """Landing folders, in which new rows of a table arrive as files."""
 
-import json
 import math
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_seconds
-from hazeline.operators.slicing import quantile_cuts, with_slice
+from hazeline.operators.slicing import draw_sample, quantile_cuts, with_slice
+from hazeline.session import unique_name
 from hazeline.sources.exports import FORMAT_OPTIONS, export_path
 from hazeline.sources.schemas import TABLES, TIME
 from hazeline.sources.store import Store
@@ -35,47 +34,67 @@ class Landing(NamedTuple):
         return reader.load(str(self.folder), self.file_format, TABLES[table].ddl, **options)
 
 
-def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> Landing:
-    """Offer all rows of a table as a stream of about ``batches`` micro-batches.
+def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> Iterator[Landing]:
+    """Offer the rows of a table that are new since the last call, in about ``batches`` batches.
 
-    An export that has enough files is streamed where it lies. Anything else is first copied to
-    several files under ``folder``. The choice is noted there, and holds when a job resumes.
+    An export that has enough files is streamed where it lies, and Spark knows which are new. Of
+    anything else, the new rows are copied to several files under ``folder``.
     """
-    note = f"{folder}/landing.json"
-    if not store.files.exists(note):
-        rows, source = store[table], export_path(store.exports, table)
-        files = store.files.count_data_files(source)
-        if files < batches or table in store.written_tables():
-            source = f"{folder}/copy-{uuid.uuid4().hex}"
-            rows_per_file = rows.count() // (batches * _COPIED_FILES_PER_BATCH) + 1
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(source)
-            files = store.files.count_data_files(source)
-        per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
-        store.files.create_text(note, json.dumps(Landing(source, max(per_batch, 1))))
-    return Landing(*json.loads(store.files.read_text(note)))
+    files, landed, note = store.files, f"{folder}/landed", f"{folder}/in-place/source"
+    export, is_export = export_path(store.exports, table), table not in store.written_tables()
+    count = files.count_data_files(export)
+    if is_export and count >= batches and not files.exists(landed) and not files.exists(note):
+        files.create_in_new_folder(note, export)
+    if files.exists(note):
+        if not is_export or files.read_text(note) != export:
+            raise RuntimeError(f"{table} is no longer the export that was streamed; set up anew")
+        yield Landing(export, _files_per_batch(count, batches))
+        return
+    rows = _not_yet_landed(store, table, landed)
+    if total := rows.count():
+        draft, rows_per_file = unique_name(), total // (batches * _COPIED_FILES_PER_BATCH) + 1
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{draft}")
+        count = files.count_data_files(f"{folder}/{draft}")
+        files.move(f"{folder}/{draft}", f"{landed}/{draft}")
+    if files.exists(landed):
+        yield Landing(landed, _files_per_batch(count, batches) if total else _COPIED_FILES_PER_BATCH)
 
 
 def land_in_order(
     store: Store, table: str, order: str, folder: str, batches: int
 ) -> Iterator[Landing]:
-    """Deliver all rows of a table in up to ``batches`` parts, ascending by the column ``order``.
+    """Deliver the rows of a table that are new since the last call, ascending by ``order``.
 
     Yields the landing folder whenever it has something to process. The rows are written once,
-    under ``folder``, and then moved in part by part. Called again with the same ``folder``, it
-    goes on with the parts that are still waiting.
+    under ``folder``, and moved in as up to ``batches`` parts. What an earlier call left undone
+    comes first.
     """
     files, waiting, landed = store.files, f"{folder}/waiting", f"{folder}/landed"
-    if not files.exists(waiting):
-        rows, position = store[table], F.col(order)
-        if TABLES[table].columns[order] == TIME:
-            position = epoch_seconds(position)
-        parts = with_slice(rows, position, quantile_cuts(rows, position, batches), "part")
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        parts.write.partitionBy("part").parquet(draft)
-        files.move(draft, waiting)
+
+    def move_in() -> Iterator[Landing]:
+        parts = files.matching(f"{waiting}/*/part=*")
+        for part in sorted(parts, key=lambda path: int(path.rpartition("=")[2])):
+            files.move(part, f"{landed}/{unique_name()}")
+            yield Landing(landed)
+
     if files.exists(landed):
         yield Landing(landed)
-    numbers = [int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/part=*")]
-    for number in sorted(numbers):
-        files.move(f"{waiting}/part={number}", f"{landed}/{number:05d}")
-        yield Landing(landed)
+    yield from move_in()
+    rows, position, draft = _not_yet_landed(store, table, landed), F.col(order), unique_name()
+    if TABLES[table].columns[order] == TIME:
+        position = epoch_seconds(position)
+    cuts = quantile_cuts(draw_sample(rows, batches), position, batches)
+    with_slice(rows, position, cuts, "part").write.partitionBy("part").parquet(f"{folder}/{draft}")
+    files.move(f"{folder}/{draft}", f"{waiting}/{draft}")
+    yield from move_in()
+
+
+def _not_yet_landed(store: Store, table: str, landed: str) -> DataFrame:
+    if not store.files.exists(landed):
+        return store[table]
+    earlier = store.spark.read.schema(TABLES[table].ddl).parquet(f"{landed}/*")
+    return store[table].join(earlier, list(TABLES[table].key), "left_anti").select(earlier.columns)
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    return max(math.ceil(files / batches) if files >= batches**2 else files // batches, 1)

@@ -1,4 +1,4 @@
-"""Narrowing a scan of a long history to the days that a batch of new rows touches."""
+"""The parts of a stored table, by day or by user, and which of them a batch of rows touches."""
 
 import operator
 from collections.abc import Collection
@@ -9,17 +9,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import instant
+from hazeline.sources.schemas import TABLES
+
+WHOLE, NO_DAY = "all", "none"
+USER_BUCKETS = 16
 
 # A batch that touches more days than this is compared with the whole history instead.
 MAX_DAYS = 4096
 MAX_RANGES = 32
 
 
+def part_of(table: str) -> Column | None:
+    """The name of the part that a row of ``table`` lies in, if the table is laid out in parts."""
+    layout = TABLES.get(table)
+    if layout and layout.time_column:
+        return F.coalesce(F.col(layout.time_column).cast("date").cast("string"), F.lit(NO_DAY))
+    if layout and layout.by_user:
+        return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("string")
+    return None
+
+
+def parts_of(table: str, rows: DataFrame) -> list[str] | None:
+    """The parts of ``table`` that ``rows`` belong in, or None for the whole table."""
+    part = part_of(table)
+    return None if part is None else _few_distinct(rows, part)
+
+
 def days_of(rows: DataFrame, time_column: str) -> list[date] | None:
     """The days that occur in a time column, or None if they are too many to be worth listing."""
-    days = rows.select(F.col(time_column).cast("date")).dropna().distinct()
-    found = [row[0] for row in days.limit(MAX_DAYS + 1).collect()]
-    return found if len(found) <= MAX_DAYS else None
+    return _few_distinct(rows, F.col(time_column).cast("date"))
 
 
 def on_days(moment: Column, days: Collection[date]) -> Column:
@@ -38,3 +56,8 @@ def on_days(moment: Column, days: Collection[date]) -> Column:
     if len(runs) > MAX_RANGES:
         return within(runs[0][0], runs[-1][1]) & moment.cast("date").isin(list(days))
     return reduce(operator.or_, [within(*run) for run in runs], F.lit(False))
+
+
+def _few_distinct(rows: DataFrame, column: Column) -> list | None:
+    found = rows.select(column.alias("value")).dropna().distinct().limit(MAX_DAYS + 1).collect()
+    return [row.value for row in found] if len(found) <= MAX_DAYS else None

@@ -33,7 +33,8 @@ class Table:
         key: The columns that identify a row.
         foreign_keys: Columns that name a row of their ``PARENT_TABLE``.
         time_column: The time by whose day a large table is laid out in the store.
-        sort_by: The order of rows within a day's files, by which lookups can skip most of them.
+        by_user: Whether it is laid out by a hash of ``user_id`` instead.
+        sort_by: The order of rows within a part's files, by which lookups can skip most of them.
         match_on: The columns by which an upsert or delete finds its row, if not ``key``.
     """
 
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     foreign_keys: tuple[str, ...] = ()
     time_column: str | None = None
+    by_user: bool = False
     sort_by: tuple[str, ...] = ()
     match_on: tuple[str, ...] = ()
 
@@ -78,6 +80,7 @@ CORE_TABLES = {
     "app_users": Table(
         {**_strings("user_id", "user_name", "full_name", "email"), "update_rate": "int"},
         key=("user_id",),
+        by_user=True,
     ),
     "recommendations": Table(
         _strings("rec_id", "rec_name", "description", "category", "pollutant_id"),
@@ -88,6 +91,7 @@ CORE_TABLES = {
         {**_strings("user_id", "location_id"), "subscribed_at": TIME},
         key=("user_id", "location_id"),
         foreign_keys=("user_id", "location_id"),
+        by_user=True,
     ),
     "readings": Table(
         {
@@ -136,14 +140,16 @@ INPUT_TABLES = {
             "location_id": "string",
             "http_status": "int",
             "body": "string",
-        }
+        },
+        key=("fetch_seq",),
     ),
     "api_requests": Table(
         {
             "request_id": "bigint",
             "requested_at": TIME,
             **_strings("route", "user_id", "location_id", "user_name", "email"),
-        }
+        },
+        key=("request_id",),
     ),
     "change_feed": Table(
         {
@@ -187,13 +193,18 @@ WORKING_TABLES = {
         },
         time_column="reading_time",
     ),
+    # The responses that a sync has dealt with, which the next one need not parse.
+    "loaded_responses": Table({"fetch_seq": "bigint"}),
     # Responses and single values that a sync could not load.
     "sync_rejects": Table(
         {
             "fetch_seq": "bigint",
-            "position": "int",
+            "run_id": "bigint",
             "fetched_at": TIME,
-            **_strings("location_id", "component_key", "raw_value", "reason"),
+            "location_id": "string",
+            "http_status": "int",
+            **_strings("component_key", "pollutant_id", "reason", "raw_value"),
+            "position": "int",
         },
         key=("fetch_seq", "position"),
         time_column="fetched_at",
@@ -281,7 +292,22 @@ WORKING_TABLES = {
             **_strings("pollutant_id", "city_name", "rec_name", "description"),
         },
         key=("user_id", "feed_rank"),
+        by_user=True,
     ),
+    # Feeds of stored alerts and of those that streamed readings raise, each with its source.
+    "breach_feeds": Table(
+        {
+            "user_id": "string",
+            "feed_rank": "int",
+            **_strings("origin", "source_id"),
+            "created_at": TIME,
+            **_strings(*SERIES_KEY, "rec_id", "city_name", "rec_name"),
+        },
+        key=("user_id", "feed_rank"),
+        by_user=True,
+    ),
+    # The users who have anything in ``breach_feeds``.
+    "lit_badges": Table(_strings("user_id"), key=("user_id",), by_user=True),
 }
 
 EXPORTED_TABLES = {**CORE_TABLES, **INPUT_TABLES}
@@ -291,3 +317,11 @@ TABLES = {**EXPORTED_TABLES, **WORKING_TABLES}
 def columns_of(table: str) -> list[str]:
     """The names of a declared table's columns, in order."""
     return list(TABLES[table].columns)
+
+
+def as_declared(table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with just the columns and types of ``table``, if it is a declared one."""
+    if table not in TABLES:
+        return rows
+    columns = TABLES[table].columns.items()
+    return rows.selectExpr(*[f"cast({name} as {kind}) as {name}" for name, kind in columns])

@@ -1,21 +1,18 @@
-"""The sink of all jobs: Parquet folders that are published together and never overwritten.
+"""Where jobs write: plain Parquet folders, and a marker that publishes a run's folders together::
 
-Plain Parquet cannot update a row, nor change two tables at once. So a job writes its output to
-new folders, and then publishes one small file that lists the folders of every table::
+    <root>/tables/<table>/<run>/part=<day or bucket>/    rows, written by Spark
+    <root>/published/0000000007/tables.json              every table's folders; the last counts
 
-    <root>/tables/<table>/<random name>/    rows, written by Spark
-    <root>/commits/0000000007.json          the folders that count; the highest number wins
+``spark.read.parquet`` on a table's listed folders gives exactly its rows. A run that stops before
+its marker has changed nothing. A table that no job has written is read from the exports.
 
-A job that stops before it publishes has changed nothing. Appends, upserts and deletes write
-only the rows concerned, and readers lay them over the table's base. A table that no job has
-written is read straight from the exports, so a new store copies nothing.
+One job writes to a store at a time. Of two that overlap, the later to finish fails and publishes
+nothing.
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -23,218 +20,158 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import as_utc, instant
-from hazeline.session import always_split_skewed_joins, new_shared_folder, run_together
-from hazeline.sources.days import days_of, on_days
-from hazeline.sources.exports import export_path
+from hazeline.session import new_shared_folder, run_together, unique_name
+from hazeline.sources.exports import read_export
 from hazeline.sources.files import Files
-from hazeline.sources.schemas import EXPORTED_TABLES, TABLES
+from hazeline.sources.parts import NO_DAY, WHOLE, on_days, part_of
+from hazeline.sources.schemas import EXPORTED_TABLES, INPUT_TABLES, TABLES, as_declared
 
 log = logging.getLogger(__name__)
 
-# A table is compacted once this many folders of changes lie on top of its base.
-MAX_CHANGE_FOLDERS = 96
+STORE_DIR_SETTING = "spark.hazeline.store.dir"
 
-_ALL_DAYS, _NO_DAY = "all", "none"
-_PARTIAL_KINDS = ("append", "upsert", "delete")
 
+class Output(NamedTuple):
+    """Rows to write in place of a whole table, or of only those parts that ``replaces`` names."""
 
-class Change(NamedTuple):
-    """Rows to ``replace`` a table with, or to ``append``, ``upsert`` or ``delete``.
-
-    Upserts and deletes carry whole rows, at most one per key and commit.
-    """
-
-    kind: str
     table: str
     rows: DataFrame
-
-
-class ConflictError(RuntimeError):
-    """Another job changed a table after this one had read it. Nothing was published."""
-
-
-@dataclass(frozen=True)
-class _Folders:
-    """Where a table's rows lie: its base, by day if it has a time, and [kind, folder] changes."""
-
-    schema: str
-    base: dict[str, str] = field(default_factory=dict)
-    changes: list[list[str]] = field(default_factory=list)
-
-    def changed_by(self, *kinds: str) -> list[str]:
-        return [folder for kind, folder in self.changes if kind in kinds]
+    replaces: Collection[str] | None = None
 
 
 class Store:
-    """The tables as they were when the store was opened, plus this object's own commits."""
+    """The tables as they were when the store was opened, or when this object last published."""
 
-    def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, exports: str | None = None, seen: int = -1):
+        """Given the version last ``seen``, only later markers are looked for, and none is listed."""
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.root
-        self._load()
-        self.exports = Files(spark, str(exports)).root if exports else self._recorded_exports
+        if seen < 0:
+            newest = self.files.last_matching(f"{self.root}/published/[0-9]*") or "0"
+            seen = int(newest.rpartition("/")[2])
+        while self.files.exists(self._marker_path(seen + 1)):
+            seen += 1
+        self.version = seen
+        self._marker = json.loads(self.files.read_text(self._marker_path(seen))) if seen else {}
+        recorded = self._marker.get("exports", self.root)
+        self.exports = Files(spark, str(exports)).root if exports else recorded
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.read(table)
+        return self.read_parts(table, None)
+
+    @property
+    def generation(self) -> str:
+        """A name that changes whenever the store is set up anew. Streams keep their state by it."""
+        return self._marker.get("generation", "first")
+
+    def written_tables(self) -> list[str]:
+        """The names of the tables that jobs have written."""
+        return sorted(self._marker.get("tables", {}))
+
+    def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders of a written table, or of some of its parts."""
+        listed = self._parts(table)
+        return [path for part in (listed if parts is None else parts) for path in listed.get(part, [])]
+
+    def read_parts(self, table: str, parts: Collection[str] | None) -> DataFrame:
+        """The rows in the named parts of a table. An export has no parts, and is read whole."""
+        if table in self.written_tables():
+            schema = self._marker["tables"][table]["schema"]
+        elif table in EXPORTED_TABLES:
+            return read_export(self.spark, self.exports, table)
+        elif table in TABLES:
+            schema = TABLES[table].ddl
+        else:
+            raise KeyError(f"no table {table!r} among {sorted({*TABLES, *self.written_tables()})}")
+        if folders := self.folders(table, parts):
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
 
     def read(self, table: str, days: Collection[date] | None = None) -> DataFrame:
-        """A table's current rows. With ``days``, only theirs, and other days are not scanned."""
+        """A table's rows. With ``days``, only theirs, and other days are not scanned."""
         if days is None:
-            return self._current_rows(table, self._folders(table))
-        wanted = on_days(F.col(TABLES[table].time_column), days)
-        return self._current_rows(table, self._folders(table, map(str, days))).where(wanted)
+            return self[table]
+        rows = self.read_parts(table, [str(day) for day in days])
+        return rows.where(on_days(F.col(TABLES[table].time_column), days))
 
     def read_since(self, table: str, moment: datetime) -> DataFrame:
         """A table's rows from after ``moment``. Earlier days are not scanned."""
         first_day = str(as_utc(moment).date())
-        later = [day for day in self._folders(table).base if day != _NO_DAY and day >= first_day]
-        rows = self._current_rows(table, self._folders(table, later))
-        return rows.where(F.col(TABLES[table].time_column) > instant(moment))
-
-    def written_tables(self) -> list[str]:
-        """The names of the tables that jobs have written to."""
-        return sorted(self._tables)
+        later = [day for day in self._parts(table) if day != NO_DAY and day >= first_day]
+        return self.read_parts(table, later).where(F.col(TABLES[table].time_column) > instant(moment))
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been published already."""
-        return batch_id <= self._batches.get(stream, -1)
-
-    def commit(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
-        """Write all ``changes`` and publish them at once, as a stream's ``batch`` if given."""
-        tables = sorted({change.table for change in changes})
-        written = run_together(
-            self.spark,
-            lambda table: self._write(table, [c for c in changes if c.table == table]),
-            tables,
-        )
-        self._publish(dict(zip(tables, written)), dict([batch] if batch else []))
-        log.info("Published %s in %s", ", ".join(tables), self.root)
-        for table in tables:
-            if len(self._tables[table].changes) >= MAX_CHANGE_FOLDERS:
-                self.compact(table)
+        return batch_id <= self._marker.get("batches", {}).get(stream, -1)
+
+    def reopened(self, spark: SparkSession | None = None) -> "Store":
+        """This store as it is now, optionally in another session."""
+        return Store(spark or self.spark, self.root, self.exports, seen=self.version)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table with ``rows``, and return it as written."""
-        self.commit(Change("replace", table, rows))
+        self.publish(Output(table, rows))
         return self[table]
 
-    def compact(self, table: str) -> None:
-        """Fold a table's changes into its base. Days that no change touches are not rewritten."""
-        whole = part = self._folders(table)
-        if not whole.changes:
-            return
-        if time_column := TABLES[table].time_column:
-            days = days_of(self._scan(whole.schema, whole.changed_by(*_PARTIAL_KINDS)), time_column)
-            if days is not None:
-                part = self._folders(table, [_NO_DAY, *map(str, days)])
-        untouched = {day: path for day, path in whole.base.items() if day not in part.base}
-        rewritten = self._write_base(table, self._current_rows(table, part))
-        self._publish({table: _Folders(whole.schema, untouched | rewritten)}, {})
-
-    def _load(self) -> None:
-        newest = self.files.last_matching(f"{self.root}/commits/*.json")
-        state = json.loads(self.files.read_text(newest)) if newest else {}
-        self.version = state.get("version", 0)
-        self._recorded_exports = state.get("exports", self.root)
-        self._batches = state.get("batches", {})
-        self._tables = {name: _Folders(**each) for name, each in state.get("tables", {}).items()}
-
-    def _folders(self, table: str, days: Collection[str] | None = None) -> _Folders:
-        if table in self._tables:
-            folders = self._tables[table]
-        elif table in EXPORTED_TABLES:
-            folders = _Folders(TABLES[table].ddl, {_ALL_DAYS: export_path(self.exports, table)})
-        elif table in TABLES:
-            folders = _Folders(TABLES[table].ddl)
-        else:
-            raise KeyError(f"no table {table!r} among {sorted({*TABLES, *self._tables})}")
-        if days is None:
-            return folders
-        base = {day: folders.base[day] for day in [_ALL_DAYS, *days] if day in folders.base}
-        return _Folders(folders.schema, base, folders.changes)
+    def publish(
+        self, *outputs: Output, batch: tuple[str, int] | None = None, anew: bool = False
+    ) -> None:
+        """Write each output to a new folder, then one marker, as a stream's ``batch`` if given.
+
+        ``anew`` starts a new generation, which keeps only the input logs of the one before.
+        """
+        if len({output.table for output in outputs}) < len(outputs):
+            raise ValueError("a run can write each table only once")
+        run = "-".join([*map(str, batch or ()), unique_name()])
+        written = run_together(self.spark, lambda output: self._write(output, run), outputs)
+        tables, batches = self._marker.get("tables", {}), self._marker.get("batches", {})
+        if anew:
+            tables, batches = {name: tables[name] for name in tables.keys() & INPUT_TABLES}, {}
+        self._write_marker(
+            {
+                "run": run,
+                "exports": self.exports,
+                "generation": run if anew else self.generation,
+                "batches": batches | dict([batch] if batch else []),
+                "tables": tables | {output.table: new for output, new in zip(outputs, written)},
+            }
+        )
+        log.info("Published %s in %s", ", ".join(output.table for output in outputs), self.root)
 
-    def _scan(self, schema: str, paths: Collection[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
+    def _parts(self, table: str) -> dict[str, list[str]]:
+        return self._marker.get("tables", {}).get(table, {}).get("parts", {})
+
+    def _marker_path(self, version: int) -> str:
+        return f"{self.root}/published/{version:010d}/tables.json"
 
-    def _current_rows(self, table: str, folders: _Folders) -> DataFrame:
-        """The base and all added rows, less those that a later step upserts or deletes."""
-        rows = self._scan(folders.schema, folders.base.values())
-        if not folders.changes:
-            return rows
-        with_step = f"{folders.schema}, _step int"
-        added = self._scan(with_step, folders.changed_by("append", "upsert"))
-        rows = rows.withColumn("_step", F.lit(0)).union(added)
-        if edited := folders.changed_by("upsert", "delete"):
-            edits = self._scan(with_step, edited).toDF(*[f"edit_{name}" for name in rows.columns])
-            key = TABLES[table].match_on or TABLES[table].key
-            superseded = [*[f"{name} <=> edit_{name}" for name in key], "_step < edit__step"]
-            rows = rows.join(edits, F.expr(" and ".join(superseded)), "left_anti")
-        return rows.drop("_step")
-
-    def _write(self, table: str, changes: Sequence[Change]) -> _Folders:
-        kinds = [change.kind for change in changes]
-        if kinds == ["replace"]:
-            rows = _as_declared(table, changes[0].rows)
-            return _Folders(rows.schema.toNullable().toDDL(), self._write_base(table, rows))
-        if not set(kinds) <= set(_PARTIAL_KINDS):
-            raise ValueError(f"cannot apply {kinds} to {table} in one commit")
-        before = self._folders(table)
-        step = F.lit(len(before.changes) + 1)
-
-        # Each kind has a folder of its own, so that Spark can tell how few the edits are.
-        def write(change: Change) -> list[str]:
-            folder = self._new_folder(table)
-            _as_declared(table, change.rows).withColumn("_step", step).write.parquet(folder)
-            return [change.kind, folder]
-
-        written = run_together(self.spark, write, changes)
-        return _Folders(before.schema, before.base, before.changes + written)
-
-    def _write_base(self, table: str, rows: DataFrame) -> dict[str, str]:
-        folder = self._new_folder(table)
-        time_column = TABLES[table].time_column if table in TABLES else None
-        if time_column is None:
+    def _write_marker(self, marker: dict) -> None:
+        try:
+            self.files.create_in_new_folder(self._marker_path(self.version + 1), json.dumps(marker))
+        except FileExistsError:
+            raise FileExistsError(f"another job has written to {self.root}; run again") from None
+        self.version, self._marker = self.version + 1, marker
+
+    def _write(self, output: Output, run: str) -> dict:
+        table, rows = output.table, as_declared(output.table, output.rows)
+        folder = f"{self.root}/tables/{table}/{run}"
+        if (part := part_of(table)) is None:
             rows.write.parquet(folder)
-            return {_ALL_DAYS: folder}
-        day = F.coalesce(F.col(time_column).cast("date").cast("string"), F.lit(_NO_DAY))
-        by_day = rows.withColumn("day", day).hint("rebalance", "day")
-        in_order = by_day.sortWithinPartitions("day", *TABLES[table].sort_by)
-        in_order.write.partitionBy("day").parquet(folder)
-        return {path.rpartition("=")[2]: path for path in self.files.matching(f"{folder}/day=*")}
-
-    def _new_folder(self, table: str) -> str:
-        return f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
-
-    def _publish(self, written: dict[str, _Folders], batches: dict[str, int]) -> None:
-        """Take the next commit number. Jobs that write different tables do not block each other."""
-        as_read = {table: self._tables.get(table) for table in written}
-        while True:
-            tables = self._tables | written
-            state = {
-                "version": self.version + 1,
-                "exports": self.exports,
-                "batches": self._batches | batches,
-                "tables": {table: asdict(folders) for table, folders in tables.items()},
-            }
-            try:
-                path = f"{self.root}/commits/{state['version']:010d}.json"
-                self.files.create_text(path, json.dumps(state, indent=1))
-            except FileExistsError:
-                self._load()
-                if any(self._tables.get(table) != folders for table, folders in as_read.items()):
-                    raise ConflictError(f"another job changed one of {sorted(written)}") from None
-            else:
-                self.version, self._batches = state["version"], state["batches"]
-                self._tables = tables
-                return
+            new = {WHOLE: folder}
+        else:
+            gathered = rows.withColumn("part", part).hint("rebalance", "part")
+            in_order = gathered.sortWithinPartitions("part", *TABLES[table].sort_by)
+            in_order.write.partitionBy("part").parquet(folder)
+            new = {path.rpartition("=")[2]: path for path in self.files.matching(f"{folder}/part=*")}
+        parts = self._parts(table)
+        replaced = set(parts if output.replaces is None else output.replaces)
+        kept = {name: paths for name, paths in parts.items() if name not in replaced}
+        added = {name: [*kept.get(name, []), path] for name, path in new.items()}
+        return {"schema": rows.schema.toNullable().toDDL(), "parts": kept | added}
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Store:
     """Open a folder of exports, or a store, for reading."""
-    always_split_skewed_joins(spark)
     return Store(spark, data_dir)
 
 
@@ -242,18 +179,13 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """Open the store that a job reads and writes. Exports are never written to.
 
     If ``data_dir`` is a store, that is the one. Otherwise it holds exports, and the store on top
-    of them lies in ``store_dir``, by default a new folder under ``spark.checkpoint.dir``.
+    of them lies in ``store_dir``, or else where ``spark.hazeline.store.dir`` says. With neither,
+    the job is a trial run, into a new folder under ``spark.checkpoint.dir``.
     """
     given = open_tables(spark, data_dir)
     if not given.version:
-        return Store(spark, store_dir or new_shared_folder(spark, "store"), exports=data_dir)
+        root = store_dir or spark.conf.get(STORE_DIR_SETTING, None)
+        return Store(spark, root or new_shared_folder(spark, "trial"), exports=data_dir)
     if store_dir and Files(spark, str(store_dir)).root != given.root:
         raise ValueError(f"{data_dir} is a store already; leave out store_dir")
     return given
-
-
-def _as_declared(table: str, rows: DataFrame) -> DataFrame:
-    if table not in TABLES:
-        return rows
-    columns = TABLES[table].columns.items()
-    return rows.selectExpr(*[f"cast({name} as {kind}) as {name}" for name, kind in columns])

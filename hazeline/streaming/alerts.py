@@ -1,51 +1,61 @@
 """Raising alerts as readings arrive, and keeping every user's feed current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import alerting, feeds
-from hazeline.operators.joins import narrow_to
-from hazeline.operators.readings import first_versions, has_whole_key
+from hazeline.operators.joins import narrow_to, stack
+from hazeline.operators.readings import has_whole_key
 from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
+from hazeline.sources.merging import appended, merged, not_yet_stored
+from hazeline.sources.parts import parts_of
 from hazeline.sources.schemas import NATURAL_KEY
-from hazeline.sources.store import Change, Store, open_store
+from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
-def raise_alerts(store: Store, readings: DataFrame) -> list[Change]:
+def raise_alerts(store: Store, readings: DataFrame) -> list[Output]:
     """Alert on the breaches whose natural key is new, under the current limits and audience.
 
     No reading is ever too late, so no watermark could bound the keys seen. They are kept in a
     table laid out by day rather than in Spark's state, and only breaches are looked up there.
     """
-    candidates = checkpoint(alerting.breaches(first_versions(readings), store["pollutants"]))
-    (seen,) = history_for(store, candidates, "seen_reading_keys")
-    breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
-    (audience,) = narrow_to(breaches.select("location_id"), store["subscriptions"])
-    alerts = alerting.fan_out(breaches, audience, store["recommendations"])
-    return [
-        Change("append", "raised_alerts", alerts),
-        Change("append", "seen_reading_keys", readings.where(has_whole_key())),
-    ]
+    return _new_alerts(store, readings)[1]
 
 
-def refresh_feeds(store: Store, alerts: DataFrame) -> list[Change]:
+def refresh_feeds(store: Store, alerts: DataFrame) -> list[Output]:
     """Rewrite the feeds of the users who got an alert. A feed never shrinks, so upserts suffice."""
     arrived = checkpoint(feeds.feeds(alerts, store["locations"], store["recommendations"]))
-    (stored,) = narrow_to(arrived.select("user_id"), store["alert_feeds"])
-    return [Change("upsert", "alert_feeds", feeds.merged_feeds(stored, arrived))]
+    refreshed = feeds.merged_feeds(_feeds_of(store, "alert_feeds", arrived), arrived)
+    return [merged(store, "alert_feeds", checkpoint(refreshed))]
+
+
+def raise_and_show(store: Store, readings: DataFrame) -> list[Output]:
+    """Raise a batch's alerts, and bring their users' feeds and badges up to date with them."""
+    alerts, outputs = _new_alerts(store, readings)
+    arrived = checkpoint(_sourced_feeds(store, alerts))
+    entries = stack([_feeds_of(store, "breach_feeds", arrived), arrived])
+    return [
+        *outputs,
+        merged(store, "breach_feeds", checkpoint(feeds.sourced_feeds(entries))),
+        merged(store, "lit_badges", arrived.where("feed_rank = 1")),
+    ]
 
 
 ALERTS = StreamJob("alerts", "readings", "30 seconds", raise_alerts, order="received_at")
 FEEDS = StreamJob("alert_feeds", "alerts", "30 seconds", refresh_feeds)
+BREACHES = StreamJob("breach_feeds", "readings", "30 seconds", raise_and_show, order="received_at")
 
 
 def follow_alerts(
     spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
 ) -> StreamingQuery:
-    """Append to ``raised_alerts`` as readings land, every 30 seconds or once."""
+    """Append to ``alerts`` and ``raised_alerts`` as readings land, every 30 seconds or once."""
     return ALERTS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
@@ -56,6 +66,14 @@ def follow_alert_feed(
     return FEEDS.start(open_store(spark, data_dir, store_dir), Landing(landing_dir), once)
 
 
+def follow_breach_feed(
+    spark: SparkSession, data_dir: str, landing_dir: str, store_dir: str, once: bool = False
+) -> StreamingQuery:
+    """Raise alerts as readings land, and keep ``breach_feeds`` and ``lit_badges`` current."""
+    store = _with_feeds_of_stored_alerts(open_store(spark, data_dir, store_dir))
+    return BREACHES.start(store, Landing(landing_dir), once)
+
+
 def stream_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -74,3 +92,51 @@ def stream_alert_feed(
 ) -> DataFrame:
     """Stream all alerts into the table of every user's ten newest."""
     return FEEDS.backfill(open_store(spark, data_dir, store_dir), batches)["alert_feeds"]
+
+
+def stream_breach_feed(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+) -> DataFrame:
+    """Stream all readings through the alert rule into every user's feed, beside stored alerts."""
+    store = _with_feeds_of_stored_alerts(open_store(spark, data_dir, store_dir))
+    return BREACHES.backfill(store, batches)["breach_feeds"]
+
+
+def _new_alerts(store: Store, readings: DataFrame) -> tuple[DataFrame, list[Output]]:
+    """The alerts to add, less any that another job has raised, and the outputs that record them."""
+    breaching = partial(alerting.breaches, pollutants=store["pollutants"])
+    candidates = alerting.first_breaches(readings, store["subscriptions"], breaching)
+    (seen,) = history_for(store, candidates, "seen_reading_keys")
+    breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
+    (audience,) = narrow_to(breaches.select("location_id"), store["subscriptions"])
+    raised = checkpoint(alerting.fan_out(breaches, audience, store["recommendations"]))
+    alerts = checkpoint(not_yet_stored(store, "alerts", raised))
+    return alerts, [
+        appended(store, "alerts", alerts),
+        appended(store, "raised_alerts", alerts),
+        appended(store, "seen_reading_keys", readings.where(has_whole_key())),
+    ]
+
+
+def _feeds_of(store: Store, table: str, users: DataFrame) -> DataFrame:
+    """The stored feeds of some users, read from their buckets only."""
+    buckets = store.read_parts(table, parts_of(table, users))
+    return narrow_to(users.select("user_id"), buckets)[0]
+
+
+def _sourced_feeds(store: Store, alerts: DataFrame) -> DataFrame:
+    """The feeds of ``alerts``, of which those that a stream has raised have a ``reading_id``."""
+    origin = F.when(F.isnull("reading_id"), "stored").otherwise("raised")
+    sourced = alerts.withColumns({"origin": origin, "source_id": F.nvl("reading_id", "alert_id")})
+    return feeds.sourced_feeds(feeds.visible(sourced, store["locations"], store["recommendations"]))
+
+
+def _with_feeds_of_stored_alerts(store: Store) -> Store:
+    """Start the feeds from the alert table, which other jobs may have changed since the last run."""
+    causes = store["raised_alerts"].select("alert_id", "reading_id")
+    start = checkpoint(_sourced_feeds(store, store["alerts"].join(causes, "alert_id", "left")))
+    store.publish(Output("breach_feeds", start), Output("lit_badges", start.where("feed_rank = 1")))
+    return store

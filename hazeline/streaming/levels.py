@@ -11,8 +11,9 @@ from hazeline.operators.readings import has_whole_key, last_versions, with_names
 from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
+from hazeline.sources.merging import appended, merged
 from hazeline.sources.schemas import SERIES_KEY
-from hazeline.sources.store import Change, Store, open_store
+from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
@@ -23,12 +24,12 @@ def newest_per_series(_: Store, readings: DataFrame) -> DataFrame:
     return newest.select(*SERIES_KEY, "newest.*")
 
 
-def refresh_status(store: Store, newest: DataFrame) -> list[Change]:
+def refresh_status(store: Store, newest: DataFrame) -> list[Output]:
     """Upsert the series that a batch touched, under their current names."""
     # Spark may skip one side of a join whose other side is empty, but the state must advance.
     named = with_names(checkpoint(newest), store["locations"], store["pollutants"])
     status = named.withColumnRenamed("reading_time", "last_updated")
-    return [Change("upsert", "latest_status", status)]
+    return [merged(store, "latest_status", status)]
 
 
 def levels_per_hour(store: Store, readings: DataFrame) -> DataFrame:
@@ -39,12 +40,12 @@ def levels_per_hour(store: Store, readings: DataFrame) -> DataFrame:
     return levels.hourly_levels(readings, store["pollutants"], late_after=SYNC_INTERVAL)
 
 
-def refresh_hours(_: Store, hours: DataFrame) -> list[Change]:
+def refresh_hours(store: Store, hours: DataFrame) -> list[Output]:
     """Upsert the hours that a batch touched."""
-    return [Change("upsert", "hourly_levels", hours)]
+    return [merged(store, "hourly_levels", checkpoint(hours))]
 
 
-def refresh_averages(store: Store, readings: DataFrame) -> list[Change]:
+def refresh_averages(store: Store, readings: DataFrame) -> list[Output]:
     """Add a batch to the totals of each series, and derive the city averages from those.
 
     The history is never summed again: a correction adds only the difference to the value it
@@ -56,9 +57,9 @@ def refresh_averages(store: Store, readings: DataFrame) -> list[Change]:
     totals = checkpoint(levels.add_totals(parts, SERIES_KEY))
     averages = levels.city_averages(totals, store["locations"], store["pollutants"])
     return [
-        Change("append", "reading_versions", arrived.where(has_whole_key())),
-        Change("replace", "series_totals", totals),
-        Change("replace", "city_averages", averages),
+        appended(store, "reading_versions", arrived.where(has_whole_key())),
+        Output("series_totals", totals),
+        Output("city_averages", averages),
     ]
 
 

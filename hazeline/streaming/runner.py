@@ -1,21 +1,26 @@
 """Running a stream into the store so that every micro-batch takes effect exactly once.
 
 Spark may deliver a micro-batch again after a stop. All tables that a batch changes are published
-in one commit together with the batch's number, so a batch has either left no trace and is run
+by one marker together with the batch's number, so a batch has either left no trace and is run
 again, or is complete and is skipped.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.sources.landing import Landing, land_in_any_order, land_in_order
-from hazeline.sources.store import Change, Store
+from hazeline.sources.store import Output, Store
 
 BACKFILL_BATCHES = 3
 
+# A store has one writer at a time, so the streams of an application take turns at each.
+_TURNS = defaultdict(Lock)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -25,7 +30,7 @@ class StreamJob:
         name: Identifies the job's checkpoint and progress in a store.
         source: The table whose rows arrive.
         every: How often a running job looks for new files.
-        step: Gives the changes that a micro-batch makes to the store as it is at that moment.
+        step: Gives what a micro-batch writes to the store as it is at that moment.
         aggregate: A streaming aggregation, if any. ``step`` then gets the rows that it updates.
         order: The column by which batches must ascend, for a job whose result depends on that.
     """
@@ -33,7 +38,7 @@ class StreamJob:
     name: str
     source: str
     every: str
-    step: Callable[[Store, DataFrame], list[Change]]
+    step: Callable[[Store, DataFrame], list[Output]]
     aggregate: Callable[[Store, DataFrame], DataFrame] | None = None
     order: str | None = None
 
@@ -42,20 +47,25 @@ class StreamJob:
         rows = landing.read(store.spark, self.source)
         if self.aggregate:
             rows = self.aggregate(store, rows)
+        current = store
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            current = Store(batch.sparkSession, store.root, store.exports)
-            if not current.has_batch(self.name, batch_id):
-                current.commit(*self.step(current, batch), batch=(self.name, batch_id))
-            elif self.aggregate:
-                # The aggregation's state only advances when its output is consumed.
-                batch.write.format("noop").mode("append").save()
+            nonlocal current
+            with _TURNS[store.root]:
+                current = current.reopened(batch.sparkSession)
+                if current.generation != store.generation:
+                    raise RuntimeError(f"{store.root} was set up anew; start {self.name} again")
+                if not current.has_batch(self.name, batch_id):
+                    current.publish(*self.step(current, batch), batch=(self.name, batch_id))
+                elif self.aggregate:
+                    # The aggregation's state only advances when its output is consumed.
+                    batch.write.format("noop").mode("append").save()
 
         trigger = {"availableNow": True} if once else {"processingTime": self.every}
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(publish)
-            .option("checkpointLocation", f"{store.root}/streams/{self.name}/checkpoint")
+            .option("checkpointLocation", f"{self._folder(store)}/checkpoint")
             .trigger(**trigger)
             .start()
         )
@@ -63,13 +73,16 @@ class StreamJob:
     def backfill(self, store: Store, batches: int = BACKFILL_BATCHES) -> Store:
         """Feed the whole source table through the job, and return the store as it then is.
 
-        A backfill that was stopped goes on where it was; one that is complete does nothing.
+        A backfill that was stopped goes on where it was; a later one takes the rows added since.
         """
-        folder = f"{store.root}/streams/{self.name}"
+        folder = self._folder(store)
         if self.order:
             deliveries = land_in_order(store, self.source, self.order, folder, batches)
         else:
-            deliveries = [land_in_any_order(store, self.source, folder, batches)]
+            deliveries = land_in_any_order(store, self.source, folder, batches)
         for landing in deliveries:
             self.start(store, landing, once=True).awaitTermination()
-        return Store(store.spark, store.root, store.exports)
+        return store.reopened()
+
+    def _folder(self, store: Store) -> str:
+        return f"{store.root}/streams/{store.generation}/{self.name}"

@@ -5,18 +5,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import subscriptions
 from hazeline.operators.joins import narrow_to
-from hazeline.plans.accounts import plan_subscriptions
+from hazeline.plans.accounts import next_subscriptions
+from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
-from hazeline.sources.store import Change, Store, open_store
+from hazeline.sources.merging import appended
+from hazeline.sources.parts import parts_of
+from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
-def apply_requests(store: Store, requests: DataFrame) -> list[Change]:
+def apply_requests(store: Store, requests: DataFrame) -> list[Output]:
     """Apply a batch of requests, and log how many subscribers each location gained and lost."""
-    users, pairs = narrow_to(requests.select("user_id"), store["app_users"], store["subscriptions"])
-    concerned = {"app_users": users, "subscriptions": pairs, "locations": store["locations"]}
-    effects, changes = plan_subscriptions(concerned, requests)
-    return [*changes, Change("append", "audience_changes", subscriptions.audience_changes(effects))]
+    buckets = parts_of("subscriptions", requests.dropna(subset="user_id"))
+    tables = [store.read_parts(name, buckets) for name in ("subscriptions", "app_users")]
+    concerned = narrow_to(requests.select("user_id"), *tables)
+    effects = checkpoint(subscriptions.request_effects(requests, *concerned, store["locations"]))
+    return [
+        next_subscriptions(store, effects),
+        appended(store, "audience_changes", subscriptions.audience_changes(effects)),
+    ]
 
 
 SUBSCRIPTIONS = StreamJob(

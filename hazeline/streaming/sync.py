@@ -8,14 +8,14 @@ from hazeline.operators.joins import stack
 from hazeline.plans.sync import plan_alerts, plan_load
 from hazeline.sources.landing import Landing
 from hazeline.sources.schemas import NATURAL_KEY
-from hazeline.sources.store import Change, Store, open_store
+from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
-def load_responses(store: Store, responses: DataFrame) -> list[Change]:
+def load_responses(store: Store, responses: DataFrame) -> list[Output]:
     """Upsert a batch's readings, quarantine what is unusable, and alert on its new breaches."""
     load = plan_load(store, responses)
-    return [*load.changes, *plan_alerts(store, load.breaches)[1]]
+    return [*load.outputs, *plan_alerts(store, load.breaches)[1]]
 
 
 SYNC = StreamJob("sync", "payloads", "15 minutes", load_responses, order="fetch_seq")

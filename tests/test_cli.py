@@ -7,12 +7,14 @@ import pytest
 
 from hazeline import cli
 from hazeline.catalog import JOBS
+from hazeline.sources.store import STORE_DIR_SETTING
 from tests.builders import at, bag, network, reading, same_rows, write_table
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
+def shared_session(spark, monkeypatch, settings, store_dir):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
+    settings({STORE_DIR_SETTING: store_dir})
 
 
 def test_help_names_every_job():

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hazeline.operators.graph import MAX_LINKS_PER_TASK, connected_components
+from hazeline.operators.graph import LINKS_AT_ONCE, connected_components
 from hazeline.operators.joins import tiled_join
 from hazeline.operators.proximity import EARTH_RADIUS_KM, WITNESSES_PER_CELL, cluster_by_distance
 from hazeline.operators.ranking import greatest_per_key, number_rows
@@ -35,13 +35,15 @@ def connected_by_hand(nodes, links):
     return set(group.values())
 
 
-@pytest.mark.parametrize("per_task", [0, 100, MAX_LINKS_PER_TASK])
-def test_components_of_a_long_chain_a_star_and_random_links(spark, per_task):
+@pytest.mark.parametrize("per_task", [1, 100, LINKS_AT_ONCE])
+def test_components_of_a_long_chain_a_star_and_random_links(spark, settings, per_task):
     draw = random.Random(1)
     links = [(f"chain{n:04d}", f"chain{n + 1:04d}") for n in range(1500)]
     links += [("", f"ray{n}") for n in range(800)]
     links += [tuple(map(str, draw.sample(range(300), 2))) for _ in range(160)] * 2
-    found = connected_components(frame(spark, "one string, other string", links), per_task)
+    rows = frame(spark, "one string, other string", draw.sample(links, len(links)))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(min(10 * per_task, 10_000))})
+    found = connected_components(rows, per_task)
     expected = connected_by_hand(itertools.chain(*links), links)
     assert groups_of(by_key(found, "node", "component")) == expected
 
@@ -128,7 +130,11 @@ def test_running_totals_do_not_depend_on_where_time_is_cut(spark, rows, cuts, ba
 
 def test_only_long_series_are_set_apart_and_no_row_is_lost(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) as series")
-    marked = per_series(rows, ["series"], lambda part, long: part.withColumn("long", F.lit(long)))
+
+    def mark(part, sample):
+        return part.withColumn("long", F.lit(sample is not None))
+
+    marked = per_series(rows.withColumn("time", F.lit(0)), ["series"], "time", mark)
     counts = marked.groupBy(F.col("series") == -1, "long").count()
     assert set(bag(counts)) == {(True, True, 30_000), (False, False, 60_000)}
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.catalog import JOBS
+from hazeline.operators import payloads
 from hazeline.operators.joins import broadcast_if_small, join_summary
-from hazeline.session import always_split_skewed_joins, checkpoint
+from hazeline.session import checkpoint
+from hazeline.sources.store import open_tables
 from tests.builders import plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -100,7 +102,6 @@ def test_measured_rows_are_broadcast_only_if_they_fit(spark, settings):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, settings):
-    always_split_skewed_joins(spark)
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -111,3 +112,20 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, settings):
     shares = join_summary(rows, rows.groupBy("k").count(), "k").groupBy("k").agg(F.sum("id"))
     assert len(shares.collect()) == 40_001
     assert "skew=true" in plan_of(shares)
+
+
+def shuffled_columns(node):
+    """The names of the columns that pass through any exchange of a physical plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_columns(node.executedPlan())
+    own = set(node.schema().fieldNames()) if "Exchange" in node.nodeName() else set()
+    children = node.children()
+    return own.union(*(shuffled_columns(children.apply(n)) for n in range(children.size())))
+
+
+def test_no_response_body_is_shuffled(spark, sample_data, settings):
+    settings(NO_BROADCASTS)
+    tables = open_tables(spark, str(sample_data / "sf0.001"))
+    parsed = payloads.parse(tables["payloads"], tables["locations"])
+    shuffled = shuffled_columns(parsed._jdf.queryExecution().executedPlan())
+    assert "fetch_seq" in shuffled and "body" not in shuffled

@@ -1,7 +1,9 @@
-"""The store: reading through changes, all-or-nothing commits and compaction."""
+"""The store: plain Parquet tables, published all at once, by one job at a time."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,19 +11,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hazeline import session
-from hazeline.plans.loading import compact_store
-from hazeline.sources import days
-from hazeline.sources import store as store_module
-from hazeline.sources.store import Change, ConflictError, open_store, open_tables
-from tests.builders import at, bag, by_key, plan_of, reading, same_rows, table, user
+from hazeline.plans.loading import rewrite_table
+from hazeline.sources import parts
+from hazeline.sources.merging import appended, merged
+from hazeline.sources.store import STORE_DIR_SETTING, Output, open_store, open_tables
+from tests.builders import at, bag, by_key, follows, reading, table, user
 
 
 def values(rows):
     return by_key(rows, "reading_id", "reading_value")
 
 
-def test_any_sequence_of_changes_reads_like_a_dict(spark, exports, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 12)
+def test_after_any_changes_the_published_folders_hold_the_whole_table(spark, exports, store_dir):
     draw = random.Random(3)
     times = {f"r{number}": draw.choice([None, at(0), at(-30), at(-90)]) for number in range(12)}
     expected = {"r0": 0, "r1": 0}
@@ -30,73 +31,100 @@ def test_any_sequence_of_changes_reads_like_a_dict(spark, exports, store_dir, mo
         return [reading(name, value, times[name]) for name in ids]
 
     store = open_store(spark, exports(readings=rows(expected, 0)), store_dir)
-    for step in range(1, 11):
-        touched = draw.sample(sorted(times), 6)
-        ids = {
-            "append": [name for name in touched[:2] if name not in expected],
-            "upsert": touched[2:4],
-            "delete": touched[4:],
-        }
-        parts = {kind: table(spark, "readings", rows(names, step)) for kind, names in ids.items()}
-        store.commit(*[Change(kind, "readings", part) for kind, part in parts.items()])
-        expected |= dict.fromkeys(ids["append"] + ids["upsert"], step)
-        expected = {name: value for name, value in expected.items() if name not in ids["delete"]}
-        assert values(open_tables(spark, store_dir)["readings"]) == expected
-
-
-def test_appends_are_read_without_a_join(spark, exports):
-    store = open_store(spark, exports(readings=[reading("old", 1)]))
-    store.commit(Change("append", "readings", table(spark, "readings", [reading("new", 2)])))
-    assert values(store["readings"]) == {"old": 1, "new": 2}
-    assert "Join" not in plan_of(store["readings"])
-
-
-def test_a_commit_that_fails_halfway_publishes_nothing(spark, exports, store_dir):
+    for step in range(1, 9):
+        new, changed, gone = ([name] for name in draw.sample(sorted(times), 3))
+        if step % 2:
+            new = [name for name in new + changed if name not in expected]
+            store.publish(appended(store, "readings", table(spark, "readings", rows(new, step))))
+        else:
+            edits = [table(spark, "readings", rows(ids, step)) for ids in (new, gone)]
+            store.publish(merged(store, "readings", *edits))
+            expected.pop(*gone, None)
+        expected |= dict.fromkeys(new, step)
+        folders = open_tables(spark, store_dir).folders("readings")
+        assert all(store_dir in folder for folder in folders)
+        assert values(spark.read.parquet(*folders)) == expected
+
+
+def test_a_run_that_fails_halfway_publishes_nothing(spark, exports, store_dir):
     data_dir = exports(readings=[reading("old", 1)], app_users=[user("ana")])
     store = open_store(spark, data_dir, store_dir)
     failing = store["app_users"].withColumn("email", F.raise_error("disk full").cast("string"))
     with pytest.raises(PySparkException, match="disk full"):
-        store.commit(
-            Change("append", "readings", table(spark, "readings", [reading("new", 2)])),
-            Change("replace", "app_users", failing),
+        store.publish(
+            appended(store, "readings", table(spark, "readings", [reading("new", 2)])),
+            Output("app_users", failing),
         )
     reopened = open_store(spark, data_dir, store_dir)
     assert reopened.version == 0
     assert values(reopened["readings"]) == {"old": 1}
 
 
-def test_jobs_conflict_only_when_they_write_the_same_table(spark, exports, store_dir):
+def test_of_simultaneous_jobs_one_publishes_and_the_others_are_told(spark, exports, store_dir):
+    data_dir, together = exports(), Barrier(3)
+
+    def attempt(name):
+        store = open_store(spark, data_dir, store_dir)
+        together.wait()
+        try:
+            store.publish(batch=(name, 0))
+        except FileExistsError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(3) as pool:
+        for trial in range(40):
+            names = [f"{trial}-{job}" for job in range(3)]
+            succeeded, final = list(pool.map(attempt, names)), open_tables(spark, store_dir)
+            assert sum(succeeded) == 1
+            assert [final.has_batch(name, 0) for name in names] == succeeded
+
+
+def test_a_job_that_was_overtaken_loses_nothing_when_run_again(spark, exports, store_dir):
+    def add(store, name):
+        store.publish(appended(store, "readings", table(spark, "readings", [reading(name, 1)])))
+
     data_dir = exports()
-    first, second, third = (open_store(spark, data_dir, store_dir) for _ in range(3))
-    first.commit(Change("append", "readings", table(spark, "readings", [reading("a", 1)])))
-    second.commit(Change("append", "app_users", table(spark, "app_users", [user("ana")])))
-    with pytest.raises(ConflictError):
-        third.commit(Change("append", "readings", table(spark, "readings", [reading("b", 2)])))
-    final = open_tables(spark, store_dir)
-    assert values(final["readings"]) == {"a": 1}
-    assert bag(final["app_users"], "user_id") == same_rows(("ana",))
+    first, second = (open_store(spark, data_dir, store_dir) for _ in range(2))
+    add(first, "a")
+    with pytest.raises(FileExistsError, match="run again"):
+        add(second, "b")
+    add(second.reopened(), "b")
+    assert values(open_tables(spark, store_dir)["readings"]) == {"a": 1, "b": 1}
 
 
-def test_compaction_and_reads_touch_only_the_days_concerned(spark, exports, store_dir):
+def test_reads_and_merges_touch_only_the_days_concerned(spark, exports, store_dir):
     history = [reading("old", 1, at(-72)), reading("new", 2, at(-1)), reading("untimed", 3, None)]
     store = open_store(spark, exports(readings=history), store_dir)
-    store.save("readings", store["readings"])
-    old_day = store.read("readings", [at(-72).date()])
-    (old_file,) = old_day.inputFiles()
-    assert values(old_day) == {"old": 1}
-    lately = store.read_since("readings", at(-2))
+    before = set(store.save("readings", store["readings"]).inputFiles())
+    old_day, lately = store.read("readings", [at(-72).date()]), store.read_since("readings", at(-2))
+    assert (values(old_day), len(old_day.inputFiles())) == ({"old": 1}, 1)
     assert (values(lately), len(lately.inputFiles())) == ({"new": 2}, 1)
 
-    corrected = table(spark, "readings", [reading("new", 9, at(-1))])
-    store.commit(Change("upsert", "readings", corrected))
-    compact_store(spark, store_dir)
-    compacted = open_tables(spark, store_dir)["readings"]
-    assert values(compacted) == {"old": 1, "new": 9, "untimed": 3}
-    assert old_file in compacted.inputFiles()
-    assert len(compacted.inputFiles()) == 3
+    store.publish(merged(store, "readings", table(spark, "readings", [reading("new", 9, at(-1))])))
+    assert values(store["readings"]) == {"old": 1, "new": 9, "untimed": 3}
+    assert before - set(store["readings"].inputFiles()) == set(lately.inputFiles())
+
+
+def test_a_merge_rewrites_one_users_bucket_and_a_rewrite_gathers_appends(spark, exports, store_dir):
+    pairs = [follows(f"user{n}", "north") for n in range(200)]
+    store = open_store(spark, exports(subscriptions=pairs), store_dir)
+    before = set(store.save("subscriptions", store["subscriptions"]).inputFiles())
+    first = table(spark, "subscriptions", pairs[:1])
+    store.publish(merged(store, "subscriptions", deletes=first))
+    store.publish(appended(store, "subscriptions", first))
+    assert len(before - set(store["subscriptions"].inputFiles())) == 1
+    rewritten = rewrite_table(spark, store_dir, "subscriptions")
+    assert len(rewritten.inputFiles()) == parts.USER_BUCKETS
+    assert bag(rewritten) == bag(table(spark, "subscriptions", pairs))
+
+
+def test_a_setting_names_the_default_store(spark, exports, store_dir, settings):
+    settings({STORE_DIR_SETTING: store_dir})
+    assert open_store(spark, exports()).root.endswith(store_dir)
 
 
-@pytest.mark.parametrize("count", [0, 3, days.MAX_RANGES + 5])
+@pytest.mark.parametrize("count", [0, 3, parts.MAX_RANGES + 5])
 def test_reading_some_days_gives_exactly_their_rows(spark, exports, count):
     history = [reading(str(n), n, at(-12 * n, microseconds=-(n % 3))) for n in range(200)]
     wanted = [at(-48 * n).date() for n in range(count)]

@@ -9,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from hazeline.catalog import JOBS
 from hazeline.definitions import sql_definitions
+from hazeline.plans.alerts import alert_badges, alert_feed
 from hazeline.plans.changes import change_limit
-from hazeline.sources.store import Store, open_tables
+from hazeline.plans.loading import database_setup
+from hazeline.sources.files import Files
+from hazeline.sources.store import Store, open_store, open_tables
 from hazeline.streaming import alerts, levels, subscriptions, sync
 from tests import builders as make
 from tests.awkward import awkward_tables
@@ -34,21 +37,22 @@ def deliver(spark, exports, store_dir, tmp_path):
 
 
 @pytest.mark.parametrize("name", BACKFILLS)
-def test_stopping_before_and_after_a_commit_changes_nothing(
+def test_stopping_before_and_after_publishing_changes_nothing(
     spark, exports, store_dir, monkeypatch, name
 ):
     data_dir = exports(**awkward_tables(seed=5))
-    publish, attempts = Store._publish, []
+    publish, attempts = Store._write_marker, []
 
-    def publish_and_stop_twice(store, written, batches):
-        attempts.append(*batches.values())
-        if len(attempts) == 2:
+    def publish_and_stop_twice(store, marker):
+        new = [n for stream, n in marker["batches"].items() if not store.has_batch(stream, n)]
+        attempts.extend(new)
+        if new and len(attempts) == 2:
             raise OSError("stopped with all rows written but not published")
-        publish(store, written, batches)
-        if len(attempts) == 3:
+        publish(store, marker)
+        if new and len(attempts) == 3:
             raise OSError("stopped before Spark learned that the batch was published")
 
-    monkeypatch.setattr(Store, "_publish", publish_and_stop_twice)
+    monkeypatch.setattr(Store, "_write_marker", publish_and_stop_twice)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
             JOBS[name](spark, data_dir, store_dir, batches=4)
@@ -69,6 +73,44 @@ def test_an_export_of_many_files_is_streamed_without_a_copy(spark, store_dir, tm
     assert not list(Path(store_dir).glob("streams/**/*.parquet"))
 
 
+def test_the_sync_starts_over_after_the_store_is_set_up_anew(spark, exports, store_dir):
+    data_dir = exports(**network(payloads=[make.response(1, make.body(no2=90))]))
+    for _ in range(2):
+        written = sync.stream_sync(spark, data_dir, store_dir)
+        assert by_key(written, "pollutant_id", "alert_count") == {"no2": 2, "pol-aqi": 0}
+        assert open_tables(spark, store_dir)["readings"].count() == 2
+        database_setup(spark, data_dir, store_dir)
+
+
+def test_a_later_backfill_takes_the_rows_added_since(spark, exports, store_dir):
+    history = []
+    for count, hour in enumerate([0, -5], start=1):
+        history.append(reading(f"r{hour}", 90, at(hour), "south"))
+        data_dir = exports(**network(readings=history))
+        assert alerts.stream_alerts(spark, data_dir, store_dir).count() == count
+        hours = levels.stream_hourly_levels(spark, data_dir, store_dir)
+        assert bag(hours, "total_readings") == {(1,): count}
+
+
+def test_no_batch_lists_the_earlier_markers(spark, exports, store_dir, monkeypatch):
+    store = open_store(spark, exports(readings=[reading(str(n), n) for n in range(9)]), store_dir)
+    monkeypatch.delattr(Files, "last_matching")
+    assert levels.HOURS.backfill(store).version == 3
+
+
+@pytest.mark.parametrize("follow", [alerts.follow_alerts, alerts.follow_breach_feed])
+def test_a_streamed_breach_shows_once_in_the_feed_and_lights_the_badge(
+    spark, deliver, store_dir, follow
+):
+    for _ in range(2):
+        store = deliver(follow, "readings", reading("high", 90, place="south"))
+    assert bag(alert_feed(spark, store_dir), "user_id", "city_name") == same_rows(("cy", "South"))
+    assert bag(alert_badges(spark, store_dir).where("has_alerts")) == same_rows(("cy", True))
+    if follow is alerts.follow_breach_feed:
+        assert bag(store["breach_feeds"], "origin", "source_id") == same_rows(("raised", "high"))
+        assert bag(store["lit_badges"]) == same_rows(("cy",))
+
+
 def test_a_reading_is_never_too_late_and_a_correction_never_alerts(deliver):
     originals = reading("safe", 1), reading("high", 90, at(1), "south")
     deliver(alerts.follow_alerts, "readings", *originals)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from hazeline.plans import sync
-from hazeline.sources.store import open_tables
+from hazeline.sources.store import open_store, open_tables
 from tests.awkward import awkward_tables
 from tests.builders import (
     POLLUTANTS,
@@ -79,6 +79,30 @@ def test_an_earlier_response_that_lands_later_does_not_undo_a_revision(spark, ex
     assert stored(spark, store_dir, "readings", "reading_value") == same_rows((50,), (0,))
 
 
+def test_a_second_run_parses_only_new_responses_however_low_their_number(spark, exports, store_dir):
+    log = [response(5, body(o3=50)), response(9, None, status=500)]
+    sync.sync_readings(spark, exports(**network(payloads=log)), store_dir)
+    log += [response(4, body(co=1)), response(12, body(no2=2))]
+    data_dir = exports(**network(payloads=log))
+    store = open_store(spark, data_dir, store_dir)
+    assert bag(sync.not_yet_loaded(store, store["payloads"]), "fetch_seq") == same_rows((4,), (12,))
+    merged = by_key(sync.sync_readings(spark, data_dir, store_dir), "pollutant_id", "action")
+    assert merged == {"o3": "kept", "co": "inserted", "no2": "inserted", "pol-aqi": "updated"}
+
+
+def test_the_quarantine_names_each_reject_once_also_after_a_sync(spark, exports, store_dir):
+    log = 2 * [response(1, body(pm2_5=5e7, co=None, other="x")), response(2, "", status=401)]
+    data_dir = exports(**network(payloads=log))
+    for _ in range(2):
+        rejects = sync.sync_rejects(spark, data_dir, store_dir)
+        assert bag(rejects.drop("run_id", "fetched_at", "location_id")) == same_rows(
+            (1, 200, None, "pol-aqi", "out_of_range"),
+            (1, 200, "co", "co", "not_numeric"),
+            (2, 401, None, None, "auth_error"),
+        )
+        sync.sync_readings(spark, data_dir, store_dir)
+
+
 def test_everything_left_out_is_quarantined_with_a_reason(spark, exports, store_dir):
     log = [
         response(1, body(co=1), status=401),
@@ -94,16 +118,16 @@ def test_everything_left_out_is_quarantined_with_a_reason(spark, exports, store_
     ]
     sync.sync_readings(spark, exports(**network(payloads=log)), store_dir)
     assert by_key(open_tables(spark, store_dir)["sync_rejects"], "fetch_seq", "reason") == {
-        1: "key_refused",
-        2: "bad_status",
+        1: "auth_error",
+        2: "http_error",
         3: "unknown_location",
-        4: "not_json",
-        5: "no_observation",
-        6: "no_time",
-        7: "no_components",
+        4: "bad_body",
+        5: "no_data",
+        6: "bad_entry",
+        7: "bad_entry",
         8: "not_numeric",
         9: "out_of_range",
-        10: "not_json",
+        10: "bad_body",
     }
 
 
@@ -138,6 +162,30 @@ def test_a_manual_sync_wins_a_tie_but_never_displaces_a_newer_reading(spark, exp
     assert bag(refreshed) == same_rows(("north", 1, 25, 100), ("south", 1, 50, 50))
 
 
+@pytest.mark.parametrize(
+    ("pollutants", "components", "before", "after"),
+    [
+        (POLLUTANTS, {"pm25": 40}, 25, 100),
+        (POLLUTANTS, {"pm2_5": 20, "pm_25": 80}, 25, 200),
+        (POLLUTANTS[1:], {"pm2_5": 40}, 0, 0),
+    ],
+)
+def test_a_manual_sync_shows_the_index_of_what_it_wrote(
+    spark, exports, pollutants, components, before, after
+):
+    log = [response(1, body(**components), kind="manual")]
+    tables = network(pollutants=pollutants, readings=[reading("old", 10, at(-1))], payloads=log)
+    assert bag(sync.manual_sync(spark, exports(**tables))) == same_rows(("north", 1, before, after))
+
+
+def test_the_audit_log_holds_a_huge_index_and_each_key_once(spark, exports):
+    log = [response(1, body(pm2_5=10**17)), response(2, body(pm2_5=10, aqi=7, index=9, no=None))]
+    huge, clashing = sorted(sync.sync_audit_log(spark, exports(**network(payloads=log))).collect())
+    assert huge.aqi == 25 * 10**16
+    members = json.loads(clashing.audit_record, object_pairs_hook=sorted)
+    assert members == [("aqi", 25), ("index", 2), ("no", None), ("pm2_5", 10)]
+
+
 def test_a_manual_sync_of_an_unknown_location_writes_nothing(spark, exports, store_dir):
     log = [response(1, body(co=1), place="nowhere", kind="manual")]
     assert sync.manual_sync(spark, exports(**network(payloads=log)), store_dir, "nowhere").isEmpty()

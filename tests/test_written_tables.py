@@ -163,3 +163,14 @@ def test_a_rule_whose_verdict_is_unknown_passes(spark, exports):
     data_dir = exports(app_users=users)
     broken = quality.check_rule(spark, data_dir, "app_users", "rate", "update_rate > 0")
     assert bag(broken, "user_id", "rule_name") == same_rows(("0", "rate"))
+
+
+def test_a_correction_that_inserts_a_breach_shows_once_in_the_feed(spark, exports, store_dir):
+    sent = [make.submitted_reading("500", time, "south") for time in (at(), None)]
+    feed = [make.change(n, "upsert_reading", "typed", reading=row) for n, row in enumerate(sent)]
+    data_dir = exports(**network(change_feed=feed))
+    changes.upsert_corrections(spark, data_dir, store_dir)
+    assert changes.correction_alerts(spark, data_dir, store_dir).isEmpty()
+    assert open_tables(spark, store_dir)["readings"].count() == 2
+    assert bag(alerts.alert_feed(spark, store_dir), "user_id") == {("cy",): 2}
+    assert bag(alerts.alert_badges(spark, store_dir).where("has_alerts")) == {("cy", True): 1}
