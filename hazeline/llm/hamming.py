@@ -52,7 +52,7 @@ def nearest_codes(
     codes_per_shard: int = CODES_PER_SHARD,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """The ``k`` nearest rows of ``corpus`` for each query: (query_id, rank, neighbour_id, distance).
+    """(query_id, rank, neighbour_id, distance) of each query's ``k`` nearest rows in ``corpus``.
 
     Both tables have an integer ``id`` and a ``code`` of 16-bit segments; other columns are ignored.
     Equal distances rank by id. A query that is in the corpus finds itself. Rows with a null id or
@@ -108,7 +108,7 @@ class MultiIndex:
         ]
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the distances and rows of its ``k`` nearest codes, lower rows first in a tie."""
+        """Per query, the distances and rows of its ``k`` nearest codes; ties go by row."""
         size, segments = len(self._words), len(self._tables)
         unfound = (segments * SEGMENT_BITS + 1) * size + np.arange(min(k, size))
         best = np.tile(unfound, (len(queries), 1))
@@ -163,7 +163,7 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
 
 
 def _keep_lowest(best: np.ndarray, askers: np.ndarray, keys: np.ndarray) -> None:
-    """Merge ``keys`` into their askers' ascending rows of ``best``. A key found again counts once."""
+    """Merge ``keys`` into their askers' ascending rows of ``best``. No key is held twice."""
     better = keys < best[askers, -1]
     if better.any():
         span, touched = best.max() + 1, np.unique(askers[better])

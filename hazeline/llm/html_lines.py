@@ -19,7 +19,8 @@ class Role(IntEnum):
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INVISIBLE = set("title script style noscript template svg iframe select textarea button".split())
 _FURNITURE = set("nav menu footer aside form dialog".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th caption blockquote pre figcaption".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("p li dt dd td th caption blockquote pre figcaption".split())
 _CONTAINERS = set("html body main article section header div ul ol dl table tr figure".split())
 _BLOCKS = _PROSE | _CONTAINERS | _FURNITURE | set("address center details summary hr".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "p": _BLOCKS}
@@ -36,7 +37,9 @@ _FURNITURE_WORDS = set(
     """.split()
 )
 _HEADER_WORDS = {"header", "masthead"}
-_LAYOUT_WORDS = {"has", "with", "no", "layout"}
+
+# A name with one of these words, like "has-sidebar" or "tag-social", describes the content.
+_DESCRIBING_WORDS = {"has", "with", "and", "no", "layout", "tag", "category"}
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -45,11 +48,13 @@ _MENU_LINK_SHARE = 0.7
 
 
 class _Context(NamedTuple):
+    """What holds inside an element. ``furniture`` is where the nearest such element starts."""
+
     tag: str = ""
     block: str = ""
     zone: int = _PAGE
     hidden: bool = False
-    furniture: bool = False
+    furniture: tuple[int, int] | None = None
     header: bool = False
     link: bool = False
     prose: bool = False
@@ -59,18 +64,24 @@ def page_lines(html: str) -> list[tuple[str, Role]]:
     """Each block of visible text in page order, with references decoded and white space folded.
 
     Furniture is what an element or its names mark as such, what lies outside the page's marked
-    article or main part, and, on a page that marks no article, a line made of links.
+    article or main part, and, on a page that marks no article, a line made of links. An element
+    around a page's only article and its title is no furniture, whatever it is called.
     """
     reader = _LineReader()
     reader.feed(html)
     reader.close()
     reader.end_line()
-    innermost = max((at.zone for _, at, _ in reader.lines if not at.furniture), default=_PAGE)
+    in_articles = [at for _, at, _ in reader.lines if at.zone == _ARTICLE]
+    harmless = {None}
+    if all(at.furniture for at in in_articles):
+        harmless.update([at.furniture for at in in_articles if at.block == "h1"][:1])
+    innermost = max((at.zone for _, at, _ in reader.lines if at.furniture in harmless), default=0)
 
     def role(at: _Context, link_share: float) -> Role:
         is_title = at.zone > _PAGE and at.block == "h1"
         is_menu = at.zone < _ARTICLE and link_share > _MENU_LINK_SHARE
-        if at.furniture or at.zone < innermost or is_menu or (at.header and not is_title):
+        is_outside = at.furniture not in harmless or at.zone < innermost
+        if is_outside or is_menu or (at.header and not is_title):
             return Role.FURNITURE
         return Role.PROSE if at.zone > _PAGE and at.prose else Role.UNKNOWN
 
@@ -92,7 +103,7 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
         if tag not in _VOID:
-            self._open.append(_entered(self._open[-1], tag, dict(attrs)))
+            self._open.append(_entered(self._open[-1], tag, dict(attrs), self.getpos()))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -119,10 +130,12 @@ class _LineReader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
+def _entered(outer: _Context, tag: str, attributes: dict, position: tuple[int, int]) -> _Context:
+    # The id of a heading is an anchor that repeats its words.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = " ".join(filter(None, map(attributes.get, naming))).split()
     phrases = [set(map(str.lower, _NAME_WORDS.findall(name))) for name in names]
-    hints = set().union(*(phrase for phrase in phrases if not phrase & _LAYOUT_WORDS))
+    hints = set().union(*(phrase for phrase in phrases if not phrase & _DESCRIBING_WORDS))
     is_main = tag == "main" or attributes.get("role") == "main"
     if is_main or tag in ("html", "body"):
         hints = set()
@@ -130,6 +143,7 @@ def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _C
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     is_comment = tag == "article" and outer.zone == _ARTICLE
     is_furniture = tag in _FURNITURE or is_comment or not hints.isdisjoint(_FURNITURE_WORDS)
+    is_header = tag == "header" or not hints.isdisjoint(_HEADER_WORDS)
     is_hidden = tag in _INVISIBLE or "hidden" in attributes
     is_hidden = is_hidden or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
     return _Context(
@@ -137,8 +151,8 @@ def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _C
         block=tag if is_block else outer.block,
         zone=max(outer.zone, _ARTICLE * is_article, _MAIN * is_main),
         hidden=outer.hidden or is_hidden or (is_furniture and not is_block),
-        furniture=is_furniture or (outer.furniture and not is_main),
-        header=outer.header or tag == "header" or not hints.isdisjoint(_HEADER_WORDS),
+        furniture=position if is_furniture else None if is_main else outer.furniture,
+        header=outer.header or (is_header and tag not in _HEADINGS),
         link=outer.link or (tag == "a" and "href" in attributes),
         prose=tag in _PROSE and not names if is_block else outer.prose,
     )

@@ -155,9 +155,9 @@ def _members(sets: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
 def _linked_through_pivot(members: DataFrame) -> DataFrame:
     """Rows like those of ``_verified`` for the links within settled families."""
     settled = members.where("settled").select("member", "family", "docs")
-    sums = settled.groupBy("family").agg(F.min("member").alias("root"), F.sum("docs").alias("total"))
-    linked = join_summary(settled, sums, "family").where("total > docs")
-    return linked.selectExpr("member", "root", "total - docs AS linked_docs")
+    figures = F.min("member").alias("root"), F.sum("docs").alias("total")
+    linked = join_summary(settled, settled.groupBy("family").agg(*figures), "family")
+    return linked.where("total > docs").selectExpr("member", "root", "total - docs AS linked_docs")
 
 
 def _verified(members: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:

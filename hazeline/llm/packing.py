@@ -128,7 +128,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def best_fit(
     lengths: np.ndarray, capacity: Capacity, weights: Weights
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Place pieces in the given order. For each: the first piece of its sequence, and its offset."""
+    """Place pieces in order. For each: the first piece of its sequence, and its offset."""
     scale = np.square(np.array(weights) / np.array(capacity))
     demands = np.column_stack([lengths, np.ones_like(lengths), lengths**2])
     residual = np.repeat(np.array(capacity)[:, None], len(lengths), axis=1)

@@ -25,6 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.llm.batches import offsets_of
 from hazeline.llm.frames import text_or_empty
 from hazeline.llm.html_lines import Role, page_lines
 from hazeline.llm.urls import host_of, path_of
@@ -38,7 +39,7 @@ _ROWS_AT_ONCE = 256
 
 
 class _Page(NamedTuple):
-    """A parsed page. One that is only sent as a neighbour has no ``roles`` and no ``packed`` text."""
+    """A parsed page. One that is only sent as a neighbour has no ``roles`` or ``packed`` text."""
 
     slice: int
     key: str
@@ -125,7 +126,7 @@ def _match_lengths(lines: list[int], others: list[int]) -> np.ndarray:
         hits = unmatched & matches(line)
         unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
     steps = np.frombuffer((everything ^ unmatched).to_bytes(len(others) // 8 + 1, "little"), "u1")
-    return np.append(0, np.unpackbits(steps, count=len(others), bitorder="little").cumsum(dtype=int))
+    return offsets_of(np.unpackbits(steps, count=len(others), bitorder="little"))
 
 
 def _parse(cuts: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

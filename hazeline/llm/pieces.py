@@ -39,7 +39,7 @@ class Cutter:
         self.drops_space = not self._split(self._normalise(" \t\n\v\f\r"))
 
     def cut(self, text: str) -> list[str]:
-        """The pieces of a text, in the vocabulary's letters. A special token is a piece as it is."""
+        """The pieces of a text, in the vocabulary's letters. A special token is one piece."""
         if self._pattern and _PLAIN_WORD.fullmatch(text) and not self._around_special.search(text):
             pieces = self._pattern.findall(text.lower())
             if text.isascii():

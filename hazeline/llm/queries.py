@@ -89,8 +89,8 @@ def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id = F.regexp_extract(path_of(url), r"/([0-9]+)[^/0-9]*/?$", 1).try_cast("bigint")
     by_document = join_summary(pages.select("url", doc_id.alias("doc_id")), verdicts, "doc_id")
     words = F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
-    by_host = pages.select("url", F.lit(True).alias("blocked"))
-    return stack([by_document.drop("doc_id"), by_host.where(F.arrays_overlap(url_tokens(url), words))])
+    by_host = pages.where(F.arrays_overlap(url_tokens(url), words))
+    return stack([by_document.drop("doc_id"), by_host.select("url", F.lit(True).alias("blocked"))])
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hamming_neighbours(
     spark: SparkSession, data_dir: str, k: int = 10, query_one_in: int = 20
 ) -> DataFrame:
-    """For each embedding whose id ``query_one_in`` divides, the ``k`` nearest of all by sign bits."""
+    """For each embedding whose id ``query_one_in`` divides, the ``k`` nearest by sign bits."""
     embeddings = read_table(spark, data_dir, "embeddings")
     codes = embeddings.select("vec_id", sign_code(F.col("embedding"))).toDF("id", "code")
     return nearest_codes(codes.where(F.col("id") % query_one_in == 0), codes, k)
@@ -128,7 +128,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs, corpus.quality_rule_model(spark, data_dir)).drop("text")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     docs = read_table(spark, data_dir, "documents")
     return encode_texts(docs, corpus.vocabulary_file(tokenizer_dir), decode_again=True).select(

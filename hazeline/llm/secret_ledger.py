@@ -43,13 +43,9 @@ class SecretRule:
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+_ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    SecretRule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=8,
-    ),
+    SecretRule("assign", f"(?i){_ASSIGN}", group=2, min_length=8),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )

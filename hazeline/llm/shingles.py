@@ -98,7 +98,7 @@ def shingle_sets(
 
 
 def _packed_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up the copies in each batch. Only a task's first row for a text carries it, compressed."""
+    """Sum up the copies in each batch. A task sends each text only once, compressed."""
     compress, sent = zstandard.ZstdCompressor(level=1).compress, set()
     for batch in batches:
         rows = pa.table(batch).append_column("place", [np.arange(len(batch))])

@@ -54,7 +54,8 @@ def drifting_copies(seed, count, vocabulary):
 
 ODD_ROWS = [
     *[(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two  Words"), (6, "two\twords")],
-    *[(7, "É"), (8, "é"), (9, "a\xa0b"), (10, "a b"), (11, "x " * 9), (12, "x " * 5), (13, "x " * 4)],
+    *[(7, "É"), (8, "é"), (9, "a\xa0b"), (10, "a b")],
+    *[(11, "x " * 9), (12, "x " * 5), (13, "x " * 4)],
     *[(None, "only this"), (None, "named twin"), (14, "named twin"), *3 * [(15, "thrice")]],
     *[(15, "same id"), (16, numbered_words(0, 7)), (17, numbered_words(0, 8))],
     *[(18, numbered_words(100, 178)), (19, numbered_words(100, 204))],

@@ -69,12 +69,12 @@ def test_assembled_sequences_hold_every_token_once(table, vocabulary):
     docs = table("doc_id bigint, text string, length string", [(*row, "x") for row in rows])
     packed = pack_pieces(document_pieces(docs, vocabulary, 8, end_id=1), Capacity(8, 8, 64))
     found = Counter(
-        (doc_id, tuple(sequence.ids[start:end]))
-        for sequence in assemble_sequences(packed).collect()
-        for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], 8])
+        (doc_id, tuple(ids[start:end]))
+        for _, ids, doc_ids, offsets in assemble_sequences(packed).collect()
+        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], 8])
     )
     library = Tokenizer.from_file(vocabulary)
-    encoded = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 1]) for n, text in rows]
+    encoded = [(n, [*library.encode(text or "").ids, 1]) for n, text in rows]
     assert found == Counter(
         (n, tuple(ids[start : start + 8])) for n, ids in encoded for start in range(0, len(ids), 8)
     )

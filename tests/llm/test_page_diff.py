@@ -41,7 +41,9 @@ def test_the_alignment_is_a_longest_common_subsequence(lines, others):
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<title>t</title><script>'</p>'</script><p>a &amp;\n b<b>c<br>d<p>&#233;", ["a & bc d", "é"]),
+        ("<title>x</title><style>x</style><script>'</p>'</script><p>a", ["a"]),
+        ("<p>a &amp;\n b<b>c<br>d<p>&#233;", ["a & bc d", "é"]),
+        ("<div id=ads>x<article><h1>a</h1><h2 id=search>b</h2><p class=ad>x<p>c", ["a", "b", "c"]),
         ("<nav><li>x</nav><div class='sideAd'>x</div><p>a<footer>x</footer><!-- x -->", ["a"]),
         ("x<article><header><h1>a</h1>x</header>b<article>x</article></article>x", ["a", "b"]),
         ("<ul><li class=promo>x<li>a<li><a href=/>x</a></ul><p hidden>x<p>b", ["a", "b"]),

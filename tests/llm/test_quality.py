@@ -20,7 +20,12 @@ from hazeline.llm.nbsvm import (
     keep_predicted,
     log_count_ratios,
 )
-from hazeline.llm.quality_rules import assess_quality, fit_quality_model, keep_passing, text_statistics
+from hazeline.llm.quality_rules import (
+    assess_quality,
+    fit_quality_model,
+    keep_passing,
+    text_statistics,
+)
 
 LABELS = "doc_id bigint, label int"
 PARTS = ["a ", "a ", "a b a b ", "\n", "\r\n", "\v", "é", "\xa0", "😀#", "|", "Ā", " "]
@@ -141,7 +146,8 @@ def test_the_classifier_job_is_accurate_on_held_out_labels(spark, corpus_dir, co
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     unseen = [row for row in rows if row.held_out and row.doc_id in truth]
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in unseen if truth[row.doc_id] == label]) > 0.8
+        recall = np.mean([row.predicted == label for row in unseen if truth[row.doc_id] == label])
+        assert recall > 0.8
     assert np.mean([(row.score - truth[row.doc_id]) ** 2 for row in unseen]) < 0.03
 
 

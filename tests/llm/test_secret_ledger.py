@@ -80,7 +80,7 @@ def test_every_kind_is_masked_once_and_clean_text_is_untouched(documents, ledger
         "a token of thanks": "a token of thanks",
         HEX: "#",
         f'😀 token = "{HEX}" é {ACCESS}{HEX}.': '😀 token = "#" é #.',
-        f"-----BEGIN RSA PRIVATE KEY-----\n{'Q' * 64}\n-----": "-----BEGIN RSA PRIVATE KEY-----#-----",
+        f"-----BEGIN PRIVATE KEY-----\n{'Q' * 64}\n-----": "-----BEGIN PRIVATE KEY-----#-----",
         f"Bearer eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 16}!": "Bearer #!",
         "ftp://me:made-up@example.org:21/": "ftp://me:#@example.org:21/",
         f"é {ACCESS} " * 20_000: "é # " * 20_000,
