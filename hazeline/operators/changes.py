@@ -73,7 +73,7 @@ def rate_updates(feed: DataFrame) -> DataFrame:
 
 
 def due_limits(limit_history: DataFrame, now: datetime) -> DataFrame:
-    """Per pollutant, the change of limit in force at ``now``: the last to start, then to be logged."""
+    """Per pollutant, the change in force at ``now``: the last to start, then to be logged."""
     due = limit_history.where(F.col("valid_from") <= instant(now))
     return first_per_key(due, ["pollutant_id"], [F.desc("valid_from"), F.desc("change_id")])
 

@@ -180,7 +180,7 @@ def alert_count_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_corrections(store: Store) -> tuple[DataFrame, DataFrame]:
-    """Publish the corrections with their alerts. Returns the readings written and the new alerts."""
+    """Publish the corrections with their alerts. Returns the readings and alerts written."""
     submitted = changes.corrections(store["change_feed"])
     incoming = checkpoint(changes.fold_corrections(submitted.where("reason is null")))
     (stored,) = history_for(store, incoming, "readings")

@@ -78,7 +78,8 @@ def startup_sync(
     views.register_views(store, now)
 
     index_time = F.when(F.col("pollutant_id") == INDEX_ID, F.col("reading_time"))
-    figures = F.count("*").alias("total_readings"), F.max_by("reading_value", index_time).alias("aqi")
+    latest_aqi = F.max_by("reading_value", index_time).alias("latest_aqi")
+    figures = F.count("*").alias("total_readings"), latest_aqi
     measured = store["readings"].groupBy("location_id").agg(*figures)
     alerted = store["alerts"].groupBy("location_id").agg(F.count("*").alias("total_alerts"))
     totals = ["total_readings", "total_alerts"]
@@ -86,7 +87,7 @@ def startup_sync(
         store["locations"]
         .join(measured, "location_id", "left")
         .join(alerted, "location_id", "left")
-        .select("location_id", *totals, F.col("aqi").alias("latest_aqi"))
+        .select("location_id", *totals, "latest_aqi")
         .fillna(0, totals)
     )
 

@@ -66,7 +66,9 @@ def not_yet_loaded(store: Store, responses: DataFrame) -> DataFrame:
     numbers = responses.select("fetch_seq").distinct()
     new = checkpoint(numbers.join(store["loaded_responses"].distinct(), "fetch_seq", "left_anti"))
     recent = responses.where(F.col("fetch_seq") >= F.lit(new.agg(F.min("fetch_seq")).first()[0]))
-    return recent.join(F.broadcast(new), "fetch_seq", "left_semi") if fits_broadcast(new) else recent
+    if not fits_broadcast(new):
+        return recent
+    return recent.join(F.broadcast(new), "fetch_seq", "left_semi")
 
 
 def sync_readings(

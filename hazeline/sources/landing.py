@@ -50,14 +50,14 @@ def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> It
             raise RuntimeError(f"{table} is no longer the export that was streamed; set up anew")
         yield Landing(export, _files_per_batch(count, batches))
         return
-    rows = _not_yet_landed(store, table, landed)
+    rows, per_batch = _not_yet_landed(store, table, landed), _COPIED_FILES_PER_BATCH
     if total := rows.count():
-        draft, rows_per_file = unique_name(), total // (batches * _COPIED_FILES_PER_BATCH) + 1
+        draft, rows_per_file = unique_name(), total // (batches * per_batch) + 1
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{draft}")
-        count = files.count_data_files(f"{folder}/{draft}")
+        per_batch = _files_per_batch(files.count_data_files(f"{folder}/{draft}"), batches)
         files.move(f"{folder}/{draft}", f"{landed}/{draft}")
     if files.exists(landed):
-        yield Landing(landed, _files_per_batch(count, batches) if total else _COPIED_FILES_PER_BATCH)
+        yield Landing(landed, per_batch)
 
 
 def land_in_order(

@@ -43,7 +43,7 @@ class Store:
     """The tables as they were when the store was opened, or when this object last published."""
 
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None, seen: int = -1):
-        """Given the version last ``seen``, only later markers are looked for, and none is listed."""
+        """Given the version last ``seen``, later markers are looked for without a listing."""
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.root
@@ -72,7 +72,8 @@ class Store:
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a written table, or of some of its parts."""
         listed = self._parts(table)
-        return [path for part in (listed if parts is None else parts) for path in listed.get(part, [])]
+        wanted = listed if parts is None else parts
+        return [path for part in wanted for path in listed.get(part, [])]
 
     def read_parts(self, table: str, parts: Collection[str] | None) -> DataFrame:
         """The rows in the named parts of a table. An export has no parts, and is read whole."""
@@ -99,7 +100,8 @@ class Store:
         """A table's rows from after ``moment``. Earlier days are not scanned."""
         first_day = str(as_utc(moment).date())
         later = [day for day in self._parts(table) if day != NO_DAY and day >= first_day]
-        return self.read_parts(table, later).where(F.col(TABLES[table].time_column) > instant(moment))
+        rows = self.read_parts(table, later)
+        return rows.where(F.col(TABLES[table].time_column) > instant(moment))
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been published already."""
@@ -162,7 +164,8 @@ class Store:
             gathered = rows.withColumn("part", part).hint("rebalance", "part")
             in_order = gathered.sortWithinPartitions("part", *TABLES[table].sort_by)
             in_order.write.partitionBy("part").parquet(folder)
-            new = {path.rpartition("=")[2]: path for path in self.files.matching(f"{folder}/part=*")}
+            written = self.files.matching(f"{folder}/part=*")
+            new = {path.rpartition("=")[2]: path for path in written}
         parts = self._parts(table)
         replaced = set(parts if output.replaces is None else output.replaces)
         kept = {name: paths for name, paths in parts.items() if name not in replaced}

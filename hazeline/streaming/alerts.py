@@ -135,7 +135,7 @@ def _sourced_feeds(store: Store, alerts: DataFrame) -> DataFrame:
 
 
 def _with_feeds_of_stored_alerts(store: Store) -> Store:
-    """Start the feeds from the alert table, which other jobs may have changed since the last run."""
+    """Start the feeds from the alert table, which other jobs may have changed meanwhile."""
     causes = store["raised_alerts"].select("alert_id", "reading_id")
     start = checkpoint(_sourced_feeds(store, store["alerts"].join(causes, "alert_id", "left")))
     store.publish(Output("breach_feeds", start), Output("lit_badges", start.where("feed_rank = 1")))

@@ -39,6 +39,11 @@ def limit(change_id, pollutant_id, value, start):
     }
 
 
+def correction(change_seq, value, time):
+    sent = submitted_reading(value, time, "south")
+    return change(change_seq, "upsert_reading", "stored", reading=sent)
+
+
 def pair(request_id, route, user_id, location_id):
     return request(request_id, route, user_id=user_id, location_id=location_id)
 
@@ -48,7 +53,7 @@ def flat(user_id, email, reading_id):
     return {"user_id": user_id, "user_email": email, "reading_id": reading_id, **places}
 
 
-# Eleven visible alerts of one user, of which the last two tie, and three newer ones that are hidden.
+# Eleven visible alerts of one user, of which the last two tie, and three newer but hidden ones.
 ALERTS = [
     *[alert(f"a{n:02}", time=at(-min(n, 10))) for n in range(1, 12)],
     alert("no advice", rec_id=None),
@@ -140,7 +145,10 @@ LOADING = {
     "parse_payloads": Example(
         {"payloads": RESPONSES},
         "fetch_seq outcome component_count",
-        [(1, "ok", 3), (2, "no_data", None), (3, "error", None), (4, "ok", 2), (5, "auth_error", None)],
+        [
+            *[(1, "ok", 3), (2, "no_data", None), (3, "error", None)],
+            *[(4, "ok", 2), (5, "auth_error", None)],
+        ],
     ),
     "component_readings": Example(
         {"payloads": RESPONSES},
@@ -191,10 +199,9 @@ LOADING = {
         {
             "readings": [reading("stored", 1, place="south")],
             "change_feed": [
-                change(n, "upsert_reading", "stored", reading=submitted_reading(value, time, "south"))
-                for n, (value, time) in enumerate(
-                    [("90", at()), ("35.005", at(1)), ("1", at(1)), ("35.004", at(2)), ("90", at(2))]
-                )
+                correction(0, "90", at()),
+                *[correction(1, "35.005", at(1)), correction(2, "1", at(1))],
+                *[correction(3, "35.004", at(2)), correction(4, "90", at(2))],
             ],
         },
         "change_seq user_id reading_value created_at",
@@ -204,7 +211,8 @@ LOADING = {
         {
             "pollutants": POLLUTANTS[:3],
             "limit_history": [
-                *[limit(9, "fine", 1, at(-1)), limit(1, "fine", 2, at()), limit(2, "fine", 25, at())],
+                limit(9, "fine", 1, at(-1)),
+                *[limit(1, "fine", 2, at()), limit(2, "fine", 25, at())],
                 *[limit(3, "coarse", None, at(-1)), limit(4, "unknown", 1, at(-1))],
                 *[limit(5, "no2", 1, None), limit(6, "no2", 1, at(seconds=1))],
             ],
@@ -216,20 +224,24 @@ LOADING = {
 
 ACCOUNTS = {
     "follow_status": Example(
-        {"api_requests": [pair(n, "view", who, "south") for n, who in enumerate(["cy", "cy", "bo", None])]},
+        {
+            "api_requests": [
+                pair(n, "view", who, "south") for n, who in enumerate(["cy", "cy", "bo", None])
+            ]
+        },
         "user_id is_following next_action",
         [("cy", True, "unsubscribe"), ("bo", False, "subscribe"), (None, False, "login")],
     ),
     "login_profiles": Example(
         {
-            "app_users": [user("b", email="e@x", full_name="Bo"), user("a", email="É@x", full_name="")],
+            "app_users": [user("b", email="e@x"), user("a", email="É@x", full_name="")],
             "api_requests": [request(1, "login", email="E@X"), request(2, "login", email="e@x ")],
         },
         "request_id is_found email display_name",
         [(1, True, "É@x", "a"), (2, False, None, None)],
     ),
     "user_subscriptions": Example(
-        {"subscriptions": [follows("ana", "south"), follows("ana", "Zed"), follows("ghost", "south")]},
+        {"subscriptions": [follows("ana", "south"), follows("ana", "Zed"), follows("x", "south")]},
         "user_id location_ids location_count",
         [("ana", ("Zed", "south"), 2), ("bo", (), 0), ("cy", (), 0)],
     ),
@@ -246,7 +258,10 @@ ACCOUNTS = {
     ),
     "user_air_digest": Example(
         {
-            "subscriptions": [follows("ana", "north"), follows("ana", "south"), follows("bo", "north")],
+            "subscriptions": [
+                *[follows("ana", "north"), follows("ana", "south")],
+                follows("bo", "north"),
+            ],
             "readings": [reading("r", 20.2, place="south")],
             "alerts": [alert("in", time=at(-23)), alert("out", time=at(-24))],
         },
@@ -261,7 +276,12 @@ ACCOUNTS = {
 
 LOOKUPS = {
     "enrich_readings": Example(
-        {"readings": [reading("a", -1, None), reading("b", 1, place="North"), reading("c", 1, of=None)]},
+        {
+            "readings": [
+                reading("a", -1, None),
+                *[reading("b", 1, place="North"), reading("c", 1, of=None)],
+            ]
+        },
         "reading_id city_name pollutant_name safe_threshold",
         [("a", "North", "PM2.5", 35)],
     ),
@@ -311,7 +331,8 @@ QUALITY = {
         "change_seq column_name rule_name",
         [
             *[(2, "row_id", "too_long"), (2, "reading_value", "out_of_range")],
-            *[(3, "row_id", "required"), (3, "reading_value", "not_numeric"), (4, "email", "required")],
+            *[(3, "row_id", "required"), (3, "reading_value", "not_numeric")],
+            (4, "email", "required"),
         ],
     ),
     "restricted_deletes": Example(
@@ -337,7 +358,8 @@ QUALITY = {
         "determinant row_count distinct_values singletons max_repeats",
         [
             *[("user_id", 4, 2, 0, 2), ("location_id", 4, 1, 0, 4), ("pollutant_id", 4, 1, 0, 4)],
-            *[("reading_id", 4, 3, 2, 2), ("user_id+reading_id", 4, 3, 2, 2), ("alert_id", 0, 0, 0, 0)],
+            *[("reading_id", 4, 3, 2, 2), ("user_id+reading_id", 4, 3, 2, 2)],
+            ("alert_id", 0, 0, 0, 0),
         ],
     ),
     "lossless_join_check": Example(
@@ -387,7 +409,10 @@ REPORTS = {
     "sql_view_report": Example(
         {
             "pollutants": [*POLLUTANTS, pollutant("small", "PM₂.₅")],
-            "readings": [reading("a", 10), reading("b", 200, of="small"), reading("c", 100, place="south")],
+            "readings": [
+                *[reading("a", 10), reading("b", 200, of="small")],
+                reading("c", 100, place="south"),
+            ],
         },
         "city_name recently_checked live_pm25 average_pm25 total_readings",
         [("North", True, 200, 105, 2)],
