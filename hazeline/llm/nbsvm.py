@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import string_hashes, words
+from hazeline.llm.batches import Ragged, string_hashes, words
 from hazeline.llm.frames import text_or_empty
 from hazeline.llm.linear import (
     FEATURES,
@@ -65,12 +65,9 @@ def ngram_indicators(texts: pa.Array) -> list[SparseRows]:
     Each of the four families is scaled to length 1, so that long texts weigh no more than short.
     """
     codes, spellings = words(texts)
-    shapes = spellings
-    for pattern, mark in _SHAPE_MARKS.items():
-        shapes = pc.replace_substring_regex(shapes, pattern, mark)
+    spelt = codes.with_values(string_hashes(spellings)[codes.values])
     families = []
-    for seed, (forms, widths) in enumerate([(spellings, (1, 2)), (shapes, (1, 3))]):
-        tokens = codes.with_values(string_hashes(forms)[codes.values])
+    for seed, (tokens, widths) in enumerate([(spelt, (1, 2)), (_shapes(codes, spellings), (1, 3))]):
         for width in widths:
             present, _ = bucketed(tokens.ngrams(width, seed)).tally()
             scale = np.maximum(present.lengths, 1).astype(np.float32) ** -0.5
@@ -119,6 +116,15 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _shapes(codes: Ragged, spellings: pa.Array) -> Ragged:
+    """A hash of each word's shape, in which a word that repeats the one before has its own."""
+    for pattern, mark in _SHAPE_MARKS.items():
+        spellings = pc.replace_substring_regex(spellings, pattern, mark)
+    shapes = string_hashes(spellings)[codes.values]
+    shapes[1:][(np.diff(codes.values) == 0) & (np.diff(codes.owners) == 0)] = 0
+    return codes.with_values(shapes)
+
+
 def _learn(examples: Sequence[Example], cost: float) -> tuple[np.ndarray, float]:
     ratios = log_count_ratios(examples)
     scaled = [row._replace(values=row.values * ratios[row.features]) for row in examples]

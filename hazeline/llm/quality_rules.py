@@ -96,7 +96,7 @@ def ngram_frequencies(texts: pa.Array) -> list[SparseRows]:
 
 
 def logistic_regression(
-    examples: Sequence[Example], rate: float = 0.05, epochs: int = 4
+    examples: Sequence[Example], rate: float = 0.3, epochs: int = 4
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias under logistic loss, by stochastic descent with AdaGrad's step sizes."""
     weights, bias = np.zeros(FEATURES, np.float32), 0.0
