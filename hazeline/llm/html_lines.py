@@ -42,6 +42,7 @@ _HEADER_WORDS = {"header", "masthead"}
 _DESCRIBING_WORDS = {"has", "with", "and", "no", "layout", "tag", "category"}
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _PAGE, _MAIN, _ARTICLE = range(3)
 _MENU_LINK_SHARE = 0.7
@@ -68,7 +69,7 @@ def page_lines(html: str) -> list[tuple[str, Role]]:
     around a page's only article and its title is no furniture, whatever it is called.
     """
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_line()
     in_articles = [at for _, at, _ in reader.lines if at.zone == _ARTICLE]

@@ -18,6 +18,8 @@ from hazeline.llm.urls import host_of, path_of, query_of
 from hazeline.operators.joins import broadcast_if_small, join_summary
 from hazeline.session import checkpoint
 
+_TOKENS_PER_RUN = 3
+
 
 class SiteRule(NamedTuple):
     """The verdict on the URLs of a host and its subdomains whose path starts with ``path``."""
@@ -43,19 +45,17 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_urls: int = 8,
-    tokens_per_url: int = 8,
+    max_tokens: int = 3,
 ) -> DataFrame:
     """Learn blocking rules from rows of (url, blocked).
 
-    Returns (tokens, confidence, support, index_token). A rule's tokens occur together in at least
-    ``min_urls`` blocked URLs, which are at least ``min_support`` of all labelled URLs and at least
-    ``min_confidence`` of those that hold the tokens. A rule that only narrows another is dropped.
+    Returns (tokens, confidence, support, index_token) for every set of up to ``max_tokens`` tokens
+    that occur together in at least ``min_urls`` blocked URLs, if those are at least ``min_support``
+    of all labelled URLs and ``min_confidence`` of those that hold the tokens. A rule that only
+    narrows another is dropped.
 
     Each URL counts once, as blocked if any of its rows says so. Rows with a null URL or label are
-    ignored, and no labels give no rules. FP-growth lists every subset of a frequent set, so each
-    URL enters it with the ``tokens_per_url`` frequent tokens that are most often blocked. That
-    bounds the search by 2 ** tokens_per_url / min_support sets, however long the URLs are. Support
-    and confidence are then counted on whole URLs.
+    ignored, and no labels give no rules.
     """
     urls = checkpoint(
         labelled.select("url", "blocked")
@@ -69,30 +69,28 @@ def mine_rules(
     counts = F.count("*").alias("urls"), F.count_if("blocked").alias("hits")
     mentions = urls.select("url", "blocked", F.explode("words").alias("token"))
     frequent = checkpoint(mentions.groupBy("token").agg(*counts).where(F.col("hits") >= least))
-    frequent = broadcast_if_small(frequent)
-
-    telling = F.struct((-F.col("hits") / F.col("urls")).alias("order"), "token")
-    best = F.slice(F.sort_array(F.collect_list(telling)), 1, tokens_per_url)["token"]
-    of_blocked = mentions.where("blocked").join(frequent, "token")
-    baskets = of_blocked.groupBy("url").agg(best.alias("items"))
-    candidates = (
-        _frequent_sets(baskets, least)
+    confidence = (F.col("hits") / F.col("urls")).alias("confidence")
+
+    # A token that is a rule by itself can only narrow that rule in any larger set.
+    alone = frequent.where(confidence >= min_confidence).select(F.array("token").alias("tokens"))
+    combinable = broadcast_if_small(frequent.where(confidence < min_confidence))
+    of_blocked = mentions.where("blocked").join(combinable, "token")
+    items = of_blocked.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    candidates = checkpoint(
+        alone.union(_frequent_sets(_baskets(items, max_tokens), least))
+        .where(F.size("tokens") <= max_tokens)
         .select("tokens", F.explode("tokens").alias("token"))
-        .join(frequent, "token")
+        .join(broadcast_if_small(frequent), "token")
         .groupBy("tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("index_token"))
     )
+    support = (F.col("hits") / max(total, 1)).alias("support")
     confident = checkpoint(
-        _matches(urls, checkpoint(candidates))
+        _matches(urls, candidates)
         .groupBy("tokens", "index_token")
         .agg(*counts)
-        .select(
-            "tokens",
-            (F.col("hits") / F.col("urls")).alias("confidence"),
-            (F.col("hits") / max(total, 1)).alias("support"),
-            "index_token",
-        )
-        .where(F.col("confidence") >= min_confidence)
+        .where((F.col("hits") >= least) & (confidence >= min_confidence))
+        .select("tokens", confidence, support, "index_token")
     )
     narrower = (
         _matches(confident.select(F.col("tokens").alias("words")), confident)
@@ -134,9 +132,24 @@ def judge_urls(
     )
 
 
+def _baskets(urls: DataFrame, max_tokens: int) -> DataFrame:
+    """Baskets of bounded width, such that any ``max_tokens`` of a URL's ``items`` share one.
+
+    FP-growth lists every subset of a frequent basket, which would never end for a long URL. So the
+    items are cut into short runs, and each choice of ``max_tokens`` runs is a basket; an ordinary
+    URL is a single one. This can only overcount a set, and all are counted again on whole URLs.
+    """
+    runs = F.greatest(F.ceil(F.size("items") / _TOKENS_PER_RUN).cast("int"), F.lit(max_tokens))
+    run = F.slice("items", F.col("run") * _TOKENS_PER_RUN + 1, _TOKENS_PER_RUN)
+    baskets = urls.withColumns({"run": F.lit(-1), "basket": F.array().cast("array<string>")})
+    for still_to_choose in range(max_tokens, 0, -1):
+        choices = F.explode(F.sequence(F.col("run") + 1, runs - still_to_choose))
+        baskets = baskets.withColumn("run", choices).withColumn("basket", F.concat("basket", run))
+    return checkpoint(baskets.select(F.col("basket").alias("items")))
+
+
 def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     """The sets of ``tokens`` that at least ``least`` baskets hold."""
-    baskets = checkpoint(baskets.select("items"))
     count = baskets.count()
     if count < least:
         return baskets.toDF("tokens").limit(0)

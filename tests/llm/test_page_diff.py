@@ -48,6 +48,7 @@ def test_the_alignment_is_a_longest_common_subsequence(lines, others):
         ("x<article><header><h1>a</h1>x</header>b<article>x</article></article>x", ["a", "b"]),
         ("<ul><li class=promo>x<li>a<li><a href=/>x</a></ul><p hidden>x<p>b", ["a", "b"]),
         ("<form><div class=has-sidebar><main>a<div id=comments>x</div></main>x</form>", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless number"),
         ("<![odd]>a < b</i><div>c", ["a < b", "c"]),
     ],
 )

@@ -74,11 +74,12 @@ def test_site_rules_come_first_and_mined_rules_judge_the_rest(table, rules):
     assert Counter(found) == {(url, "mine", parts): 2 for url, parts in expected.items()}
 
 
-def test_many_tokens_that_always_go_together_do_not_explode(table):
-    crowded = "/".join(f"w{n}" for n in range(60))
-    labels = [(f"http://a/{crowded}/{n}", True) for n in range(10)] + [("http://a/", False)] * 9
-    mined = mine_rules(table(LABELLED, labels), min_confidence=1).collect()
-    assert [len(rule.tokens) for rule in mined] == 8 * [1]
+def test_long_urls_neither_explode_nor_hide_a_rule(table):
+    crowd = "/".join(f"m{n}" for n in range(24))
+    ends = {"a/n/z": True, "a/n": False, "a/z": False, "n/z": False}
+    labels = [(f"http://h/{crowd}/{end}?{n}", bad) for end, bad in ends.items() for n in range(10)]
+    mined = mine_rules(table(LABELLED, labels)).collect()
+    assert [rule[:3] for rule in mined] == [(["path:a", "path:n", "path:z"], 1, 0.25)]
 
 
 def test_without_labels_only_site_rules_block(table):
