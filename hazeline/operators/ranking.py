@@ -21,7 +21,14 @@ def top_per_key(rows: DataFrame, key: Columns, order: Columns, n: int, rank: str
     Spark applies the limit in every input task as well as after the shuffle, so a hot key sends
     at most ``n`` rows per task. The key's hash comes first because Spark sorts by an eight-byte
     prefix of the first column, and ids often agree in their first eight bytes.
+
+    Beyond the threshold up to which Spark does so, each input task's rows are first ranked apart.
     """
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        apart = Window.partitionBy(*key, "_task").orderBy(*order)
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        leaders = by_task.withColumn("_place", F.row_number().over(apart))
+        rows = leaders.where(F.col("_place") <= n).drop("_task", "_place")
     window = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import broadcast_if_small, stack
+from hazeline.operators.ranking import first_per_key
 from hazeline.sources.parts import parts_of
 from hazeline.sources.schemas import EXPORTED_TABLES, TABLES, as_declared
 from hazeline.sources.store import Output, Store
@@ -33,6 +34,12 @@ def merged(
     return Output(table, stack([stored, *added]), parts)
 
 
+def overlaid(store: Store, table: str, upserts: DataFrame) -> Output:
+    """Like ``merged``, for a table without parts, but ``upserts`` are read exactly once."""
+    both = stack([as_declared(table, upserts).withColumn("_is_new", F.lit(True)), store[table]])
+    return Output(table, first_per_key(both, _key(table), [F.desc("_is_new")]))
+
+
 def not_yet_stored(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Those of the materialised ``rows`` whose key the table lacks, so that a rerun adds none."""
     return _without_keys(table, rows, store.read_parts(table, parts_of(table, rows)))

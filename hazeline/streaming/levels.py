@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.operators import levels
 from hazeline.operators.alerting import SYNC_INTERVAL
 from hazeline.operators.joins import stack
-from hazeline.operators.readings import has_whole_key, last_versions, with_names
+from hazeline.operators.readings import has_whole_key, last_versions
 from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
-from hazeline.sources.merging import appended, merged
+from hazeline.sources.merging import appended, overlaid
 from hazeline.sources.schemas import SERIES_KEY
 from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -26,10 +26,14 @@ def newest_per_series(_: Store, readings: DataFrame) -> DataFrame:
 
 def refresh_status(store: Store, newest: DataFrame) -> list[Output]:
     """Upsert the series that a batch touched, under their current names."""
-    # Spark may skip one side of a join whose other side is empty, but the state must advance.
-    named = with_names(checkpoint(newest), store["locations"], store["pollutants"])
-    status = named.withColumnRenamed("reading_time", "last_updated")
-    return [merged(store, "latest_status", status)]
+    # Spark may skip one side of an inner join whose other is empty, but the state must advance.
+    named = (
+        newest.join(store["locations"], "location_id", "left")
+        .join(store["pollutants"], "pollutant_id", "left")
+        .dropna(subset=["reading_time", "city_name", "pollutant_name"])
+        .withColumnRenamed("reading_time", "last_updated")
+    )
+    return [overlaid(store, "latest_status", named)]
 
 
 def levels_per_hour(store: Store, readings: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def levels_per_hour(store: Store, readings: DataFrame) -> DataFrame:
 
 def refresh_hours(store: Store, hours: DataFrame) -> list[Output]:
     """Upsert the hours that a batch touched."""
-    return [merged(store, "hourly_levels", checkpoint(hours))]
+    return [overlaid(store, "hourly_levels", hours)]
 
 
 def refresh_averages(store: Store, readings: DataFrame) -> list[Output]:

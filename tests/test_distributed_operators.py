@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.graph import LINKS_AT_ONCE, connected_components
 from hazeline.operators.joins import tiled_join
 from hazeline.operators.proximity import EARTH_RADIUS_KM, WITNESSES_PER_CELL, cluster_by_distance
-from hazeline.operators.ranking import greatest_per_key, number_rows
+from hazeline.operators.ranking import greatest_per_key, number_rows, top_per_key
 from hazeline.operators.running import per_series, running, time_cuts
 from tests.builders import at, bag, by_key, epoch, frame
 
@@ -144,3 +144,10 @@ def test_time_is_cut_finely_where_rows_crowd(spark):
     cuts = time_cuts(frame(spark, "moment timestamp_ntz", zip(moments)), F.col("moment"))
     slices = Counter(sum(cut <= epoch(moment) for cut in cuts) for moment in moments)
     assert max(slices.values()) < 1.3 * len(moments) / 8
+
+
+def test_a_long_top_list_of_a_hot_key_is_ranked_in_two_steps(spark):
+    rows = spark.range(0, 9000, numPartitions=4).selectExpr("id", "id < 5 as k")
+    top = top_per_key(rows, ["k"], [F.desc("id")], 1500, "place")
+    expected = {9000 - n: n for n in range(1, 1501)} | {5 - n: n for n in range(1, 6)}
+    assert by_key(top, "id", "place") == expected

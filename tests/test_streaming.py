@@ -111,6 +111,11 @@ def test_a_streamed_breach_shows_once_in_the_feed_and_lights_the_badge(
         assert bag(store["lit_badges"]) == same_rows(("cy",))
 
 
+def test_the_live_status_advances_even_while_no_location_is_known(spark, exports):
+    history = [reading(str(n), n, at(n)) for n in range(3)]
+    assert levels.stream_live_status(spark, exports(readings=history)).isEmpty()
+
+
 def test_a_reading_is_never_too_late_and_a_correction_never_alerts(deliver):
     originals = reading("safe", 1), reading("high", 90, at(1), "south")
     deliver(alerts.follow_alerts, "readings", *originals)

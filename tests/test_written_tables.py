@@ -61,7 +61,7 @@ def test_setup_leaves_no_violations_and_replaces_whatever_was_there(spark, data_
     loading.database_setup(spark, data_dir, store_dir)
     reloaded = contents(spark, store_dir)
     assert {name: reloaded[name] for name in loaded} == loaded
-    assert not reloaded["sync_ledger"]
+    assert open_tables(spark, store_dir)["sync_ledger"].isEmpty()
 
 
 @pytest.mark.parametrize("present, limit", [([], 100), ([make.pollutant("pol-aqi", "AQI", 7)], 7)])
