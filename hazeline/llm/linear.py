@@ -2,21 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import Ragged, slices
 from hazeline.llm.frames import text_or_empty
 from hazeline.operators.joins import join_summary
+from hazeline.session import checkpoint, expose_package, shuffle_partitions
 
 FEATURE_BITS = 20
 FEATURES = 2**FEATURE_BITS
 
+_SHARD_BYTES = 6 * 2**20
 _FOLDS = 3
 _NEWTON_STEPS = 50
 
@@ -80,30 +81,28 @@ def fit_calibrated(
 ) -> LinearModel:
     """Fit a model on a bounded sample of the labelled documents, and scale it to probabilities.
 
-    Each of three folds is scored by a model learnt from the other two. The result is the mean of
-    the three models, under the sigmoid that fits those scores best (Platt, 1999). With fewer than
-    three examples of either label there is nothing to learn from, and every text gets the
-    smoothed share of label 1: a half, if there are no labels at all.
+    The sample is dealt to tasks, each of which fits and calibrates a model, and the result is the
+    mean of those (Mann and others, 2009). A task with fewer than three examples of either label
+    has nothing to learn from, and gives every text the smoothed share of label 1. With no labels
+    at all, every text gets a half.
     """
-    examples = _examples(labelled_sample(docs, labels, bound), featurise)
-    examples.sort(key=lambda example: example.label)
-    truth = np.array([example.label for example in examples], int)
-    negatives, positives = np.bincount(truth, minlength=2)
-    weights, bias = np.zeros(FEATURES), 0.0
-    if min(negatives, positives) < _FOLDS:
-        return LinearModel(featurise, weights, float(np.log((positives + 1) / (negatives + 1))))
-    margins = np.zeros(len(examples))
-    for fold in range(_FOLDS):
-        learnt, offset = learn([row for n, row in enumerate(examples) if n % _FOLDS != fold])
-        unseen = examples[fold::_FOLDS]
-        margins[fold::_FOLDS] = [learnt[row.features] @ row.values + offset for row in unseen]
-        weights, bias = weights + learnt / _FOLDS, bias + offset / _FOLDS
-    slope, intercept = platt_scaling(margins, truth)
-    return LinearModel(featurise, (slope * weights).astype(np.float32), slope * bias + intercept)
+    spark = docs.sparkSession
+    expose_package(spark)
+
+    def fit(shard: pa.Table) -> pa.Table:
+        weights, bias = _cross_fitted(_examples(shard.sort_by("draw"), featurise), learn)
+        return pa.table({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
+
+    shards = labelled_sample(docs, labels, bound).repartition(shuffle_partitions(spark), "shard")
+    models = shards.groupBy("shard").applyInArrow(fit, "weights binary, bias double").collect()
+    weights = np.zeros(FEATURES, np.float32)
+    for model in models:
+        weights += np.frombuffer(model.weights, np.float32) / len(models)
+    return LinearModel(featurise, weights, float(sum(model.bias / len(models) for model in models)))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """The (text, label) of the labelled documents with the lowest hashes, within ``bound``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """(draw, shard, text, label) of the labelled texts with the lowest hashes, within ``bound``.
 
     ``docs`` has doc_id and text, and ``labels`` doc_id and label. Repeated rows count once. Labels
     other than 0 and 1, documents labelled both ways, and null ids are left out, as is a text that
@@ -125,13 +124,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
         .distinct()
         .orderBy("draw")
         .limit(bound.rows)
-        .toArrow()
     )
-    totals = accumulate(lowest["size"].to_pylist())
-    chosen = lowest.slice(0, len(list(takewhile(lambda total: total <= bound.bytes, totals))))
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen))
-    sample = drawn.join(wanted, "draw").select("draw", "text", "label").distinct()
-    return sample.toArrow().sort_by("draw").select(["text", "label"])
+    total = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("draw"))
+    chosen = checkpoint(lowest.withColumn("total", total).where(F.col("total") <= bound.bytes))
+    shards = (chosen.agg(F.max("total")).first()[0] or 0) // _SHARD_BYTES + 1
+    shard = F.pmod(F.xxhash64("draw"), F.lit(shards)).alias("shard")
+    return drawn.join(F.broadcast(chosen), "draw").select("draw", shard, "text", "label").distinct()
 
 
 def platt_scaling(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
@@ -152,6 +150,24 @@ def platt_scaling(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]
     return float(line[0]), float(line[1])
 
 
+def _cross_fitted(examples: list[Example], learn: Learner) -> tuple[np.ndarray, float]:
+    """The mean of three models, under the sigmoid that best fits each on the fold it left out."""
+    examples.sort(key=lambda example: example.label)
+    truth = np.array([example.label for example in examples], int)
+    negatives, positives = np.bincount(truth, minlength=2)
+    weights, bias = np.zeros(FEATURES, np.float32), 0.0
+    if min(negatives, positives) < _FOLDS:
+        return weights, float(np.log((positives + 1) / (negatives + 1)))
+    margins = np.zeros(len(examples))
+    for fold in range(_FOLDS):
+        learnt, offset = learn([row for n, row in enumerate(examples) if n % _FOLDS != fold])
+        unseen = examples[fold::_FOLDS]
+        margins[fold::_FOLDS] = [learnt[row.features] @ row.values + offset for row in unseen]
+        weights, bias = weights + learnt / _FOLDS, bias + offset / _FOLDS
+    slope, intercept = platt_scaling(margins, truth)
+    return slope * weights, slope * bias + intercept
+
+
 def _examples(sample: pa.Table, featurise: Featuriser) -> list[Example]:
     texts, labels = sample["text"].combine_chunks(), sample["label"].to_pylist()
     examples = []

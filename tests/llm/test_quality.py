@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.llm import corpus, queries
+from hazeline.llm import corpus, linear, queries
 from hazeline.llm.linear import Example, SampleBound, labelled_sample, platt_scaling, sigmoid
 from hazeline.llm.nbsvm import (
     classify,
@@ -111,7 +111,13 @@ def test_the_sample_skips_doubtful_labels_and_keeps_within_its_bounds(table):
     doubtful = [(0, 1), (1, None), (2, 7), (None, 1), (0, 0)]
     labels = table(LABELS, doubtful + 2 * [(n, 1) for n in range(3, 60)])
     bounds = SampleBound(100, 10_000), SampleBound(20, 10_000), SampleBound(100, 95)
-    assert [len(labelled_sample(docs, labels, bound)) for bound in bounds] == [47, 20, 9]
+    assert [labelled_sample(docs, labels, bound).count() for bound in bounds] == [47, 20, 9]
+
+
+def test_a_sample_that_is_dealt_to_several_tasks_gives_one_model(training, monkeypatch):
+    monkeypatch.setattr(linear, "_SHARD_BYTES", 6000)
+    good, bad = fit_nbsvm(*training).probabilities(pa.array([prose(100), junk(101)]))
+    assert good > 0.8 and bad < 0.2
 
 
 def test_log_count_ratios_of_a_worked_example():
