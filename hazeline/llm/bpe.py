@@ -6,7 +6,7 @@ A piece of text is a doubly linked list of symbols, whose merges wait in a prior
 import heapq
 import json
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -24,8 +24,7 @@ from hazeline.sources.files import Files
 
 # Larger slices repeat more of their words, each of which is then looked up only once.
 _SLICE_BYTES = 2 * 2**20
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED = 64
+_CACHED_IDS = 3_000_000
 _DECODED_AT_ONCE = 256
 _MERGED_AWAY = -1
 
@@ -46,7 +45,8 @@ class Codec:
         spellings = {number: token for token, number in (ids | self._cutter.special).items()}
         self._strings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
         self._spells_bytes = settings["decoder"] is not None
-        self._cache = {}
+        self._known = pa.array([], pa.string())
+        self._known_ids = Ragged(np.zeros(0, np.int32), offsets_of([]))
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece, after applying its merges in order of rank, leftmost first.
@@ -87,11 +87,11 @@ class Codec:
             codes, stretches = words(texts)
         else:
             codes, stretches = Ragged(np.arange(len(texts)), np.arange(len(texts) + 1)), texts
-        encoded = self._encode_each(stretches.fill_null("").to_numpy(zero_copy_only=False).tolist())
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
-        starts, lengths = offsets_of(counts)[codes.values], counts[codes.values]
-        return Ragged(ids[spread(starts, lengths)], offsets_of(lengths)[codes.offsets])
+        entries = self._look_up(stretches.cast(pa.string()).fill_null(""))[codes.values]
+        known = self._known_ids
+        lengths = known.lengths[entries]
+        ids = known.values[spread(known.offsets[entries], lengths)]
+        return Ragged(ids, offsets_of(lengths)[codes.offsets])
 
     def decode(self, ids: Ragged) -> pa.Array:
         """Each row's vocabulary strings, concatenated. Ids outside the vocabulary are skipped.
@@ -109,18 +109,32 @@ class Codec:
         decoded = [text.encode("latin-1", "replace").decode(errors="replace") for text in spelt]
         return pa.array(decoded, pa.string())
 
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
-        encoded = list(map(self._cache.get, strings))
-        new = {n: self._cutter.cut(strings[n]) for n, ids in enumerate(encoded) if ids is None}
-        merged = self.merge_all(list(set(chain.from_iterable(new.values())))) | self._special
+    def _look_up(self, strings: pa.Array) -> np.ndarray:
+        """Each string's place among the known ones, to which those that are new are first added."""
         # The words that were met first tend to be the frequent ones, so the latest make room.
-        for _ in range(min(len(self._cache) + len(new) - _CACHED_WORDS, len(self._cache))):
-            self._cache.popitem()
-        for n, pieces in new.items():
-            encoded[n] = b"".join([merged[piece] for piece in pieces])
-            if len(strings[n]) <= _LONGEST_CACHED:
-                self._cache[strings[n]] = encoded[n]
-        return encoded
+        is_full = len(self._known_ids.values) > _CACHED_IDS
+        room = _CACHED_IDS * 3 // 4 if is_full else _CACHED_IDS
+        kept = int(np.searchsorted(self._known_ids.offsets, room, side="right")) - 1
+        known, offsets = self._known[:kept], self._known_ids.offsets[: kept + 1]
+
+        wanted_as = pc.index_in(known, strings).fill_null(-1).to_numpy()
+        places = np.full(len(strings), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = strings.filter(places < 0)
+        places[places < 0] = kept + np.arange(len(new))
+
+        added = self._encode_each(new.to_numpy(zero_copy_only=False))
+        values = np.concatenate([self._known_ids.values[: offsets[-1]], added.values])
+        self._known_ids = Ragged(values, np.append(offsets, offsets[-1] + added.offsets[1:]))
+        self._known = pa.concat_arrays([known, new])
+        return places
+
+    def _encode_each(self, strings: Iterable[str]) -> Ragged:
+        cut = list(map(self._cutter.cut, strings))
+        merged = self.merge_all(list(set(chain.from_iterable(cut)))) | self._special
+        encoded = [b"".join([merged[piece] for piece in pieces]) for pieces in cut]
+        ids = np.frombuffer(b"".join(encoded), np.int32)
+        return Ragged(ids, offsets_of(list(map(len, encoded))) // ids.itemsize)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, decode_again: bool = False) -> DataFrame:

@@ -53,7 +53,7 @@ def test_long_words_and_tied_merges(agrees):
 
 
 def test_a_full_cache_changes_nothing(agrees, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_WORDS", 3)
+    monkeypatch.setattr(bpe, "_CACHED_IDS", 4)
     for _ in range(2):
         agrees(["one two three four five", "six one"])
 
