@@ -239,14 +239,12 @@ def _decode(responses: DataFrame) -> DataFrame:
 def _is_one_value(body: Column) -> Column:
     """Whether nothing trails the first JSON value, after which Spark's parsers stop reading.
 
-    Within an array, trailing text is an error or adds to the length. Text that closes the array
-    by itself gives the same length whatever follows, so two different endings are tried.
+    The body is put in an array before its own hash, which no text can contain. Anything that trails
+    is then an error, or takes the second place.
     """
-
-    def length_with(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), body, F.lit(ending)))
-
-    return length_with("]").eqNullSafe(1) & length_with(",0]").eqNullSafe(2)
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
+    return F.coalesce(F.get_json_object(sealed, "$[1]") == seal, F.lit(False))
 
 
 def _entries(components: Column) -> Column:
