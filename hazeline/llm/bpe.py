@@ -7,8 +7,9 @@ import heapq
 import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _CACHED_IDS = 3_000_000
 _DECODED_AT_ONCE = 256
 _MERGED_AWAY = -1
 
+_IDLE_SECONDS = 10
+_IDLE_CODECS = {}
+
 
 class Codec:
     """Encodes and decodes batches of texts with one vocabulary."""
@@ -192,16 +196,26 @@ def _map_with_codec(
     _check_supported(json.loads(definition))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(pa.record_batch, convert(_codec(codec_type, definition), batch))
+        with _borrowed_codec(codec_type, definition) as codec:
+            for batch in batches:
+                yield from map(pa.record_batch, convert(codec, batch))
 
     return rows.mapInArrow(run, f"doc_id {rows.dtypes[0][1]}, {schema}")
 
 
-@lru_cache(maxsize=1)
-def _codec(codec_type: type[Codec], definition: str) -> Codec:
-    """One codec per Python worker, so that its cache of words outlives a task."""
-    return codec_type(definition)
+@contextmanager
+def _borrowed_codec(codec_type: type[Codec], definition: str) -> Iterator[Codec]:
+    """A codec whose known words serve the worker's next task too, but do not burden later jobs."""
+    key = codec_type, definition
+    codec, expiry = _IDLE_CODECS.pop(key, (None, None))
+    if expiry:
+        expiry.cancel()
+    yield (codec := codec or codec_type(definition))
+    expiry = Timer(_IDLE_SECONDS, _IDLE_CODECS.clear)
+    expiry.daemon = True
+    _IDLE_CODECS[key] = codec, expiry
+    expiry.start()
+    pa.default_memory_pool().release_unused()
 
 
 def _packed(ids: list[int]) -> bytes:
