@@ -49,6 +49,14 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().fill_null(null).to_numpy(), offsets_of(lengths))
 
+    @classmethod
+    def from_bytes(cls, packed: pa.ChunkedArray, dtype: type) -> "Ragged":
+        """The rows that ``to_bytes`` has packed."""
+        rows = packed.cast(pa.binary()).combine_chunks()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), b"")
+        values = np.frombuffer(joined[0].as_py(), dtype)
+        return cls(values, offsets_of(pc.binary_length(rows).to_numpy()) // values.itemsize)
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""
@@ -112,6 +120,12 @@ class Ragged:
         """The rows as an Arrow array of lists."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
 
+    def to_bytes(self) -> pa.Array:
+        """Each row as one binary value, which Spark shuffles more cheaply than an array."""
+        offsets = (self.offsets * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
 
 def coded(parts: pa.ListArray) -> tuple[Ragged, pa.Array]:
     """Lists of strings as places in a dictionary of the distinct strings, and that dictionary."""

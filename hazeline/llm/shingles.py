@@ -6,7 +6,6 @@ shingle is in the whole corpus. Those messages are packed arrays, of about four
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -129,31 +128,30 @@ def _counts_by_owner(block: pa.Table, width: int, owners: int) -> pa.Table:
     hashes, counts = np.unique(_unpacked_shingles(block, width).values, return_counts=True)
     owner_of = (hashes >> _HALF_BITS) * np.uint64(owners) >> _HALF_BITS
     asked, lengths = np.unique(owner_of, return_counts=True)
-    packed = partial(_as_bytes, offsets_of(lengths))
+    offsets = offsets_of(lengths)
     return pa.table(
         {
             "owner": asked.astype(np.int32),
             "block": pa.repeat(block["block"][0], len(asked)),
-            "remainders": packed(hashes.astype(np.uint32)),
-            "counts": packed((counts - 1).astype(np.uint32)),
+            "remainders": Ragged(hashes.astype(np.uint32), offsets).to_bytes(),
+            "counts": Ragged((counts - 1).astype(np.uint32), offsets).to_bytes(),
         }
     )
 
 
 def _frequency_levels(questions: pa.Table) -> pa.Table:
     """Answer with twice the binary logarithm of each frequency, rounded up: 0 for a unique one."""
-    asked = questions["remainders"].to_pylist()
-    _, shingle = np.unique(np.frombuffer(b"".join(asked), np.uint32), return_inverse=True)
-    counts = np.frombuffer(b"".join(questions["counts"].to_pylist()), np.uint32) + 1
+    asked = Ragged.from_bytes(questions["remainders"], np.uint32)
+    _, shingle = np.unique(asked.values, return_inverse=True)
+    counts = Ragged.from_bytes(questions["counts"], np.uint32).values + 1
     levels = np.ceil(2 * np.log2(np.bincount(shingle, counts))).astype(np.uint8)
-    offsets = offsets_of([len(question) // 4 for question in asked])
-    answers = _as_bytes(offsets, levels[shingle])
+    answers = asked.with_values(levels[shingle]).to_bytes()
     return pa.table({"owner": questions["owner"], "asker": questions["block"], "levels": answers})
 
 
 def _ordered_sets(block: pa.Table, answers: pa.Table, width: int, min_percent: int) -> pa.Table:
     sets = _unpacked_shingles(block, width)
-    told = np.frombuffer(b"".join(answers.sort_by("owner")["levels"].to_pylist()), np.uint8)
+    told = Ragged.from_bytes(answers.sort_by("owner")["levels"], np.uint8).values
     levels = sets.with_values(told[np.unique(sets.values, return_inverse=True)[1]])
     sizes = sets.lengths
     shared, levels = sets.where(levels.values > 0), levels.where(levels.values > 0)
@@ -180,7 +178,3 @@ def _ordered_sets(block: pa.Table, answers: pa.Table, width: int, min_percent: i
             "member": pa.array(members, pa.binary()),
         }
     )
-
-
-def _as_bytes(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in Ragged(values, offsets).rows()], pa.binary())
