@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
