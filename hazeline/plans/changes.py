@@ -13,7 +13,7 @@ from hazeline.operators import alerting, changes, readings, validation
 from hazeline.operators.joins import stack
 from hazeline.plans.context import EXPORTED_AT, history_for
 from hazeline.session import checkpoint
-from hazeline.sources.merging import appended, merged, not_yet_stored
+from hazeline.sources.merging import appended, merged, not_yet_stored, upserted
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY, columns_of
 from hazeline.sources.store import Output, Store, open_store, open_tables
 
@@ -192,7 +192,7 @@ def _apply_corrections(store: Store) -> tuple[DataFrame, DataFrame]:
     raised = raised.withColumn("alert_id", stable_id("correction", "first_seq", "user_id"))
     alerts = checkpoint(not_yet_stored(store, "alerts", checkpoint(raised)))
     store.publish(
-        merged(store, "readings", written),
+        upserted(store, "readings", written),
         merged(store, "rejected_corrections", submitted.dropna(subset="reason").distinct()),
         appended(store, "alerts", alerts),
     )

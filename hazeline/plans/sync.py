@@ -10,7 +10,7 @@ from hazeline.operators.joins import fits_broadcast
 from hazeline.plans.context import history_for, only
 from hazeline.session import checkpoint, unique_name
 from hazeline.sources.exports import write_files
-from hazeline.sources.merging import appended, merged
+from hazeline.sources.merging import appended, merged, upserted
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
 from hazeline.sources.store import Output, Store, open_store, open_tables
 
@@ -33,7 +33,7 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
     stored, ledger = history_for(store, incoming, "readings", "sync_ledger")
     written = readings.upserts(stored, payloads.not_yet_written(incoming, ledger))
     outputs = [
-        merged(store, "readings", written),
+        upserted(store, "readings", written),
         merged(store, "sync_rejects", rejects),
         appended(store, "sync_ledger", written),
         appended(store, "loaded_responses", responses.select("fetch_seq")),

@@ -34,6 +34,16 @@ def merged(
     return Output(table, stack([stored, *added]), parts)
 
 
+def upserted(store: Store, table: str, written: DataFrame) -> Output:
+    """Like ``merged``, for rows whose ``action`` says whether they are 'updated' or 'inserted'.
+
+    Only parts with an updated row are rewritten. The others get their new rows appended.
+    """
+    is_new = F.col("action") == "inserted"
+    updated = merged(store, table, written.where(~is_new))
+    return updated._replace(rows=stack([updated.rows, as_declared(table, written.where(is_new))]))
+
+
 def overlaid(store: Store, table: str, upserts: DataFrame) -> Output:
     """Like ``merged``, for a table without parts, but ``upserts`` are read exactly once."""
     both = stack([as_declared(table, upserts).withColumn("_is_new", F.lit(True)), store[table]])

@@ -1,6 +1,7 @@
 """The store: plain Parquet tables, published all at once, by one job at a time."""
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Barrier
@@ -11,9 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hazeline import session
+from hazeline.operators.readings import upserts
 from hazeline.plans.loading import rewrite_table
 from hazeline.sources import parts
-from hazeline.sources.merging import appended, merged
+from hazeline.sources.merging import appended, merged, upserted
 from hazeline.sources.store import STORE_DIR_SETTING, Output, open_store, open_tables
 from tests.builders import at, bag, by_key, follows, reading, table, user
 
@@ -106,6 +108,25 @@ def test_reads_and_merges_touch_only_the_days_concerned(spark, exports, store_di
     assert before - set(store["readings"].inputFiles()) == set(lately.inputFiles())
 
 
+def test_an_upsert_appends_to_the_days_in_which_it_updates_nothing(spark, exports, store_dir):
+    history = [reading("old", 1, at(-72)), reading("new", 2, at(-1))]
+    store = open_store(spark, exports(readings=history), store_dir)
+    store.save("readings", store["readings"])
+
+    def files_replaced_by(*incoming):
+        before = set(store["readings"].inputFiles())
+        written = upserts(store["readings"], table(spark, "readings", incoming))
+        store.publish(upserted(store, "readings", written))
+        return before - set(store["readings"].inputFiles())
+
+    last_day = set(store.read("readings", [at(-1).date()]).inputFiles())
+    assert not files_replaced_by(reading("late", 3, at(-71)))
+    assert files_replaced_by(reading("later", 4, at(-70)), reading("again", 9, at(-1))) == last_day
+    assert bag(store["readings"], "reading_id", "reading_value") == Counter(
+        [("old", 1), ("late", 3), ("later", 4), ("new", 9)]
+    )
+
+
 def test_a_merge_rewrites_one_users_bucket_and_a_rewrite_gathers_appends(spark, exports, store_dir):
     pairs = [follows(f"user{n}", "north") for n in range(200)]
     store = open_store(spark, exports(subscriptions=pairs), store_dir)
