@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import broadcast_if_small, stack
 from hazeline.operators.ranking import first_per_key
-from hazeline.sources.parts import parts_of
 from hazeline.sources.schemas import EXPORTED_TABLES, TABLES, as_declared
 from hazeline.sources.store import Output, Store
 
@@ -27,7 +26,7 @@ def merged(
     added = [] if upserts is None else [as_declared(table, upserts)]
     edits = stack(added if deletes is None else [*added, as_declared(table, deletes)])
     is_written = table in store.written_tables()
-    parts = parts_of(table, edits) if is_written else None
+    parts = store.parts_of(table, edits) if is_written else None
     stored = store.read_parts(table, parts)
     if is_written or table in EXPORTED_TABLES:
         stored = _without_keys(table, stored, broadcast_if_small(edits.select(_key(table))))
@@ -52,7 +51,7 @@ def overlaid(store: Store, table: str, upserts: DataFrame) -> Output:
 
 def not_yet_stored(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Those of the materialised ``rows`` whose key the table lacks, so that a rerun adds none."""
-    return _without_keys(table, rows, store.read_parts(table, parts_of(table, rows)))
+    return _without_keys(table, rows, store.read_parts(table, store.parts_of(table, rows)))
 
 
 def _key(table: str) -> list[str]:

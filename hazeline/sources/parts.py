@@ -19,19 +19,19 @@ MAX_DAYS = 4096
 MAX_RANGES = 32
 
 
-def part_of(table: str) -> Column | None:
+def part_of(table: str, user_buckets: int) -> Column | None:
     """The name of the part that a row of ``table`` lies in, if the table is laid out in parts."""
     layout = TABLES.get(table)
     if layout and layout.time_column:
         return F.coalesce(F.col(layout.time_column).cast("date").cast("string"), F.lit(NO_DAY))
     if layout and layout.by_user:
-        return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("string")
+        return F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).cast("string")
     return None
 
 
-def parts_of(table: str, rows: DataFrame) -> list[str] | None:
+def parts_of(table: str, rows: DataFrame, user_buckets: int) -> list[str] | None:
     """The parts of ``table`` that ``rows`` belong in, or None for the whole table."""
-    part = part_of(table)
+    part = part_of(table, user_buckets)
     return None if part is None else _few_distinct(rows, part)
 
 

@@ -23,12 +23,13 @@ from hazeline.functions.times import as_utc, instant
 from hazeline.session import new_shared_folder, run_together, unique_name
 from hazeline.sources.exports import read_export
 from hazeline.sources.files import Files
-from hazeline.sources.parts import NO_DAY, WHOLE, on_days, part_of
+from hazeline.sources.parts import NO_DAY, USER_BUCKETS, WHOLE, on_days, part_of, parts_of
 from hazeline.sources.schemas import EXPORTED_TABLES, INPUT_TABLES, TABLES, as_declared
 
 log = logging.getLogger(__name__)
 
 STORE_DIR_SETTING = "spark.hazeline.store.dir"
+USER_BUCKETS_SETTING = "spark.hazeline.store.userBuckets"
 
 
 class Output(NamedTuple):
@@ -65,6 +66,16 @@ class Store:
         """A name that changes whenever the store is set up anew. Streams keep their state by it."""
         return self._marker.get("generation", "first")
 
+    @property
+    def user_buckets(self) -> int:
+        """How many buckets the tables laid out by user have. The store's first run fixes it."""
+        if self.version:
+            return self._marker.get("user_buckets", USER_BUCKETS)
+        buckets = int(self.spark.conf.get(USER_BUCKETS_SETTING, str(USER_BUCKETS)))
+        if buckets < 1:
+            raise ValueError(f"{USER_BUCKETS_SETTING} must be at least 1")
+        return buckets
+
     def written_tables(self) -> list[str]:
         """The names of the tables that jobs have written."""
         return sorted(self._marker.get("tables", {}))
@@ -75,6 +86,10 @@ class Store:
         wanted = listed if parts is None else parts
         return [path for part in wanted for path in listed.get(part, [])]
 
+    def parts_of(self, table: str, rows: DataFrame) -> list[str] | None:
+        """The parts of a table that ``rows`` belong in, or None for the whole table."""
+        return parts_of(table, rows, self.user_buckets)
+
     def read_parts(self, table: str, parts: Collection[str] | None) -> DataFrame:
         """The rows in the named parts of a table. An export has no parts, and is read whole."""
         if table in self.written_tables():
@@ -135,6 +150,7 @@ class Store:
                 "run": run,
                 "exports": self.exports,
                 "generation": run if anew else self.generation,
+                "user_buckets": self.user_buckets,
                 "batches": batches | dict([batch] if batch else []),
                 "tables": tables | {output.table: new for output, new in zip(outputs, written)},
             }
@@ -157,7 +173,7 @@ class Store:
     def _write(self, output: Output, run: str) -> dict:
         table, rows = output.table, as_declared(output.table, output.rows)
         folder = f"{self.root}/tables/{table}/{run}"
-        if (part := part_of(table)) is None:
+        if (part := part_of(table, self.user_buckets)) is None:
             rows.write.parquet(folder)
             new = {WHOLE: folder}
         else:

@@ -13,7 +13,6 @@ from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
 from hazeline.sources.merging import appended, merged, not_yet_stored
-from hazeline.sources.parts import parts_of
 from hazeline.sources.schemas import NATURAL_KEY
 from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -123,7 +122,7 @@ def _new_alerts(store: Store, readings: DataFrame) -> tuple[DataFrame, list[Outp
 
 def _feeds_of(store: Store, table: str, users: DataFrame) -> DataFrame:
     """The stored feeds of some users, read from their buckets only."""
-    buckets = store.read_parts(table, parts_of(table, users))
+    buckets = store.read_parts(table, store.parts_of(table, users))
     return narrow_to(users.select("user_id"), buckets)[0]
 
 

@@ -9,14 +9,13 @@ from hazeline.plans.accounts import next_subscriptions
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
 from hazeline.sources.merging import appended
-from hazeline.sources.parts import parts_of
 from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
 def apply_requests(store: Store, requests: DataFrame) -> list[Output]:
     """Apply a batch of requests, and log how many subscribers each location gained and lost."""
-    buckets = parts_of("subscriptions", requests.dropna(subset="user_id"))
+    buckets = store.parts_of("subscriptions", requests.dropna(subset="user_id"))
     tables = [store.read_parts(name, buckets) for name in ("subscriptions", "app_users")]
     concerned = narrow_to(requests.select("user_id"), *tables)
     effects = checkpoint(subscriptions.request_effects(requests, *concerned, store["locations"]))

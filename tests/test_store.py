@@ -16,7 +16,13 @@ from hazeline.operators.readings import upserts
 from hazeline.plans.loading import rewrite_table
 from hazeline.sources import parts
 from hazeline.sources.merging import appended, merged, upserted
-from hazeline.sources.store import STORE_DIR_SETTING, Output, open_store, open_tables
+from hazeline.sources.store import (
+    STORE_DIR_SETTING,
+    USER_BUCKETS_SETTING,
+    Output,
+    open_store,
+    open_tables,
+)
 from tests.builders import at, bag, by_key, follows, reading, table, user
 
 
@@ -140,6 +146,22 @@ def test_a_merge_rewrites_one_users_bucket_and_a_rewrite_gathers_appends(spark,
     assert bag(rewritten) == bag(table(spark, "subscriptions", pairs))
 
 
+def test_a_store_keeps_the_buckets_of_its_first_run(spark, exports, store_dir, settings):
+    pairs = [follows(f"user{n}", "north") for n in range(200)]
+    store = open_store(spark, exports(subscriptions=pairs), store_dir)
+    settings({USER_BUCKETS_SETTING: "0"})
+    with pytest.raises(ValueError, match="at least 1"):
+        store.save("subscriptions", store["subscriptions"])
+    settings({USER_BUCKETS_SETTING: "5"})
+    assert len(store.save("subscriptions", store["subscriptions"]).inputFiles()) == 5
+
+    settings({USER_BUCKETS_SETTING: "23"})
+    later = open_store(spark, store_dir)
+    later.publish(merged(later, "subscriptions", deletes=table(spark, "subscriptions", pairs[:3])))
+    assert len(later["subscriptions"].inputFiles()) == 5
+    assert bag(later["subscriptions"]) == bag(table(spark, "subscriptions", pairs[3:]))
+
+
 def test_a_setting_names_the_default_store(spark, exports, store_dir, settings):
     settings({STORE_DIR_SETTING: store_dir})
     assert open_store(spark, exports()).root.endswith(store_dir)
