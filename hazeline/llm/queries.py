@@ -16,9 +16,7 @@ from hazeline.llm.page_diff import extract_main_text
 from hazeline.llm.quality_rules import assess_quality
 from hazeline.llm.secret_ledger import BASE_RULES, find_secrets
 from hazeline.llm.sharding import assign_shards, number_slots
-from hazeline.llm.url_filter import SiteRule, judge_urls, mine_rules, url_tokens
-from hazeline.llm.urls import path_of
-from hazeline.operators.joins import join_summary, stack
+from hazeline.llm.url_filter import SiteRule, judge_urls, mine_rules
 from hazeline.session import new_shared_folder
 
 ROW_OVERHEAD_BYTES = 16
@@ -30,9 +28,6 @@ SITE_RULES = (
     SiteRule("allow", "org", "/fr/"),
 )
 
-# Words in a host's name that label its URLs as unwanted when rules are mined.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
-
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Each document's shard and slot, and the shard it would have with one shard more."""
@@ -70,27 +65,13 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by the site rules or else by mined rules."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    rules = mine_rules(labelled_urls(pages, read_table(spark, data_dir, "labels")))
-    return judge_urls(pages, rules, SITE_RULES).drop("url")
-
-
-def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """(url, blocked) for the pages of which something is known.
+def judge_pages(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Whether each (page_id, url) is allowed or blocked.
 
-    A page whose path ends in the id of a labelled document is blocked if that document is toxic or
-    of low quality. A page is also blocked if its host has one of ``UNWANTED_HOST_WORDS``.
+    The site rules decide, or else rules mined from the (url, blocked) of ``labelled_urls``.
     """
-    url = F.col("url")
-    unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    verdicts = labels.groupBy("doc_id").agg(F.bool_or(unwanted).alias("blocked"))
-    doc_id = F.regexp_extract(path_of(url), r"/([0-9]+)[^/0-9]*/?$", 1).try_cast("bigint")
-    by_document = join_summary(pages.select("url", doc_id.alias("doc_id")), verdicts, "doc_id")
-    words = F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
-    by_host = pages.where(F.arrays_overlap(url_tokens(url), words))
-    return stack([by_document.drop("doc_id"), by_host.select("url", F.lit(True).alias("blocked"))])
+    rules = mine_rules(labelled_urls)
+    return judge_urls(pages.select("page_id", "url"), rules, SITE_RULES).drop("url")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

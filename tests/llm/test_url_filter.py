@@ -1,13 +1,12 @@
 """Mining URL rules, against counting every combination, and judging URLs by them."""
 
 import random
-import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from hazeline.llm.queries import SITE_RULES, url_verdicts
+from hazeline.llm.queries import SITE_RULES, judge_pages
 from hazeline.llm.url_filter import judge_urls, mine_rules
 
 LABELLED = "url string, blocked boolean"
@@ -92,8 +91,12 @@ def test_without_labels_only_site_rules_block(table):
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
-def test_the_job_blocks_unwanted_hosts_and_few_others(spark, sample_data):
-    verdicts = url_verdicts(spark, str(sample_data / "sf0.1")).where("rule IS NULL").collect()
-    unwanted = [bool(re.search("casino|bets|pills|spam|ads-|adult", row.host)) for row in verdicts]
-    wrong = [row for row, bad in zip(verdicts, unwanted) if (row.verdict == "block") != bad]
-    assert any(unwanted) and len(wrong) <= 0.01 * len(verdicts)
+def test_the_job_judges_unseen_pages_by_what_it_learns_from_the_labels(table, labels):
+    urls = ["http://spam.com/new", "http://news.com/new", "http://news.net/", None]
+    pages = table("page_id bigint, url string", enumerate(urls))
+    assert sorted(judge_pages(pages, table(LABELLED, labels)).drop("confidence").collect()) == [
+        (0, "spam.com", "/new", None, "block", "host:spam"),
+        (1, "news.com", "/new", None, "allow", None),
+        (2, "news.net", "/", "net/", "block", None),
+        (3, "", "", None, "allow", None),
+    ]
