@@ -36,9 +36,11 @@ def merged(
 def upserted(store: Store, table: str, written: DataFrame) -> Output:
     """Like ``merged``, for rows whose ``action`` says whether they are 'updated' or 'inserted'.
 
-    Only parts with an updated row are rewritten. The others get their new rows appended.
+    Only parts with an updated row are rewritten. The others get their new rows appended. A row
+    whose key holds a null is 'inserted' on every run, so it is merged, to replace its earlier copy.
     """
-    is_new = F.col("action") == "inserted"
+    has_whole_key = F.expr(" and ".join(f"{name} is not null" for name in _key(table)))
+    is_new = (F.col("action") == "inserted") & has_whole_key
     updated = merged(store, table, written.where(~is_new))
     return updated._replace(rows=stack([updated.rows, as_declared(table, written.where(is_new))]))
 

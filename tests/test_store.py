@@ -133,6 +133,14 @@ def test_an_upsert_appends_to_the_days_in_which_it_updates_nothing(spark, export
     )
 
 
+def test_an_upsert_run_twice_keeps_one_copy_of_a_row_without_a_whole_key(spark, exports, store_dir):
+    rows = [reading("untimed", 1, None), reading("unplaced", 2, place=None), reading("whole", 3)]
+    store, incoming = open_store(spark, exports(), store_dir), table(spark, "readings", rows)
+    for _ in range(2):
+        store.publish(upserted(store, "readings", upserts(store["readings"], incoming)))
+        assert bag(store["readings"]) == bag(incoming)
+
+
 def test_a_merge_rewrites_one_users_bucket_and_a_rewrite_gathers_appends(spark, exports, store_dir):
     pairs = [follows(f"user{n}", "north") for n in range(200)]
     store = open_store(spark, exports(subscriptions=pairs), store_dir)
