@@ -4,19 +4,20 @@ Pages of one host with neighbouring paths are built from one template. Their lin
 longest common subsequence, and the lines they share are deleted. Furniture that changes from page
 to page, such as adverts and comments, cannot be found that way and is deleted by its markup.
 
-All pages are sorted by host and path, and cut into equal slices whatever the hosts' sizes. Each is
-parsed once and shuffled once. The pages at a slice's ends also send their lines' hashes next door,
-so no result depends on where the cuts fall.
+Each page is parsed once. Partners are found on line hashes alone, for one of each host's pages with
+the same content, and joined back to all. These pages are sorted by host and path, and cut into
+equal slices whatever the hosts' sizes. Those at a slice's ends are also sent next door, so no
+result depends on where the cuts fall.
 """
 
 from bisect import bisect_right
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import chain, groupby, islice
 from operator import attrgetter
 from os.path import commonprefix
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,69 +25,75 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazeline.llm.batches import offsets_of
 from hazeline.llm.frames import text_or_empty
 from hazeline.llm.html_lines import Role, page_lines
+from hazeline.llm.page_template import repeated_paragraphs
 from hazeline.llm.urls import host_of, path_of
-from hazeline.session import expose_package, shuffle_partitions
+from hazeline.operators.joins import broadcast_if_small
+from hazeline.session import checkpoint, expose_package, shuffle_partitions
 
-# A page's partner is the nearest of this many pages on either side that is not a copy of it.
+# A partner is looked for among this many distinct pages on either side.
 _REACH = 3
-_SITE_WIDE_WITNESSES = 4
 _SAMPLED_PER_SLICE = 32
 _ROWS_AT_ONCE = 256
 
+_LINES = "hashes array<bigint>, roles array<tinyint>, sizes array<int>"
+_PARTNER = "struct<url: string, hashes: array<bigint>>"
+_PAIRED = f"content binary, template array<bigint>, partner {_PARTNER}"
+
 
 class _Page(NamedTuple):
-    """A parsed page. One that is only sent as a neighbour has no ``roles`` or ``packed`` text."""
+    """A page that stands for all its copies. It is not ``at_home`` in the slices next door."""
 
     slice: int
+    at_home: bool
     key: str
-    host: str
-    page_id: Any
-    url: str | None
-    hashes: bytes
-    roles: bytes | None
-    packed: bytes | None
+    content: bytes
+    url: str
+    hashes: list[int]
+    roles: list[int]
+    sizes: list[int]
+    template: list[int] | None
+    core: int | None
+
+    @property
+    def host(self) -> str:
+        return self.key.partition("\0")[0]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars, partner_url, n_shared_lines) for each (page_id, url, html).
 
     ``text`` joins the lines that stay by blank lines. A paragraph of a marked article may match its
-    partner's by chance, so it goes only if all nearby pages, at least four, have it too.
+    partner's by chance, so it goes only if a count over the whole host shows it to be template.
 
-    A page has no partner if it has no host, as with a null URL, if it is alone on its host, or if
-    all pages near it are copies of it, repeated rows included. Its markup then decides alone. Of
-    two equally near paths the closer in sort order wins, then the earlier. Null HTML gives an
-    empty text. Each row gives one row, and other columns are ignored.
+    Pages of a host that differ only in marked furniture are copies, and all get the partner of the
+    first by path. A page has no partner if it has no host, as with a null URL, or if all the
+    pages near it hold its text too. Its markup and that count then decide alone. Of two equally
+    near paths the closer in sort order wins, then the earlier. Null HTML gives an empty text. Each
+    row gives one row, and other columns are ignored.
     """
-    spark = pages.sparkSession
-    expose_package(spark)
-    url, html = F.col("url").cast("string"), text_or_empty("html")
-    content = F.hex(F.xxhash64(url, html, "page_id"))
-    key = F.concat_ws("\0", host_of(url), path_of(url), content)
-    keyed = pages.select(key, host_of(url), "page_id", url, html)
-    keyed = keyed.toDF("key", "host", "page_id", "url", "html")
-    slices = shuffle_partitions(spark)
-    sample = keyed.select("key").orderBy(F.xxhash64("key")).limit(slices * _SAMPLED_PER_SLICE)
-    sampled = sorted({row.key for row in sample.collect()})
-    step = max(-(-len(sampled) // slices), _REACH)
-    identity = f"page_id {keyed.dtypes[2][1]}, url string"
-    return (
-        keyed.mapInArrow(
-            partial(_parse, sampled[step::step]),
-            f"slice int, key string, host string, {identity}, "
-            "hashes binary, roles binary, packed binary",
-        )
-        .repartitionById(slices, "slice")
-        .sortWithinPartitions("slice", "key")
-        .mapInArrow(
-            _difference,
-            f"{identity}, text string, n_chars bigint, partner_url string, n_shared_lines int",
-        )
+    expose_package(pages.sparkSession)
+    url = F.col("url").cast("string")
+    given = pages.select("page_id", url, host_of(url), text_or_empty("html"))
+    given = given.toDF("page_id", "url", "host", "html")
+    identity = f"page_id {given.dtypes[0][1]}, url string"
+    fields = f"{identity}, content binary, {_LINES}, packed binary"
+    parsed = checkpoint(_map_rows(given, _parse, fields))
+    distinct = _one_per_content(parsed)
+    counted = distinct.join(broadcast_if_small(repeated_paragraphs(distinct)), "content", "left")
+    paired = checkpoint(_map_rows(_in_slices(counted, _cuts(distinct)), _pair, _PAIRED))
+    joined = (
+        parsed.select("content", "page_id", "url", "roles", "packed")
+        .join(broadcast_if_small(paired["content", "template", "partner"]), "content", "left")
+        .withColumn("host", host_of(url))
     )
+    results = f"{identity}, text string, n_chars bigint, partner_url string, n_shared_lines int"
+    return _map_rows(joined.drop("content"), _difference, results)
 
 
 def common_subsequence(lines: Sequence[int], others: Sequence[int]) -> list[int]:
@@ -129,53 +136,95 @@ def _match_lengths(lines: list[int], others: list[int]) -> np.ndarray:
     return offsets_of(np.unpackbits(steps, count=len(others), bitorder="little"))
 
 
-def _parse(cuts: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        *addresses, markup = batch.columns
+        for page_id, url, host, html in zip(*(column.to_pylist() for column in addresses), markup):
+            lines = page_lines(html.as_py())
+            texts, roles = [text for text, _ in lines], [int(role) for _, role in lines]
+            kept = (f"{role:d}{text}" for text, role in lines if role != Role.FURNITURE)
+            content = xxhash.xxh3_128_digest("/".join([host, "\n".join(kept)]).encode())
+            sizes, packed = list(map(len, texts)), compress("\n".join(texts).encode())
+            yield page_id, url, content, _line_hashes(host, texts), roles, sizes, packed
+
+
+def _one_per_content(parsed: DataFrame) -> DataFrame:
+    """Of each host's pages with the same content, the first by path, with its sort ``key``."""
+    url = F.col("url")
+    page = F.struct(path_of(url).alias("path"), "url", "hashes", "roles", "sizes")
+    firsts = parsed.where(host_of(url) != "").groupBy("content").agg(F.min(page).alias("page"))
+    return (
+        checkpoint(firsts.select("content", "page.*"))
+        .withColumn("host", host_of(url))
+        .withColumn("key", F.concat_ws("\0", "host", "path", F.hex(F.xxhash64("content"))))
+    )
 
-    def parsed(key: str, host: str, page_id: Any, url: str | None, html: pa.Scalar) -> _Page:
-        lines = page_lines(html.as_py())
-        hashes = b"".join(xxhash.xxh3_64_digest(text.encode()) for text, _ in lines)
-        roles = bytes(role for _, role in lines)
-        packed = compress("\n".join(t for t, role in lines if role != Role.FURNITURE).encode())
-        return _Page(bisect_right(cuts, key), key, host, page_id, url, hashes, roles, packed)
-
-    def with_ends_sent_next_door(pages: Iterable[_Page]) -> Iterator[_Page]:
-        for number, own in groupby(sorted(pages, key=attrgetter("key")), attrgetter("slice")):
-            yield from (own := list(own))
-            for target, ends in (number - 1, own[:_REACH]), (number + 1, own[-_REACH:]):
-                if 0 <= target <= len(cuts):
-                    yield from (end._replace(slice=target, roles=None, packed=None) for end in ends)
 
-    for batch in batches:
-        *addresses, html = batch.columns
-        pages = map(parsed, *(column.to_pylist() for column in addresses), html)
-        types = [pa.int32(), *(column.type for column in addresses), *[pa.binary()] * 3]
-        yield from _batched(with_ends_sent_next_door(pages), dict(zip(_Page._fields, types)))
-
-
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if (first := next(batches, None)) is None:
-        return
-    pages = (_Page(**row) for batch in chain([first], batches) for row in batch.to_pylist())
-    results = (
-        _main_text(page, neighbours)
-        for _, in_slice in groupby(pages, attrgetter("slice"))
-        for page, neighbours in _with_neighbours(in_slice)
+def _cuts(pages: DataFrame) -> list[str]:
+    """The keys at which slices start, such that each inner slice has at least ``_REACH`` pages."""
+    slices = shuffle_partitions(pages.sparkSession)
+    sample = pages.select("key").orderBy(F.xxhash64("key")).limit(slices * _SAMPLED_PER_SLICE)
+    sampled = sorted({row.key for row in sample.collect()})
+    step = max(-(-len(sampled) // slices), _REACH)
+    return sampled[step::step]
+
+
+def _in_slices(pages: DataFrame, cuts: list[str]) -> DataFrame:
+    pages = pages.select(*_Page._fields[2:])
+    fields = ", ".join(["slice int", "at_home boolean", *map(" ".join, pages.dtypes)])
+    return (
+        pages.mapInArrow(partial(_with_ends_sent_next_door, cuts), fields)
+        .repartitionById(len(cuts) + 1, "slice")
+        .sortWithinPartitions("slice", "key")
     )
-    types = {"page_id": first["page_id"].type, "url": pa.string(), "text": pa.string()}
-    types |= {"n_chars": pa.int64(), "partner_url": pa.string(), "n_shared_lines": pa.int32()}
-    yield from _batched(results, types)
 
 
-def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page of a sorted slice with the nearest pages of its host that are within reach."""
-    outwards = [_REACH + side * away for away in range(1, _REACH + 1) for side in (-1, 1)]
+def _with_ends_sent_next_door(
+    cuts: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        ordered, sent = sorted(zip(batch["key"].to_pylist(), range(len(batch)))), []
+        for number, own in groupby(ordered, lambda entry: bisect_right(cuts, entry[0])):
+            rows = [row for _, row in own]
+            sent += [(number, True, row) for row in rows]
+            for target, ends in (number - 1, rows[:_REACH]), (number + 1, rows[-_REACH:]):
+                if 0 <= target <= len(cuts):
+                    sent += [(target, False, row) for row in ends]
+        targets, at_home, rows = map(pa.array, zip(*sent))
+        columns = [targets.cast(pa.int32()), at_home, *batch.take(rows).columns]
+        yield pa.record_batch(columns, list(_Page._fields))
+
+
+def _pair(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    pages = (_Page(**row) for row in _rows(batches))
+    for _, of_host in groupby(pages, attrgetter("slice", "host")):
+        for page, before, after in _with_neighbours(of_host):
+            near = [other for pair in zip(before, after) for other in pair if other]
+            partner = _within_reach(page, near)
+            yield page.content, page.template, partner and (partner.url, partner.hashes)
+
+
+def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list, list]]:
+    """Each sorted page with those within reach before and after it, outwards, padded with None."""
     window = deque([None] * 2 * _REACH, maxlen=2 * _REACH + 1)
     for arrival in chain(pages, [None] * _REACH):
         window.append(arrival)
-        if (page := window[_REACH]) and page.packed is not None:
-            near = [window[place] for place in outwards if window[place]]
-            yield page, _nearest(page, [p for p in near if page.host and p.host == page.host])
+        if (page := window[_REACH]) and page.at_home:
+            yield page, list(window)[_REACH - 1 :: -1], list(window)[_REACH + 1 :]
+
+
+def _within_reach(page: _Page, near: list[_Page]) -> _Page | None:
+    lines = zip(page.hashes, page.roles, page.sizes)
+    sizes = {line: size for line, role, size in lines if role != Role.FURNITURE}
+    leads = sorted(sizes, key=sizes.get, reverse=True) if page.core is None else [page.core]
+    by_path = sorted(near, key=lambda other: -len(commonprefix([page.key, other.key])))
+    for neighbours in _nearest(page, near), by_path:
+        # A neighbour that has even the page's longest line of its own is a copy, not a partner.
+        everywhere = _common_lines([page, *neighbours])
+        if own := [line for line in leads if line not in everywhere]:
+            return next(other for other in neighbours if own[0] not in other.hashes)
+    return None
 
 
 def _nearest(page: _Page, others: list[_Page]) -> list[_Page]:
@@ -189,32 +238,46 @@ def _nearest(page: _Page, others: list[_Page]) -> list[_Page]:
     return [other for other, depth in zip(ordered, depths) if depth >= min(depths[:2])]
 
 
-def _main_text(page: _Page, neighbours: list[_Page]) -> tuple:
-    hashes = _line_hashes(page)
-    places = [place for place, role in enumerate(page.roles) if role != Role.FURNITURE]
-    lines = dict(zip(places, zstandard.decompress(page.packed).decode().split("\n")))
-    has_lines = [set(_line_hashes(other)) for other in neighbours]
-    everywhere = set(hashes).intersection(*has_lines)
+def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for page in _rows(batches):
+        texts, roles = zstandard.decompress(page["packed"]).decode().split("\n"), page["roles"]
+        hashes = _line_hashes(page["host"], texts)
+        lines = {place: texts[place] for place, role in enumerate(roles) if role != Role.FURNITURE}
+        partner = page["partner"]
+        shared = set(common_subsequence(hashes, partner["hashes"]) if partner else [])
+        template = set(page["template"] or [])
+        text = "\n\n".join(
+            line
+            for place, line in lines.items()
+            if not (hashes[place] in template if roles[place] == Role.PROSE else place in shared)
+        )
+        yield page["page_id"], page["url"], text, len(text), partner and partner["url"], len(shared)
+
+
+def _common_lines(pages: list[_Page]) -> set[int]:
+    return set(pages[0].hashes).intersection(*(page.hashes for page in pages[1:]))
+
 
-    # A neighbour that has even the page's longest line of its own is a copy, not a partner.
-    own = [place for place in lines if hashes[place] not in everywhere]
-    lead = max(own, key=lambda place: len(lines[place]), default=None)
-    unlike = (other for other, has in zip(neighbours, has_lines) if own and hashes[lead] not in has)
-    partner = next(unlike, None)
-    shared = common_subsequence(hashes, _line_hashes(partner)) if partner else []
+def _line_hashes(host: str, texts: list[str]) -> list[int]:
+    """A hash of each line, which the same line on another host does not have."""
+    seed = xxhash.xxh3_64_intdigest(host.encode())
+    digests = b"".join(xxhash.xxh3_64_digest(text.encode(), seed) for text in texts)
+    return memoryview(digests).cast("q").tolist()
 
-    site_wide = everywhere if len(neighbours) >= _SITE_WIDE_WITNESSES else set()
-    for place in shared:
-        if page.roles[place] != Role.PROSE or hashes[place] in site_wide:
-            lines.pop(place, None)
-    text = "\n\n".join(lines.values())
-    return page.page_id, page.url, text, len(text), partner and partner.url, len(shared)
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _line_hashes(page: _Page) -> list[int]:
-    return memoryview(page.hashes).cast("q").tolist()
+def _map_rows(table: DataFrame, make: Callable[..., Iterator[tuple]], fields: str) -> DataFrame:
+    """The rows, with the given fields, that ``make`` yields from each partition's batches."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
 
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make(batches)
+        while part := list(islice(rows, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(pa.array, zip(*part), schema.types)), schema=schema)
 
-def _batched(rows: Iterator[tuple], types: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
-    while part := list(islice(rows, _ROWS_AT_ONCE)):
-        yield pa.record_batch(list(map(pa.array, zip(*part), types.values())), list(types))
+    return table.mapInArrow(batched, fields)

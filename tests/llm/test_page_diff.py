@@ -22,6 +22,10 @@ def unmarked(section, *lines):
     return "".join(f"<div>{block}</div>" for block in blocks)
 
 
+def marked(lines):
+    return f"<article><p>{'<p>'.join(lines)}</article>"
+
+
 def texts(pages):
     return {row.page_id: row.text for row in extract_main_text(pages).collect()}
 
@@ -83,6 +87,27 @@ def test_a_marked_article_keeps_a_quotation_but_loses_a_notice_on_every_page(tab
     assert [found[n] for n in range(1, 8)] == ["\n\n".join(bodies[n]) for n in range(1, 8)]
 
 
+def test_near_copies_keep_their_article_however_much_of_the_host_they_are(table):
+    story = ["The title", "How it all began", "How it went on", "How it ended"]
+    bodies = {f"{host}/story?v={n}": [*story, f"Edit {n}"] for host in "ab" for n in range(40)}
+    bodies |= {f"a/other/{n}": [f"Other story {n}"] for n in range(3)}
+    bodies |= {f"c/{n}": [*story[: n % 4], f"Edit {n}", *story[n % 4 + 1 :]] for n in range(12)}
+    rows = [(n, f"http://{at}", marked(body)) for n, (at, body) in enumerate(bodies.items())]
+    assert texts(table(PAGES, rows)) == dict(enumerate(map("\n\n".join, bodies.values())))
+
+
+def test_a_passage_of_many_articles_stays_and_a_notice_of_whole_sections_goes(table):
+    notice = "Please donate, as these sections live on the gifts of those who read them"
+    rows, expected = [], {}
+    for n in range(10, 70):
+        section = ["news", "sport", "arts"][(n - 10) // 20]
+        body = [f"Title {n}", f"Story {n}", f"End {n}", *["A saying"] * (n < 20 or n % 5 == 0)]
+        page = marked(body + [notice] * (section != "arts"))
+        rows.append((n, f"http://a/{section}/{n // 10}/{n}", page))
+        expected[n] = "\n\n".join(body)
+    assert texts(table(PAGES, rows)) == expected
+
+
 def test_odd_rows_each_give_one_row(table):
     own = [[f"{side} {n}" for n in range(5000)] for side in ("left", "right")]
     long_pages = ["".join(f"<p>{line}<p>rule" for line in lines) for lines in own]
