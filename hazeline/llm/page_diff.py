@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,17 +33,20 @@ from hazeline.llm.frames import text_or_empty
 from hazeline.llm.html_lines import Role, page_lines
 from hazeline.llm.page_template import repeated_paragraphs
 from hazeline.llm.urls import host_of, path_of
-from hazeline.operators.joins import broadcast_if_small
+from hazeline.operators.joins import broadcast_if_small, join_summary, stack
 from hazeline.session import checkpoint, expose_package, shuffle_partitions
 
-# A partner is looked for among this many distinct pages on either side.
+# A partner is first looked for among this many pages on either side, then on the whole host.
 _REACH = 3
 _SAMPLED_PER_SLICE = 32
 _ROWS_AT_ONCE = 256
 
 _LINES = "hashes array<bigint>, roles array<tinyint>, sizes array<int>"
 _PARTNER = "struct<url: string, hashes: array<bigint>>"
-_PAIRED = f"content binary, template array<bigint>, partner {_PARTNER}"
+_PAIRED = (
+    f"content binary, template array<bigint>, partner {_PARTNER}, path string, "
+    f"sought array<bigint>, lacked array<bigint>, offer {_PARTNER}"
+)
 
 
 class _Page(NamedTuple):
@@ -64,6 +67,10 @@ class _Page(NamedTuple):
     def host(self) -> str:
         return self.key.partition("\0")[0]
 
+    @property
+    def path(self) -> str:
+        return self.key.partition("\0")[2].rpartition("\0")[0]
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars, partner_url, n_shared_lines) for each (page_id, url, html).
@@ -72,8 +79,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     partner's by chance, so it goes only if a count over the whole host shows it to be template.
 
     Pages of a host that differ only in marked furniture are copies, and all get the partner of the
-    first by path. A page has no partner if it has no host, as with a null URL, or if all the
-    pages near it hold its text too. Its markup and that count then decide alone. Of two equally
+    first by path. A page has no partner if it has no host, as with a null URL, or if all other
+    pages of its host hold its text too. Its markup and that count then decide alone. Of two equally
     near paths the closer in sort order wins, then the earlier. Null HTML gives an empty text. Each
     row gives one row, and other columns are ignored.
     """
@@ -90,7 +97,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined = (
         parsed.select("content", "page_id", "url", "roles", "packed")
         .join(broadcast_if_small(paired["content", "template", "partner"]), "content", "left")
-        .withColumn("host", host_of(url))
+        .join(broadcast_if_small(_beyond_reach(paired)), "content", "left")
+        .withColumns({"host": host_of(url), "path": path_of(url)})
     )
     results = f"{identity}, text string, n_chars bigint, partner_url string, n_shared_lines int"
     return _map_rows(joined.drop("content"), _difference, results)
@@ -197,12 +205,20 @@ def _with_ends_sent_next_door(
 
 
 def _pair(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each page's partner within reach, and what the search beyond reach needs to know of it.
+
+    A page that ends a run of pages with some line lists that line as ``lacked``, and offers itself.
+    """
     pages = (_Page(**row) for row in _rows(batches))
     for _, of_host in groupby(pages, attrgetter("slice", "host")):
         for page, before, after in _with_neighbours(of_host):
             near = [other for pair in zip(before, after) for other in pair if other]
-            partner = _within_reach(page, near)
-            yield page.content, page.template, partner and (partner.url, partner.hashes)
+            partner, sought = _within_reach(page, near)
+            runs = [_common_lines(side) for side in (before, after) if all(side)]
+            lacked = list(set().union(*runs).difference(page.hashes))
+            offer = (page.url, page.hashes) if lacked else None
+            found = partner and (partner.url, partner.hashes)
+            yield page.content, page.template, found, page.path, sought, lacked, offer
 
 
 def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list, list]]:
@@ -214,7 +230,8 @@ def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list, list
             yield page, list(window)[_REACH - 1 :: -1], list(window)[_REACH + 1 :]
 
 
-def _within_reach(page: _Page, near: list[_Page]) -> _Page | None:
+def _within_reach(page: _Page, near: list[_Page]) -> tuple[_Page | None, list[int]]:
+    """The partner among ``near``, and the lines, best first, that one further off should lack."""
     lines = zip(page.hashes, page.roles, page.sizes)
     sizes = {line: size for line, role, size in lines if role != Role.FURNITURE}
     leads = sorted(sizes, key=sizes.get, reverse=True) if page.core is None else [page.core]
@@ -223,8 +240,11 @@ def _within_reach(page: _Page, near: list[_Page]) -> _Page | None:
         # A neighbour that has even the page's longest line of its own is a copy, not a partner.
         everywhere = _common_lines([page, *neighbours])
         if own := [line for line in leads if line not in everywhere]:
-            return next(other for other in neighbours if own[0] not in other.hashes)
-    return None
+            partner = next(other for other in neighbours if own[0] not in other.hashes)
+            # What pages at one path share may be one article, which only another page can show.
+            doubtful = partner.path == page.path and _mostly_among(sizes, everywhere)
+            return partner, [line for line in leads if doubtful and line in everywhere]
+    return None, leads if near else []
 
 
 def _nearest(page: _Page, others: list[_Page]) -> list[_Page]:
@@ -238,12 +258,37 @@ def _nearest(page: _Page, others: list[_Page]) -> list[_Page]:
     return [other for other, depth in zip(ordered, depths) if depth >= min(depths[:2])]
 
 
+def _beyond_reach(paired: DataFrame) -> DataFrame:
+    """(content, distant): on either side, the nearest page without a page's best sought line.
+
+    Such a page ends the run of pages that have the line, however long that is and however many
+    slices it spans. So only the ends of runs are sorted, together with the paths that seek them.
+    """
+    seekers = paired.select("content", "path", F.posexplode("sought").alias("rank", "line"))
+    if seekers.isEmpty():
+        nothing = paired.select("content", F.lit(None).cast(f"array<{_PARTNER}>").alias("distant"))
+        return nothing.limit(0)
+    offer = F.col("offer").withField("path", F.col("path")).alias("offer")
+    ends = paired.select(F.explode("lacked").alias("line"), "path", offer)
+    sides = [Window.partitionBy("line").orderBy(order("path")) for order in (F.asc, F.desc)]
+    found = (
+        stack([ends, seekers.select("line", "path")])
+        .groupBy("line", "path")
+        .agg(F.min("offer").alias("offer"))
+        .withColumn("offers", F.array(*(F.last("offer", True).over(side) for side in sides)))
+        .select("line", "path", F.array_compact("offers").alias("distant"))
+        .where(F.size("distant") > 0)
+    )
+    answered = join_summary(seekers, found, ["line", "path"])
+    return checkpoint(answered.groupBy("content").agg(F.min_by("distant", "rank").alias("distant")))
+
+
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for page in _rows(batches):
         texts, roles = zstandard.decompress(page["packed"]).decode().split("\n"), page["roles"]
         hashes = _line_hashes(page["host"], texts)
         lines = {place: texts[place] for place, role in enumerate(roles) if role != Role.FURNITURE}
-        partner = page["partner"]
+        partner = _partner(page, {hashes[place]: len(line) for place, line in lines.items()})
         shared = set(common_subsequence(hashes, partner["hashes"]) if partner else [])
         template = set(page["template"] or [])
         text = "\n\n".join(
@@ -254,6 +299,27 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield page["page_id"], page["url"], text, len(text), partner and partner["url"], len(shared)
 
 
+def _partner(page: dict, sizes: dict[int, int]) -> dict | None:
+    """The partner within reach, unless there is none or a distant page shows it to be a near copy.
+
+    It is one if the distant page has some of the page's lines, and it has most of the others.
+    """
+    near = page["partner"]
+    if not page["distant"]:
+        return near
+    far = max(page["distant"], key=lambda other: len(commonprefix([page["path"], other["path"]])))
+    rest = {line: sizes[line] for line in sizes.keys() - far["hashes"]}
+    if not near or (len(rest) < len(sizes) and _mostly_among(rest, set(near["hashes"]))):
+        return far
+    return near
+
+
+def _mostly_among(sizes: dict[int, int], others: set[int]) -> bool:
+    """Whether ``others`` has over half of the lines with these sizes, and of their characters."""
+    among = [size for line, size in sizes.items() if line in others]
+    return 2 * len(among) > len(sizes) and 2 * sum(among) > sum(sizes.values())
+
+
 def _common_lines(pages: list[_Page]) -> set[int]:
     return set(pages[0].hashes).intersection(*(page.hashes for page in pages[1:]))
 

@@ -108,6 +108,29 @@ def test_a_passage_of_many_articles_stays_and_a_notice_of_whole_sections_goes(ta
     assert texts(table(PAGES, rows)) == expected
 
 
+@pytest.mark.parametrize("slices", [1, 17])
+def test_every_page_of_a_long_run_of_copies_is_differenced(table, settings, slices):
+    settings({"spark.sql.shuffle.partitions": str(slices)})
+    stories = {f"a/m?v={n}": "Copied" for n in range(30)}
+    stories |= {f"b/m/?v={n}": "Copied" for n in range(3)}
+    stories |= {f"{host}/{path}": f"Story {path}" for host in "ab" for path in "az"}
+    rows = [(n, f"http://{at}", unmarked("news", stories[at])) for n, at in enumerate(stories)]
+    assert texts(table(PAGES, rows)) == dict(enumerate(stories.values()))
+
+
+@pytest.mark.parametrize("slices", [1, 17])
+def test_a_partner_is_found_beyond_a_long_run_of_near_copies(table, settings, slices):
+    settings({"spark.sql.shuffle.partitions": str(slices)})
+    story = ["The title", "How it all began", "How it ended"]
+    bodies = {f"a/m?v={n}": [*story, f"Edit {n}"] for n in range(30)}
+    bodies |= {f"c/index?id={n}": [f"Story {n}"] for n in range(12)}
+    bodies |= {"b/m/25": story, **{f"{host}/z": ["Another story"] for host in "abc"}}
+    pages = {f"b/m/{n}": [*story, f"Edit {n}"] for n in range(10, 40)} | bodies
+    rows = [(0, f"http://{at}", unmarked("news", *body)) for at, body in pages.items()]
+    found = {row.url: row.text for row in extract_main_text(table(PAGES, rows)).collect()}
+    assert {at: found[f"http://{at}"].split("\n\n") for at in bodies} == bodies
+
+
 def test_odd_rows_each_give_one_row(table):
     own = [[f"{side} {n}" for n in range(5000)] for side in ("left", "right")]
     long_pages = ["".join(f"<p>{line}<p>rule" for line in lines) for lines in own]
