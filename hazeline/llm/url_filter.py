@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.frames import boxed, unboxed
 from hazeline.llm.urls import host_of, path_of, query_of
-from hazeline.operators.joins import broadcast_if_small, join_summary
+from hazeline.operators.joins import broadcast_if_small, join_summary, stack
 from hazeline.session import checkpoint
 
 _TOKENS_PER_RUN = 3
 
+# FP-growth lists the sets of up to this many tokens. Longer ones are grown from those.
+_LISTED_TOKENS = 3
+
 
 class SiteRule(NamedTuple):
     """The verdict on the URLs of a host and its subdomains whose path starts with ``path``."""
@@ -45,14 +48,14 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_urls: int = 8,
-    max_tokens: int = 3,
+    max_tokens: int | None = None,
 ) -> DataFrame:
     """Learn blocking rules from rows of (url, blocked).
 
-    Returns (tokens, confidence, support, index_token) for every set of up to ``max_tokens`` tokens
-    that occur together in at least ``min_urls`` blocked URLs, if those are at least ``min_support``
-    of all labelled URLs and ``min_confidence`` of those that hold the tokens. A rule that only
-    narrows another is dropped.
+    Returns (tokens, confidence, support, index_token) for every set of tokens that occur together
+    in at least ``min_urls`` blocked URLs, if those are at least ``min_support`` of all labelled
+    URLs and ``min_confidence`` of those that hold the tokens. A rule that only narrows another is
+    dropped. Rules are of any length unless ``max_tokens`` is given.
 
     Each URL counts once, as blocked if any of its rows says so. Rows with a null URL or label are
     ignored, and no labels give no rules.
@@ -76,20 +79,32 @@ def mine_rules(
     combinable = broadcast_if_small(frequent.where(confidence < min_confidence))
     of_blocked = mentions.where("blocked").join(combinable, "token")
     items = of_blocked.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("items"))
-    candidates = checkpoint(
-        alone.union(_frequent_sets(_baskets(items, max_tokens), least))
-        .where(F.size("tokens") <= max_tokens)
-        .select("tokens", F.explode("tokens").alias("token"))
-        .join(broadcast_if_small(frequent), "token")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("index_token"))
-    )
+
+    def counted(sets: DataFrame) -> DataFrame:
+        candidates = checkpoint(
+            sets.select("tokens", F.explode("tokens").alias("token"))
+            .join(broadcast_if_small(frequent), "token")
+            .groupBy("tokens")
+            .agg(F.min(F.struct("urls", "token"))["token"].alias("index_token"))
+        )
+        found = _matches(urls, candidates).groupBy("tokens", "index_token").agg(*counts)
+        return checkpoint(found.where(F.col("hits") >= least))
+
+    size = min(max_tokens or _LISTED_TOKENS, _LISTED_TOKENS)
+    listed = alone.union(_frequent_sets(_baskets(items, size), least))
+    levels = [counted(listed.where(F.size("tokens") <= size))]
+    unsure = levels[0].where(confidence < min_confidence)
+    while size != max_tokens:
+        longest = levels[-1].where((F.size("tokens") == size) & (confidence < min_confidence))
+        unsure = checkpoint(_without_idle_tokens(longest, unsure))
+        if unsure.isEmpty():
+            break
+        levels.append(counted(_one_token_longer(unsure)))
+        size += 1
     support = (F.col("hits") / max(total, 1)).alias("support")
     confident = checkpoint(
-        _matches(urls, candidates)
-        .groupBy("tokens", "index_token")
-        .agg(*counts)
-        .where((F.col("hits") >= least) & (confidence >= min_confidence))
+        stack(levels)
+        .where(confidence >= min_confidence)
         .select("tokens", confidence, support, "index_token")
     )
     narrower = (
@@ -157,6 +172,34 @@ def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     return growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens"))
 
 
+def _without_idle_tokens(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The counted sets that, less any one of their ``tokens``, are in ``shorter`` with more misses.
+
+    A miss is an allowed URL that has the tokens. A token that rules out none cannot raise the
+    confidence of any larger set either, so a rule grown from such a set would only narrow another.
+    """
+    misses = F.col("urls") - F.col("hits")
+    parts = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    known = shorter.select(F.col("tokens").alias("part"), misses.alias("part_misses"))
+    return (
+        sets.withColumn("part", parts)
+        .join(broadcast_if_small(known), "part")
+        .where(misses < F.col("part_misses"))
+        .groupBy("tokens", "urls", "hits")
+        .count()
+        .where(F.col("count") == F.size("tokens"))
+        .drop("count")
+    )
+
+
+def _one_token_longer(sets: DataFrame) -> DataFrame:
+    """The union of each two sorted sets of ``tokens`` that differ only in their last."""
+    split = sets.select(F.slice("tokens", 1, F.size("tokens") - 1), F.element_at("tokens", -1))
+    pairs = split.toDF("stem", "low").join(broadcast_if_small(split.toDF("stem", "high")), "stem")
+    tokens = F.concat("stem", F.array("low", "high"))
+    return pairs.where("low < high").select(tokens.alias("tokens"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose ``tokens`` are all among their ``words``.
 

@@ -81,6 +81,19 @@ def test_long_urls_neither_explode_nor_hide_a_rule(table):
     assert [rule[:3] for rule in mined] == [(["path:a", "path:n", "path:z"], 1, 0.25)]
 
 
+@pytest.mark.parametrize(("words", "padding"), [("abyz", 0), ("abcxyz", 12)])
+def test_a_rule_is_found_however_many_tokens_it_takes(table, words, padding):
+    crowd = "/".join(f"m{n}" for n in range(padding))
+    ends = {words: True} | {words.replace(word, ""): False for word in words}
+    labels = [
+        (f"http://h/{crowd}/{'/'.join(end)}?{n}", bad)
+        for end, bad in ends.items()
+        for n in range(10)
+    ]
+    mined = mine_rules(table(LABELLED, labels)).collect()
+    assert [rule[:2] for rule in mined] == [([f"path:{word}" for word in words], 1)]
+
+
 def test_without_labels_only_site_rules_block(table):
     rules = mine_rules(table(LABELLED, []))
     pages = table("url string", [("http://spam.net/",), ("http://spam.org/",)])
