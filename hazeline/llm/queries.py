@@ -17,6 +17,7 @@ from hazeline.llm.quality_rules import assess_quality
 from hazeline.llm.secret_ledger import BASE_RULES, find_secrets
 from hazeline.llm.sharding import assign_shards, number_slots
 from hazeline.llm.url_filter import SiteRule, judge_urls, mine_rules
+from hazeline.operators.joins import stack
 from hazeline.session import new_shared_folder
 
 ROW_OVERHEAD_BYTES = 16
@@ -65,13 +66,18 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
-def judge_pages(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, labelled_urls: DataFrame, hints: DataFrame | None = None
+) -> DataFrame:
     """Whether each (page_id, url) is allowed or blocked.
 
-    The site rules decide, or else rules mined from the (url, blocked) of ``labelled_urls``.
+    The site rules decide, or else rules mined from the (url, blocked) of ``labelled_urls``, or else
+    a URL's own label there. ``hints`` are more such rows, too indirect to decide about one URL:
+    they only count towards rules.
     """
-    rules = mine_rules(labelled_urls)
-    return judge_urls(pages.select("page_id", "url"), rules, SITE_RULES).drop("url")
+    rules = mine_rules(labelled_urls if hints is None else stack([labelled_urls, hints]))
+    judged = judge_urls(pages.select("page_id", "url"), rules, SITE_RULES, labelled=labelled_urls)
+    return judged.drop("url")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,11 @@ def mine_rules(
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, site_rules: Sequence[SiteRule] = (), url: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    site_rules: Sequence[SiteRule] = (),
+    url: str = "url",
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and ``confidence``.
 
@@ -125,6 +129,8 @@ def judge_urls(
     is the most confident of those, then the best supported, then the alphabetically first. A null
     or malformed URL has an empty host and path, and is allowed. Every row stays, repeated or not,
     and an empty table stays empty. Input columns with the names above are replaced.
+
+    A URL that no rule fits is still blocked if any (url, blocked) row of ``labelled`` says so.
     """
     address = F.col(url).cast("string")
     rows = boxed(pages, url=address, host=host_of(address), path=path_of(address))
@@ -135,13 +141,17 @@ def judge_urls(
         .agg(strongest.alias("mined"))
     )
     judged = join_summary(rows, hits, "url", "left").withColumn("site", _longest_fit(site_rules))
-    mined_verdict = F.when(F.isnull("mined"), "allow").otherwise("block")
+    blocked = F.isnotnull("mined")
+    if labelled is not None:
+        listed = labelled.where("blocked").groupBy("url").agg(F.count("*").alias("labels"))
+        judged = join_summary(judged, listed, "url", "left")
+        blocked |= F.isnotnull("labels")
     return unboxed(
         judged,
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("site.rule"),
-        verdict=F.coalesce("site.verdict", mined_verdict),
+        verdict=F.coalesce("site.verdict", F.when(blocked, "block").otherwise("allow")),
         mined_rule=F.array_join("mined.tokens", " "),
         confidence=-F.col("mined.doubt"),
     )

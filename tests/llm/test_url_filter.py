@@ -113,3 +113,11 @@ def test_the_job_judges_unseen_pages_by_what_it_learns_from_the_labels(table, la
         (2, "news.net", "/", "net/", "block", None),
         (3, "", "", None, "allow", None),
     ]
+
+
+def test_a_urls_own_label_blocks_it_where_no_rule_fits_but_a_hint_does_not(table):
+    urls = ["http://bad.com/", "http://bad.org/fr/", "http://good.com/", "http://odd.com/", None]
+    own = [(urls[0], False), *2 * [(urls[0], True)], (urls[1], True), (urls[2], False)]
+    labelled, hints = table(LABELLED, [*own, (None, True)]), table(LABELLED, [(urls[3], True)])
+    judged = judge_pages(table("page_id bigint, url string", enumerate(urls)), labelled, hints)
+    assert [row.verdict for row in sorted(judged.collect())] == ["block", *4 * ["allow"]]
