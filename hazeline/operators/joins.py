@@ -1,15 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.session import shuffle_partitions
+from hazeline.session import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A sieve has at most this many rows, each of a few 64-bit words, so it always fits a broadcast.
+MAX_SIEVE_BLOCKS = 2**19
+_SIEVE_WORDS = 4
+
 # What a broadcast row takes per field besides its text: offset, padding and a share of the index.
 _FIELD_OVERHEAD_BYTES = 24
 _VARYING_WIDTH = ("string", "binary", "struct", "array", "map")
@@ -37,13 +42,60 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
+def can_hash(keys: DataFrame) -> bool:
+    """Whether equal keys have equal hashes, which text under a collation does not."""
+    return not any(" collate " in kind for _, kind in keys.dtypes)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, unshuffled, into those that may agree with a row of ``keys`` and the rest.
+
+    The sieve is a Bloom filter of the keys, broadcast as a table of bounded size. Every row that
+    agrees is in the first part, where null agrees with null. So are some others, hardly any for a
+    million keys and about a third for fifty million. Rows with equal keys stay together.
+    """
+    if not can_hash(keys):
+        return rows, rows.limit(0)
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    block = F.shiftrightunsigned("_digest", 6 * _SIEVE_WORDS) % MAX_SIEVE_BLOCKS
+    bits = {
+        f"_word_{n}": F.expr(f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))")
+        for n in range(_SIEVE_WORDS)
+    }
+    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    sieve = keys.select(digest.alias("_digest")).groupBy(block.alias("_block")).agg(*words)
+    probed = rows.withColumn("_digest", digest).join(
+        F.broadcast(checkpoint(sieve)), block == F.col("_block"), "left"
+    )
+    are_set = [F.col(word).bitwiseAND(bit).eqNullSafe(bit) for word, bit in bits.items()]
+    may_agree = reduce(operator.and_, are_set)
+    # Always true, but it stops Spark from moving a later semi or anti join below the sieve.
+    likely = probed.where(may_agree).where(F.spark_partition_id() >= 0)
+    return likely.select(rows.columns), probed.where(~may_agree).select(rows.columns)
+
+
+def sparse_join(rows: DataFrame, few: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A 'left' or 'left_anti' join in which most rows have no partner in the materialised ``few``.
+
+    Those rows are not shuffled, even if ``few`` is too large to broadcast.
+    """
+    if fits_broadcast(few):
+        return rows.join(F.broadcast(few), key, how)
+    likely, unmatched = sift(rows, few.select(key))
+    return stack([likely.join(few, key, how), unmatched])
+
+
 def narrow_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Of each table, the rows that agree with a row of the materialised ``keys``.
 
-    The tables are not shuffled if the keys are small enough to broadcast. Otherwise the keys are
-    made distinct, because Spark cannot split a hot key on that side of a semi join.
+    The tables are not shuffled if the keys are small enough to broadcast. Otherwise they are sifted
+    first, and the keys are made distinct, because Spark cannot split a hot key on that side of a
+    semi join.
     """
-    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    if fits_broadcast(keys):
+        wanted = F.broadcast(keys)
+    else:
+        wanted, tables = keys.distinct(), [sift(table, keys)[0] for table in tables]
     return [table.join(wanted, keys.columns, "left_semi") for table in tables]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import is_named
 from hazeline.functions.times import DAY, is_recent
-from hazeline.operators.joins import broadcast_if_small
+from hazeline.operators.joins import broadcast_if_small, sparse_join
 from hazeline.operators.ranking import first_per_key
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
@@ -84,7 +84,8 @@ def upserts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     # An inner join, unlike an outer one, can be split when a key is stored very many times.
     updated = stored.select(*NATURAL_KEY, *identity).join(incoming.drop(*identity), NATURAL_KEY)
     updated = checkpoint(updated).withColumn("action", F.lit("updated"))
-    inserted = incoming.join(updated.select(NATURAL_KEY).distinct(), NATURAL_KEY, "left_anti")
+    matched = checkpoint(updated.select(NATURAL_KEY).distinct())
+    inserted = sparse_join(incoming, matched, NATURAL_KEY, "left_anti")
     return updated.unionByName(checkpoint(inserted).withColumn("action", F.lit("inserted")))
 
 

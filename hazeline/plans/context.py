@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import fits_broadcast
+from hazeline.operators.joins import fits_broadcast, sift
 from hazeline.sources.parts import days_of
 from hazeline.sources.schemas import NATURAL_KEY, WORKING_TABLES
 from hazeline.sources.store import Store
@@ -28,12 +28,13 @@ def history_for(store: Store, incoming: DataFrame, *tables: str) -> list[DataFra
 
     Only the days that the materialised ``incoming`` touches are scanned, so loading a batch does
     not get slower as the history grows. If its keys are small enough to broadcast, all other
-    rows are dropped as they are read, and never shuffled.
+    rows are dropped as they are read, and never shuffled. If not, a sieve drops most of them.
     """
-    if all(name in WORKING_TABLES and name not in store.written_tables() for name in tables):
+    used = [name not in WORKING_TABLES or name in store.written_tables() for name in tables]
+    if not any(used):
         return [store[name] for name in tables]
     keys, days = incoming.select(NATURAL_KEY), days_of(incoming, "reading_time")
     parts = [store.read(name, days) for name in tables]
     if not fits_broadcast(keys):
-        return parts
+        return [sift(part, keys)[0] if in_use else part for part, in_use in zip(parts, used)]
     return [part.join(F.broadcast(keys), NATURAL_KEY, "left_semi") for part in parts]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_seconds
 from hazeline.operators.slicing import draw_sample, quantile_cuts, with_slice
-from hazeline.session import unique_name
+from hazeline.session import setting, unique_name
 from hazeline.sources.exports import FORMAT_OPTIONS, export_path
 from hazeline.sources.schemas import TABLES, TIME
-from hazeline.sources.store import Store
+from hazeline.sources.store import COMPRESSION, OPEN_FILES, Store
 
 # A copy is cut into small files, so that each micro-batch is spread over several tasks.
 _COPIED_FILES_PER_BATCH = 4
@@ -53,7 +53,8 @@ def land_in_any_order(store: Store, table: str, folder: str, batches: int) -> It
     rows, per_batch = _not_yet_landed(store, table, landed), _COPIED_FILES_PER_BATCH
     if total := rows.count():
         draft, rows_per_file = unique_name(), total // (batches * per_batch) + 1
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{draft}")
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{folder}/{draft}", compression=COMPRESSION)
         per_batch = _files_per_batch(files.count_data_files(f"{folder}/{draft}"), batches)
         files.move(f"{folder}/{draft}", f"{landed}/{draft}")
     if files.exists(landed):
@@ -84,7 +85,9 @@ def land_in_order(
     if TABLES[table].columns[order] == TIME:
         position = epoch_seconds(position)
     cuts = quantile_cuts(draw_sample(rows, batches), position, batches)
-    with_slice(rows, position, cuts, "part").write.partitionBy("part").parquet(f"{folder}/{draft}")
+    sliced = with_slice(rows, position, cuts, "part")
+    with setting(store.spark, *OPEN_FILES):
+        sliced.write.parquet(f"{folder}/{draft}", partitionBy="part", compression=COMPRESSION)
     files.move(f"{folder}/{draft}", f"{waiting}/{draft}")
     yield from move_in()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import broadcast_if_small, stack
+from hazeline.operators.joins import fits_broadcast, sift, stack
 from hazeline.operators.ranking import first_per_key
 from hazeline.sources.schemas import EXPORTED_TABLES, TABLES, as_declared
 from hazeline.sources.store import Output, Store
@@ -21,16 +21,20 @@ def merged(
 ) -> Output:
     """The table with ``upserts`` in place of the rows with their keys, and without ``deletes``.
 
-    Both hold whole rows and are read several times, so materialise them if they are costly.
+    Both hold whole rows and are read several times, so materialise them if they are costly. The
+    rows that stay in a written part are copied without a shuffle.
     """
     added = [] if upserts is None else [as_declared(table, upserts)]
     edits = stack(added if deletes is None else [*added, as_declared(table, deletes)])
     is_written = table in store.written_tables()
     parts = store.parts_of(table, edits) if is_written else None
     stored = store.read_parts(table, parts)
-    if is_written or table in EXPORTED_TABLES:
-        stored = _without_keys(table, stored, broadcast_if_small(edits.select(_key(table))))
-    return Output(table, stack([stored, *added]), parts)
+    if parts == [] or not (is_written or table in EXPORTED_TABLES):
+        return Output(table, stack([stored, *added]), parts)
+    unmoved, *moved = _without_keys(stored, edits.select(_key(table)))
+    if parts is None:
+        return Output(table, stack([unmoved, *moved, *added]))
+    return Output(table, stack([stored.limit(0), *moved, *added]), parts, laid_out=unmoved)
 
 
 def upserted(store: Store, table: str, written: DataFrame) -> Output:
@@ -53,15 +57,19 @@ def overlaid(store: Store, table: str, upserts: DataFrame) -> Output:
 
 def not_yet_stored(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Those of the materialised ``rows`` whose key the table lacks, so that a rerun adds none."""
-    return _without_keys(table, rows, store.read_parts(table, store.parts_of(table, rows)))
+    stored = store.read_parts(table, store.parts_of(table, rows))
+    return stack(_without_keys(rows, stored.select(_key(table))))
 
 
 def _key(table: str) -> list[str]:
     return list(TABLES[table].match_on or TABLES[table].key)
 
 
-def _without_keys(table: str, rows: DataFrame, others: DataFrame) -> DataFrame:
-    key = _key(table)
-    theirs = others.select([F.col(name).alias(f"_other_{name}") for name in key])
-    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(theirs, same, "left_anti")
+def _without_keys(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows with none of the ``keys``: first those that were not shuffled, then any others."""
+    theirs = keys.toDF(*[f"_other_{name}" for name in keys.columns])
+    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns]
+    if fits_broadcast(keys):
+        return [rows.join(F.broadcast(theirs), same, "left_anti")]
+    likely, unmatched = sift(rows, keys)
+    return [unmatched, likely.join(theirs, same, "left_anti")]

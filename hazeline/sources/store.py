@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import as_utc, instant
-from hazeline.session import new_shared_folder, run_together, unique_name
+from hazeline.operators.joins import stack
+from hazeline.session import new_shared_folder, run_together, setting, unique_name
 from hazeline.sources.exports import read_export
 from hazeline.sources.files import Files
 from hazeline.sources.parts import NO_DAY, USER_BUCKETS, WHOLE, on_days, part_of, parts_of
@@ -31,13 +32,23 @@ log = logging.getLogger(__name__)
 STORE_DIR_SETTING = "spark.hazeline.store.dir"
 USER_BUCKETS_SETTING = "spark.hazeline.store.userBuckets"
 
+# Most stored bytes are hexadecimal ids, which Spark's default codec hardly shortens.
+COMPRESSION = "zstd"
+
+# Lets a task write to a few parts at once, where it would otherwise first sort all its rows.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "40"
+
 
 class Output(NamedTuple):
-    """Rows to write in place of a whole table, or of only those parts that ``replaces`` names."""
+    """Rows to write in place of a whole table, or of only those parts that ``replaces`` names.
+
+    ``laid_out`` are further rows, which lie together by part already and so need no shuffle.
+    """
 
     table: str
     rows: DataFrame
     replaces: Collection[str] | None = None
+    laid_out: DataFrame | None = None
 
 
 class Store:
@@ -90,6 +101,11 @@ class Store:
         """The parts of a table that ``rows`` belong in, or None for the whole table."""
         return parts_of(table, rows, self.user_buckets)
 
+    def lay_out(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` gathered by their ``part`` of a table that has parts, in the table's order."""
+        placed = rows.withColumn("part", part_of(table, self.user_buckets))
+        return placed.hint("rebalance", "part").sortWithinPartitions("part", *TABLES[table].sort_by)
+
     def read_parts(self, table: str, parts: Collection[str] | None) -> DataFrame:
         """The rows in the named parts of a table. An export has no parts, and is read whole."""
         if table in self.written_tables():
@@ -141,7 +157,8 @@ class Store:
         if len({output.table for output in outputs}) < len(outputs):
             raise ValueError("a run can write each table only once")
         run = "-".join([*map(str, batch or ()), unique_name()])
-        written = run_together(self.spark, lambda output: self._write(output, run), outputs)
+        with setting(self.spark, *OPEN_FILES):
+            written = run_together(self.spark, lambda output: self._write(output, run), outputs)
         tables, batches = self._marker.get("tables", {}), self._marker.get("batches", {})
         if anew:
             tables, batches = {name: tables[name] for name in tables.keys() & INPUT_TABLES}, {}
@@ -173,13 +190,13 @@ class Store:
     def _write(self, output: Output, run: str) -> dict:
         table, rows = output.table, as_declared(output.table, output.rows)
         folder = f"{self.root}/tables/{table}/{run}"
+        ready = [] if output.laid_out is None else [as_declared(table, output.laid_out)]
         if (part := part_of(table, self.user_buckets)) is None:
-            rows.write.parquet(folder)
+            stack([rows, *ready]).write.parquet(folder, compression=COMPRESSION)
             new = {WHOLE: folder}
         else:
-            gathered = rows.withColumn("part", part).hint("rebalance", "part")
-            in_order = gathered.sortWithinPartitions("part", *TABLES[table].sort_by)
-            in_order.write.partitionBy("part").parquet(folder)
+            for piece in self.lay_out(table, rows), *(r.withColumn("part", part) for r in ready):
+                piece.write.parquet(folder, "append", partitionBy="part", compression=COMPRESSION)
             written = self.files.matching(f"{folder}/part=*")
             new = {path.rpartition("=")[2]: path for path in written}
         parts = self._parts(table)
