@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.air import is_breach
@@ -40,7 +40,7 @@ def first_breaches(
     """
     followed = subscriptions.select("location_id").distinct()
     keyed = readings.withColumn("_key", F.xxhash64(*NATURAL_KEY))
-    suspects = breaching(keyed).join(followed, "location_id", "left_semi").select("_key")
+    suspects = join_summary(breaching(keyed), followed, "location_id").select("_key")
     (versions,) = narrow_to(checkpoint(suspects), keyed)
     return checkpoint(breaching(first_versions(versions.drop("_key"))))
 
@@ -59,6 +59,11 @@ def with_subscriber_count(rows: DataFrame, subscriptions: DataFrame, name: str)
     return join_summary(rows, audiences, "location_id", "left").fillna({name: 0})
 
 
+def alert_id() -> Column:
+    """The id of the alert that a reading raises for a user."""
+    return stable_id("alert", "reading_id", "user_id")
+
+
 def fan_out(breached: DataFrame, subscriptions: DataFrame, recommendations: DataFrame) -> DataFrame:
     """One alert per breach and subscriber, dated when the reading arrived. There is no cooldown.
 
@@ -68,7 +73,7 @@ def fan_out(breached: DataFrame, subscriptions: DataFrame, recommendations: Data
     advised = breached.join(default_advice(recommendations), "pollutant_id", "left")
     return tiled_join(advised, subscriptions, "location_id", "reading_id", "user_id").withColumns(
         {
-            "alert_id": stable_id("alert", "reading_id", "user_id"),
+            "alert_id": alert_id(),
             "sensor_id": F.lit(None).cast("string"),
             "created_at": F.col("received_at"),
         }

@@ -1,10 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.session import checkpoint, shuffle_partitions
@@ -15,6 +15,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_SIEVE_BLOCKS = 2**19
 _SIEVE_WORDS = 4
 
+_HASHES_PER_TASK = 500_000
+
 # What a broadcast row takes per field besides its text: offset, padding and a share of the index.
 _FIELD_OVERHEAD_BYTES = 24
 _VARYING_WIDTH = ("string", "binary", "struct", "array", "map")
@@ -74,6 +76,21 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return likely.select(rows.columns), probed.where(~may_agree).select(rows.columns)
 
 
+def sift_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, unshuffled, into those whose key may repeat and those whose key does not.
+
+    Only the keys' hashes are counted, and only after their shuffle: where few keys repeat, counting
+    before it would save nothing and hold a whole input task in memory. ``rows`` are read again.
+    """
+    if not can_hash(rows.select(*key)):
+        return rows, rows.limit(0)
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    spread = hashed.select("_hash").repartition(rows.count() // _HASHES_PER_TASK + 2, "_hash")
+    repeated = spread.groupBy("_hash").count().where("count > 1").select("_hash")
+    likely, single = sift(hashed, repeated)
+    return likely.drop("_hash"), single.drop("_hash")
+
+
 def sparse_join(rows: DataFrame, few: DataFrame, key: list[str], how: str) -> DataFrame:
     """A 'left' or 'left_anti' join in which most rows have no partner in the materialised ``few``.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import fits_broadcast, sift, stack
+from hazeline.operators.joins import fits_broadcast, sift, sift_repeats, stack
 from hazeline.operators.ranking import first_per_key
+from hazeline.session import checkpoint
 from hazeline.sources.schemas import EXPORTED_TABLES, TABLES, as_declared
 from hazeline.sources.store import Output, Store
 
@@ -16,6 +17,11 @@ def appended(store: Store, table: str, rows: DataFrame) -> Output:
     return Output(table, rows, replaces=())
 
 
+def appended_as_laid_out(store: Store, table: str, rows: DataFrame) -> Output:
+    """Like ``appended``, for rows that ``Store.lay_out`` has gathered already."""
+    return appended(store, table, rows.limit(0))._replace(laid_out=rows)
+
+
 def merged(
     store: Store, table: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None
 ) -> Output:
@@ -57,8 +63,10 @@ def overlaid(store: Store, table: str, upserts: DataFrame) -> Output:
 
 def not_yet_stored(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Those of the materialised ``rows`` whose key the table lacks, so that a rerun adds none."""
-    stored = store.read_parts(table, store.parts_of(table, rows))
-    return stack(_without_keys(rows, stored.select(_key(table))))
+    key, stored = _key(table), store.read_parts(table, store.parts_of(table, rows))
+    both = stack([rows.select(key), stored.select(*key, F.lit(True).alias("_is_stored"))])
+    clashes = checkpoint(sift_repeats(both, key)[0].where("_is_stored").select(key))
+    return stack(_without_keys(rows, clashes))
 
 
 def _key(table: str) -> list[str]:

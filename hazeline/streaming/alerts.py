@@ -12,11 +12,13 @@ from hazeline.operators.readings import has_whole_key
 from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
-from hazeline.sources.merging import appended, merged, not_yet_stored
-from hazeline.sources.schemas import NATURAL_KEY
+from hazeline.sources.merging import appended, appended_as_laid_out, merged, not_yet_stored
+from hazeline.sources.schemas import NATURAL_KEY, columns_of
 from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
 
+_ALERT_COLUMNS = [*columns_of("alerts"), "reading_id"]
+
 
 def raise_alerts(store: Store, readings: DataFrame) -> list[Output]:
     """Alert on the breaches whose natural key is new, under the current limits and audience.
@@ -38,10 +40,11 @@ def raise_and_show(store: Store, readings: DataFrame) -> list[Output]:
     """Raise a batch's alerts, and bring their users' feeds and badges up to date with them."""
     alerts, outputs = _new_alerts(store, readings)
     arrived = checkpoint(_sourced_feeds(store, alerts))
-    entries = stack([_feeds_of(store, "breach_feeds", arrived), arrived])
+    buckets = store.parts_of("breach_feeds", arrived)
+    entries = stack([store.read_parts("breach_feeds", buckets), arrived])
     return [
         *outputs,
-        merged(store, "breach_feeds", checkpoint(feeds.sourced_feeds(entries))),
+        Output("breach_feeds", feeds.sourced_feeds(entries), buckets),
         merged(store, "lit_badges", arrived.where("feed_rank = 1")),
     ]
 
@@ -111,11 +114,13 @@ def _new_alerts(store: Store, readings: DataFrame) -> tuple[DataFrame, list[Outp
     (seen,) = history_for(store, candidates, "seen_reading_keys")
     breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
     (audience,) = narrow_to(breaches.select("location_id"), store["subscriptions"])
-    raised = checkpoint(alerting.fan_out(breaches, audience, store["recommendations"]))
+    by_day = store.lay_out("alerts", alerting.fan_out(breaches, audience, store["recommendations"]))
+    # One shuffle serves both tables. The ids, which would be most of its bytes, are made after it.
+    raised = checkpoint(by_day.withColumn("alert_id", alerting.alert_id()).select(_ALERT_COLUMNS))
     alerts = checkpoint(not_yet_stored(store, "alerts", raised))
     return alerts, [
-        appended(store, "alerts", alerts),
-        appended(store, "raised_alerts", alerts),
+        appended_as_laid_out(store, "alerts", alerts),
+        appended_as_laid_out(store, "raised_alerts", alerts),
         appended(store, "seen_reading_keys", readings.where(has_whole_key())),
     ]
 

@@ -97,3 +97,9 @@ def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, blocks):
 def test_a_streamed_sync_does_not_shuffle_the_history_to_revise_it(run, history, revisions):
     plans = run("stream_sync", {"readings": history, "payloads": revisions}, batches=2)
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_feeds_are_refreshed_without_shuffling_all_new_alerts(run):
+    breaches = [reading(f"r{n}", 999, at(minutes=-n)) for n in range(HISTORY)]
+    plans = run("stream_breach_feed", {"readings": breaches}, batches=2)
+    assert shuffled(plans, "alert_id") < FEW
