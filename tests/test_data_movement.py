@@ -103,3 +103,8 @@ def test_feeds_are_refreshed_without_shuffling_all_new_alerts(run):
     breaches = [reading(f"r{n}", 999, at(minutes=-n)) for n in range(HISTORY)]
     plans = run("stream_breach_feed", {"readings": breaches}, batches=2)
     assert shuffled(plans, "alert_id") < FEW
+
+
+def test_the_alert_stream_does_not_shuffle_safe_readings(run, history):
+    plans = run("stream_alerts", {"readings": history}, batches=2)
+    assert shuffled(plans, "reading_id") < FEW
