@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import air
 from hazeline.functions.text import labels_where, loose
 from hazeline.operators.accounts import UNIQUE_COLUMNS
-from hazeline.operators.joins import broadcast_if_small, flag_matches, stack
+from hazeline.operators.joins import flag_matches, sift_repeats, sparse_join, stack
 from hazeline.session import checkpoint
 from hazeline.sources.exports import TIME_AS_TEXT
 from hazeline.sources.schemas import CORE_TABLES, NATURAL_KEY, PARENT_TABLE, Tables
@@ -112,12 +112,11 @@ def _flag_repeats(
     checked: DataFrame, rows: DataFrame, key: list[Column], precedence: Column, flag: str
 ) -> DataFrame:
     parts = {f"_key_{number}": part for number, part in enumerate(key)}
+    suspects, _ = sift_repeats(rows.withColumns(parts).dropna(subset=[*parts]), [*parts])
     firsts = checkpoint(
-        rows.withColumns(parts)
-        .dropna(subset=[*parts])
-        .groupBy(*reversed(parts))
+        suspects.groupBy(*reversed(parts))
         .agg(F.min(precedence).alias("_first"), F.count("*").alias("_claims"))
         .where("_claims > 1")
     )
-    compared = checked.withColumns(parts).join(broadcast_if_small(firsts), [*parts], "left")
+    compared = sparse_join(checked.withColumns(parts), firsts, [*parts], "left")
     return compared.select(*checked.columns, (precedence > F.col("_first")).alias(flag))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import INDEX_ID
 from hazeline.operators import constraints
-from hazeline.operators.joins import broadcast_if_small, stack
+from hazeline.operators.joins import sparse_join, stack
 from hazeline.plans import alerts, status, sync, views
 from hazeline.plans.context import EXPORTED_AT
 from hazeline.session import checkpoint, run_together
@@ -38,7 +38,7 @@ def database_setup(spark: SparkSession, data_dir: str, store_dir: str | None = N
         key = list(CORE_TABLES[name].key)
         unloadable = checkpoint(constraints.unloadable_rows(name, loaded[name], loaded))
         rejected[name] = constraints.as_rejections(name, unloadable)
-        loaded[name] = loaded[name].join(broadcast_if_small(unloadable[key]), key, "left_anti")
+        loaded[name] = sparse_join(loaded[name], unloadable[key], key, "left_anti")
 
     for stage in VALIDATION_STAGES:
         run_together(spark, validate, stage)

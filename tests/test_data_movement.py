@@ -108,3 +108,8 @@ def test_feeds_are_refreshed_without_shuffling_all_new_alerts(run):
 def test_the_alert_stream_does_not_shuffle_safe_readings(run, history):
     plans = run("stream_alerts", {"readings": history}, batches=2)
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_the_start_does_not_shuffle_the_history_to_check_it(run, history, revisions):
+    plans = run("startup_sync", {"readings": history, "payloads": revisions})
+    assert shuffled(plans, "reading_id") < FEW
