@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import is_named
 from hazeline.functions.times import DAY, is_recent
-from hazeline.operators.joins import broadcast_if_small, sparse_join
+from hazeline.operators.joins import sparse_join
 from hazeline.operators.ranking import first_per_key
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
@@ -95,8 +95,8 @@ def merged_with_actions(stored: DataFrame, written: DataFrame, *details: str) ->
     ``details`` are further columns of the written rows to show; they are null for kept rows.
     """
     same_row = ["reading_id", *NATURAL_KEY]
-    replaced = broadcast_if_small(written.where(F.col("action") == "updated").select(same_row))
-    kept = stored.join(replaced, same_row, "left_anti").withColumn("action", F.lit("kept"))
+    replaced = written.where(F.col("action") == "updated").select(same_row)
+    kept = sparse_join(stored, replaced, same_row, "left_anti").withColumn("action", F.lit("kept"))
     shown = written.select(*columns_of("readings"), "action", *details)
     return shown.unionByName(kept, allowMissingColumns=True)
 
