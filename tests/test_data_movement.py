@@ -118,3 +118,8 @@ def test_the_start_does_not_shuffle_the_history_to_check_it(run, history, revisi
 def test_a_sync_shows_the_kept_readings_without_shuffling_them(run, history, revisions):
     plans = run("sync_readings", {"readings": history, "payloads": revisions})
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_the_alert_rule_does_not_shuffle_safe_readings(run, history):
+    plans = run("alert_fanout", {"readings": history})
+    assert shuffled(plans, "reading_id") < FEW
