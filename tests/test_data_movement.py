@@ -123,3 +123,8 @@ def test_a_sync_shows_the_kept_readings_without_shuffling_them(run, history, rev
 def test_the_alert_rule_does_not_shuffle_safe_readings(run, history):
     plans = run("alert_fanout", {"readings": history})
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_a_sync_tells_new_breaches_without_shuffling_the_history(run, history, revisions):
+    plans = run("sync_alerts", {"readings": history, "payloads": revisions})
+    assert shuffled(plans, "reading_id") < FEW
