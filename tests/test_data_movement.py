@@ -128,3 +128,9 @@ def test_the_alert_rule_does_not_shuffle_safe_readings(run, history):
 def test_a_sync_tells_new_breaches_without_shuffling_the_history(run, history, revisions):
     plans = run("sync_alerts", {"readings": history, "payloads": revisions})
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_a_backfill_does_not_shuffle_safe_readings(run, history):
+    limit = {"pollutant_id": "fine", "safe_threshold": builders.level(35), "valid_from": at(-999)}
+    tables = {"readings": history, "limit_history": [{"change_id": 1, **limit}]}
+    assert shuffled(run("alert_backfill_as_of", tables), "reading_id") < FEW
