@@ -14,6 +14,36 @@ Columns = Sequence[Column | str]
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Keys share this many floors, so that those always fit a broadcast.
+MAX_FLOORS = 2**20
+_MAX_LANES = 96
+
+
+def near_greatest(rows: DataFrame, key: list[str], column: str, n: int) -> DataFrame:
+    """Drop most of the rows that ``n`` others of their key exceed in ``column``, and no other row.
+
+    Ranking sorts all rows of an input task; this leaves it few to sort. A first pass deals each
+    key's rows into lanes and keeps only each lane's greatest value. The ``n``-th of those is a
+    floor that ``n`` rows reach. Keys that share a floor get the lowest of theirs. Each lane is a
+    column, so for a large ``n`` all rows are left to the ranking.
+    """
+    lanes, value = n + n // 3, F.col(column)
+    if not 0 < lanes <= _MAX_LANES:
+        return rows
+    tops = F.array(*[F.max(F.when(F.col("_lane") == lane, value)) for lane in range(lanes)])
+    floor = F.coalesce(F.get(F.sort_array(tops, asc=False), n - 1), F.min(value))
+    slot = F.pmod(F.xxhash64(*key), F.lit(MAX_FLOORS))
+    floors = checkpoint(
+        rows.select(*key, column)
+        .withColumn("_lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lanes)))
+        .groupBy(key)
+        .agg(floor.alias("_floor"))
+        .groupBy(slot.alias("_slot"))
+        .agg(F.min("_floor").alias("_floor"))
+    )
+    compared = rows.join(F.broadcast(floors), slot == F.col("_slot"), "left")
+    return compared.where(F.coalesce(value >= F.col("_floor"), F.lit(True))).select(rows.columns)
+
 
 def top_per_key(rows: DataFrame, key: Columns, order: Columns, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``rank``.

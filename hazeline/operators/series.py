@@ -13,7 +13,7 @@ from hazeline.functions.air import INDEX_ID, PM25, air_quality_index, is_breach
 from hazeline.functions.numbers import LEVEL, exact_mean, mean_level
 from hazeline.functions.times import DAY, instant, seconds_between
 from hazeline.operators.alerting import with_subscriber_count
-from hazeline.operators.ranking import top_per_key
+from hazeline.operators.ranking import near_greatest, top_per_key
 from hazeline.operators.readings import has_whole_key, last_versions, of_pollutant, with_limit
 from hazeline.operators.running import per_series, running, time_cuts
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
@@ -24,7 +24,9 @@ HISTORY_LENGTH = 24
 def history(readings: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """Each location's newest readings of any pollutant, numbered from the oldest."""
     order = [F.desc_nulls_last("reading_time"), F.asc_nulls_last("pollutant_id"), "reading_id"]
-    kept = top_per_key(readings.dropna(subset="location_id"), ["location_id"], order, length, "age")
+    placed, key = readings.dropna(subset="location_id"), ["location_id"]
+    recent = near_greatest(placed, key, "reading_time", length)
+    kept = top_per_key(recent, key, order, length, "age")
     point_no = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("age")))
     return kept.select(
         "location_id",

@@ -4,7 +4,7 @@ import pytest
 
 from hazeline.catalog import JOBS
 from hazeline.definitions import sql_definitions
-from hazeline.operators import joins
+from hazeline.operators import joins, ranking
 from hazeline.session import checkpoint
 from hazeline.sources.store import Store
 from tests import builders
@@ -38,6 +38,19 @@ def shuffled(plans, column):
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
+def sorted_rows(plans, column):
+    """The most rows that have ``column`` which any one sort was given."""
+
+    def given(sort):
+        for node in nodes(sort):
+            for metric in "numOutputRows", "shuffleRecordsWritten":
+                if node.metrics().contains(metric):
+                    return node.metrics().apply(metric).value()
+        return 0
+
+    return max(map(given, steps(plans, "Sort", column)))
+
+
 @pytest.fixture
 def history():
     """Two days of safe readings and one breach, which is corrected later."""
@@ -134,3 +147,22 @@ def test_a_backfill_does_not_shuffle_safe_readings(run, history):
     limit = {"pollutant_id": "fine", "safe_threshold": builders.level(35), "valid_from": at(-999)}
     tables = {"readings": history, "limit_history": [{"change_id": 1, **limit}]}
     assert shuffled(run("alert_backfill_as_of", tables), "reading_id") < FEW
+
+
+def test_the_history_chart_sorts_only_recent_readings(run, history):
+    plans = run("reading_history", {"readings": history})
+    assert sorted_rows(plans, "reading_id") < FEW
+
+
+@pytest.mark.parametrize("floors", [2, 1000])
+def test_floors_keep_the_greatest_rows_with_ties_nulls_and_short_keys(spark, monkeypatch, floors):
+    monkeypatch.setattr(ranking, "MAX_FLOORS", floors)
+    values = {0: range(500), 1: [7] * 50, 2: [3, *[None] * 50], 3: [None], None: range(-90, 0)}
+    rows = builders.frame(
+        spark, "k int, v int", [{"k": k, "v": v} for k in values for v in values[k]]
+    )
+
+    def top(candidates):
+        return bag(ranking.top_per_key(candidates, ["k"], [candidates.v.desc()], 6, "rank"))
+
+    assert top(ranking.near_greatest(rows, ["k"], "v", 6)) == top(rows)
