@@ -33,11 +33,12 @@ def add_totals(parts: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def revision_totals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+def revision_totals(earlier: DataFrame, arrived: DataFrame, unrevised: DataFrame) -> DataFrame:
     """What the ``arrived`` readings add to the ``totals`` of each series, where versions replace.
 
     ``arrived`` has one version per reading, and ``earlier`` the versions that came before. Every
     arrival is added. Where a version had been counted already, the older of the two is taken out.
+    ``unrevised`` are further arrivals, known to have no other version, which are not looked up.
     """
     version = F.struct("received_at", "reading_id", "reading_value")
     outdated = (
@@ -51,7 +52,7 @@ def revision_totals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
         level = (F.col("reading_value") * sign).alias("level_sum")
         return readings.select(*SERIES_KEY, level, F.lit(sign).alias("total_readings"))
 
-    return counted(arrived, 1).union(counted(outdated, -1))
+    return counted(arrived.unionByName(unrevised), 1).union(counted(outdated, -1))
 
 
 def city_averages(series: DataFrame, locations: DataFrame, pollutants: DataFrame) -> DataFrame:

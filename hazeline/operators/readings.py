@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import is_named
 from hazeline.functions.times import DAY, is_recent
-from hazeline.operators.joins import sparse_join
+from hazeline.operators.joins import sift_repeats, sparse_join
 from hazeline.operators.ranking import first_per_key
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
@@ -64,6 +64,11 @@ def last_versions(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, _version_key(), [F.desc("received_at"), F.desc("reading_id")])
 
 
+def sift_versions(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings that may have another version, and the many that have none."""
+    return sift_repeats(readings, _version_key())
+
+
 def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
     """The most recently measured reading of each key, in its final version.
 

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.operators import levels
 from hazeline.operators.alerting import SYNC_INTERVAL
 from hazeline.operators.joins import stack
-from hazeline.operators.readings import has_whole_key, last_versions
-from hazeline.plans.context import history_for
+from hazeline.operators.readings import has_whole_key, last_versions, sift_versions
 from hazeline.session import checkpoint
 from hazeline.sources.landing import Landing
 from hazeline.sources.merging import appended, overlaid
+from hazeline.sources.parts import days_of
 from hazeline.sources.schemas import SERIES_KEY
 from hazeline.sources.store import Output, Store, open_store
 from hazeline.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -53,11 +53,15 @@ def refresh_averages(store: Store, readings: DataFrame) -> list[Output]:
     """Add a batch to the totals of each series, and derive the city averages from those.
 
     The history is never summed again: a correction adds only the difference to the value it
-    replaces, which is looked up among the versions stored for the same day.
+    replaces, which is looked up among the versions stored for the same day. Only the few readings
+    that may have several versions are ranked and joined.
     """
-    arrived = checkpoint(last_versions(readings))
-    (earlier,) = history_for(store, arrived, "reading_versions")
-    parts = stack([store["series_totals"], levels.revision_totals(earlier, arrived)])
+    stored = store.read("reading_versions", days_of(readings, "reading_time"))
+    suspects, single = sift_versions(stack([readings.withColumn("is_new", F.lit(True)), stored]))
+    suspects, unrevised = checkpoint(suspects), single.where("is_new")
+    earlier, revised = suspects.where("is_new is null"), last_versions(suspects.where("is_new"))
+    arrived = stack([revised, unrevised])
+    parts = stack([store["series_totals"], levels.revision_totals(earlier, revised, unrevised)])
     totals = checkpoint(levels.add_totals(parts, SERIES_KEY))
     averages = levels.city_averages(totals, store["locations"], store["pollutants"])
     return [

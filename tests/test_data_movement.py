@@ -166,3 +166,8 @@ def test_floors_keep_the_greatest_rows_with_ties_nulls_and_short_keys(spark, mon
         return bag(ranking.top_per_key(candidates, ["k"], [candidates.v.desc()], 6, "rank"))
 
     assert top(ranking.near_greatest(rows, ["k"], "v", 6)) == top(rows)
+
+
+def test_running_averages_rank_only_readings_with_several_versions(run, history):
+    plans = run("stream_city_averages", {"readings": history}, batches=2)
+    assert shuffled(plans, "reading_id") < FEW
