@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import join_summary
+from hazeline.operators.joins import join_summary, sift
 from hazeline.session import checkpoint
 
 Columns = Sequence[Column | str]
@@ -26,7 +26,11 @@ def near_greatest(rows: DataFrame, key: list[str], column: str, n: int) -> DataF
     key's rows into lanes and keeps only each lane's greatest value. The ``n``-th of those is a
     floor that ``n`` rows reach. Keys that share a floor get the lowest of theirs. Each lane is a
     column, so for a large ``n`` all rows are left to the ranking.
+
+    Where ``n`` is 1 the wanted values are known exactly, so the rows are sifted by them.
     """
+    if n == 1:
+        return sift(rows, rows.groupBy(key).agg(F.max(column).alias(column)))[0]
     lanes, value = n + n // 3, F.col(column)
     if not 0 < lanes <= _MAX_LANES:
         return rows

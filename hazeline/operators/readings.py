@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.air import is_named
 from hazeline.functions.times import DAY, is_recent
 from hazeline.operators.joins import sift_repeats, sparse_join
-from hazeline.operators.ranking import first_per_key
+from hazeline.operators.ranking import first_per_key, near_greatest
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
 
@@ -75,7 +75,8 @@ def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
     Among readings of the same time, higher values in the ``preferred`` columns come first.
     """
     order = [F.desc(name) for name in ("reading_time", *preferred, "received_at", "reading_id")]
-    return first_per_key(readings.dropna(subset="reading_time"), key, order)
+    newest = near_greatest(readings.dropna(subset="reading_time"), key, "reading_time", 1)
+    return first_per_key(newest, key, order)
 
 
 def upserts(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -171,3 +171,8 @@ def test_floors_keep_the_greatest_rows_with_ties_nulls_and_short_keys(spark, mon
 def test_running_averages_rank_only_readings_with_several_versions(run, history):
     plans = run("stream_city_averages", {"readings": history}, batches=2)
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_the_dashboard_sorts_only_the_newest_readings(run, history):
+    plans = run("dashboard_snapshot", {"readings": history})
+    assert sorted_rows(plans, "reading_id") < FEW
