@@ -176,3 +176,8 @@ def test_running_averages_rank_only_readings_with_several_versions(run, history)
 def test_the_dashboard_sorts_only_the_newest_readings(run, history):
     plans = run("dashboard_snapshot", {"readings": history})
     assert sorted_rows(plans, "reading_id") < FEW
+
+
+def test_loading_shuffles_only_the_readings_that_may_clash(run, history):
+    plans = run("database_setup", {"readings": history})
+    assert shuffled(plans, "reading_id") < FEW
