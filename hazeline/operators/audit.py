@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import labels_where
 from hazeline.operators.constraints import repeated_keys
-from hazeline.operators.joins import broadcast_if_small, flag_matches
+from hazeline.operators.joins import sparse_join
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import CORE_TABLES, MAX_ID_LENGTH, MAX_NAME_LENGTH
 
@@ -22,12 +22,13 @@ MAX_LENGTHS = {"sensor_id": 100, "email": 100, "unit": 20, "category": 50, "desc
 def with_broken_rules(table: str, rows: DataFrame) -> DataFrame:
     """Add ``is_repeated``, and the list of ``rules`` that each row breaks as 'rule:column'."""
     key = list(CORE_TABLES[table].key)
-    repeated = broadcast_if_small(checkpoint(repeated_keys(rows, key).select(key)))
+    counted = sparse_join(rows, checkpoint(repeated_keys(rows, key)), key, "left")
+    flagged = counted.withColumn("is_repeated", F.isnotnull("row_count")).drop("row_count")
     rules = {"duplicate_key": F.col("is_repeated")}
     for column in rows.columns:
         rules[f"missing:{column}"] = _is_missing(table, column)
         rules[f"too_long:{column}"] = _is_too_long(table, column)
-    return flag_matches(rows, repeated, key, "is_repeated").withColumn("rules", labels_where(rules))
+    return flagged.withColumn("rules", labels_where(rules))
 
 
 def column_report(table: str, checked: DataFrame) -> DataFrame:

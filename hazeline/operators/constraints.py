@@ -25,7 +25,7 @@ def repeated_keys(rows: DataFrame, key: list[str], ignore_spelling: bool = False
     if ignore_spelling:
         groups = keyed.groupBy(*map(loose, key)).agg(count, *[F.min(c).alias(c) for c in key])
     else:
-        groups = keyed.groupBy(key).agg(count)
+        groups = sift_repeats(keyed, key)[0].groupBy(key).agg(count)
     return groups.where(F.col("row_count") > 1).select(*key, "row_count")
 
 

@@ -181,3 +181,8 @@ def test_the_dashboard_sorts_only_the_newest_readings(run, history):
 def test_loading_shuffles_only_the_readings_that_may_clash(run, history):
     plans = run("database_setup", {"readings": history})
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_the_audit_groups_only_the_ids_that_may_repeat(run, history):
+    plans = run("stored_table_audit", {"readings": [*history, history[0]]})
+    assert shuffled(plans, "reading_id") < FEW
