@@ -186,3 +186,8 @@ def test_loading_shuffles_only_the_readings_that_may_clash(run, history):
 def test_the_audit_groups_only_the_ids_that_may_repeat(run, history):
     plans = run("stored_table_audit", {"readings": [*history, history[0]]})
     assert shuffled(plans, "reading_id") < FEW
+
+
+def test_the_current_index_sorts_only_the_newest_readings(run, history):
+    plans = run("current_aqi", {"readings": history})
+    assert sorted_rows(plans, "reading_id") < FEW
