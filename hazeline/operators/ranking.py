@@ -79,7 +79,8 @@ def greatest_per_key(
 
     Ranking a key in one window would send all its ties to one task. So each input partition
     names its own leaders, which drops nearly all rows before the shuffle, and those are then
-    held against the greatest value overall.
+    held against the greatest value overall. A pass over the key and ``column`` alone comes before,
+    so that a partition sorts only the rows that can lead.
 
     Spark cannot push a filter below that first step. For a result that will be
     ``filtered_later``, as a view is, the step is left out.
@@ -90,7 +91,8 @@ def greatest_per_key(
     group = [*key, "_partition"]
     window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(F.desc(column))
     leaders = (
-        rows.withColumn("_partition", F.spark_partition_id())
+        near_greatest(rows, key, column, 1)
+        .withColumn("_partition", F.spark_partition_id())
         .withColumn("_rank", F.rank().over(window))
         .where("_rank = 1")
         .select(rows.columns)

@@ -191,3 +191,8 @@ def test_the_audit_groups_only_the_ids_that_may_repeat(run, history):
 def test_the_current_index_sorts_only_the_newest_readings(run, history):
     plans = run("current_aqi", {"readings": history})
     assert sorted_rows(plans, "reading_id") < FEW
+
+
+def test_the_live_status_sorts_only_the_newest_readings(run, history):
+    plans = run("live_status", {"readings": history})
+    assert sorted_rows(plans, "reading_id") < FEW
