@@ -3,10 +3,12 @@
 import os
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting, how many running jobs rely on the value that ``setting`` gave it.
+_HOLDERS, _HOLDERS_LOCK = Counter(), Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -94,15 +99,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value for a while, unless the session has one of its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+    """Give a setting a value for a while, unless the session has one of its own.
+
+    Of jobs that overlap, the last to end takes it back, as a plan made under it needs it to run.
+    """
+    key = spark._jsparkSession.hashCode(), name
+    with _HOLDERS_LOCK:
+        if is_held := key in _HOLDERS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _HOLDERS[key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if is_held:
+            with _HOLDERS_LOCK:
+                _HOLDERS[key] -= 1
+                if not _HOLDERS[key]:
+                    del _HOLDERS[key]
+                    spark.conf.unset(name)
 
 
 def run_together(

@@ -5,8 +5,8 @@ import pytest
 from hazeline.catalog import JOBS
 from hazeline.definitions import sql_definitions
 from hazeline.operators import joins, ranking
-from hazeline.session import checkpoint
-from hazeline.sources.store import Store
+from hazeline.session import checkpoint, setting
+from hazeline.sources.store import OPEN_FILES, Store
 from tests import builders
 from tests.builders import ask_duckdb, at, bag, body, network, reading, response
 
@@ -196,3 +196,13 @@ def test_the_current_index_sorts_only_the_newest_readings(run, history):
 def test_the_live_status_sorts_only_the_newest_readings(run, history):
     plans = run("live_status", {"readings": history})
     assert sorted_rows(plans, "reading_id") < FEW
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
+    name, value = OPEN_FILES
+    first, second = setting(spark, name, value), setting(spark, name, value)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name, None) == value
+    assert spark.conf.get(name, None) is None
