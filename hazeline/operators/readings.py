@@ -72,11 +72,12 @@ def sift_versions(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
     """The most recently measured reading of each key, in its final version.
 
-    Among readings of the same time, higher values in the ``preferred`` columns come first.
+    Among readings of the same time, higher values in the ``preferred`` columns come first. Only
+    the readings that can be the latest are materialised and sorted.
     """
     order = [F.desc(name) for name in ("reading_time", *preferred, "received_at", "reading_id")]
     newest = near_greatest(readings.dropna(subset="reading_time"), key, "reading_time", 1)
-    return first_per_key(newest, key, order)
+    return first_per_key(checkpoint(newest), key, order)
 
 
 def upserts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
