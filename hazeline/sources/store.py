@@ -102,9 +102,13 @@ class Store:
         return parts_of(table, rows, self.user_buckets)
 
     def lay_out(self, table: str, rows: DataFrame) -> DataFrame:
-        """``rows`` gathered by their ``part`` of a table that has parts, in the table's order."""
+        """``rows`` gathered by their ``part`` of a table that has parts, in the table's order.
+
+        A table without an order is not sorted at all, as a task can write its few parts at once.
+        """
         placed = rows.withColumn("part", part_of(table, self.user_buckets))
-        return placed.hint("rebalance", "part").sortWithinPartitions("part", *TABLES[table].sort_by)
+        gathered, order = placed.hint("rebalance", "part"), TABLES[table].sort_by
+        return gathered.sortWithinPartitions("part", *order) if order else gathered
 
     def read_parts(self, table: str, parts: Collection[str] | None) -> DataFrame:
         """The rows in the named parts of a table. An export has no parts, and is read whole."""

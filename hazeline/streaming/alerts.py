@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import alerting, feeds
-from hazeline.operators.joins import narrow_to, stack
+from hazeline.operators.joins import narrow_to, sparse_join, stack
 from hazeline.operators.readings import has_whole_key
 from hazeline.plans.context import history_for
 from hazeline.session import checkpoint
@@ -112,12 +112,12 @@ def _new_alerts(store: Store, readings: DataFrame) -> tuple[DataFrame, list[Outp
     breaching = partial(alerting.breaches, pollutants=store["pollutants"])
     candidates = alerting.first_breaches(readings, store["subscriptions"], breaching)
     (seen,) = history_for(store, candidates, "seen_reading_keys")
-    breaches = checkpoint(candidates.join(seen.distinct(), NATURAL_KEY, "left_anti"))
+    breaches = sparse_join(candidates, checkpoint(seen.distinct()), NATURAL_KEY, "left_anti")
     (audience,) = narrow_to(breaches.select("location_id"), store["subscriptions"])
     by_day = store.lay_out("alerts", alerting.fan_out(breaches, audience, store["recommendations"]))
-    # One shuffle serves both tables. The ids, which would be most of its bytes, are made after it.
-    raised = checkpoint(by_day.withColumn("alert_id", alerting.alert_id()).select(_ALERT_COLUMNS))
-    alerts = checkpoint(not_yet_stored(store, "alerts", raised))
+    # One shuffle and one copy serve both tables. The ids would be most of their bytes.
+    raised = checkpoint(by_day.select(_ALERT_COLUMNS).drop("alert_id"))
+    alerts = not_yet_stored(store, "alerts", raised.withColumn("alert_id", alerting.alert_id()))
     return alerts, [
         appended_as_laid_out(store, "alerts", alerts),
         appended_as_laid_out(store, "raised_alerts", alerts),

@@ -6,7 +6,7 @@ from hazeline.catalog import JOBS
 from hazeline.definitions import sql_definitions
 from hazeline.operators import joins, ranking
 from hazeline.session import checkpoint, setting
-from hazeline.sources.store import OPEN_FILES, Store
+from hazeline.sources.store import OPEN_FILES, Store, open_store
 from tests import builders
 from tests.builders import ask_duckdb, at, bag, body, network, reading, response
 
@@ -206,3 +206,26 @@ def test_a_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name, None) == value
     assert spark.conf.get(name, None) is None
+
+
+def test_the_alert_stream_keeps_one_working_copy_of_its_alerts(spark, exports, monkeypatch):
+    frame, copies = type(spark.range(0)), []
+    materialise = frame.checkpoint
+
+    def noting_checkpoint(rows):
+        copies.append(materialise(rows))
+        return copies[-1]
+
+    def copied(column):
+        return sum(rows.count() for rows in copies if column in rows.columns)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
+    breaches = [reading(f"r{n}", 999, at(-n)) for n in range(50)]
+    raised = JOBS["stream_alerts"](spark, exports(**network(readings=breaches)), batches=2)
+    assert (raised.count(), copied("created_at"), copied("alert_id")) == (100, 100, 0)
+
+
+def test_only_tables_with_an_order_are_sorted_for_writing(spark, exports, history):
+    store = open_store(spark, exports(readings=history))
+    assert "Sort" in builders.plan_of(store.lay_out("readings", store["readings"]))
+    assert "Sort" not in builders.plan_of(store.lay_out("seen_reading_keys", store["readings"]))
