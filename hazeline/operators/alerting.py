@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.air import is_breach
 from hazeline.functions.text import stable_id
 from hazeline.functions.times import epoch_seconds, seconds_between
-from hazeline.operators.joins import join_summary, narrow_to, stack, tiled_join
-from hazeline.operators.readings import first_versions, with_limit
+from hazeline.operators.joins import join_summary, sift, stack, tiled_join
+from hazeline.operators.readings import first_versions, sift_versions, with_limit
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, SERIES_KEY
 
@@ -34,15 +34,15 @@ def first_breaches(
 ) -> DataFrame:
     """Those first versions of ``readings`` that are ``breaching`` where someone subscribes.
 
-    Few readings breach, so only the keys that have a breaching version are ranked. All versions of
-    those keys take part, or a correction of a safe value would pass for a first version. The
-    result is materialised.
+    Few readings breach and few are corrected, so only the keys that may have both a breaching
+    version and a second one are sorted. All versions of those keys take part, or a correction of a
+    safe value would pass for a first version. The result is materialised. It may hold a few
+    breaches that nobody follows, for which ``fan_out`` raises nothing.
     """
-    followed = subscriptions.select("location_id").distinct()
-    keyed = readings.withColumn("_key", F.xxhash64(*NATURAL_KEY))
-    suspects = join_summary(breaching(keyed), followed, "location_id").select("_key")
-    (versions,) = narrow_to(checkpoint(suspects), keyed)
-    return checkpoint(breaching(first_versions(versions.drop("_key"))))
+    suspects, _ = sift(breaching(readings), subscriptions.select("location_id"))
+    versions, _ = sift(readings, suspects.select(NATURAL_KEY))
+    repeated, single = sift_versions(checkpoint(versions))
+    return checkpoint(breaching(stack([first_versions(repeated), single])))
 
 
 def default_advice(recommendations: DataFrame) -> DataFrame:

@@ -229,3 +229,16 @@ def test_only_tables_with_an_order_are_sorted_for_writing(spark, exports, histor
     store = open_store(spark, exports(readings=history))
     assert "Sort" in builders.plan_of(store.lay_out("readings", store["readings"]))
     assert "Sort" not in builders.plan_of(store.lay_out("seen_reading_keys", store["readings"]))
+
+
+def test_the_alert_rule_ranks_only_breaches_with_several_versions(run):
+    breaches = [reading(f"r{n}", 999, at(minutes=-n)) for n in range(HISTORY)]
+    versions = [
+        reading("corrected", 998, received=at(1)),
+        reading("safe", 1, at(2)),
+        reading("corrected up", 999, at(2), received=at(3)),
+        reading("untimed", 999, None),
+        reading("untimed too", 999, None),
+    ]
+    plans = run("alert_fanout", {"readings": [*breaches, *versions]})
+    assert sorted_rows(plans, "reading_value") < FEW
