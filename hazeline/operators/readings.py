@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import is_named
 from hazeline.functions.times import DAY, is_recent
-from hazeline.operators.joins import sift_repeats, sparse_join
+from hazeline.operators.joins import sift, sift_repeats, sparse_join
 from hazeline.operators.ranking import first_per_key, near_greatest
 from hazeline.session import checkpoint
 from hazeline.sources.schemas import NATURAL_KEY, columns_of
@@ -86,10 +86,13 @@ def upserts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ``incoming`` has one row per key. Every stored row of such a key is 'updated': it takes the
     new value and keeps its id and time of receipt. Other incoming rows are 'inserted', as is
     any whose key holds a null. Further columns of ``incoming`` are passed through.
+
+    ``stored`` is read twice, so that only the incoming rows which may revise it are shuffled.
     """
     identity = ["reading_id", "received_at"]
+    revising, _ = sift(incoming.drop(*identity), stored.select(NATURAL_KEY))
     # An inner join, unlike an outer one, can be split when a key is stored very many times.
-    updated = stored.select(*NATURAL_KEY, *identity).join(incoming.drop(*identity), NATURAL_KEY)
+    updated = stored.select(*NATURAL_KEY, *identity).join(revising, NATURAL_KEY)
     updated = checkpoint(updated).withColumn("action", F.lit("updated"))
     matched = checkpoint(updated.select(NATURAL_KEY).distinct())
     inserted = sparse_join(incoming, matched, NATURAL_KEY, "left_anti")

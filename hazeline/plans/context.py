@@ -28,13 +28,20 @@ def history_for(store: Store, incoming: DataFrame, *tables: str) -> list[DataFra
 
     Only the days that the materialised ``incoming`` touches are scanned, so loading a batch does
     not get slower as the history grows. If its keys are small enough to broadcast, all other
-    rows are dropped as they are read, and never shuffled. If not, a sieve drops most of them.
+    rows are dropped as they are read, and never shuffled. If not, two sieves drop most of them.
+    The first is of places and times alone: a location reports its pollutants together, so that
+    sieve still has room when a large batch has filled the one of whole keys.
     """
     used = [name not in WORKING_TABLES or name in store.written_tables() for name in tables]
     if not any(used):
         return [store[name] for name in tables]
     keys, days = incoming.select(NATURAL_KEY), days_of(incoming, "reading_time")
     parts = [store.read(name, days) for name in tables]
+
+    def sifted(part: DataFrame) -> DataFrame:
+        of_same_reports, _ = sift(part, keys.drop("pollutant_id"))
+        return sift(of_same_reports, keys)[0]
+
     if not fits_broadcast(keys):
-        return [sift(part, keys)[0] if in_use else part for part, in_use in zip(parts, used)]
+        return [sifted(part) if in_use else part for part, in_use in zip(parts, used)]
     return [part.join(F.broadcast(keys), NATURAL_KEY, "left_semi") for part in parts]

@@ -242,3 +242,22 @@ def test_the_alert_rule_ranks_only_breaches_with_several_versions(run):
     ]
     plans = run("alert_fanout", {"readings": [*breaches, *versions]})
     assert sorted_rows(plans, "reading_value") < FEW
+
+
+def full_reports(count):
+    """Responses that each bring new, safe readings of all pollutants."""
+    levels = dict.fromkeys(("pm2_5", "pm10", "no2", "co", "o3", "so2"), 1)
+    return [response(10 + n, body(at(1, minutes=n), **levels)) for n in range(count)]
+
+
+def test_a_batch_that_fills_the_sieve_leaves_the_history_unshuffled(
+    run, history, revisions, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_SIEVE_BLOCKS", 1)
+    plans = run("sync_alerts", {"readings": history, "payloads": revisions + full_reports(20)})
+    assert shuffled(plans, "reading_id") < FEW
+
+
+def test_a_sync_joins_only_the_incoming_readings_that_may_be_stored(run, history, revisions):
+    plans = run("sync_alerts", {"readings": history, "payloads": revisions + full_reports(200)})
+    assert shuffled(plans, "first_value") < FEW
