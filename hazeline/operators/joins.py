@@ -142,24 +142,29 @@ def tiled_join(
     Such a key can yield far more rows than it has, which Spark's own skew handling, going by
     input size, does not foresee. Here its output is cut into tiles of about ``tile`` by ``tile``
     rows, by hashing each side's id, and the tiles are spread over all tasks. A key with few rows
-    is a single tile, so only the rows of frequent keys are copied.
+    is a single tile, so only the rows of frequent keys are copied. Those few keys are found first
+    and broadcast if they fit, so each side is read twice but shuffled once.
     """
     sides = stack(
         [left.select(key, F.lit(1).alias("_left")), right.select(key, F.lit(1).alias("_right"))]
     )
-    grids = (
+    frequent = (
         sides.groupBy(key)
         .agg(
-            F.ceil(F.sum("_left") / tile).alias("_rows"),
-            F.ceil(F.sum("_right") / tile).alias("_columns"),
+            F.ceil(F.count("_left") / tile).alias("_rows"),
+            F.ceil(F.count("_right") / tile).alias("_columns"),
         )
-        .dropna()
+        .where("_rows > 1 or _columns > 1")
     )
+    grids = broadcast_if_small(checkpoint(frequent))
     tile_key = [key, "_row", "_column"]
 
     def in_tiles(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            join_summary(side, grids, key)
+            side.where(F.isnotnull(key))
+            .join(grids, key, "left")
+            .fillna(1, ["_rows", "_columns"])
+            .where("_rows > 0 and _columns > 0")
             .withColumn(own, F.pmod(F.xxhash64(row_id), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .drop("_rows", "_columns")

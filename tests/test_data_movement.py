@@ -261,3 +261,24 @@ def test_a_batch_that_fills_the_sieve_leaves_the_history_unshuffled(
 def test_a_sync_joins_only_the_incoming_readings_that_may_be_stored(run, history, revisions):
     plans = run("sync_alerts", {"readings": history, "payloads": revisions + full_reports(200)})
     assert shuffled(plans, "first_value") < FEW
+
+
+def test_a_backfill_shuffles_each_breach_and_subscription_once(run):
+    places = [f"place{n}" for n in range(HISTORY)]
+    limit = {"pollutant_id": "fine", "safe_threshold": builders.level(35), "valid_from": at(-999)}
+    tables = {
+        "readings": [reading(f"r-{place}", 999, place=place) for place in places],
+        "subscriptions": [builders.follows("ana", place, at(-1)) for place in places],
+        "limit_history": [{"change_id": 1, **limit}],
+    }
+    plans = run("alert_backfill_as_of", tables)
+    assert shuffled(plans, "reading_id") == shuffled(plans, "user_id") == HISTORY
+
+
+def test_a_tiled_join_is_exact_for_keys_that_are_frequent_on_one_side(spark):
+    counts = {"left": (30, 2), "right": (2, 30), "a": (30, 0), "b": (0, 30), None: (30, 30)}
+    left, right = (
+        builders.frame(spark, ddl, [(k, n) for k in counts for n in range(counts[k][side])])
+        for side, ddl in enumerate(["k string, a int", "k string, b int"])
+    )
+    assert bag(joins.tiled_join(left, right, "k", "a", "b", tile=10)) == bag(left.join(right, "k"))
