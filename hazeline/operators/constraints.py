@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import air
 from hazeline.functions.text import labels_where, loose
 from hazeline.operators.accounts import UNIQUE_COLUMNS
-from hazeline.operators.joins import flag_matches, sift_repeats, sparse_join, stack
+from hazeline.operators.joins import sift_repeats, sparse_join, stack
 from hazeline.session import checkpoint
 from hazeline.sources.exports import TIME_AS_TEXT
 from hazeline.sources.schemas import CORE_TABLES, NATURAL_KEY, PARENT_TABLE, Tables
@@ -86,8 +86,9 @@ def unloadable_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
         checked = _flag_repeats(checked, rows, key, precedence, rule)
         rules[rule] = F.col(rule)
     for column in CORE_TABLES[name].foreign_keys:
-        checked = flag_matches(checked, loaded[PARENT_TABLE[column]], column, f"has_{column}")
-        rules[f"unknown_{column}"] = F.col(column).isNotNull() & ~F.col(f"has_{column}")
+        rule = f"unknown_{column}"
+        checked = _flag_orphans(checked, rows, loaded[PARENT_TABLE[column]], column, rule)
+        rules[rule] = F.col(rule)
     breaks_any = reduce(operator.or_, rules.values(), F.lit(False))
     return checked.where(breaks_any).select(*rows.columns, labels_where(rules).alias("rules"))
 
@@ -120,3 +121,11 @@ def _flag_repeats(
     )
     compared = sparse_join(checked.withColumns(parts), firsts, [*parts], "left")
     return compared.select(*checked.columns, (precedence > F.col("_first")).alias(flag))
+
+
+def _flag_orphans(
+    checked: DataFrame, rows: DataFrame, parent: DataFrame, column: str, flag: str
+) -> DataFrame:
+    """Look up each distinct reference once, so that a large parent causes no shuffle of rows."""
+    missing = checkpoint(orphans(rows.select(column).distinct(), parent, column))
+    return sparse_join(checked, missing.withColumn(flag, F.lit(True)), [column], "left")

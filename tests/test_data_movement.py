@@ -282,3 +282,16 @@ def test_a_tiled_join_is_exact_for_keys_that_are_frequent_on_one_side(spark):
         for side, ddl in enumerate(["k string, a int", "k string, b int"])
     )
     assert bag(joins.tiled_join(left, right, "k", "a", "b", tile=10)) == bag(left.join(right, "k"))
+
+
+def test_loading_checks_references_without_shuffling_the_rows(run):
+    names = [f"name{n}" for n in range(HISTORY)]
+    tables = {
+        "locations": [builders.location(name) for name in names[2:]],
+        "app_users": [builders.user(name) for name in names[:-2]],
+        "readings": [reading(name, 1, place=name) for name in names],
+        "alerts": [builders.alert(str(name), name, place=name) for name in [*names, None]],
+    }
+    plans = run("database_setup", tables)
+    assert shuffled(plans, "reading_id") < FEW
+    assert shuffled(plans, "alert_id") < FEW
