@@ -81,22 +81,24 @@ def latest(readings: DataFrame, key: list[str], *preferred: str) -> DataFrame:
 
 
 def upserts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that merging ``incoming`` into ``stored`` by natural key writes, materialised.
+    """The rows that merging ``incoming`` into ``stored`` by natural key writes.
 
     ``incoming`` has one row per key. Every stored row of such a key is 'updated': it takes the
     new value and keeps its id and time of receipt. Other incoming rows are 'inserted', as is
     any whose key holds a null. Further columns of ``incoming`` are passed through.
 
-    ``stored`` is read twice, so that only the incoming rows which may revise it are shuffled.
+    ``stored`` is read once and copied, so narrow it first to the rows that may match. ``incoming``
+    is read once for updates and once for inserts whenever the result is computed, so materialise
+    it, and the result too if that is used more than once.
     """
     identity = ["reading_id", "received_at"]
-    revising, _ = sift(incoming.drop(*identity), stored.select(NATURAL_KEY))
+    known = checkpoint(stored.select(*NATURAL_KEY, *identity))
+    known_keys = checkpoint(known.select(NATURAL_KEY).distinct())
+    revising, _ = sift(incoming.drop(*identity), known_keys)
     # An inner join, unlike an outer one, can be split when a key is stored very many times.
-    updated = stored.select(*NATURAL_KEY, *identity).join(revising, NATURAL_KEY)
-    updated = checkpoint(updated).withColumn("action", F.lit("updated"))
-    matched = checkpoint(updated.select(NATURAL_KEY).distinct())
-    inserted = sparse_join(incoming, matched, NATURAL_KEY, "left_anti")
-    return updated.unionByName(checkpoint(inserted).withColumn("action", F.lit("inserted")))
+    updated = known.join(revising, NATURAL_KEY).withColumn("action", F.lit("updated"))
+    inserted = sparse_join(incoming, known_keys, NATURAL_KEY, "left_anti")
+    return updated.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
 def merged_with_actions(stored: DataFrame, written: DataFrame, *details: str) -> DataFrame:

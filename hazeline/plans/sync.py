@@ -31,7 +31,8 @@ def plan_load(store: Store, responses: DataFrame) -> Load:
     """
     incoming, rejects = _readings_and_rejects(store, responses)
     stored, ledger = history_for(store, incoming, "readings", "sync_ledger")
-    written = readings.upserts(stored, payloads.not_yet_written(incoming, ledger))
+    # The ledger judges a key alike for updates and inserts, so one join serves both.
+    written = checkpoint(payloads.not_yet_written(readings.upserts(stored, incoming), ledger))
     outputs = [
         upserted(store, "readings", written),
         merged(store, "sync_rejects", rejects),

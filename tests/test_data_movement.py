@@ -51,6 +51,13 @@ def sorted_rows(plans, column):
     return max(map(given, steps(plans, "Sort", column)))
 
 
+def scans(plans, table):
+    """How many times the files of ``table`` were read, as an export or from the store."""
+    found = [node for plan in plans for node in nodes(plan) if "Scan parquet" in node.nodeName()]
+    paths = [node.relation().location().rootPaths().head().toString() for node in found]
+    return sum(f"/tables/{table}/" in path or path.endswith(f"/{table}.parquet") for path in paths)
+
+
 @pytest.fixture
 def history():
     """Two days of safe readings and one breach, which is corrected later."""
@@ -112,6 +119,16 @@ def test_a_streamed_sync_does_not_shuffle_the_history_to_revise_it(run, history,
     assert shuffled(plans, "reading_id") < FEW
 
 
+def test_a_streamed_sync_looks_up_readings_and_ledger_once_per_batch(run, history, revisions):
+    again = response(6, body(at(minutes=-1), pm2_5=7))
+    plans = run("stream_sync", {"readings": history, "payloads": [*revisions, again]}, batches=2)
+    # Besides its lookup, each batch reads the readings on both sides of a sieve to rewrite them.
+    # Of the second batch's rewrite, the side that is copied unshuffled is not among the plans.
+    assert scans(plans, "readings") == (1 + 2) + (1 + 1)
+    # The second batch reads the ledger, and so does the result.
+    assert scans(plans, "sync_ledger") == 2
+
+
 def test_feeds_are_refreshed_without_shuffling_all_new_alerts(run):
     breaches = [reading(f"r{n}", 999, at(minutes=-n)) for n in range(HISTORY)]
     plans = run("stream_breach_feed", {"readings": breaches}, batches=2)

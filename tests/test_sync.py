@@ -79,6 +79,17 @@ def test_an_earlier_response_that_lands_later_does_not_undo_a_revision(spark, ex
     assert stored(spark, store_dir, "readings", "reading_value") == same_rows((50,), (0,))
 
 
+def test_a_late_response_loads_only_its_new_keys_beside_odd_stored_rows(spark, exports, store_dir):
+    odd = [reading("untimed", 2, None, of="o3"), reading("unplaced", 3, place=None, of="o3")]
+    history = [*2 * [reading("twice", 1, of="o3")], *odd]
+    for fetch_seq, text in (5, body(o3=50, co=5)), (4, body(o3=40, co=4, no2=9)):
+        log = [*2 * [response(fetch_seq, text)], response(10 + fetch_seq, None)]
+        sync.sync_readings(spark, exports(**network(readings=history, payloads=log)), store_dir)
+    assert stored(spark, store_dir, "readings", "pollutant_id", "reading_value") == same_rows(
+        ("o3", 50), ("o3", 50), ("o3", 2), ("o3", 3), ("co", 5), ("no2", 9), ("pol-aqi", 0)
+    )
+
+
 def test_a_second_run_parses_only_new_responses_however_low_their_number(spark, exports, store_dir):
     log = [response(5, body(o3=50)), response(9, None, status=500)]
     sync.sync_readings(spark, exports(**network(payloads=log)), store_dir)
