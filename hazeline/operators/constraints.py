@@ -1,6 +1,7 @@
 """A database's constraints as checks over whole tables, which return the offending rows."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from hazeline.session import checkpoint
 from hazeline.sources.exports import TIME_AS_TEXT
 from hazeline.sources.schemas import CORE_TABLES, NATURAL_KEY, PARENT_TABLE, Tables
 
+# A foreign key's name and one of its values.
+_REFERENCE = ["_column", "_id"]
+
 
 def repeated_keys(rows: DataFrame, key: list[str], ignore_spelling: bool = False) -> DataFrame:
     """The values of a key that several rows hold, with ``row_count``. Nulls never clash.
@@ -29,7 +33,7 @@ def repeated_keys(rows: DataFrame, key: list[str], ignore_spelling: bool = False
     return groups.where(F.col("row_count") > 1).select(*key, "row_count")
 
 
-def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, column: str | list[str]) -> DataFrame:
     """The rows whose foreign key is set but names no row of ``parent``."""
     return child.dropna(subset=column).join(parent, column, "left_anti")
 
@@ -81,16 +85,11 @@ def unloadable_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
     ``loaded`` holds the parents as they will be stored, so a rejected parent takes its children
     with it. Of rows that clash on a unique key, the first may be loaded.
     """
-    checked, rules = rows, {}
+    checked = suspects = _suspects(name, rows, loaded)
     for rule, (key, precedence) in _unique_keys(name).items():
-        checked = _flag_repeats(checked, rows, key, precedence, rule)
-        rules[rule] = F.col(rule)
-    for column in CORE_TABLES[name].foreign_keys:
-        rule = f"unknown_{column}"
-        checked = _flag_orphans(checked, rows, loaded[PARENT_TABLE[column]], column, rule)
-        rules[rule] = F.col(rule)
-    breaks_any = reduce(operator.or_, rules.values(), F.lit(False))
-    return checked.where(breaks_any).select(*rows.columns, labels_where(rules).alias("rules"))
+        checked = _flag_repeats(checked, suspects, key, precedence, rule)
+    rules = {rule: F.col(rule) for rule in [*_unique_keys(name), *_foreign_keys(name)]}
+    return checked.where(_any_of(rules)).select(*rows.columns, labels_where(rules).alias("rules"))
 
 
 def as_rejections(name: str, unloadable: DataFrame) -> DataFrame:
@@ -109,13 +108,43 @@ def _unique_keys(name: str) -> dict[str, tuple[list[Column], Column]]:
     return {}
 
 
+def _foreign_keys(name: str) -> dict[str, str]:
+    """Per rule, the column that must name a row of its parent."""
+    return {f"unknown_{column}": column for column in CORE_TABLES[name].foreign_keys}
+
+
+def _any_of(flags: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(F.col, flags), F.lit(False))
+
+
+def _suspects(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
+    """A part of ``rows`` that holds every orphan, flagged, and all rows that share a unique key.
+
+    Only readings have both kinds of key. One pass picks out the few that may break either, and
+    their unique key is then checked on a copy of those.
+    """
+    foreign_keys = _foreign_keys(name)
+    if not foreign_keys:
+        return rows
+    references = rows.unpivot([], [*foreign_keys.values()], *_REFERENCE)
+    if name != "readings":
+        return _flag_orphans(name, rows, references.distinct(), loaded)
+    counted = checkpoint(references.groupBy(_REFERENCE).count())
+    count = (counted.agg(F.sum("count")).first()[0] or 0) // len(foreign_keys)
+    flagged = _flag_orphans(name, rows, counted.select(_REFERENCE), loaded)
+    keyed, is_orphan = rows.dropna(subset=NATURAL_KEY), _any_of(foreign_keys)
+    suspects, _ = sift_repeats(flagged, NATURAL_KEY, among=keyed, count=count, keep=is_orphan)
+    return checkpoint(suspects)
+
+
 def _flag_repeats(
     checked: DataFrame, rows: DataFrame, key: list[Column], precedence: Column, flag: str
 ) -> DataFrame:
     parts = {f"_key_{number}": part for number, part in enumerate(key)}
-    suspects, _ = sift_repeats(rows.withColumns(parts).dropna(subset=[*parts]), [*parts])
     firsts = checkpoint(
-        suspects.groupBy(*reversed(parts))
+        rows.withColumns(parts)
+        .dropna(subset=[*parts])
+        .groupBy(*reversed(parts))
         .agg(F.min(precedence).alias("_first"), F.count("*").alias("_claims"))
         .where("_claims > 1")
     )
@@ -123,9 +152,15 @@ def _flag_repeats(
     return compared.select(*checked.columns, (precedence > F.col("_first")).alias(flag))
 
 
-def _flag_orphans(
-    checked: DataFrame, rows: DataFrame, parent: DataFrame, column: str, flag: str
-) -> DataFrame:
+def _flag_orphans(name: str, rows: DataFrame, references: DataFrame, loaded: Tables) -> DataFrame:
     """Look up each distinct reference once, so that a large parent causes no shuffle of rows."""
-    missing = checkpoint(orphans(rows.select(column).distinct(), parent, column))
-    return sparse_join(checked, missing.withColumn(flag, F.lit(True)), [column], "left")
+    foreign_keys = _foreign_keys(name)
+    parents = stack(
+        loaded[PARENT_TABLE[column]].select(F.lit(column), column).toDF(*_REFERENCE)
+        for column in foreign_keys.values()
+    )
+    missing = checkpoint(orphans(references, parents, _REFERENCE))
+    for rule, column in foreign_keys.items():
+        ids = missing.where(F.col("_column") == column).select(F.col("_id").alias(column))
+        rows = sparse_join(rows, ids.withColumn(rule, F.lit(True)), [column], "left")
+    return rows

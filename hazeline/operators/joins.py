@@ -76,17 +76,32 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return likely.select(rows.columns), probed.where(~may_agree).select(rows.columns)
 
 
-def sift_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+def sift_repeats(
+    rows: DataFrame,
+    key: Sequence[Column | str],
+    among: DataFrame | None = None,
+    count: int | None = None,
+    keep: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, unshuffled, into those whose key may repeat and those whose key does not.
 
     Only the keys' hashes are counted, and only after their shuffle: where few keys repeat, counting
     before it would save nothing and hold a whole input task in memory. ``rows`` are read again.
+
+    Repeats are looked for ``among`` the given rows, by default all. Their ``count``, or a bound on
+    it, saves a pass over them. Rows for which ``keep`` holds go to the first part in any case.
     """
     if not can_hash(rows.select(*key)):
         return rows, rows.limit(0)
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    spread = hashed.select("_hash").repartition(rows.count() // _HASHES_PER_TASK + 2, "_hash")
+    among = rows if among is None else among
+    tasks = (among.count() if count is None else count) // _HASHES_PER_TASK + 2
+    spread = among.select(F.xxhash64(*key).alias("_hash")).repartition(tasks, "_hash")
     repeated = spread.groupBy("_hash").count().where("count > 1").select("_hash")
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    if keep is not None:
+        # No key hashes to null, so null can stand for all the rows to keep.
+        hashed = hashed.withColumn("_hash", F.when(keep, None).otherwise(F.col("_hash")))
+        repeated = repeated.union(rows.sparkSession.sql("select bigint(null)"))
     likely, single = sift(hashed, repeated)
     return likely.drop("_hash"), single.drop("_hash")
 

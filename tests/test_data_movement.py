@@ -51,10 +51,15 @@ def sorted_rows(plans, column):
     return max(map(given, steps(plans, "Sort", column)))
 
 
+def scanned(plans):
+    """The first path of every scan of files."""
+    found = [node for plan in plans for node in nodes(plan) if "Scan parquet" in node.nodeName()]
+    return [node.relation().location().rootPaths().head().toString() for node in found]
+
+
 def scans(plans, table):
     """How many times the files of ``table`` were read, as an export or from the store."""
-    found = [node for plan in plans for node in nodes(plan) if "Scan parquet" in node.nodeName()]
-    paths = [node.relation().location().rootPaths().head().toString() for node in found]
+    paths = scanned(plans)
     return sum(f"/tables/{table}/" in path or path.endswith(f"/{table}.parquet") for path in paths)
 
 
@@ -145,6 +150,17 @@ def test_the_start_does_not_shuffle_the_history_to_check_it(run, history, revisi
     assert shuffled(plans, "reading_id") < FEW
 
 
+def test_the_start_checks_all_rules_of_a_table_in_shared_passes(run, history, monkeypatch):
+    monkeypatch.setattr(joins.fits_broadcast, "__defaults__", (joins.MAX_BROADCAST_BYTES,))
+    readings = [*history, reading("stray", 1, place="nowhere", of="nothing")]
+    alerts = [builders.alert("sound"), builders.alert("stray", "nobody")]
+    paths = scanned(run("startup_sync", {"readings": readings, "alerts": alerts}))
+    # Each export is read for its references, for its offending rows, and to be written. The
+    # readings are also read for the hashes of their keys.
+    assert sum(path.endswith("/alerts.parquet") for path in paths) == 3
+    assert sum(path.endswith("/readings.parquet") for path in paths) == 4
+
+
 def test_a_sync_shows_the_kept_readings_without_shuffling_them(run, history, revisions):
     plans = run("sync_readings", {"readings": history, "payloads": revisions})
     assert shuffled(plans, "reading_id") < FEW

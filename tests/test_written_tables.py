@@ -1,5 +1,6 @@
 """What the batch jobs leave in the store, also when they are run twice."""
 
+import json
 from collections import Counter
 from decimal import Decimal
 
@@ -64,6 +65,32 @@ def test_setup_leaves_no_violations_and_replaces_whatever_was_there(spark, data_
     assert open_tables(spark, store_dir)["sync_ledger"].isEmpty()
 
 
+def test_setup_names_every_rule_that_an_odd_reading_breaks(spark, exports, store_dir):
+    readings = [
+        make.reading("first", 1),
+        *2 * [make.reading("second", 2, received=at(1))],
+        *2 * [make.reading("copied", 1, at(-1))],
+        *[make.reading(f"untimed {n}", 1, None) for n in (1, 2)],
+        *[make.reading(f"unplaced {n}", 1, place=None) for n in (1, 2)],
+        make.reading("stray", 1, place="nowhere"),
+        make.reading("stray again", 1, place="nowhere", received=at(1)),
+        make.reading("untimed stray", 1, None, place=None, of="nothing"),
+        make.reading("swapped", 1, place="fine", of="north"),
+    ]
+    loading.database_setup(spark, exports(**network(readings=readings)), store_dir)
+    store = open_tables(spark, store_dir)
+    kept = ["first", "copied", "copied", "untimed 1", "untimed 2", "unplaced 1", "unplaced 2"]
+    assert bag(store["readings"], "reading_id") == Counter(zip(kept))
+    rejected = bag(store["rejected_rows"], "row", "rules").elements()
+    assert Counter((json.loads(row)["reading_id"], *rules) for row, rules in rejected) == same_rows(
+        *2 * [("second", "repeated_reading_key")],
+        ("stray", "unknown_location_id"),
+        ("stray again", "repeated_reading_key", "unknown_location_id"),
+        ("untimed stray", "unknown_pollutant_id"),
+        ("swapped", "unknown_location_id", "unknown_pollutant_id"),
+    )
+
+
 @pytest.mark.parametrize("present, limit", [([], 100), ([make.pollutant("pol-aqi", "AQI", 7)], 7)])
 def test_setup_adds_the_index_pollutant_only_if_absent(spark, exports, store_dir, present, limit):
     index = make.reading("r", 1, place=None, of="pol-aqi")
