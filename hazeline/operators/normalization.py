dependency_discovery: bound what one task counts

Symptom: Each row becomes 55 combinations of values, but tasks were sized for the rows, so their hash tables grew with the table and spilled.
Evidence: the profiler shows 254 MB in a task on the large input without spill; a local run on five copies of it held 874 MB in a task and spilled 1542 MB.
Fix: Size tasks and shuffles from the number of combinations, keep similar rows together, and carry on only the combinations that can change a value's figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1172 -> 552 s, shuffle 5.21 -> 4.74 GB, spill 1.99 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 63 -> 4 s, peak JVM execution memory of a task 881 -> 243 MB; at 6 GB of input CPU 7218 -> 2486 s, shuffle 32.90 -> 29.91 GB, spill 14.98 -> 0.00 GB, read 0.61 -> 0.76 GB, longest task 166 -> 6 s, peak JVM execution memory of a task 2006 -> 319 MB; with hot keys, at 1 GB of input CPU 1135 -> 512 s, shuffle 5.03 -> 4.54 GB, spill 1.95 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 60 -> 3 s, peak JVM execution memory of a task 881 -> 243 MB.

@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import join_summary, stack
+from hazeline.operators.joins import join_summary, sparse_join, stack
+from hazeline.session import checkpoint, setting, shuffle_partitions
 
 # The entities in the flat export: each one's id, followed by its other columns.
 ENTITIES = {
@@ -31,6 +32,14 @@ DEPENDENCIES = {
 }
 FLAT_KEY = ("user_id", "reading_id")
 
+# Counting this many combinations of two short texts takes a task about 150 MB.
+COMBINATIONS_PER_TASK = 1_000_000
+_LANES_PER_TASK = 10
+
+# Unlike a repartition, this setting widens a grouping's shuffle and keeps the partial sums that
+# come before it, which a frequent value needs. Spark merges the partitions that turn out small.
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def split_entities(flat: DataFrame) -> dict[str, DataFrame]:
     """One table per entity. An id with conflicting attributes keeps all its variants."""
@@ -151,31 +160,27 @@ def join_dependency(
 def discover_dependencies(rows: DataFrame) -> DataFrame:
     """For every ordered pair of columns, how nearly the first determines the second.
 
-    The table is scanned once. Each combination of values is counted once per unordered pair of
-    columns, and that count then serves both directions.
+    Each combination of values is counted once per unordered pair of columns, and that count then
+    serves both directions. There are far more combinations than rows, so the rows are counted
+    first and the work is divided by the number of combinations. The result is materialised.
     """
-    names = rows.columns
+    spark, names = rows.sparkSession, rows.columns
     pairs = [f"struct({a}, {b})" for a, b in itertools.combinations(range(len(names)), 2)]
     column_pairs = f"inline(array({', '.join(pairs)})) as (a, b)"
-    cells = F.array(*[F.col(name).cast("string") for name in names])
-    per_value = (
-        rows.select(cells.alias("cells"))
-        .groupBy("cells")
-        .count()
-        .selectExpr("*", column_pairs)
+    counted, tasks = _spread_rows(rows, COMBINATIONS_PER_TASK // len(pairs))
+    combinations = (
+        counted.selectExpr("*", column_pairs)
         .selectExpr("a", "b", "cells[a] as a_value", "cells[b] as b_value", "count")
         .groupBy("a", "b", "a_value", "b_value")
         .agg(F.sum("count").alias("n"))
         .selectExpr("stack(2, a, b, a_value, b, a, b_value) as (left, right, value)", "n")
         .dropna(subset="value")
-        .groupBy("left", "right", "value")
-        .agg(F.sum("n").alias("held_by"), (F.sum("n") - F.max("n")).alias("dissenting"))
     )
     # One blank row per pair keeps those pairs in the result whose determinant is always null.
-    unordered = rows.sparkSession.sql(f"select {column_pairs}")
+    unordered = spark.sql(f"select {column_pairs}")
     blanks = unordered.selectExpr("stack(2, a, b, b, a) as (left, right)")
-    return (
-        stack([per_value, blanks])
+    per_pair = (
+        stack([_dissent_per_value(combinations, len(names)), blanks])
         .groupBy(
             F.get(F.lit(names), "left").alias("determinant"),
             F.get(F.lit(names), "right").alias("dependent"),
@@ -187,6 +192,50 @@ def discover_dependencies(rows: DataFrame) -> DataFrame:
         )
         .withColumn("is_exact", F.col("rows_to_remove") == 0)
     )
+    with setting(spark, _INITIAL_PARTITIONS, str(tasks)):
+        return checkpoint(per_pair)
+
+
+def _spread_rows(rows: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
+    """The rows as ``cells`` of text with a ``count``, spread evenly, and the number of tasks.
+
+    Rows that agree in the first column stay together, so that more of their combinations are summed
+    before the shuffle. Those of a frequent value are dealt into lanes, and so are many copies of
+    one row, by the input task that is their source.
+    """
+    cells = F.array(*[F.col(name).cast("string") for name in rows.columns]).alias("cells")
+    lead, source = F.xxhash64(rows.columns[0]).alias("lead"), F.spark_partition_id().alias("source")
+    sizes, size = checkpoint(rows.groupBy(lead).count()), F.col("count")
+    total = sizes.agg(_total(size)).first()[0]
+    tasks = max(total // rows_per_task + 1, shuffle_partitions(rows.sparkSession))
+    lanes = sizes.select("lead", F.ceil(size * _LANES_PER_TASK / rows_per_task).alias("lanes"))
+    counted = (
+        sparse_join(rows.select(cells, lead, source), lanes.where("lanes > 1"), ["lead"], "left")
+        .withColumn("lane", F.pmod(F.xxhash64("cells", "source"), F.col("lanes")))
+        .repartition(tasks, "lead", "lane")
+        .groupBy("lead", "lane", "cells")
+        .count()
+    )
+    return counted, tasks
+
+
+def _dissent_per_value(combinations: DataFrame, width: int) -> DataFrame:
+    """Per pair and determinant value, its rows and those without its commonest dependent value.
+
+    A value's combinations with any one column add up to its rows, and the next column serves for
+    that. Of all others only the repeated ones matter: without any, the commonest occurs once.
+    """
+    n, right = F.col("n"), F.col("right")
+    is_next = right == (F.col("left") + 1) % width
+    commonest = [F.max(F.when(right == column, n).otherwise(1)) for column in range(width)]
+    return (
+        combinations.where(is_next | (n > 1))
+        .groupBy("left", "value")
+        .agg(F.sum(F.when(is_next, n)).alias("held_by"), F.array(*commonest).alias("commonest"))
+        .select("left", "held_by", F.posexplode("commonest").alias("right", "n"))
+        .where(F.col("left") != right)
+        .select("left", "right", "held_by", (F.col("held_by") - n).alias("dissenting"))
+    )
 
 
 def _total(count: Column) -> Column:

@@ -4,8 +4,9 @@ import pytest
 
 from hazeline.catalog import JOBS
 from hazeline.definitions import sql_definitions
-from hazeline.operators import joins, ranking
+from hazeline.operators import joins, normalization, ranking
 from hazeline.session import checkpoint, setting
+from hazeline.sources.schemas import columns_of
 from hazeline.sources.store import OPEN_FILES, Store, open_store
 from tests import builders
 from tests.builders import ask_duckdb, at, bag, body, network, reading, response
@@ -328,3 +329,31 @@ def test_loading_checks_references_without_shuffling_the_rows(run):
     plans = run("database_setup", tables)
     assert shuffled(plans, "reading_id") < FEW
     assert shuffled(plans, "alert_id") < FEW
+
+
+def unrelated_records(count):
+    """Flat records of which no two share a value."""
+    names = columns_of("flat_records")
+    return [{**dict.fromkeys(names, f"v{n}"), "reading_value": n} for n in range(count)]
+
+
+@pytest.mark.parametrize("count, tasks", [(100, 11), (300, 31)])
+def test_discovery_divides_its_work_by_the_number_of_combinations(run, monkeypatch, count, tasks):
+    monkeypatch.setattr(normalization, "COMBINATIONS_PER_TASK", 10 * 55)
+    plans = run("dependency_discovery", {"flat_records": unrelated_records(count)})
+    for column in "cells", "a_value":
+        assert [step.numPartitions() for step in steps(plans, "Exchange", column)] == [tasks]
+
+
+def test_discovery_carries_a_value_that_never_repeats_only_once(run):
+    plans = run("dependency_discovery", {"flat_records": unrelated_records(FEW)})
+    assert shuffled(plans, "value") == FEW * len(columns_of("flat_records"))
+
+
+@pytest.mark.parametrize("frequent", ["'ana'", "string(null)"])
+def test_discovery_spreads_the_rows_of_a_frequent_value(spark, frequent):
+    rows = spark.range(HISTORY).selectExpr(f"if(id % 2 = 0, {frequent}, string(id)) as name", "id")
+    spread, _ = normalization._spread_rows(rows, rows_per_task=100)
+    per_task = bag(spread.selectExpr("spark_partition_id() as task")).values()
+    assert sum(per_task) == HISTORY
+    assert max(per_task) < FEW

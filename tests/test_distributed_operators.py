@@ -11,6 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hazeline.operators import normalization
 from hazeline.operators.graph import LINKS_AT_ONCE, connected_components
 from hazeline.operators.joins import tiled_join
 from hazeline.operators.proximity import EARTH_RADIUS_KM, WITNESSES_PER_CELL, cluster_by_distance
@@ -151,3 +152,24 @@ def test_a_long_top_list_of_a_hot_key_is_ranked_in_two_steps(spark):
     top = top_per_key(rows, ["k"], [F.desc("id")], 1500, "place")
     expected = {9000 - n: n for n in range(1, 1501)} | {5 - n: n for n in range(1, 6)}
     assert by_key(top, "id", "place") == expected
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_dependencies_are_measured_over_nulls_blanks_and_repeated_rows(spark, monkeypatch, count):
+    monkeypatch.setattr(normalization, "COMBINATIONS_PER_TASK", 50)
+    draw, names = random.Random(5), ["id", "text", "group_no", "unset"]
+    texts = [None, "", " ", "a", "A", "á", "null"]
+    rows = [(str(n), draw.choice(texts), draw.randrange(25), None) for n in range(count)]
+    rows += rows[:20] + rows[:1] * 30 + [(None,) * 4] * (count // 10)
+    expected = Counter()
+    for left, right in itertools.permutations(range(4), 2):
+        seen = defaultdict(Counter)
+        for row in rows:
+            if row[left] is not None:
+                seen[row[left]][row[right]] += 1
+        held = sum(dependents.total() for dependents in seen.values())
+        conflicts = sum(len(dependents) > 1 for dependents in seen.values())
+        removed = held - sum(max(dependents.values()) for dependents in seen.values())
+        expected[names[left], names[right], held, conflicts, removed, removed == 0] = 1
+    table = frame(spark, "id string, text string, group_no int, unset string", rows)
+    assert bag(normalization.discover_dependencies(table)) == expected
