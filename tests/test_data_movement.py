@@ -154,7 +154,8 @@ def test_the_start_does_not_shuffle_the_history_to_check_it(run, history, revisi
 def test_the_start_checks_all_rules_of_a_table_in_shared_passes(run, history, monkeypatch):
     monkeypatch.setattr(joins.fits_broadcast, "__defaults__", (joins.MAX_BROADCAST_BYTES,))
     readings = [*history, reading("stray", 1, place="nowhere", of="nothing")]
-    alerts = [builders.alert("sound"), builders.alert("stray", "nobody")]
+    stray = builders.alert("stray", "nobody", place="nowhere", of="nothing", rec_id="none")
+    alerts = [builders.alert("sound"), stray]
     paths = scanned(run("startup_sync", {"readings": readings, "alerts": alerts}))
     # Each export is read for its references, for its offending rows, and to be written. The
     # readings are also read for the hashes of their keys.
